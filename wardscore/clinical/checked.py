@@ -5,8 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardscore.clinical.features import fill_features, unfilled_features
-from wardscore.clinical.schema import CHARTS, LABEL, ROW_ID, STAY
+from wardscore.clinical.features import fill_features, outcome_columns, unfilled_features
+from wardscore.clinical.schema import CHARTS, ROW_ID, STAY
 from wardscore.operators.columns import append_columns
 from wardscore.session import materialize
 from wardscore.sources.stored import store
@@ -34,8 +34,7 @@ def checked_features(
         f"if({'observed.age' if feature == 'age' else feature} IS NULL, {text}, NULL)" for feature, text in texts.items()
     )
     unfilled = append_columns(unfilled_features(events, row_id, outcomes), {"unreadable": f"array({findings})"})
-    labels = [] if outcomes is None else [LABEL]
-    features = materialize(fill_features(unfilled, [*row_id, STAY], [*labels, "unreadable"]))
+    features = materialize(fill_features(unfilled, [*row_id, STAY], [*outcome_columns(outcomes), "unreadable"]))
 
     entries = ", ".join(f"'{feature}', unreadable[{place}]" for place, feature in enumerate(texts))
     report = features.selectExpr(*row_id, STAY, f"stack({len(texts)}, {entries}) AS (feature, raw_text)")

@@ -38,7 +38,7 @@ def load_export(lines: DataFrame, event_files: Sequence[str], root: str) -> tupl
         (files_ending(lines, OUTCOME_FILES), OUTCOME_LAYOUT, f"{root}/outcomes"),
     ]
     events, labels = concurrently(lines.sparkSession, lambda load: load_lines(*load), loads)
-    return events, outcome_per_stay(labels)
+    return events, outcome_per_stay(labels).select(STAY, LABEL)
 
 
 def load_delivery(lines: DataFrame, root: str, part: str) -> None:

@@ -27,7 +27,6 @@ from wardscore.clinical.schema import (
     GENDER_FLAGS,
     GLUCOSE_UNIT,
     LAB,
-    LABEL,
     LABS,
     MEASUREMENTS,
     MINUTES_PER_DAY,
@@ -141,14 +140,14 @@ def unfilled_features(
     readings = events if until_minute is None else events.where(f"{OFFSET} <= {literal(until_minute)}")
     blocks = [decode_readings(latest_by_stay(readings, row_id))]
     if outcomes is not None:
-        blocks.append(project(outcomes, [STAY, LABEL]))
+        blocks.append(outcomes)
     return join_blocks(clean_admissions(events, row_id), blocks, STAY, row_id)
 
 
 def fill_features(unfilled: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
     """Return the 54 features in model order with gaps filled by 0, between ``before`` and ``after``."""
-    conformed = conform_schema(unfilled, FEATURE_TYPES, keep=[*before, *after])
-    return project(zero_fill(conformed, FEATURE_NAMES), [*before, *FEATURE_NAMES, *after])
+    columns = {**dict.fromkeys(before), **FEATURE_TYPES, **dict.fromkeys(after)}
+    return zero_fill(conform_schema(unfilled, columns), FEATURE_NAMES)
 
 
 def build_features(
@@ -159,10 +158,16 @@ def build_features(
 ) -> DataFrame:
     """Return ``row_id``, the stay and the 54 unscaled features of every demographic row.
 
-    ``outcomes`` adds the label, null for a stay without one. ``until_minute`` hides all later readings.
+    ``outcomes`` has one row per stay; its label and other columns are added, null for a stay that it lacks.
+    ``until_minute`` hides all later readings.
     """
     unfilled = unfilled_features(events, row_id, outcomes, until_minute)
-    return fill_features(unfilled, [*row_id, STAY], [] if outcomes is None else [LABEL])
+    return fill_features(unfilled, [*row_id, STAY], outcome_columns(outcomes))
+
+
+def outcome_columns(outcomes: DataFrame | None) -> list[str]:
+    """List the columns that a table with one row per stay adds to the features."""
+    return [] if outcomes is None else [name for name in outcomes.columns if name != STAY]
 
 
 def daily_features(events: DataFrame, row_id: Sequence[str] = ROW_ID) -> DataFrame:

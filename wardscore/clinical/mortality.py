@@ -6,17 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.clinical.features import build_features
+from wardscore.clinical.features import admission_rows, build_features
 from wardscore.clinical.schema import FEATURE_NAMES, LABEL, ROW_ID, SCALED_FEATURES, STAY
 from wardscore.functions.sql import idents
 from wardscore.learning.model import RiskModel, Tuning
 from wardscore.learning.search import parameter_grid
 from wardscore.learning.svm import Candidate, TrainingSet
 from wardscore.operators.columns import assemble_features
-from wardscore.operators.joins import lookup_join
 from wardscore.operators.metrics import auroc
 from wardscore.operators.scaling import Scaler, standardize
-from wardscore.operators.splits import FOLD, HOLDOUT, SIDE, TRAIN, holdout_split, stratified_folds
+from wardscore.operators.splits import HOLDOUT, SIDE, TRAIN, holdout_split, stratified_folds
 from wardscore.session import materialize
 
 log = logging.getLogger(__name__)
@@ -30,23 +29,24 @@ UNTUNED = Tuning(grid=[STANDARD])
 TUNED = Tuning(grid=parameter_grid(c=[10], gamma=[0.01, 0.011, 0.012]))
 
 
-def labelled_stays(rows: DataFrame, row_id: Sequence[str] = ROW_ID) -> DataFrame:
-    """Reduce admission rows to one per stay labelled 0 or 1, with its smallest ``row_id`` as ``first_row``."""
-    return rows.where(IS_LABELLED).groupBy(STAY, LABEL).agg(F.expr(f"min(struct({idents(row_id)})) AS first_row"))
+def labelled_stays(events: DataFrame, outcomes: DataFrame, row_id: Sequence[str] = ROW_ID) -> DataFrame:
+    """Return the stays that have a 0/1 label and an admission record, with the first such record's id."""
+    firsts = admission_rows(events, row_id).groupBy(STAY).agg(F.expr(f"min(struct({idents(row_id)})) AS first_row"))
+    return outcomes.select(STAY, LABEL).where(IS_LABELLED).join(firsts, STAY)
 
 
-def with_sides(features: DataFrame, row_id: Sequence[str] = ROW_ID, folds: int | None = None) -> DataFrame:
-    """Return the labelled rows of materialized features with their ``side``, and a ``fold`` within it if asked."""
-    stays = holdout_split(labelled_stays(features, row_id), STAY)
-    if folds:
-        stays = stratified_folds(stays, [SIDE, LABEL], ["first_row"], folds)
-    return lookup_join(features.where(IS_LABELLED), stays.drop(LABEL, "first_row"), STAY, row_id)
+def split_stays(
+    events: DataFrame, outcomes: DataFrame, row_id: Sequence[str] = ROW_ID, folds: int | None = None
+) -> DataFrame:
+    """Return each labelled stay's label and ``side``, and its ``fold`` within that side if ``folds`` is given."""
+    stays = holdout_split(labelled_stays(events, outcomes, row_id), STAY)
+    return (stratified_folds(stays, [SIDE, LABEL], ["first_row"], folds) if folds else stays).drop("first_row")
 
 
-def with_folds(features: DataFrame, row_id: Sequence[str] = ROW_ID, folds: int = 5) -> DataFrame:
-    """Return the labelled rows of materialized features with their ``fold``; no holdout is set aside."""
-    stays = stratified_folds(labelled_stays(features, row_id), [LABEL], ["first_row"], folds)
-    return lookup_join(features.where(IS_LABELLED), stays.select(STAY, FOLD), STAY, row_id)
+def fold_stays(events: DataFrame, outcomes: DataFrame, folds: int = 5) -> DataFrame:
+    """Return each labelled stay's label, ``first_row_seq`` and ``fold``, with no holdout set aside."""
+    stays = labelled_stays(events, outcomes).selectExpr(STAY, LABEL, "first_row.row_seq AS first_row_seq")
+    return stratified_folds(stays, [LABEL], ["first_row_seq"], folds)
 
 
 def scaled_vectors(features: DataFrame, scaler: Scaler) -> DataFrame:
@@ -55,30 +55,22 @@ def scaled_vectors(features: DataFrame, scaler: Scaler) -> DataFrame:
     return assemble_features(standardize(features, scaler), FEATURE_NAMES, keep=others)
 
 
-def cross_validation_set(features: DataFrame, scaler: Scaler, folds: int) -> TrainingSet:
-    """Put all labelled rows of materialized features into folds, as standardised vectors."""
-    return TrainingSet.prepare(scaled_vectors(with_folds(features, folds=folds), scaler), LABEL, ROW_ID)
+def training_set(features: DataFrame, scaler: Scaler) -> TrainingSet:
+    """Prepare all labelled rows of materialized features for fitting."""
+    return TrainingSet.prepare(scaled_vectors(features.where(IS_LABELLED), scaler), LABEL, ROW_ID)
 
 
-def fit_on_train_side(
-    features: DataFrame, tuning: Tuning = TUNED, row_id: Sequence[str] = ROW_ID, scaler: Scaler | None = None
+def train_model(
+    events: DataFrame, outcomes: DataFrame, tuning: Tuning = TUNED, until_minute: float | None = None
 ) -> tuple[RiskModel, DataFrame]:
-    """Split materialized features and learn from the train side. Returns the model and the rows with ``side``.
+    """Learn scaler, classifier and sigmoid from the train side. Returns the model and the rows of both sides.
 
-    Unless a ``scaler`` is given, it too is fitted on the train side, so no fitted step sees the holdout.
+    Sides and folds are assigned on the narrow table of stays, and join the features together with the labels.
     """
-    rows = with_sides(features, row_id, tuning.folds)
+    stays = split_stays(events, outcomes, folds=tuning.folds)
+    rows = materialize(build_features(events, outcomes=stays, until_minute=until_minute).where(IS_LABELLED))
     train = rows.where(ON_TRAIN_SIDE)
-    scaler = scaler or Scaler.fit(train, SCALED_FEATURES)
-    return RiskModel.fit(train, FEATURE_NAMES, LABEL, row_id, scaler, tuning), rows
-
-
-def train_model(
-    events: DataFrame, outcomes: DataFrame, tuning: Tuning = TUNED, until_minute: float | None = None
-) -> tuple[RiskModel, DataFrame]:
-    """Build the features and do :func:`fit_on_train_side`."""
-    features = build_features(events, outcomes=outcomes, until_minute=until_minute)
-    return fit_on_train_side(materialize(features), tuning)
+    return RiskModel.fit(train, FEATURE_NAMES, LABEL, ROW_ID, Scaler.fit(train, SCALED_FEATURES), tuning), rows
 
 
 def holdout_auroc(scored: DataFrame) -> float | None:

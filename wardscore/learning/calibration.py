@@ -34,9 +34,9 @@ class Sigmoid:
         return f"1 / (1 + exp({literal(self.a)} * {ident(score)} + {literal(self.b)}))"
 
 
-def platt_calibrate(df: DataFrame, label: str, score: str) -> Sigmoid | None:
-    """Fit the sigmoid of one score, such as an out-of-fold margin. Returns None without rows."""
-    return fit_sigmoids(df, label, [score])[score]
+def platt_calibrate(df: DataFrame, label: str, score: str) -> Sigmoid:
+    """Fit the sigmoid of one score, such as an out-of-fold margin. Without rows it is flat at one half."""
+    return fit_sigmoids(df, label, [score])[score] or Sigmoid(0.0, 0.0, math.log(2))
 
 
 def fit_sigmoids(df: DataFrame, label: str, scores: Sequence[str]) -> dict[str, Sigmoid | None]:

@@ -7,7 +7,7 @@ a pass measures loss and gradient at several step lengths at once, and averages
 
 import numpy as np
 
-SMOOTHING = 0.25
+SMOOTHING = 0.1
 STEP_LENGTHS = np.array([1.5, 1.0, 0.6, 0.3, 0.1])
 TOLERANCE = 1e-3
 _JITTER = 1e-8

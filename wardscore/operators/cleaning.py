@@ -49,7 +49,7 @@ def impute_constant(df: DataFrame, defaults: Mapping[str, Scalar]) -> DataFrame:
 
 def zero_fill(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Fill the nulls of numeric columns with 0."""
-    return impute_constant(df, dict.fromkeys(columns, 0))
+    return df.fillna(0, list(map(ident, columns)))
 
 
 def replace_sentinel(df: DataFrame, column: str, mapping: Mapping[Scalar, Scalar]) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardscore.functions.sql import Scalar, ident, idents, literal
 
@@ -17,9 +18,7 @@ def project(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def append_columns(df: DataFrame, derived: Mapping[str, str]) -> DataFrame:
     """Add columns given as SQL expressions, in one projection. An existing name is replaced in place."""
-    expressions = {name: ident(name) for name in df.columns}
-    expressions.update({name: f"{expression} AS {ident(name)}" for name, expression in derived.items()})
-    return df.selectExpr(*expressions.values())
+    return df.withColumns({name: F.expr(expression) for name, expression in derived.items()})
 
 
 def drop_by_position(df: DataFrame, positions: Collection[int]) -> DataFrame:
@@ -42,13 +41,16 @@ def ensure_columns(df: DataFrame, defaults: Mapping[str, Scalar]) -> DataFrame:
     return append_columns(df, absent) if absent else df
 
 
-def conform_schema(
-    df: DataFrame, types: Mapping[str, str], keep: Sequence[str] = (), default: Scalar = None
-) -> DataFrame:
-    """Return ``keep`` and then exactly the columns of ``types``, cast. Absent ones hold ``default``."""
-    complete = ensure_columns(df, dict.fromkeys(types, default))
-    casts = (f"CAST({ident(name)} AS {type_name}) AS {ident(name)}" for name, type_name in types.items())
-    return complete.selectExpr(*map(ident, keep), *casts)
+def conform_schema(df: DataFrame, types: Mapping[str, str | None], default: Scalar = None) -> DataFrame:
+    """Return exactly the columns of ``types``, in order and cast unless the type is None.
+
+    A column that the table lacks holds ``default``.
+    """
+    casts = (
+        f"CAST({ident(name)} AS {type_name}) AS {ident(name)}" if type_name else ident(name)
+        for name, type_name in types.items()
+    )
+    return ensure_columns(df, dict.fromkeys(types, default)).selectExpr(*casts)
 
 
 def split_column_roles(columns: Iterable[str], passthrough: Collection[str]) -> tuple[list[str], list[str]]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardscore.clinical import inputs
 from wardscore.clinical.features import build_features
-from wardscore.clinical.mortality import STANDARD, UNTUNED, cross_validation_set
+from wardscore.clinical.mortality import STANDARD, UNTUNED, fold_stays, training_set
 from wardscore.clinical.schema import (
     ETHNICITY_FLAGS,
     FEATURE_BLOCKS,
@@ -19,7 +19,7 @@ from wardscore.clinical.schema import (
     STAY,
 )
 from wardscore.functions.sql import flag, literal
-from wardscore.learning.calibration import Sigmoid, platt_calibrate
+from wardscore.learning.calibration import platt_calibrate
 from wardscore.learning.svm import TrainingSet, held_out_margins, svm_fit_many
 from wardscore.operators.columns import FEATURES
 from wardscore.operators.metrics import CONFUSION_CELLS, auroc, confusion_matrix
@@ -105,8 +105,8 @@ def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
-    features = materialize(build_features(events, outcomes=outcomes))
-    return cross_validation_set(features, Scaler.fit(features, SCALED_FEATURES), UNTUNED.folds)
+    features = materialize(build_features(events, outcomes=fold_stays(events, outcomes, UNTUNED.folds)))
+    return training_set(features, Scaler.fit(features, SCALED_FEATURES))
 
 
 def _calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def _calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     margins = materialize(
         held_out_margins(training, classifiers, [STANDARD]).selectExpr(*ROW_ID, STAY, LABEL, FOLD, "margin", *subgroups)
     )
-    sigmoid = platt_calibrate(margins, LABEL, "margin") or Sigmoid(0.0, 0.0, 0.0)
+    sigmoid = platt_calibrate(margins, LABEL, "margin")
     return margins.selectExpr(
         "*",
         f"{sigmoid.probability('margin')} AS probability",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardscore.clinical import inputs
 from wardscore.clinical.checked import checked_features
 from wardscore.clinical.features import build_features, clean_admissions, reading_block
-from wardscore.clinical.mortality import ON_TRAIN_SIDE, scaled_vectors, with_sides
+from wardscore.clinical.mortality import IS_LABELLED, ON_TRAIN_SIDE, scaled_vectors, split_stays
 from wardscore.clinical.schema import (
     CAPILLARY,
     DEMOGRAPHIC,
@@ -112,7 +112,7 @@ def training_vectors(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store model-ready train and holdout sets, scaled by the train side alone, and the layout of their vectors."""
     root = f"{output_folder(spark, output_dir)}/training_vectors"
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
-    rows = with_sides(materialize(build_features(events, outcomes=outcomes)))
+    rows = materialize(build_features(events, outcomes=split_stays(events, outcomes)).where(IS_LABELLED))
     scaler = Scaler.fit(rows.where(ON_TRAIN_SIDE), SCALED_FEATURES)
     store(scaler.describe(spark, FEATURE_NAMES), f"{root}/layout")
 

@@ -28,18 +28,34 @@ def kernel_feature_map(spark: SparkSession, data_dir: str, output_dir: str | Non
     return rbf_features(vectors, kernel_map)
 
 
+def unseen_kernel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the unseen stays into the same space as :func:`kernel_feature_map` maps the training stays."""
+    vectors, scaler = _vectors(build_features(inputs.train_events(spark, data_dir)))
+    return rbf_features(_unseen(spark, data_dir, scaler), KernelMap.fit(vectors, ROW_ID, STANDARD.gamma))
+
+
 def kernel_class_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each unseen stay resembles the training stays that died, and those that survived."""
-    labelled, unseen = _labelled_and_unseen(spark, data_dir)
-    affinities = class_affinity(unseen, labelled, LABEL, KernelMap.fit(labelled, ROW_ID, STANDARD.gamma))
+    labelled, scaler = _labelled(spark, data_dir)
+    kernel_map = KernelMap.fit(labelled, ROW_ID, STANDARD.gamma)
+    affinities = class_affinity(_unseen(spark, data_dir, scaler), labelled, LABEL, kernel_map)
     return affinities.selectExpr(*ROW_ID, STAY, "affinity_1 AS affinity_died", "affinity_0 AS affinity_survived")
 
 
 def kernel_svm_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier with its standard parameters on all labelled stays, and classify the unseen ones."""
-    labelled, unseen = _labelled_and_unseen(spark, data_dir)
+    labelled, scaler = _labelled(spark, data_dir)
     classifier = svm_fit(TrainingSet.prepare(labelled, LABEL, ROW_ID), STANDARD)
-    return predict_class(unseen.select(*ROW_ID, STAY, classifier.margin(F.col(FEATURES)).alias("margin")))
+    margins = _unseen(spark, data_dir, scaler).withColumn("margin", classifier.margin(F.col(FEATURES)))
+    return predict_class(margins.drop(FEATURES))
+
+
+def training_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit that classifier, and give its own training rows their hinge loss. The largest point to wrong labels."""
+    labelled, _ = _labelled(spark, data_dir)
+    training = TrainingSet.prepare(labelled, LABEL, ROW_ID)
+    margins = training.rows.withColumn("margin", svm_fit(training, STANDARD).margin(F.col(FEATURES)))
+    return margins.selectExpr(*ROW_ID, STAY, LABEL, "margin", f"greatest(0, 1 - (2 * {LABEL} - 1) * margin) AS hinge_loss")
 
 
 def _vectors(features: DataFrame) -> tuple[DataFrame, Scaler]:
@@ -48,7 +64,11 @@ def _vectors(features: DataFrame) -> tuple[DataFrame, Scaler]:
     return scaled_vectors(features, scaler), scaler
 
 
-def _labelled_and_unseen(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler]:
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
     vectors, scaler = _vectors(build_features(events, outcomes=outcomes))
-    return vectors.where(IS_LABELLED), scaled_vectors(build_features(inputs.score_events(spark, data_dir)), scaler)
+    return vectors.where(IS_LABELLED), scaler
+
+
+def _unseen(spark: SparkSession, data_dir: str, scaler: Scaler) -> DataFrame:
+    return scaled_vectors(build_features(inputs.score_events(spark, data_dir)), scaler)

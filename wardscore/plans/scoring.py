@@ -3,16 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardscore.clinical import inputs
 from wardscore.clinical.checked import checked_features
 from wardscore.clinical.exports import TEST_FILES, TRAIN_FILES, load_export
 from wardscore.clinical.features import TYPES_RECORDED, build_features, daily_features
-from wardscore.clinical.mortality import ON_HOLDOUT_SIDE, TUNED, UNTUNED, fit_on_train_side, holdout_auroc
-from wardscore.clinical.schema import LABEL, ROW_ID, SCALED_FEATURES, STAY
+from wardscore.clinical.mortality import (
+    IS_LABELLED,
+    ON_HOLDOUT_SIDE,
+    ON_TRAIN_SIDE,
+    TUNED,
+    UNTUNED,
+    holdout_auroc,
+    split_stays,
+)
+from wardscore.clinical.schema import FEATURE_NAMES, LABEL, ROW_ID, SCALED_FEATURES, STAY
 from wardscore.functions.sql import literal
-from wardscore.learning.model import predict_proba, prediction_table
+from wardscore.learning.model import RiskModel, predict_proba, prediction_table
 from wardscore.learning.search import predict_class
+from wardscore.operators.cleaning import impute_constant
+from wardscore.operators.joins import merge_types
 from wardscore.operators.scaling import Scaler
 from wardscore.session import concurrently, materialize, output_folder
 from wardscore.sources.csv_files import csv_sink
@@ -55,6 +66,29 @@ def batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
+def requested_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write exactly one probability for every requested stay, in the order of the ids.
+
+    A stay with several admission records gets their mean, and one without any the training death rate.
+    """
+    output = output_folder(spark, output_dir)
+    model = inputs.saved_model(spark, data_dir, f"{output}/model", TUNED)
+    scored = predict_proba(model, build_features(inputs.score_events(spark, data_dir)))
+    per_stay = scored.groupBy(STAY).agg(F.avg("probability").alias("probability"))
+    answered = merge_types([inputs.requested_stays(spark, data_dir), per_stay], STAY)
+    predictions = materialize(prediction_table(impute_constant(answered, {"probability": model.base_rate}), STAY, LABEL))
+    csv_sink(predictions, f"{output}/requested_predictions", order_by=[STAY])
+    return predictions
+
+
+def unlabelled_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the training stays that lack an outcome, to show whether the missing labels hide the sicker ones."""
+    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
+    model = inputs.saved_model(spark, data_dir, f"{output_folder(spark, output_dir)}/model", UNTUNED)
+    unlabelled = build_features(events, outcomes=outcomes.where(IS_LABELLED)).where(f"{LABEL} IS NULL")
+    return predict_proba(model, unlabelled).select(*ROW_ID, STAY, "probabilities", "probability")
+
+
 def daily_risk_trajectory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay each unseen stay day by day, giving the risk that the model would have reported at each day's end."""
     features = daily_features(inputs.score_events(spark, data_dir))
@@ -68,15 +102,14 @@ def _train_and_predict(
     train: DataFrame, outcomes: DataFrame, unseen: DataFrame, row_id: Sequence[str], output: str, strict: bool
 ) -> DataFrame:
     spark = train.sparkSession
-    batches = {"train": (train, outcomes), "unseen": (unseen, None)}
 
-    def prepare(name: str) -> tuple[DataFrame, Scaler]:
-        events, labels = batches[name]
-        features = checked_features(events, f"{output}/unreadable_numbers_{name}", row_id, labels, strict)
+    def prepare(batch: str) -> tuple[DataFrame, Scaler]:
+        events, stays = (train, split_stays(train, outcomes, row_id, TUNED.folds)) if batch == "train" else (unseen, None)
+        features = checked_features(events, f"{output}/unreadable_numbers_{batch}", row_id, stays, strict)
         return features, Scaler.fit(features, SCALED_FEATURES)
 
-    (train_features, train_scaler), (unseen_features, unseen_scaler) = concurrently(spark, prepare, batches)
-    model, rows = fit_on_train_side(train_features, TUNED, row_id, train_scaler)
+    (rows, scaler), (unseen_features, unseen_scaler) = concurrently(spark, prepare, ["train", "unseen"])
+    model = RiskModel.fit(rows.where(ON_TRAIN_SIDE), FEATURE_NAMES, LABEL, row_id, scaler, TUNED)
     model.save(spark, f"{output}/model")
     area = holdout_auroc(predict_proba(model, rows.where(ON_HOLDOUT_SIDE)))
     DocumentLog(spark, f"{output}/training_report").publish({**model.parameters(), "holdout_auroc": area})

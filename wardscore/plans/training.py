@@ -5,16 +5,25 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wardscore.clinical import inputs
-from wardscore.clinical.features import admission_rows, build_features
-from wardscore.clinical.mortality import TUNED, UNTUNED, cross_validation_set, holdout_auroc, train_model
+from wardscore.clinical.features import build_features
+from wardscore.clinical.mortality import (
+    STANDARD,
+    TUNED,
+    UNTUNED,
+    fold_stays,
+    holdout_auroc,
+    split_stays,
+    train_model,
+    training_set,
+)
 from wardscore.clinical.schema import LABEL, MINUTES_PER_DAY, ROW_ID, SCALED_FEATURES, STAY
 from wardscore.functions.sql import literal
 from wardscore.learning.export import model_tables, state_listing
 from wardscore.learning.model import Tuning, predict_proba
-from wardscore.learning.search import METRICS, grid_search_cv, select_best
-from wardscore.learning.svm import LANDMARKS, svm_fit
-from wardscore.operators import splits
+from wardscore.learning.search import METRICS, grid_search_cv, parameter_grid, select_best
+from wardscore.learning.svm import LANDMARKS, TrainingSet, svm_fit
 from wardscore.operators.scaling import Scaler
+from wardscore.operators.splits import SIDE
 from wardscore.session import concurrently, materialize, output_folder
 from wardscore.sources.files import DocumentLog
 from wardscore.sources.stored import store
@@ -22,12 +31,12 @@ from wardscore.sources.stored import store
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled stays at random, repeatably, into 80% for training and 20% for evaluation."""
-    return splits.holdout_split(_labelled_stays(spark, data_dir).drop("first_row_seq"), STAY)
+    return split_stays(inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the labelled stays, in file order, to five cross-validation folds that keep the class ratio."""
-    return splits.stratified_folds(_labelled_stays(spark, data_dir), [LABEL], ["first_row_seq"])
+    return fold_stays(inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir))
 
 
 def train_evaluate(
@@ -54,13 +63,7 @@ def grid_search_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     Finished work is stored under a fingerprint of the training data. A rerun resumes from it, unless the
     data has changed.
     """
-    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
-    features = materialize(build_features(events, outcomes=outcomes))
-    fingerprint = features.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").collect()[0][0]
-    root = f"{output_folder(spark, output_dir)}/grid_search/{fingerprint}"
-
-    scaler = Scaler.fit(features, SCALED_FEATURES)
-    training = cross_validation_set(features, scaler, TUNED.folds)
+    training, scaler, root = _search_setting(spark, data_dir, output_dir)
     scores = materialize(grid_search_cv(training, TUNED.grid, TUNED.folds, f"{root}/scores"))
     best = {metric: select_best(scores, metric).collect()[0].candidate for metric in METRICS}
 
@@ -71,6 +74,13 @@ def grid_search_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     return scores.selectExpr("*", *(f"candidate = {winner} AS best_by_{metric}" for metric, winner in best.items()))
 
 
+def cost_search_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cross-validate a tenth and ten times the standard C, which the usual grid never questions. Resumable."""
+    training, _, root = _search_setting(spark, data_dir, output_dir)
+    grid = parameter_grid(c=[STANDARD.c / 10, STANDARD.c, STANDARD.c * 10], gamma=[STANDARD.gamma])
+    return grid_search_cv(training, grid, TUNED.folds, f"{root}/scores")
+
+
 def export_fitted_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the saved model, trained first if there is none, as tables from which plain SQL can score.
 
@@ -82,10 +92,13 @@ def export_fitted_model(spark: SparkSession, data_dir: str, output_dir: str | No
     return state_listing(**dict(zip(tables, stored)))
 
 
-def _labelled_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    admitted = admission_rows(inputs.train_events(spark, data_dir)).groupBy(STAY).min("row_seq")
-    labels = inputs.train_outcomes(spark, data_dir).where(f"{LABEL} IN (0, 1)")
-    return labels.join(admitted.toDF(STAY, "first_row_seq"), STAY)
+def _search_setting(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[TrainingSet, Scaler, str]:
+    """Return the folded training set, its scaler, and an output folder that is named after the data."""
+    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
+    features = materialize(build_features(events, outcomes=fold_stays(events, outcomes, TUNED.folds)))
+    fingerprint = features.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").collect()[0][0]
+    scaler = Scaler.fit(features, SCALED_FEATURES)
+    return training_set(features, scaler), scaler, f"{output_folder(spark, output_dir)}/grid_search/{fingerprint}"
 
 
 def _evaluated(
@@ -94,7 +107,7 @@ def _evaluated(
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
     model, rows = train_model(events, outcomes, tuning, until_minute)
     model.save(spark, model_path)
-    scored = materialize(predict_proba(model, rows).select(*ROW_ID, STAY, LABEL, splits.SIDE, "margin", "probability"))
+    scored = materialize(predict_proba(model, rows).select(*ROW_ID, STAY, LABEL, SIDE, "margin", "probability"))
     return scored.selectExpr(
         "*",
         f"double({literal(model.parameters()['gamma'])}) AS gamma",

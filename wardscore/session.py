@@ -14,17 +14,31 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
 
+# Settings that affect only speed and memory. Sparse events compress to about five bytes a row, so Spark's
+# usual byte targets would give one task tens of millions of rows. Stream state has no expiry, so it belongs
+# on disk rather than on the heap.
+TUNING = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
-def build_session(app_name: str = "wardscore", master: str | None = None) -> SparkSession:
-    """Return a session with the settings that suit the jobs. Sizing is left to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+
+def build_session(app_name: str = "wardscore") -> SparkSession:
+    """Return a session for the jobs. The master and all sizing are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    return tuned(builder.getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply those ``TUNING`` settings that the session leaves unset, and return it."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -46,7 +46,10 @@ def csv_sink(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all ``*.csv`` files below ``folder`` as ``file_name``, ``line_no`` and ``line_text``."""
+    """Read all ``*.csv`` files below ``folder`` as ``file_name``, ``line_no`` and ``line_text``.
+
+    Files are UTF-8. A leading byte-order mark is dropped, and carriage returns are kept.
+    """
     raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     return number_lines(locate_lines(raw, folder))
 

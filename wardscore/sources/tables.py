@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardscore.operators.columns import conform_schema
+from wardscore.session import tuned
 
 # Stored types that are accepted in place of a declared one.
 _STAND_INS = {
@@ -38,7 +39,7 @@ def require_columns(df: DataFrame, types: Mapping[str, str], table: str) -> Data
 
 def read_table(spark: SparkSession, data_dir: str, table: str, types: Mapping[str, str]) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, and check its columns."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), types, table)
+    return require_columns(tuned(spark).read.parquet(f"{data_dir}/{table}.parquet"), types, table)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
