@@ -13,7 +13,8 @@ from wardscore.clinical.schema import FEATURE_NAMES
 def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         for name, table in tables.items():
             connection.register(name, table)
         return pa.table(connection.sql(sql))

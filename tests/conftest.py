@@ -40,7 +40,7 @@ def settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in previous.items():
+    for key, value in reversed(previous.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -43,7 +43,13 @@ _TABLES = {
     "submission_template": {STAY: "bigint", LABEL: "double"},
     "export_lines": LINE_TYPES,
     "customer": {"c_custkey": "bigint"},
-    "events": {"event_id": "bigint", "ts": "timestamp_ntz", "user_id": "bigint", "event_type": "string", "value": "double"},
+    "events": {
+        "event_id": "bigint",
+        "ts": "timestamp_ntz",
+        "user_id": "bigint",
+        "event_type": "string",
+        "value": "double",
+    },
 }
 _ODD_VALUES = {
     OFFSET: [None, NAN, INF, -INF, -1441.0, -1440.0, -0.5, -0.0, 0.0, 60.0, 60.0, 1439.5, 1440.0, 1440.5, 9000.0],
@@ -132,7 +138,7 @@ def messy_tables(seed=1):
     log = [
         {
             "event_id": rng.randrange(6),
-            "ts": rng.choice([None, datetime(1960, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30, 0, 1)]),
+            "ts": rng.choice([None, datetime(1960, 1, 1), *(datetime(2024, 3, 10, 2, 30, 0, tick) for tick in (0, 1))]),
             "user_id": rng.choice([None, *range(14)]),
             "event_type": rng.choice([None, "Click", "click", "click", "view", "purchase", "error"]),
             "value": rng.choice([None, NAN, -INF, -1.0, 2.5]),

@@ -73,7 +73,10 @@ def test_one_class_gives_a_flat_sigmoid(spark, tmp_path):
 
 
 def test_reports_keep_their_rows_without_labelled_stays(spark, empty_data):
-    assert [row[1:] for row in evaluation.model_confusion_matrix(spark, empty_data).collect()] == [(0,) * 6 + (None,)] * 3
-    assert [row[1:] for row in evaluation.model_reliability_table(spark, empty_data).collect()] == [(0, 0, None, None)] * 10
-    assert [row[1:] for row in evaluation.model_auroc_by_group(spark, empty_data).collect()] == [(0, 0, None, None)] * 9
-    assert [row[2:] for row in evaluation.feature_block_ablation(spark, empty_data).collect()] == [(0, 0, None, None)] * 5
+    def report(job, names=1):
+        return [row[names:] for row in job(spark, empty_data).collect()]
+
+    assert report(evaluation.model_confusion_matrix) == [(0, 0, 0, 0, 0, 0, None)] * 3
+    assert report(evaluation.model_reliability_table) == [(0, 0, None, None)] * 10
+    assert report(evaluation.model_auroc_by_group) == [(0, 0, None, None)] * 9
+    assert report(evaluation.feature_block_ablation, names=2) == [(0, 0, None, None)] * 5

@@ -138,14 +138,16 @@ def test_training_vectors_are_scaled_by_the_train_side_alone(spark, messy_data,
 def test_wide_pivot_names_similar_types_apart_and_pages_them(spark, tmp_path):
     types = ["Heart Rate", "heart rate", "Heart-Rate ", "", "°"]
     events = numbered([chart(1, 5, name, str(number)) for number, name in enumerate(types)] + [chart(2, None, "", "9")])
-    readings.nursing_pivot_all_types(spark, write_tables(tmp_path, train_events=events), str(tmp_path), types_per_page=3)
+    data = write_tables(tmp_path, train_events=events)
+    readings.nursing_pivot_all_types(spark, data, str(tmp_path), types_per_page=3)
 
     legend = StoredTable(spark, f"{tmp_path}/nursing_pivot/legend").read().orderBy("type_no").collect()
     assert [entry.chart_type for entry in legend] == types
     assert len({entry.value_column for entry in legend}) == len(types)
-    pages = [StoredTable(spark, f"{tmp_path}/nursing_pivot/page_{page}").read().orderBy(STAY).collect() for page in (0, 1)]
+    assert [entry.page for entry in legend] == [0, 0, 0, 1, 1]
     for entry in legend:
-        cells = [(row[entry.value_column], row[entry.offset_column], row[entry.flag_column]) for row in pages[entry.page]]
+        page = StoredTable(spark, f"{tmp_path}/nursing_pivot/page_{entry.page}").read().orderBy(STAY)
+        cells = page.select(entry.value_column, entry.offset_column, entry.flag_column).collect()
         assert cells == [(str(entry.type_no), 5, 1), (None, None, 0)]
 
 

@@ -48,9 +48,10 @@ def python_fields(line):
 
 NUMBERS = [
     *every_text("019.e-+ ", 4),
-    *["12d", "1f", "0x10", "1_0", "NaN", "Infinity", "９６", "1\n", "\t1", "1e999", "1e-999999999", "8.80E+01", "1" * 400],
+    *["12d", "1f", "0x10", "1_0", "NaN", "Infinity", "９６", "1\n", "\t1"],
+    *["1e999", "1e-999999999", "8.80E+01", "1" * 400],
     *["9223372036854775807", "9223372036854775808", "-9223372036854775808", "-9223372036854775809.0", "1200e-2"],
-    *["9007199254740993.0", "12.000000000000000000000000000000000000000001", "11.99999", "0" * 60 + "7", "0.99999" + "9" * 20],
+    *["9007199254740993.0", "12." + "0" * 41 + "1", "11.99999", "0" * 60 + "7", "0." + "9" * 25],
 ]
 
 
@@ -80,7 +81,12 @@ def test_literals_and_names_survive_the_sql_parser(spark):
 
 @pytest.mark.parametrize(
     ("category", "name"),
-    [("Other/Unknown", "other_unknown"), ("< 2 seconds", "lt_2_seconds"), ("> 2 seconds", "gt_2_seconds"), ("°", "blank")],
+    [
+        ("Other/Unknown", "other_unknown"),
+        ("< 2 seconds", "lt_2_seconds"),
+        ("> 2 seconds", "gt_2_seconds"),
+        ("°", "blank"),
+    ],
 )
 def test_slug(category, name):
     assert slug(category) == name

@@ -42,7 +42,8 @@ def test_class_affinity_is_the_mean_kernel(spark, data):
     result = frame(kernels.kernel_class_affinity(spark, data))
     assert list(result.row_seq) == list(unseen.row_seq)
     for label, column in {1: "affinity_died", 0: "affinity_survived"}.items():
-        errors = np.abs(result[column] - exact_kernel(matrix(unseen), matrix(train[train[LABEL] == label])).mean(axis=1))
+        exact = exact_kernel(matrix(unseen), matrix(train[train[LABEL] == label])).mean(axis=1)
+        errors = np.abs(result[column] - exact)
         assert errors.mean() < 0.001
         assert errors.max() < 0.02
 

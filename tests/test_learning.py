@@ -72,7 +72,8 @@ def test_tuning_finds_the_circle_and_the_saved_model_scores_the_same(spark, poin
 
 def test_calibration_stays_finite_when_the_score_separates_the_classes(spark):
     labels, scores = [0, 0, 0, 1, 1], [-3.0, -2.0, -1.0, 1.0, 500.0]
-    sigmoid = platt_calibrate(small_table(spark, list(zip(labels, scores)), "label int, score double"), "label", "score")
+    df = small_table(spark, list(zip(labels, scores)), "label int, score double")
+    sigmoid = platt_calibrate(df, "label", "score")
     assert np.abs(sigmoid_gradient(labels, scores, sigmoid.a, sigmoid.b)).max() < 1e-9
 
 

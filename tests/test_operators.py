@@ -42,7 +42,8 @@ def test_exclude_values_keeps_nulls(spark):
 
 def test_strict_casts_name_the_column_and_the_text(spark):
     df = small_table(spark, [("12.0", None), ("7", "12d")], "id string, amount string")
-    assert rows_of(cleaning.cast_columns(df, {"id": "int", "amount": "double"}, strict=False)) == [(12, None), (7, None)]
+    lenient = cleaning.cast_columns(df, {"id": "int", "amount": "double"}, strict=False)
+    assert rows_of(lenient) == [(12, None), (7, None)]
     with pytest.raises(SparkRuntimeException, match="amount cannot be read as double: 12d"):
         cleaning.cast_columns(df, {"id": "int", "amount": "double"}).collect()
 
@@ -58,7 +59,7 @@ def test_strict_casts_name_the_column_and_the_text(spark):
     ],
 )
 def test_the_latest_row_wins_whole_and_ties_go_to_the_first(spark, type_name, earlier, later):
-    rows = [(1, earlier, 0, "old"), (1, later, 2, "tied"), (1, later, 1, None), (2, None, 3, "x"), (None, later, 4, "x")]
+    rows = [(1, earlier, 0, "old"), (1, later, 2, "tied"), (1, later, 1, None), (2, None, 3, ""), (None, later, 4, "")]
     df = small_table(spark, rows, f"key int, at {type_name}, seq int, note string").repartition(3)
     assert rows_of(latest.latest_per_entity(df, ["key"], "at", ["seq"]).drop("at")) == [(1, 1, None)]
 
@@ -80,10 +81,11 @@ def test_one_hot_learns_sorted_categories_and_refuses_too_many(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
-def test_lookup_join_broadcasts_only_what_fits(spark, as_if_large, max_broadcast_bytes):
+def test_lookup_join_broadcasts_only_what_fits(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("wardscore.operators.joins.MAX_BROADCAST_BYTES", max_broadcast_bytes)
     rows = spark.range(200).selectExpr("id", "nullif(id % 4, 3) AS key")
     lookup = small_table(spark, [(0, "a"), (1, "b"), (None, "never")], "key bigint, name string")
-    joined = lookup_join(rows, lookup, "key", ["id"], max_broadcast_bytes)
+    joined = lookup_join(rows, lookup, "key", ["id"])
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == bool(max_broadcast_bytes)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left").select("id", "key", "name"))
 
@@ -116,7 +118,9 @@ def test_moments_skip_nulls_and_keep_their_precision(spark):
     assert huge == pytest.approx((2, 1.25e308, 0.25e308))
 
 
-@pytest.mark.parametrize(("count", "fraction", "trained"), [(1, 0.8, 0), (5, 0.8, 4), (1009, 0.8, 807), (100, 0.29, 29)])
+@pytest.mark.parametrize(
+    ("count", "fraction", "trained"), [(1, 0.8, 0), (5, 0.8, 4), (1009, 0.8, 807), (100, 0.29, 29)]
+)
 def test_holdout_split_is_exact(spark, count, fraction, trained):
     assert holdout_split(spark.range(count), "id", fraction).where("side = 'train'").count() == trained
 

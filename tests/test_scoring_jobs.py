@@ -20,7 +20,8 @@ def assert_predictions_written(output, stays, probabilities):
     written = pd.concat(pd.read_csv(part, dtype={STAY: "Int64"}) for part in Path(output, "predictions").glob("*.csv"))
     assert list(written.columns) == [STAY, LABEL]
     expected = pd.DataFrame({STAY: stays.astype("Int64"), LABEL: probabilities})
-    pd.testing.assert_frame_equal(*(table.sort_values([STAY, LABEL], ignore_index=True) for table in (written, expected)))
+    written, expected = (table.sort_values([STAY, LABEL], ignore_index=True) for table in (written, expected))
+    pd.testing.assert_frame_equal(written, expected)
 
 
 def test_train_and_predict(spark, medium_data, tmp_path):
@@ -32,7 +33,7 @@ def test_train_and_predict(spark, medium_data, tmp_path):
     assert abs(rows[LABEL].mean() - model.base_rate) < 0.04
     assert rows.holdout_auroc[0] > 0.8
 
-    report = DocumentLog(spark, f"{tmp_path}/training_report").current()
+    report = DocumentLog(spark, f"{tmp_path}/model_report").current()
     assert report == {"c": 10, "kernel": "rbf", "gamma": rows.gamma[0], "holdout_auroc": rows.holdout_auroc[0]}
     assert StoredTable(spark, f"{tmp_path}/unreadable_numbers_train").read().count() > 0
     assert_predictions_written(tmp_path, rows[STAY], rows[LABEL])

@@ -120,4 +120,5 @@ def test_plain_sql_reproduces_the_predictions_from_the_exported_tables(spark, me
         medium_data,
         **tables,
     )
-    np.testing.assert_allclose(frame(rescored).set_index("row_seq").probability[rows.row_seq], rows.probability, atol=1e-9)
+    probabilities = frame(rescored).set_index("row_seq").probability
+    np.testing.assert_allclose(probabilities[rows.row_seq], rows.probability, atol=1e-9)

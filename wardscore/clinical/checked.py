@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from wardscore.clinical.features import fill_features, outcome_columns, unfilled_features
 from wardscore.clinical.schema import CHARTS, ROW_ID, STAY
+from wardscore.functions.sql import literals
 from wardscore.operators.columns import append_columns
 from wardscore.session import materialize
 from wardscore.sources.stored import store
@@ -29,16 +30,18 @@ def checked_features(
 
     The report comes out of the same pass as the features. With ``strict``, any entry in it stops the job.
     """
-    texts = {"age": "age_text", **{f"{name}_value": f"{name}.text" for name in CHARTS}}
-    findings = ", ".join(
-        f"if({'observed.age' if feature == 'age' else feature} IS NULL, {text}, NULL)" for feature, text in texts.items()
-    )
-    unfilled = append_columns(unfilled_features(events, row_id, outcomes), {"unreadable": f"array({findings})"})
+    sources = {"age": ("observed.age", "age_text")}
+    sources |= {f"{name}_value": (f"{name}_value", f"{name}.text") for name in CHARTS}
+    texts = ", ".join(f"if({number} IS NULL, {text}, NULL)" for number, text in sources.values())
+    unfilled = append_columns(unfilled_features(events, row_id, outcomes), {"unreadable": f"array({texts})"})
     features = materialize(fill_features(unfilled, [*row_id, STAY], [*outcome_columns(outcomes), "unreadable"]))
 
-    entries = ", ".join(f"'{feature}', unreadable[{place}]" for place, feature in enumerate(texts))
-    report = features.selectExpr(*row_id, STAY, f"stack({len(texts)}, {entries}) AS (feature, raw_text)")
-    count = store(report.where("raw_text IS NOT NULL"), report_path).count()
+    report = (
+        features.selectExpr(*row_id, STAY, "posexplode(unreadable) AS (place, raw_text)")
+        .where("raw_text IS NOT NULL")
+        .selectExpr(*row_id, STAY, f"array({literals(sources)})[place] AS feature", "raw_text")
+    )
+    count = store(report, report_path).count()
     if count:
         finding = f"{count} ages or latest chart values are not numbers; see {report_path}"
         if strict:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardscore.clinical import inputs
 from wardscore.clinical.schema import LABEL, OFFSET, OUTCOME_TYPES, RECORD_TYPES, STAY
 from wardscore.operators.columns import append_columns, union_by_name
 from wardscore.session import concurrently
-from wardscore.sources.csv_lines import LINE_ID, REJECTION_COLUMNS, CsvLayout, files_ending, parse_lines
+from wardscore.sources.csv_lines import LINE_ID, REJECTION_COLUMNS, CsvLayout, parse_lines
 from wardscore.sources.stored import StoredTable, route
 
 EVENT_FILES, OUTCOME_FILES = "_x.csv", "_y.csv"
@@ -27,17 +28,17 @@ def load_lines(lines: DataFrame, layout: CsvLayout, root: str, part: str | None
     The rows become the named ``part`` of both tables, or replace them.
     """
     judged = append_columns(parse_lines(lines, layout), {"verdict": "if(reason IS NULL, 'accepted', 'rejected')"})
-    tables = route(judged, "verdict", root, {"accepted": [*LINE_ID, *layout.types], "rejected": REJECTION_COLUMNS}, part)
-    return tables["accepted"]
+    columns = {"accepted": [*LINE_ID, *layout.types], "rejected": REJECTION_COLUMNS}
+    return route(judged, "verdict", root, columns, part)["accepted"]
 
 
-def load_export(lines: DataFrame, event_files: Sequence[str], root: str) -> tuple[DataFrame, DataFrame]:
-    """Load the events of the files with the given name endings, and one outcome per stay from all label files."""
+def load_export(spark: SparkSession, data_dir: str, endings: Sequence[str], root: str) -> tuple[DataFrame, DataFrame]:
+    """Load the events of the files with the given name ``endings``, and one outcome per stay from all label files."""
     loads = [
-        (files_ending(lines, *event_files), EVENT_LAYOUT, f"{root}/events"),
-        (files_ending(lines, OUTCOME_FILES), OUTCOME_LAYOUT, f"{root}/outcomes"),
+        (inputs.export_lines(spark, data_dir, *endings), EVENT_LAYOUT, f"{root}/events"),
+        (inputs.export_lines(spark, data_dir, OUTCOME_FILES), OUTCOME_LAYOUT, f"{root}/outcomes"),
     ]
-    events, labels = concurrently(lines.sparkSession, lambda load: load_lines(*load), loads)
+    events, labels = concurrently(spark, lambda load: load_lines(*load), loads)
     return events, outcome_per_stay(labels).select(STAY, LABEL)
 
 

@@ -4,20 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardscore.clinical.features import (
-    READING_KINDS,
-    TYPES_RECORDED,
-    clean_admissions,
-    decode_readings,
-    fill_features,
-    latest_by_stay,
-)
+from wardscore.clinical.features import TYPES_RECORDED, clean_admissions, decode_readings, fill_features, latest_by_stay
 from wardscore.clinical.schema import DEMOGRAPHIC, FEATURE_BLOCKS, FEATURE_NAMES, ROW_ID, STAY
 from wardscore.learning.model import RiskModel, predict_proba
-from wardscore.operators.columns import append_columns, feature_vector, project
-from wardscore.operators.joins import join_blocks, lookup_join
-from wardscore.session import materialize
+from wardscore.operators.columns import append_columns, feature_vector
+from wardscore.operators.joins import broadcast_if_small, join_blocks
+from wardscore.operators.latest import latest_per_entity, merge_pivots
+from wardscore.session import concurrently, materialize
 from wardscore.sources.stored import StoredTable
 
 
@@ -51,20 +46,28 @@ class FeatureStore:
         self.features.replace(self._features(clean_admissions(events, self.row_id), readings))
 
     def plan(self, events: DataFrame) -> Refresh:
-        """Work out what ``events`` change, recomputing only the stays that occur in them. Nothing is stored."""
-        touched = events.where(f"{STAY} IS NOT NULL").select(STAY).distinct()
-        readings = materialize(self._merged(touched.join(latest_by_stay(events, self.row_id), STAY, "left")))
+        """Work out what ``events`` change, recomputing only the stays that occur in them. Nothing is stored.
 
-        admission_columns = [*self.row_id, STAY, *FEATURE_BLOCKS[DEMOGRAPHIC]]
-        admissions = project(clean_admissions(events, self.row_id), admission_columns).distinct()
-        admissions = admissions.selectExpr("*", "CAST(NULL AS array<double>) AS _before")
+        As long as those stays are few, the stored tables are only scanned for them and never shuffled.
+        """
+        columns = [*self.row_id, STAY, *FEATURE_BLOCKS[DEMOGRAPHIC]]
+        readings = latest_by_stay(events, self.row_id)
+        admissions = clean_admissions(events, self.row_id).selectExpr(
+            *columns, "0 AS _stored", "CAST(NULL AS array<double>) AS _before"
+        )
         if self.features.has_data():
-            stored = self.features.read()
-            marked = lookup_join(stored, readings.selectExpr(STAY, "true AS _touched"), STAY, self.row_id)
-            affected = marked.where("_touched").selectExpr(
-                *admission_columns, f"{feature_vector(FEATURE_NAMES)} AS _before"
+            touched = broadcast_if_small(events.selectExpr(f"{STAY} AS _touched").distinct())
+            stored_readings, stored_features = (
+                table.read().join(touched, F.expr(f"{STAY} <=> _touched"), "left_semi")
+                for table in (self.readings, self.features)
             )
-            admissions = materialize(admissions.join(stored, self.row_id, "left_anti").unionByName(affected))
+            readings = merge_pivots(readings, stored_readings, STAY)
+            admissions = admissions.unionByName(
+                stored_features.selectExpr(*columns, "1 AS _stored", f"{feature_vector(FEATURE_NAMES)} AS _before")
+            )
+        # An admission record that comes again, in this batch or after it was stored, is still one row.
+        admissions = latest_per_entity(admissions, self.row_id, "_stored", [STAY])
+        readings, admissions = concurrently(events.sparkSession, materialize, [readings, admissions])
 
         action = f"""CASE
             WHEN _before IS NULL THEN 'inserted'
@@ -95,9 +98,3 @@ class FeatureStore:
     def _features(self, admissions: DataFrame, readings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         joined = join_blocks(admissions, [decode_readings(readings)], STAY, self.row_id)
         return fill_features(joined, [*self.row_id, STAY], extra)
-
-    def _merged(self, delivered: DataFrame) -> DataFrame:
-        if not self.readings.has_data():
-            return delivered
-        both = delivered.alias("delivered").join(self.readings.read().alias("stored"), STAY, "left")
-        return both.selectExpr(STAY, *(f"least(delivered.{kind}, stored.{kind}) AS {kind}" for kind in READING_KINDS))

@@ -103,7 +103,8 @@ def latest_by_stay(
         .selectExpr(*map(ident, shared), f"stack({len(families)}, {stacked}) AS (kind, number, text, qualifier)")
         .where("kind IS NOT NULL")
     )
-    return pivot_fixed(readings, [STAY, *within], "kind", READING_KINDS, ["number", "text", "qualifier"], OFFSET, row_id)
+    payload = ["number", "text", "qualifier"]
+    return pivot_fixed(readings, [STAY, *within], "kind", READING_KINDS, payload, OFFSET, row_id)
 
 
 def decode_readings(latest: DataFrame) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscore.clinical.mortality import train_model
 from wardscore.clinical.schema import EVENT_TYPES, FEED_TYPES, OUTCOME_TYPES, STAY
-from wardscore.learning.model import RiskModel, Tuning
 from wardscore.sources.csv_files import read_csv_lines
-from wardscore.sources.csv_lines import LINE_TYPES
-from wardscore.sources.files import DocumentLog, Folder
+from wardscore.sources.csv_lines import LINE_TYPES, files_ending
+from wardscore.sources.files import Folder
 from wardscore.sources.tables import read_table
 
 
@@ -36,16 +34,12 @@ def requested_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "submission_template", {STAY: "bigint"})
 
 
-def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites' raw CSV lines: the table ``export_lines`` if there is one, else the folder's CSV files."""
-    if Folder(spark, data_dir).exists("export_lines.parquet"):
-        return read_table(spark, data_dir, "export_lines", LINE_TYPES)
-    return read_csv_lines(spark, data_dir)
+def export_lines(spark: SparkSession, data_dir: str, *endings: str) -> DataFrame:
+    """The raw lines of the sites' CSV files, or of those whose name has one of the ``endings``.
 
-
-def saved_model(spark: SparkSession, data_dir: str, path: str, tuning: Tuning) -> RiskModel:
-    """The model stored at ``path``. If there is none yet, one is trained on the folder's tables and saved first."""
-    if not DocumentLog(spark, path).version():
-        model, _ = train_model(train_events(spark, data_dir), train_outcomes(spark, data_dir), tuning)
-        model.save(spark, path)
-    return RiskModel.load(spark, path)
+    They come from the table ``export_lines`` if there is one, and else from the files below the folder.
+    """
+    if not Folder(spark, data_dir).exists("export_lines.parquet"):
+        return read_csv_lines(spark, data_dir, endings or [".csv"])
+    lines = read_table(spark, data_dir, "export_lines", LINE_TYPES)
+    return files_ending(lines, *endings) if endings else lines

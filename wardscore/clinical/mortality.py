@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardscore.clinical import inputs
 from wardscore.clinical.features import admission_rows, build_features
 from wardscore.clinical.schema import FEATURE_NAMES, LABEL, ROW_ID, SCALED_FEATURES, STAY
-from wardscore.functions.sql import idents
+from wardscore.functions.sql import idents, literal
 from wardscore.learning.model import RiskModel, Tuning
 from wardscore.learning.search import parameter_grid
 from wardscore.learning.svm import Candidate, TrainingSet
@@ -17,6 +18,7 @@ from wardscore.operators.metrics import auroc
 from wardscore.operators.scaling import Scaler, standardize
 from wardscore.operators.splits import HOLDOUT, SIDE, TRAIN, holdout_split, stratified_folds
 from wardscore.session import materialize
+from wardscore.sources.files import DocumentLog
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +75,22 @@ def train_model(
     return RiskModel.fit(train, FEATURE_NAMES, LABEL, ROW_ID, Scaler.fit(train, SCALED_FEATURES), tuning), rows
 
 
-def holdout_auroc(scored: DataFrame) -> float | None:
-    """Measure and log the AUROC of ``probability`` on the holdout; None if the holdout lacks a class."""
+def saved_model(spark: SparkSession, data_dir: str, path: str, tuning: Tuning) -> RiskModel:
+    """Load the model at ``path``. If there is none yet, first train one on the folder's tables and save it there."""
+    if not DocumentLog(spark, path).version():
+        model, _ = train_model(inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir), tuning)
+        model.save(spark, path)
+    return RiskModel.load(spark, path)
+
+
+def save_with_report(model: RiskModel, scored: DataFrame, path: str) -> dict[str, str]:
+    """Save the model, and beside it the chosen parameters and the AUROC of the ``scored`` holdout rows.
+
+    Returns ``gamma`` and ``holdout_auroc`` as constant columns. The latter is null if the holdout lacks a class.
+    """
     area = auroc(scored.where(ON_HOLDOUT_SIDE), LABEL, "probability").collect()[0].auroc
-    log.info("Holdout AUROC: %s", area)
-    return area
+    report = {**model.parameters(), "holdout_auroc": area}
+    log.info("Chose C %(c)s, kernel %(kernel)s and gamma %(gamma)s; holdout AUROC is %(holdout_auroc)s", report)
+    model.save(scored.sparkSession, path)
+    DocumentLog(scored.sparkSession, f"{path}_report").publish(report)
+    return {name: f"double({literal(report[name])})" for name in ("gamma", "holdout_auroc")}

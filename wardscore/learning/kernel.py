@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.functions.sql import idents
-from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
 from wardscore.operators.columns import FEATURES
+from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
 from wardscore.sources.files import DocumentLog
 
 _FAR_AWAY = 1e100
@@ -31,9 +31,14 @@ def row_by_row(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return np.matmul(rows[:, None, :], matrix)[:, 0, :]
 
 
-def draw_landmarks(vectors: DataFrame, row_id: Sequence[str], count: int, seed: int = 0) -> pa.Table:
-    """Return up to ``count`` rows with distinct features, picked by a seeded hash of their ``row_id``."""
-    drawn = vectors.orderBy(F.expr(f"xxhash64('landmark', {int(seed)}, {idents(row_id)})")).limit(count).toArrow()
+def draw_landmarks(vectors: DataFrame, row_id: Sequence[str], count: int, row_count: int) -> pa.Table:
+    """Return the ``count`` rows whose ``row_id`` has the smallest hash, less those that repeat a feature vector.
+
+    Hashes are uniform, so a filter can drop all but a few times ``count`` rows before the rest is ranked.
+    """
+    draw = f"xxhash64('landmark', {idents(row_id)})"
+    highest = min((2**64 * (4 * count + 100)) // max(row_count, 1), 2**64 - 1) - 2**63
+    drawn = vectors.where(f"{draw} <= {highest}").orderBy(F.expr(draw)).limit(count).toArrow()
     if not drawn.num_rows:
         return drawn
     _, firsts = np.unique(to_matrix(drawn[FEATURES].combine_chunks()), axis=0, return_index=True)
@@ -50,7 +55,7 @@ class KernelMap:
     @classmethod
     def fit(cls, vectors: DataFrame, row_id: Sequence[str], gamma: float, landmarks: int = 256) -> "KernelMap":
         """Draw the landmarks from ``vectors``. Their number is the length of the mapped vectors."""
-        drawn = draw_landmarks(vectors, row_id, landmarks)[FEATURES].combine_chunks()
+        drawn = draw_landmarks(vectors, row_id, landmarks, vectors.count())[FEATURES].combine_chunks()
         return cls(to_matrix(drawn) if len(drawn) else np.zeros((0, 0)), gamma)
 
     @classmethod

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +66,6 @@ class RiskModel:
         if len(tuning.grid) > 1:
             winner = select_best(fold_scores(margins, label, tuning.metric), tuning.metric).collect()[0].candidate
         best = tuning.grid[winner]
-        log.info("Chose C=%s, kernel=%s, gamma=%s", best.c, best.kernel, best.gamma)
         sigmoid = platt_calibrate(margins.where(f"candidate = {winner}"), label, "margin")
         return cls(tuple(features), scaler, base_rate, classifiers[best, None], sigmoid)
 

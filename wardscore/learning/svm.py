@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from wardscore.learning.hinge import HingeProblem, add_hinge_sums
 from wardscore.learning.kernel import draw_landmarks, rbf, row_by_row
-from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
 from wardscore.operators.columns import FEATURES, ensure_columns
 from wardscore.operators.splits import FOLD
+from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
 from wardscore.session import materialize
 
 log = logging.getLogger(__name__)
@@ -64,8 +64,8 @@ class Classifier:
         return cls(candidate, np.array(stored["landmarks"]), np.array(stored["weights"]), stored["intercept"])
 
     def to_document(self) -> dict:
-        expansion = {"intercept": self.intercept, "weights": self.weights.tolist(), "landmarks": self.landmarks.tolist()}
-        return asdict(self.candidate) | expansion
+        expansion = {"weights": self.weights.tolist(), "landmarks": self.landmarks.tolist()}
+        return {**asdict(self.candidate), "intercept": self.intercept, **expansion}
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
         if not len(self.landmarks):
@@ -105,7 +105,7 @@ class TrainingSet:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(2, min(cores, counts.total() // MIN_ROWS_PER_TASK), math.ceil(counts.total() / MAX_ROWS_PER_TASK))
         rows = materialize(rows.repartition(tasks, *row_id).sortWithinPartitions(*row_id))
-        return cls(rows, label, counts, draw_landmarks(rows, row_id, landmarks))
+        return cls(rows, label, counts, draw_landmarks(rows, row_id, landmarks, counts.total()))
 
     def class_sizes(self, held_out: int | None = None) -> tuple[int, int]:
         """Count the rows of class 0 and of class 1 outside the fold ``held_out``."""

@@ -30,25 +30,31 @@ def join_blocks(spine: DataFrame, blocks: Sequence[DataFrame], key: str, row_id:
     salts_in_use = (
         salted.where(f"{ident(key)} IS NOT NULL").groupBy(ident(key)).agg(F.expr("collect_set(_salt) AS _salt"))
     )
-    copies = append_columns(merge_types([salts_in_use, *blocks], key), {"_salt": "explode(_salt)"})
-    added = [name for name in copies.columns if name not in (key, "_salt")]
-    return project(salted.join(copies, [key, "_salt"], "left"), [*spine.columns, *added])
+    # Blocks grow with the data, so the hints keep Spark from broadcasting one on the strength of an estimate.
+    merged = merge_types([salts_in_use, *(block.hint("merge") for block in blocks)], key)
+    copies = append_columns(merged, {"_salt": "explode(_salt)"}).hint("merge")
+    return _left_columns_first(salted.join(copies, [key, "_salt"], "left").drop("_salt"), spine)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str], max_broadcast_bytes: int | None = None
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
     """Left-join a table that is usually small but grows with the data.
 
-    The lookup is measured first. It is broadcast if it fits ``max_broadcast_bytes``, which spares ``rows``
+    The lookup is measured first. It is broadcast if it fits ``MAX_BROADCAST_BYTES``, which spares ``rows``
     a shuffle, and goes through :func:`join_blocks` if not.
     """
-    limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
     lookup = materialize(lookup)
-    if _size_in_bytes(lookup) > limit:
+    if not _fits_broadcast(lookup):
         return join_blocks(rows, [lookup], key, row_id)
-    added = [name for name in lookup.columns if name != key]
-    return project(rows.join(F.broadcast(lookup), key, "left"), [*rows.columns, *added])
+    return _left_columns_first(rows.join(F.broadcast(lookup), key, "left"), rows)
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Materialize the right side of a semi or anti join, and mark it for broadcast only if it measures small.
+
+    Otherwise both sides are shuffled, and adaptive execution splits the partitions of hot keys.
+    """
+    keys = materialize(keys)
+    return F.broadcast(keys) if _fits_broadcast(keys) else keys.hint("merge")
 
 
 def attach_labels(features: DataFrame, labels: DataFrame, key: str, label: str, row_id: Sequence[str]) -> DataFrame:
@@ -56,7 +62,11 @@ def attach_labels(features: DataFrame, labels: DataFrame, key: str, label: str,
     return join_blocks(features, [project(labels, [key, label])], key, row_id)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    """Measure a table generously: its rows as JSON, plus a word for each field."""
+def _fits_broadcast(df: DataFrame) -> bool:
+    """Measure a table generously, as its rows in JSON plus a word for each field."""
     row_bytes = f"octet_length(to_json(struct(*))) + {8 * len(df.columns)}"
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
+    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= MAX_BROADCAST_BYTES
+
+
+def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
+    return joined.selectExpr(*map(ident, left.columns), f"* EXCEPT ({idents(left.columns)})")

@@ -77,6 +77,13 @@ def pivot_dynamic(
     return pivot_fixed(df, key, type_column, types, payload, order, seq), types
 
 
+def merge_pivots(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Combine two results of :func:`pivot_fixed` into the one that all their rows together would give."""
+    readings = [ident(name) for name in one.columns if name != key]
+    both = one.alias("one").join(other.alias("other"), key, "full")
+    return both.selectExpr(ident(key), *(f"least(one.{name}, other.{name}) AS {name}" for name in readings))
+
+
 def _staleness(df: DataFrame, order: str) -> str:
     """Expression that falls as ``order`` rises, without overflow and whatever the session's time zone."""
     data_type, column = df.schema[order].dataType, ident(order)

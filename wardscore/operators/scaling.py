@@ -68,8 +68,10 @@ class Scaler:
 
     def describe(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         """Tabulate ``columns``, numbered from 1, with their moments; 0 and 1 for one that is not scaled."""
-        rows = [(no, name, self.means.get(name, 0.0), self.divisors.get(name, 1.0)) for no, name in enumerate(columns, 1)]
-        return small_table(spark, rows, "feature_no int, feature string, mean double, divisor double").coalesce(1)
+        rows = [
+            (no, name, self.means.get(name, 0.0), self.divisors.get(name, 1.0)) for no, name in enumerate(columns, 1)
+        ]
+        return small_table(spark, rows, "feature_no int, feature string, mean double, divisor double")
 
     def scaled(self, column: str) -> str:
         """Return the SQL expression for the standardised column; one that the scaler lacks stays as it is."""

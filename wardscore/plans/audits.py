@@ -21,6 +21,7 @@ from wardscore.clinical.schema import (
     DEMOGRAPHIC,
     LABEL,
     MEASUREMENTS,
+    NURSING,
     OFFSET,
     ROW_ID,
     SCALED_FEATURES,
@@ -48,7 +49,7 @@ def unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(*ROW_ID, "'age' AS column_name", STAY, "age_text AS raw_text", "true AS reaches_features")
     )
 
-    charts = events.where(f"{CHART_TYPE} IN ({literals(CHART_NAMES)})").select(*ROW_ID, STAY, OFFSET, CHART_TYPE, CHART_VALUE)
+    charts = events.select(*ROW_ID, STAY, *NURSING.columns).where(f"{CHART_TYPE} IN ({literals(CHART_NAMES)})")
     is_coma_scale = f"{CHART_TYPE} = {literal(CHARTS['gcs_total'])}"
     number = f"if({is_coma_scale}, {chart_number('gcs_total', CHART_VALUE)}, {parse_decimal(CHART_VALUE)})"
     unreadable = f"{CHART_VALUE} IS NOT NULL AND {number} IS NULL"
@@ -82,7 +83,8 @@ def stay_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"count(DISTINCT if({is_admission}, struct({idents(DEMOGRAPHIC.columns)}), NULL)) AS versions"),
     )
     labels = inputs.train_outcomes(spark, data_dir).selectExpr(
-        STAY, f"CASE WHEN {LABEL} IS NULL THEN 'missing' WHEN {LABEL} IN (0, 1) THEN 'valid' ELSE 'invalid' END AS state"
+        STAY,
+        f"CASE WHEN {LABEL} IS NULL THEN 'missing' WHEN {LABEL} IN (0, 1) THEN 'valid' ELSE 'invalid' END AS state",
     )
     to_score = inputs.score_events(spark, data_dir).select(STAY).distinct().selectExpr(STAY, "true AS to_score")
     return (

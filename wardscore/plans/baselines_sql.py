@@ -20,7 +20,8 @@ def _auroc(rows: str, score: str, group: str) -> str:
 
 
 COMA_RULE_ACCURACY = f"""
-    SELECT fold, count(*) AS row_count, avg(((has_gcs_total = 1 AND gcs_total_value <= 8) = (died = 1))::INT) AS accuracy
+    SELECT fold, count(*) AS row_count,
+        avg(((has_gcs_total = 1 AND gcs_total_value <= 8) = (died = 1))::INT) AS accuracy
     FROM ({_FOLDED}) GROUP BY fold"""
 
 COMA_SCALE_AUROC = _auroc(_FOLDED, "depth", "fold")

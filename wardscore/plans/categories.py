@@ -29,7 +29,10 @@ def one_hot_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for both batches, which expected categories are absent and which values the features would ignore."""
-    batches = {"train_events": inputs.train_events(spark, data_dir), "score_events": inputs.score_events(spark, data_dir)}
+    batches = {
+        "train_events": inputs.train_events(spark, data_dir),
+        "score_events": inputs.score_events(spark, data_dir),
+    }
     key = ["origin", "column_name", "category"]
     events = union_by_name(batch.selectExpr("*", f"'{origin}' AS origin") for origin, batch in batches.items())
     found = (

@@ -49,7 +49,9 @@ def model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         small_table(spark, [(name,) for name in DECISION_RULES], "decision_rule string")
         .join(confusion_matrix(decisions, LABEL, "predicted", ["decision_rule"]), "decision_rule", "left")
         .fillna(0, ["row_count", *CONFUSION_CELLS])
-        .selectExpr("decision_rule", "row_count", "true_positives + false_negatives AS deaths", *CONFUSION_CELLS, "accuracy")
+        .selectExpr(
+            "decision_rule", "row_count", "true_positives + false_negatives AS deaths", *CONFUSION_CELLS, "accuracy"
+        )
     )
 
 

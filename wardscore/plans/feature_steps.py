@@ -79,7 +79,8 @@ def imputed_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_ethnicities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's ethnicity as recorded, beside its six indicators."""
-    return encoding.one_hot(_rows(spark, data_dir, DEMOGRAPHIC).select(*_IDS, "ethnicity"), "ethnicity", ETHNICITY_FLAGS)
+    recorded = _rows(spark, data_dir, DEMOGRAPHIC).select(*_IDS, "ethnicity")
+    return encoding.one_hot(recorded, "ethnicity", ETHNICITY_FLAGS)
 
 
 def completed_ethnicities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def completed_ethnicities(spark: SparkSession, data_dir: str) -> DataFrame:
     known = admissions.where(admissions.ethnicity.isin(*ETHNICITY_FLAGS.values()))
     occurring = encoding.column_categories(known, "ethnicity")
     vocabulary = {name: category for name, category in ETHNICITY_FLAGS.items() if category in occurring}
-    encoded = columns.ensure_columns(encoding.one_hot(admissions, "ethnicity", vocabulary), dict.fromkeys(ETHNICITY_FLAGS))
+    found = encoding.one_hot(admissions, "ethnicity", vocabulary)
+    encoded = columns.ensure_columns(found, dict.fromkeys(ETHNICITY_FLAGS))
     return encoded.selectExpr(*_IDS, *(f"int({name}) AS {name}" for name in ETHNICITY_FLAGS))
 
 
@@ -128,21 +130,24 @@ def pivoted_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's latest glucose and pH with their units as recorded, which the features do not convert."""
     payload = {"labresult": "value", "labmeasurenamesystem": "unit", OFFSET: "offset"}
     pivot = latest.pivot_fixed(lab_rows(spark, data_dir), [STAY], "labname", LABS, list(payload), OFFSET, ROW_ID)
-    return pivot.selectExpr(STAY, *(f"{lab}.{field} AS {lab}_{name}" for lab in LABS for field, name in payload.items()))
+    unpacked = (f"{lab}.{field} AS {lab}_{name}" for lab in LABS for field, name in payload.items())
+    return pivot.selectExpr(STAY, *unpacked)
 
 
 def lab_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stay with a timed lab test, the ``row_seq`` from which its glucose and pH features come."""
     winners = materialize(latest_lab_rows(spark, data_dir).select(*_IDS, "labname"))
     sources = [
-        winners.where(winners.labname == test).selectExpr(STAY, f"row_seq AS {name}_row_seq") for name, test in LABS.items()
+        winners.where(winners.labname == test).selectExpr(STAY, f"row_seq AS {name}_row_seq")
+        for name, test in LABS.items()
     ]
     return joins.merge_types([winners.select(STAY).distinct(), *sources], STAY)
 
 
 def pivoted_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's latest text for every chart type that occurs, one column per type."""
-    pivot, types = latest.pivot_dynamic(_rows(spark, data_dir, NURSING), [STAY], CHART_TYPE, [CHART_VALUE], OFFSET, ROW_ID)
+    charts = _rows(spark, data_dir, NURSING)
+    pivot, types = latest.pivot_dynamic(charts, [STAY], CHART_TYPE, [CHART_VALUE], OFFSET, ROW_ID)
     return pivot.selectExpr(STAY, *(f"`{name}`.{CHART_VALUE} AS `{name}`" for name in types))
 
 
@@ -155,7 +160,8 @@ def recorded_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 def coma_scale_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All coma-scale entries, with the note about medication replaced by its score."""
     charts = _rows(spark, data_dir, NURSING)
-    return cleaning.replace_sentinel(charts.where(charts[CHART_TYPE] == CHARTS["gcs_total"]), CHART_VALUE, GCS_SENTINELS)
+    entries = charts.where(charts[CHART_TYPE] == CHARTS["gcs_total"])
+    return cleaning.replace_sentinel(entries, CHART_VALUE, GCS_SENTINELS)
 
 
 def coma_scale_scores(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

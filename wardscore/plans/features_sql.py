@@ -12,7 +12,9 @@ from wardscore.clinical.schema import (
     UNSCALED_FEATURES,
 )
 
-IS_ADMISSION = "(coalesce(admissionheight, admissionweight) IS NOT NULL OR coalesce(age, ethnicity, gender) IS NOT NULL)"
+IS_ADMISSION = (
+    "(coalesce(admissionheight, admissionweight) IS NOT NULL OR coalesce(age, ethnicity, gender) IS NOT NULL)"
+)
 IS_READABLE_AGE = "(age = '> 89' OR regexp_full_match(age, ' *[0-9]{1,3} *'))"
 IS_MEDICATED = "(nursingchartcelltypevalname = 'GCS Total' AND nursingchartvalue = 'Unable to score due to medication')"
 
@@ -40,7 +42,9 @@ def families_of(events: str, extra: str = "") -> str:
             for name, type_name in RECORD_TYPES.items()
         )
         member = " OR ".join(f"{marker} IS NOT NULL" for marker in family.markers)
-        selects.append(f"SELECT row_seq, '{family.name}' AS family, {columns}{extra} FROM {cleaned(events)} WHERE {member}")
+        selects.append(
+            f"SELECT row_seq, '{family.name}' AS family, {columns}{extra} FROM {cleaned(events)} WHERE {member}"
+        )
     return " UNION ALL ".join(selects)
 
 
@@ -54,7 +58,9 @@ def latest(events: str, condition: str, row_id: str = "row_seq") -> str:
 
 
 def demographics_of(events: str, row_id: str = "row_seq") -> str:
-    flags = ", ".join(f"(ethnicity IS NOT DISTINCT FROM '{value}')::INT AS {name}" for name, value in ETHNICITY_FLAGS.items())
+    flags = ", ".join(
+        f"(ethnicity IS NOT DISTINCT FROM '{value}')::INT AS {name}" for name, value in ETHNICITY_FLAGS.items()
+    )
     return f"""
         SELECT {row_id}, patientunitstayid,
             coalesce(admissionheight, CASE gender WHEN 'Male' THEN 175 WHEN 'Female' THEN 162 END) AS admissionheight,
@@ -139,7 +145,8 @@ def moments_of(features: str) -> str:
         SELECT feature, list_position({list(FEATURE_NAMES)}, feature)::INT AS feature_no, count(score) AS row_count,
             avg(score) AS mean, CASE WHEN min(score) = max(score) THEN 0 ELSE stddev_pop(score) END AS std,
             coalesce(nullif(std, 0), 1) AS divisor
-        FROM (SELECT unnest({SCALED_FEATURES}) AS feature) LEFT JOIN {cells_of(features, SCALED_FEATURES)} USING (feature)
+        FROM (SELECT unnest({SCALED_FEATURES}) AS feature)
+        LEFT JOIN {cells_of(features, SCALED_FEATURES)} USING (feature)
         GROUP BY feature"""
 
 

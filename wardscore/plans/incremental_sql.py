@@ -18,9 +18,11 @@ MERGED_LATEST_READINGS = f"""
 _UNCHANGED = " AND ".join(f"fresh.{name} = stale.{name}" for name in FEATURE_NAMES)
 REFRESHED_STAY_FEATURES = f"""
     WITH delivered AS MATERIALIZED (
-        SELECT false AS from_feed, * FROM score_events UNION ALL BY NAME SELECT DISTINCT true AS from_feed, * FROM event_feed
+        SELECT false AS from_feed, * FROM score_events
+        UNION ALL BY NAME SELECT DISTINCT true AS from_feed, * FROM event_feed
     )
-    SELECT CASE WHEN from_feed THEN 'event_feed' ELSE 'score_events' END AS origin, fresh.row_seq, fresh.patientunitstayid,
+    SELECT CASE WHEN from_feed THEN 'event_feed' ELSE 'score_events' END AS origin,
+        fresh.row_seq, fresh.patientunitstayid,
         CASE WHEN from_feed THEN 'inserted' WHEN {_UNCHANGED} THEN 'kept' ELSE 'updated' END AS merge_action,
         {", ".join(f"fresh.{name}" for name in FEATURE_NAMES)}
     FROM ({features_of("delivered", "from_feed, row_seq")}) fresh

@@ -20,7 +20,7 @@ from wardscore.operators.cleaning import null_non_finite
 from wardscore.operators.joins import lookup_join
 from wardscore.operators.scaling import Scaler, standardize
 from wardscore.session import materialize, output_folder
-from wardscore.sources.csv_lines import LINE_ID, files_ending, infer_columns, parse_lines, rejected_lines
+from wardscore.sources.csv_lines import LINE_ID, infer_columns, parse_lines, rejected_lines
 from wardscore.sources.stored import StoredTable, store
 
 
@@ -30,7 +30,7 @@ def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     Files that the ledger already lists are skipped, so the job can run whenever new ones have arrived.
     """
     root = f"{output_folder(spark, output_dir)}/event_files"
-    lines = files_ending(inputs.export_lines(spark, data_dir), EVENT_FILES)
+    lines = inputs.export_lines(spark, data_dir, EVENT_FILES)
     ledger = StoredTable(spark, f"{root}/ledger")
     if ledger.version():
         loaded = ledger.read().selectExpr("file_name", "true AS loaded")
@@ -42,13 +42,13 @@ def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def ingest_outcome_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load label files into a table with one outcome per stay, marking conflicts, and set bad lines aside."""
     output = output_folder(spark, output_dir)
-    lines = files_ending(inputs.export_lines(spark, data_dir), OUTCOME_FILES)
+    lines = inputs.export_lines(spark, data_dir, OUTCOME_FILES)
     return store(outcome_per_stay(load_lines(lines, OUTCOME_LAYOUT, f"{output}/outcome_files")), f"{output}/outcomes")
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every event line that cannot be loaded, with its reason, so that the sending site can repair it."""
-    return rejected_lines(parse_lines(files_ending(inputs.export_lines(spark, data_dir), EVENT_FILES), EVENT_LAYOUT))
+    return rejected_lines(parse_lines(inputs.export_lines(spark, data_dir, EVENT_FILES), EVENT_LAYOUT))
 
 
 def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw training files of all sites to the stored, standardised and labelled feature table."""
     output = output_folder(spark, output_dir)
-    events, outcomes = load_export(inputs.export_lines(spark, data_dir), [TRAIN_FILES], f"{output}/export")
+    events, outcomes = load_export(spark, data_dir, [TRAIN_FILES], f"{output}/export")
     features = materialize(build_features(events, LINE_ID, outcomes))
     return store(standardize(features, Scaler.fit(features, SCALED_FEATURES)), f"{output}/feature_matrix")
 

@@ -8,7 +8,8 @@ _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _SPLIT_LINES = f"""
     bare AS (
         SELECT *, regexp_replace(
-            CASE WHEN line_no = 1 AND starts_with(line_text, chr(65279)) THEN line_text[2:] ELSE line_text END, '\\r\\z', ''
+            CASE WHEN line_no = 1 AND starts_with(line_text, chr(65279)) THEN line_text[2:] ELSE line_text END,
+            '\\r\\z', ''
         ) AS body
         FROM export_lines
     ), lines AS MATERIALIZED (
@@ -61,7 +62,8 @@ def judged_lines(suffix: str, types: dict[str, str]) -> str:
 
 
 JUDGED_EVENT_LINES = judged_lines("_x.csv", RECORD_TYPES)
-ACCEPTED_EVENT_LINES = f"SELECT file_name, line_no, {', '.join(RECORD_TYPES)} FROM {JUDGED_EVENT_LINES} WHERE reason IS NULL"
+ACCEPTED_EVENT_LINES = f"""
+    SELECT file_name, line_no, {", ".join(RECORD_TYPES)} FROM {JUDGED_EVENT_LINES} WHERE reason IS NULL"""
 
 REJECTED_EVENT_LINES = f"""
     SELECT file_name, line_no, reason, CASE WHEN reason = 'bad_number' THEN unreadable END AS bad_column, line_text
@@ -97,5 +99,6 @@ CSV_FEATURE_MATRIX = f"""
     {labelled(scaled(_LOADED_FEATURES, _LOADED_FEATURES, "file_name, line_no"), f"({OUTCOME_PER_STAY})")}"""
 
 EVENT_ARCHIVE = " UNION ALL BY NAME ".join(
-    f"SELECT '{origin}' AS origin, * FROM {cleaned(origin)}" for origin in ("train_events", "score_events", "event_feed")
+    f"SELECT '{origin}' AS origin, * FROM {cleaned(origin)}"
+    for origin in ("train_events", "score_events", "event_feed")
 )

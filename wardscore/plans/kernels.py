@@ -55,7 +55,8 @@ def training_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled, _ = _labelled(spark, data_dir)
     training = TrainingSet.prepare(labelled, LABEL, ROW_ID)
     margins = training.rows.withColumn("margin", svm_fit(training, STANDARD).margin(F.col(FEATURES)))
-    return margins.selectExpr(*ROW_ID, STAY, LABEL, "margin", f"greatest(0, 1 - (2 * {LABEL} - 1) * margin) AS hinge_loss")
+    hinge_loss = f"greatest(0, 1 - (2 * {LABEL} - 1) * margin)"
+    return margins.selectExpr(*ROW_ID, STAY, LABEL, "margin", f"{hinge_loss} AS hinge_loss")
 
 
 def _vectors(features: DataFrame) -> tuple[DataFrame, Scaler]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardscore.clinical import inputs
 from wardscore.clinical.features import STAY_DAY
@@ -29,7 +30,9 @@ _CUSTOMER_EVENT_COLUMNS = {
     "event_type": "string",
     "value": "double",
 }
-_LEGEND_COLUMNS = "type_no int, chart_type string, page int, value_column string, offset_column string, flag_column string"
+_LEGEND_COLUMNS = (
+    "type_no int, chart_type string, page int, value_column string, offset_column string, flag_column string"
+)
 
 
 def latest_event_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def nursing_pivot_all_types(
     stays = charts.where(f"{STAY} IS NOT NULL").select(STAY).distinct()
     pivot = materialize(
         merge_types([stays, latest.groupBy(STAY).agg(F.expr(entries))], STAY)
-        .selectExpr(STAY, f"transform(array_repeat(0, {type_count}), (zero, no) -> try_element_at(by_type, no)) AS cells")
+        .selectExpr(STAY, f"transform(array_repeat(0, {type_count}), (_, no) -> try_element_at(by_type, no)) AS cells")
         .selectExpr(
             STAY,
             f"transform(cells, cell -> {flag('cell IS NOT NULL')}) AS recorded",
@@ -90,7 +93,8 @@ def customer_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = pivot_fixed(events, ["c_custkey"], "event_type", types, [], "ts", ["event_id", "lacks_value", "value"])
     customers = read_table(spark, data_dir, "customer", {"c_custkey": "bigint"})
     joined = presence_flags(merge_types([customers, latest], "c_custkey"), types)
-    unpacked = append_columns(joined, {f"{name}_{part}": f"{name}.{part}" for name in types for part in ("value", "ts")})
+    fields = {f"{name}_{field}": f"{name}.{field}" for name in types for field in ("value", "ts")}
+    unpacked = append_columns(joined, fields)
     columns = [column for name in types for column in (f"{name}_value", f"{name}_ts", f"has_{name}")]
     return project(zero_fill(unpacked, [f"{name}_value" for name in types]), ["c_custkey", *columns])
 
@@ -98,13 +102,14 @@ def customer_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_pages(pivot: DataFrame, types: DataFrame, type_count: int, types_per_page: int, root: str) -> None:
     spark = pivot.sparkSession
     legend = StoredTable(spark, f"{root}/legend")
-    legend.clear(small_table(spark, [], _LEGEND_COLUMNS).schema)
+    legend.clear(StructType.fromDDL(_LEGEND_COLUMNS))
     for page, first in enumerate(range(0, type_count, types_per_page)):
-        entries, columns = [], []
-        for no, chart_type in sorted(types.where(F.col("type_no").between(first, first + types_per_page - 1)).collect()):
+        entries, columns = [], {}
+        on_page = types.where(f"type_no BETWEEN {first} AND {first + types_per_page - 1}")
+        for no, chart_type in sorted(on_page.collect()):
             name = numbered_slug(chart_type, no)
             value, offset, present = f"{name}_value", f"{name}_offset", f"has_{name}"
             entries.append((no, chart_type, page, value, offset, present))
-            columns += [f"chart_values[{no}] `{value}`", f"chart_offsets[{no}] `{offset}`", f"recorded[{no}] `{present}`"]
-        store(pivot.selectExpr(STAY, *columns), f"{root}/page_{page}")
-        legend.put(f"page_{page}", small_table(spark, entries, _LEGEND_COLUMNS).coalesce(1))
+            columns |= {value: f"chart_values[{no}]", offset: f"chart_offsets[{no}]", present: f"recorded[{no}]"}
+        store(project(append_columns(pivot, columns), [STAY, *columns]), f"{root}/page_{page}")
+        legend.put(f"page_{page}", small_table(spark, entries, _LEGEND_COLUMNS))

@@ -32,7 +32,9 @@ LATEST_EVENT_PER_STAY = f"SELECT * FROM {latest('train_events', 'true')}"
 LATEST_READINGS = latest_readings_of("train_events")
 
 DAILY_READING_SNAPSHOTS = f"""
-    WITH readings AS (SELECT *, floor(offset_minutes / 1440)::BIGINT AS read_on FROM {timed_readings_of("train_events")})
+    WITH readings AS (
+        SELECT *, floor(offset_minutes / 1440)::BIGINT AS read_on FROM {timed_readings_of("train_events")}
+    )
     SELECT patientunitstayid, stay_day, family, reading_type, offset_minutes, row_seq,
         labresult, labmeasurenamesystem, nursingchartvalue, read_on < stay_day AS carried
     FROM (SELECT DISTINCT patientunitstayid, read_on AS stay_day FROM readings) JOIN readings USING (patientunitstayid)
@@ -46,7 +48,8 @@ NURSING_PIVOT_ALL_TYPES = f"""
         SELECT nursingchartcelltypevalname AS reading_type, min(row_seq) AS first_seen
         FROM train_events WHERE nursingchartcelltypevalname IS NOT NULL GROUP BY 1
     ), stays AS (
-        SELECT DISTINCT patientunitstayid, (SELECT coalesce(list(reading_type ORDER BY first_seen), []) FROM types) AS names
+        SELECT DISTINCT patientunitstayid,
+            (SELECT coalesce(list(reading_type ORDER BY first_seen), []) FROM types) AS names
         FROM train_events
         WHERE patientunitstayid IS NOT NULL AND coalesce(nursingchartcelltypevalname, nursingchartvalue) IS NOT NULL
     ), found AS (

@@ -11,24 +11,23 @@ from wardscore.clinical.exports import TEST_FILES, TRAIN_FILES, load_export
 from wardscore.clinical.features import TYPES_RECORDED, build_features, daily_features
 from wardscore.clinical.mortality import (
     IS_LABELLED,
-    ON_HOLDOUT_SIDE,
     ON_TRAIN_SIDE,
     TUNED,
     UNTUNED,
-    holdout_auroc,
+    save_with_report,
+    saved_model,
     split_stays,
 )
 from wardscore.clinical.schema import FEATURE_NAMES, LABEL, ROW_ID, SCALED_FEATURES, STAY
-from wardscore.functions.sql import literal
 from wardscore.learning.model import RiskModel, predict_proba, prediction_table
 from wardscore.learning.search import predict_class
 from wardscore.operators.cleaning import impute_constant
+from wardscore.operators.columns import append_columns
 from wardscore.operators.joins import merge_types
 from wardscore.operators.scaling import Scaler
 from wardscore.session import concurrently, materialize, output_folder
 from wardscore.sources.csv_files import csv_sink
 from wardscore.sources.csv_lines import LINE_ID, files_ending
-from wardscore.sources.files import DocumentLog
 
 
 def train_and_predict(
@@ -49,7 +48,7 @@ def csv_to_predictions(
 ) -> DataFrame:
     """Run the main job from files to file: load the sites' CSV exports, then train and predict on them."""
     output = output_folder(spark, output_dir)
-    events, outcomes = load_export(inputs.export_lines(spark, data_dir), [TRAIN_FILES, TEST_FILES], f"{output}/export")
+    events, outcomes = load_export(spark, data_dir, [TRAIN_FILES, TEST_FILES], f"{output}/export")
     train, unseen = files_ending(events, TRAIN_FILES), files_ending(events, TEST_FILES)
     return _train_and_predict(train, outcomes, unseen, LINE_ID, output, strict).drop("gamma")
 
@@ -58,7 +57,7 @@ def batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Score the unseen stays with the saved model, trained first if there is none, and write the predictions."""
     output = output_folder(spark, output_dir)
     features = build_features(inputs.score_events(spark, data_dir))
-    model = inputs.saved_model(spark, data_dir, f"{output}/model", TUNED)
+    model = saved_model(spark, data_dir, f"{output}/model", TUNED)
     scored = materialize(predict_proba(model, features).select(*ROW_ID, STAY, "margin", "probabilities", "probability"))
     csv_sink(prediction_table(scored, STAY, LABEL), f"{output}/predictions")
     return predict_class(scored).selectExpr(
@@ -72,11 +71,12 @@ def requested_predictions(spark: SparkSession, data_dir: str, output_dir: str |
     A stay with several admission records gets their mean, and one without any the training death rate.
     """
     output = output_folder(spark, output_dir)
-    model = inputs.saved_model(spark, data_dir, f"{output}/model", TUNED)
+    model = saved_model(spark, data_dir, f"{output}/model", TUNED)
     scored = predict_proba(model, build_features(inputs.score_events(spark, data_dir)))
     per_stay = scored.groupBy(STAY).agg(F.avg("probability").alias("probability"))
     answered = merge_types([inputs.requested_stays(spark, data_dir), per_stay], STAY)
-    predictions = materialize(prediction_table(impute_constant(answered, {"probability": model.base_rate}), STAY, LABEL))
+    answered = impute_constant(answered, {"probability": model.base_rate})
+    predictions = materialize(prediction_table(answered, STAY, LABEL))
     csv_sink(predictions, f"{output}/requested_predictions", order_by=[STAY])
     return predictions
 
@@ -84,7 +84,7 @@ def requested_predictions(spark: SparkSession, data_dir: str, output_dir: str |
 def unlabelled_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the training stays that lack an outcome, to show whether the missing labels hide the sicker ones."""
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
-    model = inputs.saved_model(spark, data_dir, f"{output_folder(spark, output_dir)}/model", UNTUNED)
+    model = saved_model(spark, data_dir, f"{output_folder(spark, output_dir)}/model", UNTUNED)
     unlabelled = build_features(events, outcomes=outcomes.where(IS_LABELLED)).where(f"{LABEL} IS NULL")
     return predict_proba(model, unlabelled).select(*ROW_ID, STAY, "probabilities", "probability")
 
@@ -92,7 +92,7 @@ def unlabelled_probabilities(spark: SparkSession, data_dir: str, output_dir: str
 def daily_risk_trajectory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay each unseen stay day by day, giving the risk that the model would have reported at each day's end."""
     features = daily_features(inputs.score_events(spark, data_dir))
-    model = inputs.saved_model(spark, data_dir, f"{output_folder(spark, output_dir)}/model", UNTUNED)
+    model = saved_model(spark, data_dir, f"{output_folder(spark, output_dir)}/model", UNTUNED)
     return predict_proba(model, features).selectExpr(
         *ROW_ID, STAY, "stay_day", f"{TYPES_RECORDED} AS types_recorded", "probability"
     )
@@ -101,25 +101,16 @@ def daily_risk_trajectory(spark: SparkSession, data_dir: str, output_dir: str |
 def _train_and_predict(
     train: DataFrame, outcomes: DataFrame, unseen: DataFrame, row_id: Sequence[str], output: str, strict: bool
 ) -> DataFrame:
-    spark = train.sparkSession
-
     def prepare(batch: str) -> tuple[DataFrame, Scaler]:
-        events, stays = (train, split_stays(train, outcomes, row_id, TUNED.folds)) if batch == "train" else (unseen, None)
+        events = train if batch == "train" else unseen
+        stays = split_stays(train, outcomes, row_id, TUNED.folds) if batch == "train" else None
         features = checked_features(events, f"{output}/unreadable_numbers_{batch}", row_id, stays, strict)
         return features, Scaler.fit(features, SCALED_FEATURES)
 
-    (rows, scaler), (unseen_features, unseen_scaler) = concurrently(spark, prepare, ["train", "unseen"])
+    (rows, scaler), (unseen_rows, unseen_scaler) = concurrently(train.sparkSession, prepare, ["train", "unseen"])
     model = RiskModel.fit(rows.where(ON_TRAIN_SIDE), FEATURE_NAMES, LABEL, row_id, scaler, TUNED)
-    model.save(spark, f"{output}/model")
-    area = holdout_auroc(predict_proba(model, rows.where(ON_HOLDOUT_SIDE)))
-    DocumentLog(spark, f"{output}/training_report").publish({**model.parameters(), "holdout_auroc": area})
+    report = save_with_report(model, predict_proba(model, rows), f"{output}/model")
 
-    scored = materialize(predict_proba(model, unseen_features, unseen_scaler).select(*row_id, STAY, "probability"))
+    scored = materialize(predict_proba(model, unseen_rows, unseen_scaler).select(*row_id, STAY, "probability"))
     csv_sink(prediction_table(scored, STAY, LABEL), f"{output}/predictions")
-    return scored.selectExpr(
-        *row_id,
-        STAY,
-        f"probability AS {LABEL}",
-        f"double({literal(model.parameters()['gamma'])}) AS gamma",
-        f"double({literal(area)}) AS holdout_auroc",
-    )
+    return append_columns(scored.withColumnRenamed("probability", LABEL), report)

@@ -11,17 +11,18 @@ from wardscore.clinical.mortality import (
     TUNED,
     UNTUNED,
     fold_stays,
-    holdout_auroc,
+    save_with_report,
+    saved_model,
     split_stays,
     train_model,
     training_set,
 )
 from wardscore.clinical.schema import LABEL, MINUTES_PER_DAY, ROW_ID, SCALED_FEATURES, STAY
-from wardscore.functions.sql import literal
 from wardscore.learning.export import model_tables, state_listing
 from wardscore.learning.model import Tuning, predict_proba
 from wardscore.learning.search import METRICS, grid_search_cv, parameter_grid, select_best
 from wardscore.learning.svm import LANDMARKS, TrainingSet, svm_fit
+from wardscore.operators.columns import append_columns
 from wardscore.operators.scaling import Scaler
 from wardscore.operators.splits import SIDE
 from wardscore.session import concurrently, materialize, output_folder
@@ -87,8 +88,8 @@ def export_fitted_model(spark: SparkSession, data_dir: str, output_dir: str | No
     The result lists every exported number in one long table.
     """
     output = output_folder(spark, output_dir)
-    tables = model_tables(spark, inputs.saved_model(spark, data_dir, f"{output}/model", TUNED))
-    stored = concurrently(spark, lambda name: store(tables[name].coalesce(1), f"{output}/model_export/{name}"), tables)
+    tables = model_tables(spark, saved_model(spark, data_dir, f"{output}/model", TUNED))
+    stored = concurrently(spark, lambda name: store(tables[name], f"{output}/model_export/{name}"), tables)
     return state_listing(**dict(zip(tables, stored)))
 
 
@@ -106,10 +107,5 @@ def _evaluated(
 ) -> DataFrame:
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
     model, rows = train_model(events, outcomes, tuning, until_minute)
-    model.save(spark, model_path)
     scored = materialize(predict_proba(model, rows).select(*ROW_ID, STAY, LABEL, SIDE, "margin", "probability"))
-    return scored.selectExpr(
-        "*",
-        f"double({literal(model.parameters()['gamma'])}) AS gamma",
-        f"double({literal(holdout_auroc(scored))}) AS holdout_auroc",
-    )
+    return append_columns(scored, save_with_report(model, scored, model_path))

@@ -26,11 +26,19 @@ TUNING = {
     ),
 }
 
+# Settings that Spark reads only as it starts: tidy up spent checkpoints, and keep generated code compiled.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str = "wardscore") -> SparkSession:
     """Return a session for the jobs. The master and all sizing are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    return tuned(builder.getOrCreate())
+    return tuned(
+        SparkSession.getActiveSession()
+        or SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
+    )
 
 
 def tuned(spark: SparkSession) -> SparkSession:

@@ -12,6 +12,7 @@ from wardscore.functions.sql import ident, literal
 from wardscore.operators.cleaning import cast_columns
 from wardscore.operators.columns import append_columns, conform_schema
 from wardscore.operators.joins import lookup_join
+from wardscore.session import materialize, tuned
 from wardscore.sources.files import Folder
 
 _WRITER_OUTPUT = re.compile(r"part-\d+-[0-9a-f-]+c\d+\.csv|_SUCCESS|_temporary|\..*\.crc")
@@ -45,12 +46,13 @@ def csv_sink(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     )
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all ``*.csv`` files below ``folder`` as ``file_name``, ``line_no`` and ``line_text``.
+def read_csv_lines(spark: SparkSession, folder: str, endings: Sequence[str] = (".csv",)) -> DataFrame:
+    """Read the files below ``folder`` that have one of the ``endings`` as ``file_name``, ``line_no``, ``line_text``.
 
     Files are UTF-8. A leading byte-order mark is dropped, and carriage returns are kept.
     """
-    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    names = "*{" + ",".join(endings) + "}"
+    raw = tuned(spark).read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     return number_lines(locate_lines(raw, folder))
 
 
@@ -68,11 +70,13 @@ def locate_lines(raw: DataFrame, folder: str) -> DataFrame:
 def number_lines(located: DataFrame) -> DataFrame:
     """Number the lines of :func:`locate_lines` from 1 in each file, however many tasks share the file.
 
-    A task reads each split in order, so its lines get consecutive ids. A first scan counts the lines of
-    every split, which tells at which line number each one starts.
+    A task reads each split in order, so its lines get consecutive ids, and the line counts of the earlier splits
+    tell where it starts. The ids are materialized, since a second scan might split the files differently.
     """
-    tagged = located.selectExpr(
-        "struct(file_name, split_start) AS _split", "monotonically_increasing_id() AS _id", "line_text"
+    tagged = materialize(
+        located.selectExpr(
+            "struct(file_name, split_start) AS _split", "monotonically_increasing_id() AS _id", "line_text"
+        )
     )
     in_file = "PARTITION BY _split.file_name ORDER BY _split.split_start"
     shifts = (

@@ -75,7 +75,10 @@ class DocumentLog:
         """Return the newest document."""
         if not self.version():
             raise FileNotFoundError(f"Nothing has been stored in {self._folder.path}")
-        return json.loads(self._folder.read_text(self._name(self._known_version)))
+        return self.read(self._known_version)
+
+    def read(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(self._name(version)))
 
     def publish(self, document: dict, after: int | None = None) -> None:
         """Make ``document`` current. Given ``after``, fail if that version is no longer the newest."""

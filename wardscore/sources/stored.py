@@ -18,7 +18,6 @@ from wardscore.sources.tables import small_table
 
 MAX_PENDING_CHANGES = 12
 _WHOLE = "all"
-_DATA_PREFIX = "data-"
 
 
 class StoredTable:
@@ -29,7 +28,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self.path = path.rstrip("/")
         self._log = DocumentLog(spark, path)
 
     def version(self) -> int:
@@ -68,17 +67,17 @@ class StoredTable:
 
     def clear(self, schema: StructType) -> None:
         """Make the table one without rows."""
-        self._publish(None, schema, None)
+        self.adopt(None, schema)
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table, and return it as stored."""
         folder = self._write(df)
-        self._publish(folder, df.schema, None)
+        self.adopt(folder, df.schema)
         return self._scan([folder], df.schema)
 
     def put(self, part: str, df: DataFrame) -> None:
         """Store ``df`` as the part of that name, in place of an earlier one. New columns widen the table."""
-        self._publish(self._write(df), df.schema, part)
+        self.adopt(self._write(df), df.schema, part)
 
     def upsert(self, df: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:
         """Insert or overwrite rows by their non-null ``key``; remove those whose column ``deleted`` is true.
@@ -97,37 +96,31 @@ class StoredTable:
         if len(changes) >= MAX_PENDING_CHANGES:
             self.replace(self.read())
 
-    def unused_folders(self) -> list[str]:
-        """List the data folders that the current table does not use. Ask only while no job is writing."""
-        state = self._log.current()
-        used = {*state["parts"].values(), *state["changes"]}
-        unused = [name for name in self._folder.names() if name.startswith(_DATA_PREFIX) and name not in used]
-        return [f"{self._folder.path}/{name}" for name in unused]
-
-    def adopt(self, source: str | None, schema: StructType, part: str | None) -> None:
-        """Move a freshly written Parquet folder in, as one part or as the whole table. None means no rows."""
-        folder = _new_folder_name() if source else None
-        if source:
-            self._folder.move_in(source, folder)
-        self._publish(folder, schema, part)
-
-    def _write(self, df: DataFrame) -> str:
-        folder = _new_folder_name()
-        df.write.parquet(f"{self._folder.path}/{folder}")
-        return folder
-
-    def _publish(self, folder: str | None, schema: StructType, part: str | None) -> None:
+    def adopt(self, folder: str | None, schema: StructType, part: str | None = None) -> None:
+        """Make a Parquet ``folder``, relative to the table, one part or the whole table. None means no rows."""
         version, parts = self.version(), {}
         if part is not None and version:
             state = self._log.current()
             if state["changes"]:
-                raise ValueError(f"{self._folder.path} is kept by key and cannot take named parts")
+                raise ValueError(f"{self.path} is kept by key and cannot take named parts")
             parts, schema = state["parts"], _widened(StructType.fromJson(state["schema"]), schema)
         parts[_WHOLE if part is None else part] = folder
         self._log.publish({"schema": schema.jsonValue(), "parts": parts, "changes": []}, after=version)
 
+    def unused_folders(self) -> list[str]:
+        """List the data folders that only earlier versions of the table use."""
+        states = map(self._log.read, range(1, self.version() + 1))
+        *earlier, current = ({*state["parts"].values(), *state["changes"]} for state in states)
+        return sorted(f"{self.path}/{folder}" for folder in set().union(*earlier) - current if folder)
+
+    def _write(self, df: DataFrame) -> str:
+        folder = _new_folder_name()
+        # A table made from a few Python rows would otherwise become one file per core.
+        (df.coalesce(1) if df.isLocal() else df).write.parquet(f"{self.path}/{folder}")
+        return folder
+
     def _scan(self, folders: Sequence[str | None], schema: StructType) -> DataFrame:
-        paths = [f"{self._folder.path}/{folder}" for folder in folders if folder]
+        paths = [f"{self.path}/{folder}" for folder in folders if folder]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
 
@@ -144,20 +137,19 @@ def route(
     ``columns`` names every table with its columns. The rows become the named ``part``, or the whole table.
     Returns them as stored.
     """
-    spark = df.sparkSession
-    staging = Folder(spark, f"{root}/_staging/{uuid.uuid4().hex}")
-    df.write.partitionBy(by).parquet(staging.path)
+    spark, folder = df.sparkSession, _new_folder_name()
+    written = Folder(spark, f"{root}/{folder}")
+    df.write.partitionBy(by).parquet(written.path)
     routed = {}
     for name, kept in columns.items():
-        table = StoredTable(spark, f"{root}/{name}")
-        written = f"{staging.path}/{by}={name}" if staging.exists(f"{by}={name}") else None
-        table.adopt(written, StructType([df.schema[column] for column in kept]), part)
+        table, schema = StoredTable(spark, f"{root}/{name}"), StructType([df.schema[column] for column in kept])
+        table.adopt(f"../{folder}/{by}={name}" if written.exists(f"{by}={name}") else None, schema, part)
         routed[name] = table.read(part)
     return routed
 
 
 def _new_folder_name() -> str:
-    return _DATA_PREFIX + uuid.uuid4().hex
+    return f"data-{uuid.uuid4().hex}"
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

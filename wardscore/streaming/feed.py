@@ -9,14 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wardscore.clinical import inputs
 from wardscore.clinical.feature_store import FeatureStore
 from wardscore.clinical.features import admission_rows, build_features
-from wardscore.clinical.mortality import UNTUNED
+from wardscore.clinical.mortality import UNTUNED, saved_model
 from wardscore.clinical.readings import READING_KEY, READING_NUMBER, READING_TYPE, latest_typed_readings, typed_readings
 from wardscore.clinical.schema import DEMOGRAPHIC, FAMILIES, FEED_TYPES, RECORD_TYPES, ROW_ID, STAY
 from wardscore.functions.moments import deviation_of, mean_of
 from wardscore.learning.model import RiskModel
 from wardscore.operators.columns import project, union_by_name
 from wardscore.operators.families import FAMILY, has_any, stack_families
-from wardscore.session import materialize, output_folder
+from wardscore.operators.joins import broadcast_if_small
+from wardscore.session import output_folder
 from wardscore.sources.stored import StoredTable, route
 from wardscore.sources.tables import small_table
 from wardscore.streaming.runner import read_table_stream, start
@@ -59,7 +60,7 @@ def follow_unscorable_stays(
     feed: DataFrame, exported: DataFrame, root: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep in ``<root>/table`` the feed's stays that have no admission record in the feed or in ``exported``."""
-    admitted = materialize(admission_rows(exported).select(STAY).distinct())
+    admitted = broadcast_if_small(admission_rows(exported).select(STAY).distinct())
     stays = (
         feed.where(f"{STAY} IS NOT NULL")
         .selectExpr(*ROW_ID, STAY, "entered_at", f"coalesce({has_any(feed, DEMOGRAPHIC.markers)}, false) AS admits")
@@ -151,7 +152,7 @@ def stream_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     The model is saved beside the stream's checkpoint, trained first if there is none, so a restart uses the same.
     """
     root = f"{output_folder(spark, output_dir)}/live_risk"
-    model = inputs.saved_model(spark, data_dir, f"{root}/model", UNTUNED)
+    model = saved_model(spark, data_dir, f"{root}/model", UNTUNED)
     follow_features(_feed(spark, data_dir), root, model).awaitTermination()
     return StoredTable(spark, f"{root}/predictions").read()
 

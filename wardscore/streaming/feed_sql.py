@@ -12,11 +12,15 @@ FEED_STAY_FEATURES = features_of(_FEED)
 HOURLY_READING_MOMENTS = f"""
     SELECT to_timestamp(floor(epoch_us(entered_at) / 3600000000) * 3600) AS hour_start, family, reading_type,
         count(*) AS reading_count, count(number) AS numeric_count, avg(number) AS mean, stddev_pop(number) AS std
-    FROM (SELECT *, coalesce(labresult, {decimal("nursingchartvalue")}) AS number FROM {readings_of(_FEED, ", entered_at")})
+    FROM (
+        SELECT *, coalesce(labresult, {decimal("nursingchartvalue")}) AS number
+        FROM {readings_of(_FEED, ", entered_at")}
+    )
     WHERE entered_at IS NOT NULL GROUP BY ALL"""
 
 UNSCORABLE_STAYS = f"""
-    SELECT patientunitstayid, count(*) AS feed_rows, min(entered_at) AS first_entered_at, max(entered_at) AS last_entered_at
+    SELECT patientunitstayid, count(*) AS feed_rows,
+        min(entered_at) AS first_entered_at, max(entered_at) AS last_entered_at
     FROM {_FEED} feed
     ANTI JOIN (
         SELECT patientunitstayid FROM {cleaned("score_events")} WHERE {IS_ADMISSION}
