@@ -103,19 +103,12 @@ SQL_OF = {
     feature_steps.unscaled_vectors: feature_steps_sql.UNSCALED_VECTORS,
     feature_steps.unseen_admissions: feature_steps_sql.UNSEEN_ADMISSIONS,
 }
-every_job = pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
 
 
-@every_job
-def test_realistic_tables(spark, small_data, job):
-    assert_matches_sql(job(spark, small_data), SQL_OF[job], small_data)
-
-
-@every_job
-def test_messy_tables_planned_as_if_large(spark, messy_data, as_if_large, job):
-    assert_matches_sql(job(spark, messy_data), SQL_OF[job], messy_data)
-
-
-@every_job
-def test_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), SQL_OF[job], empty_data)
+@pytest.mark.parametrize("tables", ["small_data", "messy_data", "empty_data"])
+@pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
+def test_job_equals_its_sql(spark, request, job, tables):
+    if tables == "messy_data":
+        request.getfixturevalue("as_if_large")
+    data = request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, data), SQL_OF[job], data)

@@ -1,5 +1,6 @@
 """Streams that get their rows in shuffled batches, with repeats and a crash, end like one batch job."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,6 @@ from tests.invented import admission, arrow_table, chart, numbered, write_csv_fi
 from wardscore.clinical import inputs
 from wardscore.clinical.schema import FEED_TYPES, PRESENCE_FLAGS, STAY
 from wardscore.plans import ingestion_sql
-from wardscore.sources.files import DocumentLog
 from wardscore.sources.stored import StoredTable
 from wardscore.streaming import feed, feed_sql, files
 from wardscore.streaming.runner import read_table_stream
@@ -61,15 +61,17 @@ def test_stored_tables_are_current_after_each_run(
         assert_matches_sql(result, sql, live)
 
 
-def test_live_scores_equal_batch_scores(spark, messy_data, live, tmp_path, stop_before_publishing, model):
-    model.save(spark, f"{tmp_path}/out/live_risk/model")
+def test_live_scores_equal_batch_scores_of_the_model_that_the_stream_began_with(
+    spark, messy_data, live, tmp_path, stop_before_publishing, model
+):
+    model.save(spark, f"{tmp_path}/out/model")
     stop_before_publishing("features", version=3)
     for result in run_with_a_crash(spark, feed.stream_risk_scores, messy_data, live, f"{tmp_path}/out"):
         rows, features = frame(result), frame(run_sql(feed_sql.FEED_STAY_FEATURES, live))
         assert list(rows.row_seq) == list(features.row_seq)
         assert list(rows.types_recorded) == list(features[list(PRESENCE_FLAGS)].sum(axis=1))
         np.testing.assert_allclose(rows.probability, scored_by_hand(model, features), atol=1e-9)
-    assert DocumentLog(spark, f"{tmp_path}/out/live_risk/model").version() == 1
+        replace(model, classifier=None).save(spark, f"{tmp_path}/out/model")
 
 
 def test_a_running_stream_drops_a_stay_from_the_list_once_it_is_admitted(spark, live, empty_data, tmp_path):

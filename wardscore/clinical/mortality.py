@@ -83,6 +83,16 @@ def saved_model(spark: SparkSession, data_dir: str, path: str, tuning: Tuning) -
     return RiskModel.load(spark, path)
 
 
+def pinned_model(spark: SparkSession, data_dir: str, path: str, pinned_path: str) -> RiskModel:
+    """Load the copy of :func:`saved_model` that belongs to one predictions table, making it on first use.
+
+    Retraining then never leaves that table with the scores of two different models.
+    """
+    if not DocumentLog(spark, pinned_path).version():
+        saved_model(spark, data_dir, path, UNTUNED).save(spark, pinned_path)
+    return RiskModel.load(spark, pinned_path)
+
+
 def save_with_report(model: RiskModel, scored: DataFrame, path: str) -> dict[str, str]:
     """Save the model, and beside it the chosen parameters and the AUROC of the ``scored`` holdout rows.
 

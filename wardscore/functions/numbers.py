@@ -25,7 +25,8 @@ def is_integer(text: str) -> str:
 
 def parse_decimal(text: str) -> str:
     """The double that ``text`` spells as a finite ASCII decimal, else null."""
-    number = f"nullif(nullif(try_cast({text} AS double), double('inf')), double('-inf'))"
+    # Modulo infinity, a finite number stays as it is and an overflow such as 1e999 becomes NaN.
+    number = f"nanvl(try_cast({text} AS double) % double('inf'), NULL)"
     return f"if({text} RLIKE {literal(DECIMAL_PATTERN)}, {number}, NULL)"
 
 

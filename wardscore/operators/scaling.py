@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.functions.moments import deviation_of, mean_of
-from wardscore.functions.sql import ident, literal
+from wardscore.functions.sql import ident, literal, literals
 from wardscore.operators.columns import append_columns, feature_vector
 from wardscore.sources.files import DocumentLog
 from wardscore.sources.tables import small_table
@@ -20,24 +20,21 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``std``, ``divisor``, ``low`` and ``high``. A constant column has exactly its value as mean, 0 as
     deviation and 1 as divisor.
     """
-    names = small_table(df.sparkSession, list(enumerate(columns)), "position int, feature string")
-    values = df.selectExpr(f"posexplode({feature_vector(columns)}) AS (position, value)")
-    moments = values.groupBy("position").agg(
-        F.expr("count(value) AS row_count"),
-        F.expr(f"{mean_of('value')} AS mean"),
-        F.expr(f"{deviation_of('value')} AS std"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-    )
-    return names.join(moments, "position", "left").selectExpr(
-        "feature",
-        "position",
-        "coalesce(row_count, 0) AS row_count",
-        "mean",
-        "std",
-        "if(std > 0, std, 1D) AS divisor",
-        "low",
-        "high",
+    # A row of nulls adds nothing to any statistic, but gives each column its group when there are no other rows.
+    blank = small_table(df.sparkSession, [([None] * len(columns),)], "vector array<double>")
+    return (
+        blank.union(df.selectExpr(feature_vector(columns)))
+        .selectExpr("posexplode(vector) AS (position, value)")
+        .groupBy("position")
+        .agg(
+            F.expr("count(value) AS row_count"),
+            F.expr(f"{mean_of('value')} AS mean"),
+            F.expr(f"{deviation_of('value')} AS std"),
+            F.expr(f"coalesce(nullif({deviation_of('value')}, 0), 1) AS divisor"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+        )
+        .selectExpr(f"array({literals(columns)})[position] AS feature", "*")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 CHUNK_LENGTH = 1 << 16
 MAX_COLLECTED_BYTES = 256 << 20
 FAN_IN = 64
-_PARTIALS = "chunk int, source int, sums array<double>"
+_PARTIALS = "chunk int, source int, sums binary"
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -55,7 +55,7 @@ def sum_over_rows(
     chunks = collected["chunk"].to_numpy()
     for row in np.argsort(collected["source"].to_numpy(), kind="stable"):
         start = int(chunks[row]) * CHUNK_LENGTH
-        total[start : start + CHUNK_LENGTH] += collected["sums"][row].values.to_numpy()
+        total[start : start + CHUNK_LENGTH] += np.frombuffer(collected["sums"][row].as_buffer())
     return _shaped(total, shapes)
 
 
@@ -65,10 +65,10 @@ def _shaped(flat: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndar
 
 
 def _partial(chunk: int, source: int, sums: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([chunk], pa.int32()), pa.array([source], pa.int32()), to_vectors(sums[None, :])]
+    columns = [pa.array([chunk], pa.int32()), pa.array([source], pa.int32()), pa.array([sums.tobytes()])]
     return pa.record_batch(columns, names=["chunk", "source", "sums"])
 
 
 def _merge_partials(partials: pa.Table) -> pa.Table:
-    sums = to_matrix(partials.sort_by("source")["sums"].combine_chunks()).sum(axis=0)
+    sums = sum(np.frombuffer(partial.as_buffer()) for partial in partials.sort_by("source")["sums"])
     return pa.Table.from_batches([_partial(partials["chunk"][0].as_py(), partials["target"][0].as_py(), sums)])

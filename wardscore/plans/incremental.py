@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardscore.clinical import inputs
 from wardscore.clinical.feature_store import FeatureStore
-from wardscore.clinical.mortality import UNTUNED, saved_model
+from wardscore.clinical.mortality import pinned_model
 from wardscore.clinical.readings import READING_COLUMNS, READING_KEY, latest_typed_readings
 from wardscore.clinical.schema import FEATURE_NAMES, OFFSET, STAY
 from wardscore.functions.sql import translate
@@ -53,7 +53,7 @@ def refresh_stay_features(spark: SparkSession, data_dir: str, output_dir: str |
 def rescore_changed_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feed to the stored predictions, scoring only the rows whose features are new or changed."""
     output = output_folder(spark, output_dir)
-    model = saved_model(spark, data_dir, f"{output}/model", UNTUNED)
+    model = pinned_model(spark, data_dir, f"{output}/model", f"{output}/risk_store/model")
     store = _exported_features(spark, data_dir, f"{output}/risk_store")
     predictions = StoredTable(spark, f"{output}/risk_store/predictions")
     if not predictions.version():

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,14 +13,17 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
+SMALL_BYTES_PER_CORE = 8 << 20
 
-# Settings that affect only speed and memory. Sparse events compress to about five bytes a row, so Spark's
-# usual byte targets would give one task tens of millions of rows. Stream state has no expiry, so it belongs
-# on disk rather than on the heap.
+# Settings that affect only speed and memory.
 TUNING = {
+    # Sparse events compress to about five bytes a row, so Spark's usual sizes would make far too few tasks.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM only interprets longer methods, which the widest projections would otherwise become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stream state never expires here, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -77,6 +80,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread_if_small(df: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly work on each row; a large one is split well enough."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores, *row_id) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else df
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

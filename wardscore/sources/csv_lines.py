@@ -20,7 +20,9 @@ from wardscore.functions.csv_fields import (
 from wardscore.functions.numbers import is_integer, parse_decimal
 from wardscore.functions.sql import ident, literal
 from wardscore.operators.cleaning import cast_columns
+from wardscore.operators.columns import append_columns
 from wardscore.operators.joins import lookup_join
+from wardscore.session import spread_if_small
 
 LINE_TYPES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 LINE_ID = ("file_name", "line_no")
@@ -57,48 +59,25 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     Otherwise it is the first that applies of ``bad_header``, ``bad_quoting``, ``too_many_fields``,
     ``bad_number`` (with the leftmost such ``bad_column``) and the layout's checks, and ``line_text`` is kept.
     """
-    place = {name: ident(f"_place_{name}") for name in layout.types}
-    filled = {name: ident(f"_filled_{name}") for name in layout.types}
-    bindings = _headers(lines).selectExpr(
-        "file_name",
-        "size(names) AS _width",
-        *(
-            f"int(nullif(array_position(slice(names, 2, size(names)), {literal(layout.header(name))}), 0))"
-            f" AS {place[name]}"
-            for name in layout.types
-        ),
-    )
-    texts = (
-        lookup_join(_body(lines), bindings, "file_name", LINE_ID)
-        .selectExpr("*", f"{split_fields('_text')} AS _fields")
-        .selectExpr(
-            "*", *(f"{unescape(unless_missing(f'get(_fields, {place[name]})'))} AS {ident(name)}" for name in place)
-        )
-    )
     numeric = {name: type_name for name, type_name in layout.types.items() if type_name != "string"}
-    marked = texts.selectExpr("*", *(f"{ident(name)} IS NOT NULL AS {filled[name]}" for name in numeric))
-    faults = ", ".join(
-        f"if({filled[name]} AND {ident(name)} IS NULL,"
-        f" struct({place[name]} AS place, {literal(layout.header(name))} AS name), NULL)"
-        for name in numeric
-    )
+    faults = [f"if({_cell(name)} IS NOT NULL AND {ident(name)} IS NULL, {_place(name)}, NULL)" for name in numeric]
     reasons = {
-        "bad_header": f"{place[layout.required]} IS NULL",
+        "bad_header": f"{_place(layout.required)} IS NULL",
         "bad_quoting": "_fields IS NULL",
-        "too_many_fields": "size(_fields) > _width",
+        "too_many_fields": "size(_fields) > size(_names)",
         "bad_number": "_fault IS NOT NULL",
         **layout.checks,
     }
     first_reason = " ".join(f"WHEN {condition} THEN {literal(reason)}" for reason, condition in reasons.items())
     return (
-        cast_columns(marked, numeric, strict=False)
-        .selectExpr("*", f"array_min(array({faults})).name AS _fault" if numeric else "string(NULL) AS _fault")
+        cast_columns(_bound_cells(lines, layout), numeric, strict=False)
+        .selectExpr("*", f"array_min(array({', '.join(faults)})) AS _fault")
         .selectExpr("*", f"CASE {first_reason} END AS reason")
         .selectExpr(
             *LINE_ID,
-            *map(ident, layout.types),
+            *(ident(name) if name in numeric else f"{unescape(ident(name))} AS {ident(name)}" for name in layout.types),
             "reason",
-            "if(reason = 'bad_number', _fault, NULL) AS bad_column",
+            "if(reason = 'bad_number', get(_names, _fault), NULL) AS bad_column",
             "if(reason IS NULL, NULL, line_text) AS line_text",
         )
     )
@@ -118,7 +97,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     ``inferred_type`` is the narrowest of ``empty``, ``integer``, ``decimal`` and ``text`` that fits.
     """
     headers = _headers(lines).where("_text != ''")
-    widths = headers.selectExpr("file_name", "size(names) AS _width")
+    widths = headers.selectExpr("file_name", "size(_names) AS _width")
     cells = (
         lookup_join(_body(lines), widths, "file_name", LINE_ID)
         .selectExpr("file_name", "_width", f"{split_fields('_text')} AS _fields")
@@ -135,7 +114,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         F.expr("count(*) AS cells"), F.expr("count(cell) AS filled"), F.expr(f"max({breadth}) AS breadth")
     )
     return (
-        headers.selectExpr("file_name", "posexplode(names) AS (place, column_name)")
+        headers.selectExpr("file_name", "posexplode(_names) AS (place, column_name)")
         .join(tallies, ["file_name", "place"], "left")
         .selectExpr(
             "file_name",
@@ -148,17 +127,40 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def _bound_cells(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Split each line and pick the text of every declared column, at the place that its file's header gives."""
+    places = (
+        f"int(nullif(array_position(slice(_names, 2, size(_names)), {literal(layout.header(name))}), 0)) {_place(name)}"
+        for name in layout.types
+    )
+    bindings = _headers(lines).selectExpr("file_name", "_names", *places)
+    return (
+        lookup_join(_body(lines), bindings, "file_name", LINE_ID)
+        .selectExpr("*", f"{split_fields('_text')} AS _fields")
+        .selectExpr("*", *(f"get(_fields, {_place(name)}) AS {ident(name)}" for name in layout.types))
+        .selectExpr("*", *(f"{unless_missing(ident(name))} AS {_cell(name)}" for name in layout.types))
+        .transform(append_columns, {name: _cell(name) for name in layout.types})
+    )
+
+
+def _place(column: str) -> str:
+    return ident(f"_place_{column}")
+
+
+def _cell(column: str) -> str:
+    return ident(f"_cell_{column}")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    """The ``names`` in line 1 of each file; null if that line is badly quoted."""
+    """The ``_names`` in line 1 of each file; null if that line is badly quoted."""
     return (
         lines.where("line_no = 1")
         .selectExpr("file_name", f"{without_byte_order_mark('line_text')} AS line_text")
         .selectExpr("file_name", f"{without_carriage_return('line_text')} AS _text")
-        .selectExpr("*", f"transform({split_fields('_text')}, name -> {unescape('name')}) AS names")
+        .selectExpr("*", f"transform({split_fields('_text')}, name -> {unescape('name')}) AS _names")
     )
 
 
 def _body(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no != 1 AND line_text NOT IN ('', '\\r')").selectExpr(
-        *LINE_TYPES, f"{without_carriage_return('line_text')} AS _text"
-    )
+    filled = lines.select(*LINE_TYPES).where("line_no != 1 AND line_text NOT IN ('', '\\r')")
+    return spread_if_small(filled, LINE_ID).selectExpr("*", f"{without_carriage_return('line_text')} AS _text")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardscore.clinical import inputs
 from wardscore.clinical.feature_store import FeatureStore
 from wardscore.clinical.features import admission_rows, build_features
-from wardscore.clinical.mortality import UNTUNED, saved_model
+from wardscore.clinical.mortality import pinned_model
 from wardscore.clinical.readings import READING_KEY, READING_NUMBER, READING_TYPE, latest_typed_readings, typed_readings
 from wardscore.clinical.schema import DEMOGRAPHIC, FAMILIES, FEED_TYPES, RECORD_TYPES, ROW_ID, STAY
 from wardscore.functions.moments import deviation_of, mean_of
@@ -147,12 +147,10 @@ def stream_stay_features(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a current probability of death for each newly admitted stay.
-
-    The model is saved beside the stream's checkpoint, trained first if there is none, so a restart uses the same.
-    """
-    root = f"{output_folder(spark, output_dir)}/live_risk"
-    model = saved_model(spark, data_dir, f"{root}/model", UNTUNED)
+    """Keep a current probability of death for each newly admitted stay, from a model that is never refitted."""
+    output = output_folder(spark, output_dir)
+    root = f"{output}/live_risk"
+    model = pinned_model(spark, data_dir, f"{output}/model", f"{root}/model")
     follow_features(_feed(spark, data_dir), root, model).awaitTermination()
     return StoredTable(spark, f"{root}/predictions").read()
 
