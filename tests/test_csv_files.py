@@ -28,9 +28,9 @@ def test_scan_infers_types_from_all_values_and_binds_declared_ones_by_name(spark
 def test_sink_replaces_an_earlier_or_interrupted_output(spark, tmp_path):
     csv_sink(spark.range(100), str(tmp_path))
     (tmp_path / "_temporary").mkdir()
-    rows = [(1, ' a, "b" '), (2, None)]
+    rows = [(1, ' a,\n"b" '), (2, None)]
     csv_sink(small_table(spark, rows[::-1], "id int, note string"), str(tmp_path), order_by=["id"])
-    assert csv_scan(spark, str(tmp_path)).collect() == rows
+    assert csv_scan(spark, str(tmp_path), multi_line=True).orderBy("id").collect() == rows
     assert not (tmp_path / "_temporary").exists()
 
 

@@ -28,7 +28,10 @@ def prepared(points, landmarks=100):
     return TrainingSet.prepare(assemble_features(points, "xyz", ["id", "fold", "label"]), "label", ["id"], landmarks)
 
 
-def test_the_fit_comes_within_a_percent_of_the_exact_objective(points):
+@pytest.mark.parametrize("pilot_rows", [1, 100, 10_000])
+def test_the_fit_comes_within_a_percent_of_the_exact_objective(points, monkeypatch, pilot_rows):
+    monkeypatch.setattr("wardscore.learning.svm.PILOT_ROWS", pilot_rows)
+
     def objective(landmarks, weights, intercept):
         margins = exact_kernel(POINTS, landmarks, CANDIDATE.gamma) @ weights + intercept
         norm = weights @ exact_kernel(landmarks, landmarks, CANDIDATE.gamma) @ weights

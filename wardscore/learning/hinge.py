@@ -10,6 +10,7 @@ import numpy as np
 SMOOTHING = 0.1
 STEP_LENGTHS = np.array([1.5, 1.0, 0.6, 0.3, 0.1])
 TOLERANCE = 1e-3
+_MEMORY = 0.05
 _JITTER = 1e-8
 
 
@@ -47,12 +48,15 @@ class HingeProblem:
         size = len(columns) + 1
         self.columns = columns
         self.weights = np.append(np.zeros(len(columns)), intercept)
-        self.solved = False
         self.sums_length = (1 + size) * len(STEP_LENGTHS) + size * (size + 1) // 2
         self._c = c
         self._penalty = np.pad(gram, (0, 1)) + _JITTER * np.eye(size)
-        self._direction = np.zeros(size)
-        self._objective = np.inf
+        self._curvature = 0.0
+        self.restart()
+
+    def restart(self) -> None:
+        """Keep the weights, but forget what was measured about them, as for other rows."""
+        self.solved, self._objective, self._direction = False, np.inf, np.zeros(len(self.weights))
 
     def trials(self) -> np.ndarray:
         """Return the weight vectors that the next pass is to measure."""
@@ -69,10 +73,12 @@ class HingeProblem:
             self._direction *= STEP_LENGTHS.min() / STEP_LENGTHS.max() / 2
             return
 
+        # A trace of the earlier Hessians restrains the directions in which no row happens to be in the band now.
+        self._curvature = triangle + _MEMORY * self._curvature
         lower = np.zeros((size, size))
-        lower[_triangle(size)] = self._c * triangle
+        lower[_triangle(size)] = self._c * (1 - _MEMORY) * self._curvature
         hessian = self._penalty + lower + np.tril(lower, -1).T
-        # With no row in the band, nothing else would hold the intercept's step back.
+        # The intercept has no penalty, so it counts as having one row in the band at least.
         hessian[-1, -1] = max(hessian[-1, -1], self._c)
         gradient = shrinkage[:, best] + self._c * gradients[:, best]
         self.weights, self._objective = trials[:, best].copy(), objectives[best]

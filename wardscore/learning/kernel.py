@@ -31,14 +31,16 @@ def row_by_row(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return np.matmul(rows[:, None, :], matrix)[:, 0, :]
 
 
-def draw_landmarks(vectors: DataFrame, row_id: Sequence[str], count: int, row_count: int) -> pa.Table:
-    """Return the ``count`` rows whose ``row_id`` has the smallest hash, less those that repeat a feature vector.
+def draw_rows(vectors: DataFrame, row_id: Sequence[str], about: int, row_count: int) -> DataFrame:
+    """Keep ``about`` that many of the table's ``row_count`` rows: those whose ``row_id`` has the smallest hash."""
+    highest = min(2**64 * about // max(row_count, 1), 2**64 - 1) - 2**63
+    return vectors.where(f"{_draw(row_id)} <= {highest}")
 
-    Hashes are uniform, so a filter can drop all but a few times ``count`` rows before the rest is ranked.
-    """
-    draw = f"xxhash64('landmark', {idents(row_id)})"
-    highest = min((2**64 * (4 * count + 100)) // max(row_count, 1), 2**64 - 1) - 2**63
-    drawn = vectors.where(f"{draw} <= {highest}").orderBy(F.expr(draw)).limit(count).toArrow()
+
+def draw_landmarks(vectors: DataFrame, row_id: Sequence[str], count: int, row_count: int) -> pa.Table:
+    """Return the first ``count`` rows in that order of hashes, less those that repeat a feature vector."""
+    shortlist = draw_rows(vectors, row_id, 4 * count + 100, row_count)
+    drawn = shortlist.orderBy(F.expr(_draw(row_id))).limit(count).toArrow()
     if not drawn.num_rows:
         return drawn
     _, firsts = np.unique(to_matrix(drawn[FEATURES].combine_chunks()), axis=0, return_index=True)
@@ -114,3 +116,7 @@ def class_affinity(vectors: DataFrame, labelled: DataFrame, label: str, kernel_m
         .selectExpr("*", f"{means[0]} AS affinity_0", f"{means[1]} AS affinity_1")
         .drop("_means")
     )
+
+
+def _draw(row_id: Sequence[str]) -> str:
+    return f"xxhash64('landmark', {idents(row_id)})"

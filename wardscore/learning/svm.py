@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.learning.hinge import HingeProblem, add_hinge_sums
-from wardscore.learning.kernel import draw_landmarks, rbf, row_by_row
+from wardscore.learning.kernel import draw_landmarks, draw_rows, rbf, row_by_row
 from wardscore.operators.columns import FEATURES, ensure_columns
 from wardscore.operators.splits import FOLD
 from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
@@ -21,6 +21,7 @@ from wardscore.session import materialize
 log = logging.getLogger(__name__)
 
 LANDMARKS = 512
+PILOT_ROWS = 20_000
 MAX_PASSES = 60
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 500, 500_000
 
@@ -44,6 +45,10 @@ class Candidate:
         return rbf(rows, landmarks, self.gamma, multiply)
 
 
+# A candidate and the fold that it is fitted without, if any.
+Fit = tuple[Candidate, int | None]
+
+
 @dataclass(frozen=True, eq=False)
 class Classifier:
     """The margin ``intercept + sum(weight * kernel(row, landmark))``, which is positive for class 1."""
@@ -85,12 +90,17 @@ class Classifier:
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Labelled feature vectors, spread evenly and materialized for repeated passes, with their landmarks."""
+    """Labelled feature vectors, spread evenly and materialized for repeated passes, with their landmarks.
+
+    A large set also has a small ``pilot`` sample. Fits find their starting point on it, which halves the number
+    of passes that they then need over all ``rows``.
+    """
 
     rows: DataFrame
     label: str
     counts: Counter
     landmarks: pa.Table
+    pilot: DataFrame | None
 
     @classmethod
     def prepare(
@@ -102,10 +112,11 @@ class TrainingSet:
         """
         rows = ensure_columns(vectors, {FOLD: 0})
         counts = Counter({(fold, value): count for fold, value, count in rows.groupBy(FOLD, label).count().collect()})
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, counts.total() // MIN_ROWS_PER_TASK), math.ceil(counts.total() / MAX_ROWS_PER_TASK))
-        rows = materialize(rows.repartition(tasks, *row_id).sortWithinPartitions(*row_id))
-        return cls(rows, label, counts, draw_landmarks(rows, row_id, landmarks, counts.total()))
+        size = counts.total()
+        rows, pilot = _dealt_out(rows, row_id, size), None
+        if size > 5 * PILOT_ROWS:
+            pilot = _dealt_out(draw_rows(rows, row_id, PILOT_ROWS, size), row_id, PILOT_ROWS)
+        return cls(rows, label, counts, draw_landmarks(rows, row_id, landmarks, size), pilot)
 
     def class_sizes(self, held_out: int | None = None) -> tuple[int, int]:
         """Count the rows of class 0 and of class 1 outside the fold ``held_out``."""
@@ -122,7 +133,7 @@ def svm_fit(training: TrainingSet, candidate: Candidate = Candidate()) -> Classi
 
 def svm_fit_many(
     training: TrainingSet, candidates: Sequence[Candidate], held_out: Sequence[int | None]
-) -> dict[tuple[Candidate, int | None], Classifier]:
+) -> dict[Fit, Classifier]:
     """Fit every candidate once per entry of ``held_out``: without that fold, or on all rows for None.
 
     The fits share each scan and each candidate's kernel values, but nothing that they learn: a held-out
@@ -141,11 +152,9 @@ def svm_fit_many(
         gram = candidate.similarity(landmarks[usable], landmarks[usable])
         problems[candidate, fold] = HingeProblem(candidate.c, usable, gram, 1.0 if positives > negatives else -1.0)
 
-    for _ in range(MAX_PASSES):
-        unsolved = {fit: problem for fit, problem in problems.items() if not problem.solved}
-        if not unsolved:
-            break
-        _advance(training, landmarks, unsolved)
+    if training.pilot is not None:
+        _solve(training.pilot, training.label, landmarks, problems)
+    _solve(training.rows, training.label, landmarks, problems)
 
     for (candidate, fold), problem in problems.items():
         if not problem.solved:
@@ -156,9 +165,7 @@ def svm_fit_many(
 
 
 def held_out_margins(
-    training: TrainingSet,
-    classifiers: dict[tuple[Candidate, int | None], Classifier],
-    candidates: Sequence[Candidate],
+    training: TrainingSet, classifiers: dict[Fit, Classifier], candidates: Sequence[Candidate]
 ) -> DataFrame:
     """Score each held-out row with the classifiers that did not see its fold.
 
@@ -179,11 +186,26 @@ def held_out_margins(
     return training.rows.where(F.col(FOLD).isin(folds)).select("*", margins)
 
 
-def _advance(
-    training: TrainingSet, landmarks: np.ndarray, problems: dict[tuple[Candidate, int | None], HingeProblem]
-) -> None:
-    """Take one Newton step in every problem, with one pass over the rows."""
-    label = training.label
+def _dealt_out(rows: DataFrame, row_id: Sequence[str], size: int) -> DataFrame:
+    """Materialize rows in even shares and a fixed order, so that their sums come out the same on every run."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, min(cores, size // MIN_ROWS_PER_TASK), math.ceil(size / MAX_ROWS_PER_TASK))
+    return materialize(rows.repartition(tasks, *row_id).sortWithinPartitions(*row_id))
+
+
+def _solve(rows: DataFrame, label: str, landmarks: np.ndarray, problems: dict[Fit, HingeProblem]) -> None:
+    """Iterate every problem from its present weights until it is solved for ``rows``."""
+    for problem in problems.values():
+        problem.restart()
+    for _ in range(MAX_PASSES):
+        unsolved = {fit: problem for fit, problem in problems.items() if not problem.solved}
+        if not unsolved:
+            return
+        _advance(rows, label, landmarks, unsolved)
+
+
+def _advance(table: DataFrame, label: str, landmarks: np.ndarray, problems: dict[Fit, HingeProblem]) -> None:
+    """Take one Newton step in every problem, with one pass over the table."""
     requests = [(*fit, problem.columns, problem.trials()) for fit, problem in problems.items()]
 
     def add_batch(batch: pa.RecordBatch, sums: list[np.ndarray]) -> None:
@@ -195,5 +217,5 @@ def _advance(
             add_hinge_sums(totals, similarity, columns, np.where(folds == held_out, 0, signs), trials)
 
     shapes = [(problem.sums_length,) for problem in problems.values()]
-    for problem, totals in zip(problems.values(), sum_over_rows(training.rows, add_batch, shapes)):
+    for problem, totals in zip(problems.values(), sum_over_rows(table, add_batch, shapes)):
         problem.step(totals)

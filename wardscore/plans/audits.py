@@ -37,7 +37,7 @@ from wardscore.operators.scaling import column_moments
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
-ROWS_PER_BLOCK = 1 << 20
+ROWS_PER_BLOCK = 1 << 16
 
 
 def unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,14 +18,17 @@ from wardscore.sources.files import Folder
 _WRITER_OUTPUT = re.compile(r"part-\d+-[0-9a-f-]+c\d+\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
-def csv_scan(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read headed CSV files of one layout and one record per line, taking every usual spelling of null.
+def csv_scan(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read headed CSV files of one layout, taking every usual spelling of a missing value as null.
 
     ``types`` binds columns by header name, and text that is not of its type fails the job. Without it, each
-    column becomes bigint, double or string according to all of its values. Files that differ in layout or
-    may hold broken lines are for :mod:`wardscore.sources.csv_lines`.
+    column becomes bigint, double or string according to all of its values. ``multi_line`` allows line breaks
+    inside quotes, at the price of one task per file. Files that differ in layout or may hold broken lines are
+    for :mod:`wardscore.sources.csv_lines`.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
     text = append_columns(raw, {name: unless_missing(ident(name)) for name in raw.columns})
     types = types or _infer_types(text)
     return cast_columns(conform_schema(text, dict.fromkeys(types, "string")), types)

@@ -20,7 +20,7 @@ from wardscore.operators.joins import broadcast_if_small
 from wardscore.session import output_folder
 from wardscore.sources.stored import StoredTable, route
 from wardscore.sources.tables import small_table
-from wardscore.streaming.runner import read_table_stream, start
+from wardscore.streaming.runner import first_deliveries, read_table_stream, start
 
 
 def follow_families(feed: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
@@ -28,7 +28,7 @@ def follow_families(feed: DataFrame, root: str, interval: str | None = None) ->
     columns = {family.name: [*ROW_ID, STAY, *family.columns, "entered_at"] for family in FAMILIES}
     for family, names in columns.items():
         StoredTable(feed.sparkSession, f"{root}/{family}").create(project(feed, names).schema)
-    rows = stack_families(feed.dropDuplicates(list(ROW_ID)), FAMILIES, keep=[*ROW_ID, STAY, "entered_at"])
+    rows = stack_families(first_deliveries(feed, "row_seq"), FAMILIES, keep=[*ROW_ID, STAY, "entered_at"])
     return start(rows, lambda batch, number: route(batch, FAMILY, root, columns, f"batch-{number}"), root, interval)
 
 
@@ -39,7 +39,7 @@ def follow_latest_readings(feed: DataFrame, root: str, interval: str | None = No
 
 def follow_reading_moments(feed: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep the count, mean and population deviation per UTC hour and reading type in ``<root>/table``."""
-    charted = feed.where("entered_at IS NOT NULL").dropDuplicates(list(ROW_ID))
+    charted = first_deliveries(feed.where("entered_at IS NOT NULL"), "row_seq")
     hour_start = "timestamp_micros(unix_micros(entered_at) - pmod(unix_micros(entered_at), 3600000000))"
     key = ["hour_start", *READING_TYPE]
     moments = (
@@ -61,10 +61,11 @@ def follow_unscorable_stays(
 ) -> StreamingQuery:
     """Keep in ``<root>/table`` the feed's stays that have no admission record in the feed or in ``exported``."""
     admitted = broadcast_if_small(admission_rows(exported).select(STAY).distinct())
+    rows = feed.where(f"{STAY} IS NOT NULL").selectExpr(
+        *ROW_ID, STAY, "entered_at", f"coalesce({has_any(feed, DEMOGRAPHIC.markers)}, false) AS admits"
+    )
     stays = (
-        feed.where(f"{STAY} IS NOT NULL")
-        .selectExpr(*ROW_ID, STAY, "entered_at", f"coalesce({has_any(feed, DEMOGRAPHIC.markers)}, false) AS admits")
-        .dropDuplicates(list(ROW_ID))
+        first_deliveries(rows, "row_seq")
         .groupBy(STAY)
         .agg(
             F.expr("count(*) AS feed_rows"),

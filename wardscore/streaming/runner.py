@@ -1,7 +1,9 @@
-"""Opening file streams, and running a stream into stored tables."""
+"""Opening file streams, removing repeated deliveries, and running a stream into stored tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +23,20 @@ def read_table_stream(
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
+def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
+    """Pass on one row per value of the integer column ``row_id``, however far apart its copies arrive.
+
+    Streaming deduplication has no map-side step, so a sender stuck on one row would flood a single task.
+    Copies that lie close together are therefore dropped before the shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([row_id])
+
+
 def start(
     stream: DataFrame, store_batch: Callable[[DataFrame, int], None], root: str, interval: str | None = None
 ) -> StreamingQuery:
