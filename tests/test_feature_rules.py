@@ -9,7 +9,6 @@ from tests.compare import frame, matrix, run_sql
 from tests.invented import MEDICATED, admission, arrow_table, chart, lab, numbered, refill, write_tables
 from wardscore.clinical.checked import UnreadableNumbersError
 from wardscore.clinical.schema import FAMILIES, FEATURE_NAMES, LABEL, SCALED_FEATURES, STAY, UNSCALED_FEATURES
-from wardscore.operators.scaling import Scaler
 from wardscore.plans import feature_steps, features, features_sql, readings, readings_sql, training
 from wardscore.sources.stored import StoredTable
 from wardscore.sources.tables import SchemaError
@@ -111,10 +110,10 @@ def test_each_family_is_stored_with_only_its_columns(spark, ward, tmp_path):
         assert (stored.columns, stored.count()) == (["row_seq", STAY, *family.columns], count)
 
 
-def test_stored_moments_can_be_loaded_as_a_scaler(spark, ward, tmp_path):
+def test_a_later_batch_is_scaled_by_the_stored_moments(spark, ward, tmp_path):
     features.feature_moments(spark, ward, str(tmp_path))
-    scaler = Scaler.from_moments(StoredTable(spark, f"{tmp_path}/feature_moments").read())
-    assert (scaler.means["age"], scaler.divisors["age"]) == pytest.approx((60, 21.602469))
+    later = write_tables(tmp_path / "later", score_events=numbered([admission(9, age="> 89")]))
+    assert features.scoring_matrix_frozen(spark, later, str(tmp_path)).first().age == pytest.approx(30 / 21.602469)
 
 
 def test_training_vectors_are_scaled_by_the_train_side_alone(spark, messy_data, tmp_path):

@@ -98,7 +98,8 @@ def test_join_blocks_equals_plain_left_joins(spark, as_if_large):
     assert rows_of(join_blocks(spine, [once, twice], "key", ["id"])) == rows_of(plain)
 
 
-def test_running_totals_equal_a_plain_window(spark, as_if_large):
+def test_running_totals_equal_a_plain_window(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("wardscore.operators.ordering.ROWS_PER_SLICE", 64)
     df = spark.range(5000).selectExpr("if(id % 3 = 0, NULL, id % 7) AS grp", "hex(xxhash64(id)) AS at", "id % 5 AS n")
     plain = df.selectExpr("*", "sum(n) OVER (PARTITION BY grp ORDER BY at) - n", "sum(n) OVER (PARTITION BY grp)")
     assert rows_of(running_totals(df, ["grp"], ["at"], ["n"])) == rows_of(plain)

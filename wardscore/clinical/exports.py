@@ -27,9 +27,9 @@ def load_lines(lines: DataFrame, layout: CsvLayout, root: str, part: str | None
 
     The rows become the named ``part`` of both tables, or replace them.
     """
-    judged = append_columns(parse_lines(lines, layout), {"verdict": "if(reason IS NULL, 'accepted', 'rejected')"})
+    parsed = append_columns(parse_lines(lines, layout), {"verdict": "if(reason IS NULL, 'accepted', 'rejected')"})
     columns = {"accepted": [*LINE_ID, *layout.types], "rejected": REJECTION_COLUMNS}
-    return route(judged, "verdict", root, columns, part)["accepted"]
+    return route(parsed, "verdict", root, columns, part)["accepted"]
 
 
 def load_export(spark: SparkSession, data_dir: str, endings: Sequence[str], root: str) -> tuple[DataFrame, DataFrame]:

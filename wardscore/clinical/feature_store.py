@@ -48,7 +48,7 @@ class FeatureStore:
     def plan(self, events: DataFrame) -> Refresh:
         """Work out what ``events`` change, recomputing only the stays that occur in them. Nothing is stored.
 
-        As long as those stays are few, the stored tables are only scanned for them and never shuffled.
+        As long as those stays and the recent changes are few, the stored tables are scanned but not shuffled.
         """
         columns = [*self.row_id, STAY, *FEATURE_BLOCKS[DEMOGRAPHIC]]
         readings = latest_by_stay(events, self.row_id)
@@ -73,8 +73,8 @@ class FeatureStore:
             WHEN _before IS NULL THEN 'inserted'
             WHEN _before != {feature_vector(FEATURE_NAMES)} THEN 'updated'
         END"""
-        judged = append_columns(self._features(admissions, readings, ["_before"]), {"merge_action": action})
-        return Refresh(readings, materialize(judged.drop("_before")).where("merge_action IS NOT NULL"))
+        compared = append_columns(self._features(admissions, readings, ["_before"]), {"merge_action": action})
+        return Refresh(readings, materialize(compared.drop("_before")).where("merge_action IS NOT NULL"))
 
     def commit(self, refresh: Refresh) -> None:
         """Store a planned refresh. Stopped halfway, it leaves the old features, and planning again finishes it."""

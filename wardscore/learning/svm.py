@@ -92,8 +92,8 @@ class Classifier:
 class TrainingSet:
     """Labelled feature vectors, spread evenly and materialized for repeated passes, with their landmarks.
 
-    A large set also has a small ``pilot`` sample. Fits find their starting point on it, which halves the number
-    of passes that they then need over all ``rows``.
+    A large set also has a small ``pilot`` sample. Fits find their starting point on it, which spares them the
+    first and costliest passes, and are then solved on all ``rows``.
     """
 
     rows: DataFrame

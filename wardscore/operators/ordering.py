@@ -9,17 +9,21 @@ from wardscore.functions.sql import ident, idents
 from wardscore.operators.columns import project_rename
 from wardscore.session import materialize
 
+ROWS_PER_SLICE = 1 << 14
+
 
 def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_before``, summed over the group's earlier rows, and ``<amount>_total`` for each amount.
 
-    A window over ``group`` would send each group through one task. Instead the rows are cut into ranges,
-    every slice is summed on its own, and only one subtotal per slice and group meets in a window. The
-    slices are materialized because their bounds come from a sample. ``order`` must be unique in a group.
+    A window over ``group`` would send each group through one task. Instead the sorted rows are cut into slices
+    of at most ``ROWS_PER_SLICE``, every slice is summed on its own, and only the slices' subtotals meet in a
+    window. The slices are materialized because a sort's bounds come from a sample. ``order`` must be unique
+    within a group.
     """
+    slice_no = f"monotonically_increasing_id() DIV {ROWS_PER_SLICE}"
     sliced = materialize(
-        df.repartitionByRange(*map(ident, [*group, *order])).selectExpr(
-            "*", f"struct(struct({idents(group) or 0}) AS grp, spark_partition_id() AS no) AS _slice"
+        df.orderBy(*map(ident, [*group, *order])).selectExpr(
+            "*", f"struct(struct({idents(group) or 0}) AS grp, {slice_no} AS no) AS _slice"
         )
     )
     subtotals = sliced.groupBy("_slice").agg(*(F.expr(f"sum({ident(name)}) AS {ident(name)}") for name in amounts))

@@ -1,4 +1,4 @@
-"""Jobs that judge the classifier on stays that it was not trained on."""
+"""Jobs that measure the classifier on stays that it was not trained on."""
 
 from dataclasses import replace
 

@@ -165,7 +165,7 @@ def coma_scale_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coma_scale_scores(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Those entries as numbers. Unreadable ones are null, or stop the job if ``strict``."""
+    """All coma-scale entries as numbers. Unreadable ones are null, or stop the job if ``strict``."""
     return cleaning.cast_columns(coma_scale_texts(spark, data_dir), {CHART_VALUE: "double"}, strict)
 
 

@@ -27,7 +27,7 @@ from wardscore.operators.families import FAMILY, Family, select_family
 from wardscore.operators.scaling import Scaler, column_moments, standardize
 from wardscore.operators.splits import HOLDOUT, SIDE, TRAIN
 from wardscore.session import concurrently, materialize, output_folder
-from wardscore.sources.stored import route, store
+from wardscore.sources.stored import StoredTable, route, store
 
 
 def split_record_families(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,10 +102,15 @@ def scoring_matrix_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(features, Scaler.fit(features, SCALED_FEATURES))
 
 
-def scoring_matrix_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the unseen stays with the training moments, so that no stay's features depend on its batch."""
-    scaler = Scaler.fit(stay_features(spark, data_dir), SCALED_FEATURES)
-    return standardize(build_features(inputs.score_events(spark, data_dir)), scaler)
+def scoring_matrix_frozen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the unseen stays with the training moments, so that no stay's features depend on its batch.
+
+    The moments are those that :func:`feature_moments` has stored, and are measured first if there are none.
+    """
+    output = output_folder(spark, output_dir)
+    stored = StoredTable(spark, f"{output}/feature_moments")
+    moments = stored.read() if stored.version() else feature_moments(spark, data_dir, output)
+    return standardize(build_features(inputs.score_events(spark, data_dir)), Scaler.from_moments(moments))
 
 
 def training_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

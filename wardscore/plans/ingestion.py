@@ -35,7 +35,7 @@ def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     if ledger.version():
         loaded = ledger.read().selectExpr("file_name", "true AS loaded")
         lines = lookup_join(lines, loaded, "file_name", LINE_ID).where("loaded IS NULL")
-    load_delivery(lines, root, part=f"load-{len(ledger.parts())}")
+    load_delivery(lines, root, part=f"load-{ledger.version()}")
     return StoredTable(spark, f"{root}/accepted").read()
 
 

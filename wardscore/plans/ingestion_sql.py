@@ -33,7 +33,7 @@ _SPLIT_LINES = f"""
 _EXACT = "TRY_CAST(trim(cell, ' ') AS DECIMAL(38, 18))"
 
 
-def judged_lines(suffix: str, types: dict[str, str]) -> str:
+def parsed_lines(suffix: str, types: dict[str, str]) -> str:
     """The typed columns and the ``reason`` for rejection, if any, of each line of the files with that ending."""
     headers = {name: name.removesuffix("_minutes") for name in types}
     numeric = [headers[name] for name, type_name in types.items() if type_name == "double"]
@@ -61,18 +61,18 @@ def judged_lines(suffix: str, types: dict[str, str]) -> str:
     )"""
 
 
-JUDGED_EVENT_LINES = judged_lines("_x.csv", RECORD_TYPES)
+PARSED_EVENT_LINES = parsed_lines("_x.csv", RECORD_TYPES)
 ACCEPTED_EVENT_LINES = f"""
-    SELECT file_name, line_no, {", ".join(RECORD_TYPES)} FROM {JUDGED_EVENT_LINES} WHERE reason IS NULL"""
+    SELECT file_name, line_no, {", ".join(RECORD_TYPES)} FROM {PARSED_EVENT_LINES} WHERE reason IS NULL"""
 
 REJECTED_EVENT_LINES = f"""
     SELECT file_name, line_no, reason, CASE WHEN reason = 'bad_number' THEN unreadable END AS bad_column, line_text
-    FROM {JUDGED_EVENT_LINES} WHERE reason IS NOT NULL"""
+    FROM {PARSED_EVENT_LINES} WHERE reason IS NOT NULL"""
 
 OUTCOME_PER_STAY = f"""
     SELECT patientunitstayid, hospitaldischargestatus::INT AS hospitaldischargestatus, file_name, line_no,
         count(*) OVER stay AS line_count, count(DISTINCT hospitaldischargestatus) OVER stay = 2 AS conflicting
-    FROM {judged_lines("_y.csv", {"patientunitstayid": "bigint", "hospitaldischargestatus": "double"})}
+    FROM {parsed_lines("_y.csv", {"patientunitstayid": "bigint", "hospitaldischargestatus": "double"})}
     WHERE reason IS NULL AND patientunitstayid IS NOT NULL AND coalesce(hospitaldischargestatus, 0) IN (0, 1)
     WINDOW stay AS (PARTITION BY patientunitstayid)
     QUALIFY row_number() OVER (PARTITION BY patientunitstayid ORDER BY file_name, line_no) = 1"""

@@ -51,7 +51,7 @@ def kernel_svm_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit that classifier, and give its own training rows their hinge loss. The largest point to wrong labels."""
+    """Fit the classifier, and give each training row its hinge loss. The largest losses hint at wrong labels."""
     labelled, _ = _labelled(spark, data_dir)
     training = TrainingSet.prepare(labelled, LABEL, ROW_ID)
     margins = training.rows.withColumn("margin", svm_fit(training, STANDARD).margin(F.col(FEATURES)))

@@ -53,7 +53,7 @@ def files_ending(lines: DataFrame, *suffixes: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Parse every line but headers and empty ones into the layout's columns, and judge it.
+    """Parse every line but headers and empty ones into the layout's columns, and check it.
 
     The first column of a file is an export index and is ignored. ``reason`` is null for a good line.
     Otherwise it is the first that applies of ``bad_header``, ``bad_quoting``, ``too_many_fields``,
@@ -128,19 +128,21 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
 
 def _bound_cells(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Split each line and pick the text of every declared column, at the place that its file's header gives."""
+    """Split each line and pick the text of every declared column, at the place that its file's header gives.
+
+    The text comes twice: under the column's name, to be cast, and as a cell that tells whether there was any.
+    """
     places = (
         f"int(nullif(array_position(slice(_names, 2, size(_names)), {literal(layout.header(name))}), 0)) {_place(name)}"
         for name in layout.types
     )
     bindings = _headers(lines).selectExpr("file_name", "_names", *places)
-    return (
+    cells = (
         lookup_join(_body(lines), bindings, "file_name", LINE_ID)
         .selectExpr("*", f"{split_fields('_text')} AS _fields")
-        .selectExpr("*", *(f"get(_fields, {_place(name)}) AS {ident(name)}" for name in layout.types))
-        .selectExpr("*", *(f"{unless_missing(ident(name))} AS {_cell(name)}" for name in layout.types))
-        .transform(append_columns, {name: _cell(name) for name in layout.types})
+        .selectExpr("*", *(f"{unless_missing(f'get(_fields, {_place(name)})')} {_cell(name)}" for name in layout.types))
     )
+    return append_columns(cells, {name: _cell(name) for name in layout.types})
 
 
 def _place(column: str) -> str:

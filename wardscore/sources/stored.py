@@ -35,10 +35,6 @@ class StoredTable:
         """Return how often the table has changed; 0 means that it does not exist yet."""
         return self._log.version()
 
-    def parts(self) -> list[str]:
-        """List the names of the parts."""
-        return list(self._log.current()["parts"]) if self.version() else []
-
     def has_data(self) -> bool:
         """Tell whether any files belong to the table."""
         return bool(self.version()) and any(self._log.current()["parts"].values())
