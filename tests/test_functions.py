@@ -8,7 +8,7 @@ import pytest
 
 from wardscore.functions.csv_fields import split_fields, unescape
 from wardscore.functions.names import slug
-from wardscore.functions.numbers import parse_decimal, parse_whole
+from wardscore.functions.numbers import parse_decimal, parse_small_whole, parse_whole
 from wardscore.functions.sql import ident, literal
 from wardscore.sources.tables import small_table
 
@@ -67,6 +67,12 @@ def test_parse_whole(spark):
     assert evaluate(spark, parse_whole("text"), NUMBERS) == {text: python_whole(text) for text in NUMBERS}
 
 
+def test_parse_small_whole(spark):
+    numbers = {text: python_decimal(text) for text in NUMBERS}
+    whole = {text: number if number is not None and number.is_integer() else None for text, number in numbers.items()}
+    assert evaluate(spark, parse_small_whole("text"), NUMBERS) == whole
+
+
 def test_split_fields_on_every_short_line_and_on_very_long_ones(spark):
     lines = [*every_text('a,"\r', 7), '"' + 'x"",' * 20_000 + '",b', '"a",' * 20_000, '"' + "x" * 50_000]
     fields = evaluate(spark, f"transform({split_fields('text')}, field -> {unescape('field')})", lines)

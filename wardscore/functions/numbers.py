@@ -48,5 +48,14 @@ def parse_whole(text: str) -> str:
     END"""
 
 
+def parse_small_whole(text: str) -> str:
+    """The whole number that ``text`` spells to a double's precision, else null.
+
+    That suffices for 32 bits, and is short enough for Spark to compile dozens of them into one method.
+    """
+    number = f"try_cast({text} AS double)"
+    return f"if({text} RLIKE {literal(DECIMAL_PATTERN)} AND {number} % 1 = 0, {number}, NULL)"
+
+
 def _significant_digits(text: str) -> str:
     return f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"

@@ -5,11 +5,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
-from wardscore.functions.numbers import finite, is_finite, parse_decimal, parse_whole
+from wardscore.functions.numbers import finite, is_finite, parse_decimal, parse_small_whole, parse_whole
 from wardscore.functions.sql import Scalar, ident, literal, literals, translate
 from wardscore.operators.columns import append_columns
 
-_STRICT_PARSERS = {"double": parse_decimal, "bigint": parse_whole, "int": parse_whole}
+_STRICT_PARSERS = {"double": parse_decimal, "bigint": parse_whole, "int": parse_small_whole}
 
 
 def has_value(df: DataFrame, column: str) -> str:
