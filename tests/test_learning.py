@@ -6,6 +6,7 @@ from pyspark.ml.linalg import Vectors
 
 from tests.compare import exact_kernel, exact_svm, frame, pairwise_auroc, sigmoid_gradient
 from wardscore.learning.calibration import platt_calibrate, positive_probability
+from wardscore.learning.hinge import HingeProblem
 from wardscore.learning.model import RiskModel, Tuning, predict_proba
 from wardscore.learning.search import parameter_grid, select_best
 from wardscore.learning.svm import Candidate, TrainingSet, svm_fit, svm_fit_many
@@ -28,10 +29,7 @@ def prepared(points, landmarks=100):
     return TrainingSet.prepare(assemble_features(points, "xyz", ["id", "fold", "label"]), "label", ["id"], landmarks)
 
 
-@pytest.mark.parametrize("pilot_rows", [1, 100, 10_000])
-def test_the_fit_comes_within_a_percent_of_the_exact_objective(points, monkeypatch, pilot_rows):
-    monkeypatch.setattr("wardscore.learning.svm.PILOT_ROWS", pilot_rows)
-
+def test_the_fit_comes_within_a_percent_of_the_exact_objective(points):
     def objective(landmarks, weights, intercept):
         margins = exact_kernel(POINTS, landmarks, CANDIDATE.gamma) @ weights + intercept
         norm = weights @ exact_kernel(landmarks, landmarks, CANDIDATE.gamma) @ weights
@@ -42,6 +40,24 @@ def test_the_fit_comes_within_a_percent_of_the_exact_objective(points, monkeypat
     assert objective(fitted.landmarks, fitted.weights, fitted.intercept) == pytest.approx(best, rel=0.01)
 
 
+def test_the_starting_point_does_not_show_in_the_margins(points, monkeypatch):
+    class StartedElsewhere(HingeProblem):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            self.weights = np.random.default_rng(2).normal(size=len(self.weights))
+
+    training, candidate = prepared(points), Candidate(c=10.0, gamma=0.2)
+    usual = svm_fit(training, candidate).margins(POINTS)
+    monkeypatch.setattr("wardscore.learning.svm.HingeProblem", StartedElsewhere)
+    np.testing.assert_allclose(svm_fit(training, candidate).margins(POINTS), usual, atol=1e-3, rtol=0)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(points, monkeypatch):
+    monkeypatch.setattr("wardscore.learning.svm.MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="2 passes"):
+        svm_fit(prepared(points), CANDIDATE)
+
+
 def test_a_held_out_fold_lends_neither_labels_nor_landmarks(points):
     spoiled = points.selectExpr("id", "fold", "if(fold = 0, 1 - label, label) AS label", *"xyz")
     clean, other = (svm_fit_many(prepared(rows), [CANDIDATE], [0, 1, None]) for rows in (points, spoiled))

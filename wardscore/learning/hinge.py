@@ -9,7 +9,7 @@ import numpy as np
 
 SMOOTHING = 0.1
 STEP_LENGTHS = np.array([1.5, 1.0, 0.6, 0.3, 0.1])
-TOLERANCE = 1e-3
+TOLERANCE = 1e-8
 _MEMORY = 0.05
 _JITTER = 1e-8
 
@@ -52,11 +52,7 @@ class HingeProblem:
         self._c = c
         self._penalty = np.pad(gram, (0, 1)) + _JITTER * np.eye(size)
         self._curvature = 0.0
-        self.restart()
-
-    def restart(self) -> None:
-        """Keep the weights, but forget what was measured about them, as for other rows."""
-        self.solved, self._objective, self._direction = False, np.inf, np.zeros(len(self.weights))
+        self.solved, self._objective, self._direction = False, np.inf, np.zeros(size)
 
     def trials(self) -> np.ndarray:
         """Return the weight vectors that the next pass is to measure."""

@@ -13,6 +13,8 @@ from wardscore.operators.columns import FEATURES
 from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
 from wardscore.sources.files import DocumentLog
 
+MAP_LANDMARKS = 256
+
 _FAR_AWAY = 1e100
 _SMALLEST_EIGENVALUE = 1e-9
 
@@ -55,7 +57,9 @@ class KernelMap:
     gamma: float
 
     @classmethod
-    def fit(cls, vectors: DataFrame, row_id: Sequence[str], gamma: float, landmarks: int = 256) -> "KernelMap":
+    def fit(
+        cls, vectors: DataFrame, row_id: Sequence[str], gamma: float, landmarks: int = MAP_LANDMARKS
+    ) -> "KernelMap":
         """Draw the landmarks from ``vectors``. Their number is the length of the mapped vectors."""
         drawn = draw_landmarks(vectors, row_id, landmarks, vectors.count())[FEATURES].combine_chunks()
         return cls(to_matrix(drawn) if len(drawn) else np.zeros((0, 0)), gamma)

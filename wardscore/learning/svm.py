@@ -1,10 +1,10 @@
 """Soft-margin kernel classifiers. Any number of them is fitted in the same passes over the rows."""
 
-import logging
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.learning.hinge import HingeProblem, add_hinge_sums
-from wardscore.learning.kernel import draw_landmarks, draw_rows, rbf, row_by_row
-from wardscore.operators.columns import FEATURES, ensure_columns
+from wardscore.learning.kernel import draw_landmarks, rbf, row_by_row
+from wardscore.operators.columns import FEATURES, ensure_columns, project
 from wardscore.operators.splits import FOLD
 from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
 from wardscore.session import materialize
 
-log = logging.getLogger(__name__)
-
 LANDMARKS = 512
-PILOT_ROWS = 20_000
-MAX_PASSES = 60
+MAX_PASSES = 500
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 500, 500_000
 
 
@@ -90,17 +87,12 @@ class Classifier:
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Labelled feature vectors, spread evenly and materialized for repeated passes, with their landmarks.
-
-    A large set also has a small ``pilot`` sample. Fits find their starting point on it, which spares them the
-    first and costliest passes, and are then solved on all ``rows``.
-    """
+    """Labelled feature vectors, spread evenly and materialized for repeated passes, with their landmarks."""
 
     rows: DataFrame
     label: str
     counts: Counter
     landmarks: pa.Table
-    pilot: DataFrame | None
 
     @classmethod
     def prepare(
@@ -112,11 +104,8 @@ class TrainingSet:
         """
         rows = ensure_columns(vectors, {FOLD: 0})
         counts = Counter({(fold, value): count for fold, value, count in rows.groupBy(FOLD, label).count().collect()})
-        size = counts.total()
-        rows, pilot = _dealt_out(rows, row_id, size), None
-        if size > 5 * PILOT_ROWS:
-            pilot = _dealt_out(draw_rows(rows, row_id, PILOT_ROWS, size), row_id, PILOT_ROWS)
-        return cls(rows, label, counts, draw_landmarks(rows, row_id, landmarks, size), pilot)
+        rows = _dealt_out(rows, row_id, counts.total())
+        return cls(rows, label, counts, draw_landmarks(rows, row_id, landmarks, counts.total()))
 
     def class_sizes(self, held_out: int | None = None) -> tuple[int, int]:
         """Count the rows of class 0 and of class 1 outside the fold ``held_out``."""
@@ -134,15 +123,23 @@ def svm_fit(training: TrainingSet, candidate: Candidate = Candidate()) -> Classi
 def svm_fit_many(
     training: TrainingSet, candidates: Sequence[Candidate], held_out: Sequence[int | None]
 ) -> dict[Fit, Classifier]:
-    """Fit every candidate once per entry of ``held_out``: without that fold, or on all rows for None.
+    """Fit every candidate once per entry of ``held_out``: without that fold, or on all rows for None."""
+    fits = list(product(candidates, held_out))
+    return {fit: classifier for finished in solve_fits(training, fits) for fit, classifier in finished.items()}
+
+
+def solve_fits(training: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[Fit, Classifier]]:
+    """Solve ``fits`` together, and yield the classifiers of each pass that finishes some.
 
     The fits share each scan and each candidate's kernel values, but nothing that they learn: a held-out
     fold lends a fit neither labels nor landmarks. A fit whose rows lack a class has margin 0 everywhere.
+    One that has not converged after ``MAX_PASSES`` raises ``ArithmeticError``.
     """
-    classifiers = {(candidate, fold): Classifier.undecided(candidate) for candidate in candidates for fold in held_out}
-    solvable = [(candidate, fold) for candidate, fold in classifiers if all(training.class_sizes(fold))]
+    if one_sided := {fit: Classifier.undecided(fit[0]) for fit in fits if not all(training.class_sizes(fit[1]))}:
+        yield one_sided
+    solvable = [fit for fit in fits if fit not in one_sided]
     if not solvable:
-        return classifiers
+        return
 
     landmarks = to_matrix(training.landmarks[FEATURES].combine_chunks())
     problems = {}
@@ -152,38 +149,47 @@ def svm_fit_many(
         gram = candidate.similarity(landmarks[usable], landmarks[usable])
         problems[candidate, fold] = HingeProblem(candidate.c, usable, gram, 1.0 if positives > negatives else -1.0)
 
-    if training.pilot is not None:
-        _solve(training.pilot, training.label, landmarks, problems)
-    _solve(training.rows, training.label, landmarks, problems)
-
-    for (candidate, fold), problem in problems.items():
-        if not problem.solved:
-            log.warning("%s without fold %s has not converged in %d passes", candidate, fold, MAX_PASSES)
-        weights, intercept = problem.weights[:-1], float(problem.weights[-1])
-        classifiers[candidate, fold] = Classifier(candidate, landmarks[problem.columns], weights, intercept)
-    return classifiers
+    # The cache only saves reading: what a lost executor held comes from the checkpoint again.
+    rows = project(training.rows, [FEATURES, training.label, FOLD]).persist()
+    try:
+        for _ in range(MAX_PASSES):
+            _advance(rows, training.label, landmarks, problems)
+            if solved := {fit: problems.pop(fit) for fit in list(problems) if problems[fit].solved}:
+                yield {
+                    fit: Classifier(fit[0], landmarks[done.columns], done.weights[:-1], float(done.weights[-1]))
+                    for fit, done in solved.items()
+                }
+            if not problems:
+                return
+    finally:
+        rows.unpersist()
+    raise ArithmeticError(f"No convergence in {MAX_PASSES} passes for {list(problems)}")
 
 
 def held_out_margins(
     training: TrainingSet, classifiers: dict[Fit, Classifier], candidates: Sequence[Candidate]
 ) -> DataFrame:
-    """Score each held-out row with the classifiers that did not see its fold.
+    """Score each held-out row with those ``classifiers`` that did not see its fold.
 
-    Returns the training rows once per ``candidate``, which is its place in the list, with their ``margin``.
+    Returns the rows once per such ``candidate``, which is its place in the list, with their ``margin``.
     """
     folds = sorted({fold for _, fold in classifiers if fold is not None})
-    by_fold = {fold: [classifiers[candidate, fold] for candidate in candidates] for fold in folds}
+    unbiased = {
+        (place, fold): classifiers[candidate, fold]
+        for (place, candidate), fold in product(enumerate(candidates), folds)
+        if (candidate, fold) in classifiers
+    }
 
     @F.arrow_udf("array<double>")
     def fold_margins(vectors: pa.Array, row_folds: pa.Array) -> pa.Array:
-        rows, margins = to_matrix(vectors), np.zeros((len(vectors), len(candidates)))
-        for fold, unbiased in by_fold.items():
+        rows, margins = to_matrix(vectors), np.full((len(vectors), len(candidates)), np.nan)
+        for (place, fold), classifier in unbiased.items():
             members = row_folds.to_numpy() == fold
-            margins[members] = np.column_stack([classifier.margins(rows[members]) for classifier in unbiased])
+            margins[members, place] = classifier.margins(rows[members])
         return to_vectors(margins)
 
     margins = F.posexplode(fold_margins(FEATURES, FOLD)).alias("candidate", "margin")
-    return training.rows.where(F.col(FOLD).isin(folds)).select("*", margins)
+    return training.rows.where(F.col(FOLD).isin(folds)).select("*", margins).where("NOT isnan(margin)")
 
 
 def _dealt_out(rows: DataFrame, row_id: Sequence[str], size: int) -> DataFrame:
@@ -193,17 +199,6 @@ def _dealt_out(rows: DataFrame, row_id: Sequence[str], size: int) -> DataFrame:
     return materialize(rows.repartition(tasks, *row_id).sortWithinPartitions(*row_id))
 
 
-def _solve(rows: DataFrame, label: str, landmarks: np.ndarray, problems: dict[Fit, HingeProblem]) -> None:
-    """Iterate every problem from its present weights until it is solved for ``rows``."""
-    for problem in problems.values():
-        problem.restart()
-    for _ in range(MAX_PASSES):
-        unsolved = {fit: problem for fit, problem in problems.items() if not problem.solved}
-        if not unsolved:
-            return
-        _advance(rows, label, landmarks, unsolved)
-
-
 def _advance(table: DataFrame, label: str, landmarks: np.ndarray, problems: dict[Fit, HingeProblem]) -> None:
     """Take one Newton step in every problem, with one pass over the table."""
     requests = [(*fit, problem.columns, problem.trials()) for fit, problem in problems.items()]
