@@ -72,20 +72,22 @@ def test_training_without_rows(spark, empty_data):
 
 
 def test_grid_search_resumes_without_repeating_finished_fits(spark, medium_data, tmp_path, monkeypatch):
-    fitted, failing, fit_many = [], {0.012}, search.svm_fit_many
+    asked, solved, solve_fits = [], [], search.solve_fits
 
-    def watched(training_set, candidates, held_out):
-        if candidates[0].gamma in failing:
-            raise InterruptedError
-        fitted.append(candidates[0].gamma)
-        return fit_many(training_set, candidates, held_out)
+    def stopped_once(training_set, fits):
+        asked.append(set(fits))
+        for classifiers in solve_fits(training_set, fits):
+            solved.append(set(classifiers))
+            yield classifiers
+            if len(solved) == 1:
+                raise InterruptedError
 
-    monkeypatch.setattr(search, "svm_fit_many", watched)
+    monkeypatch.setattr(search, "solve_fits", stopped_once)
     with pytest.raises(InterruptedError):
         training.grid_search_scores(spark, medium_data, str(tmp_path))
-    failing.clear()
     scores = frame(training.grid_search_scores(spark, medium_data, str(tmp_path)), "candidate", "fold")
-    assert sorted(fitted) == [0.01, 0.011, 0.012]
+    assert len(asked[0]) == 15 > len(solved[0])
+    assert asked[1] == asked[0] - solved[0]
 
     assert list(scores.gamma) == [0.01] * 5 + [0.011] * 5 + [0.012] * 5
     means = scores.groupby("candidate")[["accuracy", "auroc"]].mean()
@@ -97,7 +99,7 @@ def test_grid_search_resumes_without_repeating_finished_fits(spark, medium_data,
     costs = frame(training.cost_search_scores(spark, medium_data, str(tmp_path)), "candidate", "fold")
     assert list(costs.c) == [1] * 5 + [10] * 5 + [100] * 5
     assert list(costs.auroc[5:10]) == list(scores.auroc[:5])
-    assert len(fitted) == 5
+    assert sorted(candidate.c for candidate, _ in asked[2]) == [1] * 5 + [100] * 5
 
 
 def test_plain_sql_reproduces_the_predictions_from_the_exported_tables(spark, medium_data, trained):

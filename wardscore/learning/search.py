@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.functions.sql import flag, ident
-from wardscore.learning.svm import Candidate, TrainingSet, held_out_margins, svm_fit_many
-from wardscore.operators.columns import FEATURES, append_columns, union_by_name
+from wardscore.learning.svm import Candidate, Classifier, Fit, TrainingSet, held_out_margins, solve_fits
+from wardscore.operators.columns import FEATURES, append_columns
 from wardscore.operators.metrics import accuracy, auroc
 from wardscore.operators.splits import FOLD
-from wardscore.session import concurrently, materialize
+from wardscore.session import materialize
 from wardscore.sources.stored import StoredTable
 from wardscore.sources.tables import small_table
 
@@ -49,26 +49,34 @@ def select_best(scores: DataFrame, metric: str) -> DataFrame:
 def grid_search_cv(training: TrainingSet, grid: Sequence[Candidate], folds: int, progress_dir: str) -> DataFrame:
     """Cross-validate every candidate, and return ``test_rows``, ``accuracy`` and ``auroc`` for each fold.
 
-    A candidate's folds are fitted together and their scores stored below ``progress_dir`` as soon as they are
-    done. A rerun skips the stored candidates, so the folder must be specific to the training rows.
+    All fits share their passes over the rows. Each is scored and stored in ``progress_dir`` right after the pass
+    that solves it. A rerun skips the stored ones, so the folder must be specific to the training rows.
     """
     spark = training.rows.sparkSession
-
-    def scores_of(candidate: Candidate) -> DataFrame:
-        name = "-".join(map(str, [candidate.kernel, candidate.c, candidate.gamma, *candidate.ignored]))
-        stored = StoredTable(spark, f"{progress_dir}/{name}")
-        if stored.version():
-            return stored.read()
-        classifiers = svm_fit_many(training, [candidate], range(folds))
-        margins = materialize(held_out_margins(training, classifiers, [candidate]).drop(FEATURES))
-        accuracies, areas = (fold_scores(margins, training.label, metric) for metric in METRICS)
-        return stored.replace(accuracies.join(areas, FOLD).select(FOLD, "row_count", *METRICS))
-
-    distinct = list(dict.fromkeys(grid))
-    by_candidate = dict(zip(distinct, concurrently(spark, scores_of, distinct)))
-    scores = union_by_name(by_candidate[one].selectExpr("*", f"{no} AS candidate") for no, one in enumerate(grid, 1))
-    cells = [(no, fold, one.c, one.kernel, one.gamma) for no, one in enumerate(grid, 1) for fold in range(folds)]
-    expected = small_table(spark, cells, f"candidate int, {FOLD} int, c double, kernel string, gamma double")
-    return expected.join(scores, ["candidate", FOLD], "left").selectExpr(
-        *expected.columns, "coalesce(row_count, 0) AS test_rows", *METRICS
-    )
+    progress = StoredTable(spark, progress_dir)
+    done = set(map(tuple, progress.read().select("parameters", FOLD).collect())) if progress.version() else set()
+    pending = [(one, fold) for one in dict.fromkeys(grid) for fold in range(folds) if (_name(one), fold) not in done]
+    for classifiers in solve_fits(training, pending):
+        progress.put(f"pass-{progress.version()}", _scores_of(training, classifiers))
+
+    cells = [
+        (no, fold, one.c, one.kernel, one.gamma, _name(one)) for no, one in enumerate(grid, 1) for fold in range(folds)
+    ]
+    columns = f"candidate int, {FOLD} int, c double, kernel string, gamma double, parameters string"
+    scores = small_table(spark, cells, columns).join(progress.read(), ["parameters", FOLD])
+    return scores.select("candidate", FOLD, "c", "kernel", "gamma", "test_rows", *METRICS)
+
+
+def _scores_of(training: TrainingSet, classifiers: dict[Fit, Classifier]) -> DataFrame:
+    """Return one row of scores for each fit, also for one whose fold is empty."""
+    candidates = list(dict.fromkeys(candidate for candidate, _ in classifiers))
+    margins = materialize(held_out_margins(training, classifiers, candidates).drop(FEATURES))
+    fits = [(candidates.index(candidate), fold, _name(candidate)) for candidate, fold in classifiers]
+    scores = small_table(margins.sparkSession, fits, f"candidate int, {FOLD} int, parameters string")
+    for metric in METRICS:
+        scores = scores.join(fold_scores(margins, training.label, metric), ["candidate", FOLD], "left")
+    return scores.selectExpr("parameters", FOLD, "coalesce(row_count, 0) AS test_rows", *METRICS)
+
+
+def _name(candidate: Candidate) -> str:
+    return "-".join(map(str, [candidate.kernel, candidate.c, candidate.gamma, *candidate.ignored]))
