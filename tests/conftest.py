@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests import invented
 from tests.compare import frame
+from wardscore.clinical.mortality import fixed_gamma_model
 from wardscore.learning.model import RiskModel
 from wardscore.plans.training import train_evaluate
 from wardscore.session import STARTUP_SETTINGS
@@ -106,3 +107,11 @@ def trained(spark, medium_data, tmp_path_factory):
 @pytest.fixture(scope="session")
 def model(spark, trained):
     return RiskModel.load(spark, f"{trained[1]}/model")
+
+
+@pytest.fixture(scope="session")
+def untuned_model(spark, medium_data, trained):
+    """The model of the jobs that fix gamma, trained into the folder that already holds the tuned one."""
+    untuned = fixed_gamma_model(spark, medium_data, trained[1])
+    assert untuned.parameters()["gamma"] == 0.01
+    return untuned

@@ -1,5 +1,6 @@
 from tests.compare import assert_matches_sql
 from wardscore.__main__ import build_parser, jobs, main
+from wardscore.learning.model import RiskModel
 from wardscore.plans import features_sql, training
 
 
@@ -14,6 +15,13 @@ def test_parameters_become_typed_options():
     assert (arguments.job, arguments.metric, arguments.landmarks) == (training.train_evaluate, "auroc", 64)
 
 
+def test_training_settings_reach_the_model(spark, messy_data, tmp_path):
+    options = ["--c", "2", "--gamma", "0.05", "0.06", "--folds", "2", "--fraction", "0.9", "--seed", "1"]
+    main(["train_evaluate", messy_data, "--output-dir", str(tmp_path), "--result", f"{tmp_path}/result", *options])
+    chosen = RiskModel.load(spark, f"{tmp_path}/model").parameters()
+    assert chosen["c"] == 2 and chosen["gamma"] in (0.05, 0.06)
+
+
 def test_a_job_writes_its_result(spark, small_data, tmp_path):
     main(["feature_moments", small_data, "--output-dir", f"{tmp_path}/out", "--result", f"{tmp_path}/result"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), features_sql.FEATURE_MOMENTS, small_data)

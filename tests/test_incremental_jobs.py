@@ -36,17 +36,18 @@ def test_refreshing_features(spark, messy_data, tmp_path, stop_before_publishing
     assert_matches_sql(incremental.refresh_stay_features(spark, messy_data, output), all_kept(refreshed), messy_data)
 
 
-def test_rescoring_equals_scoring_everything_again(spark, messy_data, tmp_path, model):
+def test_rescoring_equals_scoring_everything_again(spark, messy_data, tmp_path, model, untuned_model):
     model.save(spark, f"{tmp_path}/model")
+    untuned_model.save(spark, f"{tmp_path}/fixed_gamma_model")
     key = ["origin", "row_seq"]
     rows = frame(incremental.rescore_changed_stays(spark, messy_data, str(tmp_path)), *key)
     refreshed = frame(run_sql(incremental_sql.REFRESHED_STAY_FEATURES, messy_data), *key)
     assert rows[[*key, "merge_action"]].equals(refreshed[[*key, "merge_action"]])
     assert set(rows.merge_action) == {"inserted", "updated", "kept"}
-    np.testing.assert_allclose(rows.probability, scored_by_hand(model, refreshed), atol=1e-9)
+    np.testing.assert_allclose(rows.probability, scored_by_hand(untuned_model, refreshed), atol=1e-9)
 
     inserted, kept = rows.merge_action == "inserted", rows.merge_action == "kept"
-    before = scored_by_hand(model, frame(run_sql(features_sql.UNSEEN_FEATURES, messy_data)))
+    before = scored_by_hand(untuned_model, frame(run_sql(features_sql.UNSEEN_FEATURES, messy_data)))
     np.testing.assert_allclose(rows.old_probability[~inserted], before, atol=1e-9)
     assert rows.old_probability[inserted].isna().all()
     assert rows.old_probability[kept].equals(rows.probability[kept])

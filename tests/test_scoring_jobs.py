@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.compare import frame, run_sql, scored_by_hand
-from tests.invented import file_lines, write_tables
+from tests.compare import assert_matches_sql, frame, run_sql, scored_by_hand
+from tests.invented import file_lines, messy_tables, write_tables
+from wardscore.clinical.mortality import Settings
 from wardscore.clinical.schema import FEATURE_NAMES, LABEL, PRESENCE_FLAGS, STAY
 from wardscore.learning.model import RiskModel
-from wardscore.plans import features_sql, ingestion_sql, scoring
+from wardscore.plans import audits_sql, features_sql, ingestion_sql, scoring, training
 from wardscore.sources.files import DocumentLog
 from wardscore.sources.stored import StoredTable
 
@@ -27,15 +28,16 @@ def assert_predictions_written(output, stays, probabilities):
 def test_train_and_predict(spark, medium_data, tmp_path):
     rows = frame(scoring.train_and_predict(spark, medium_data, str(tmp_path)))
     unseen = frame(run_sql(features_sql.SCORING_MATRIX_PER_BATCH, medium_data))
-    model = RiskModel.load(spark, f"{tmp_path}/model")
+    model = RiskModel.load(spark, f"{tmp_path}/batch_scaled_model")
     assert list(rows.row_seq) == list(unseen.row_seq)
     np.testing.assert_allclose(rows[LABEL], scored_by_hand(model, unseen, scale=False), atol=1e-9)
     assert abs(rows[LABEL].mean() - model.base_rate) < 0.04
     assert rows.holdout_auroc[0] > 0.8
 
-    report = DocumentLog(spark, f"{tmp_path}/model_report").current()
+    report = DocumentLog(spark, f"{tmp_path}/batch_scaled_model_report").current()
     assert report == {"c": 10, "kernel": "rbf", "gamma": rows.gamma[0], "holdout_auroc": rows.holdout_auroc[0]}
-    assert StoredTable(spark, f"{tmp_path}/unreadable_numbers_train").read().count() > 0
+    unreadable = f"SELECT * EXCLUDE (reaches_features) FROM ({audits_sql.UNREADABLE_NUMBERS})"
+    assert_matches_sql(StoredTable(spark, f"{tmp_path}/unreadable_numbers_train").read(), unreadable, medium_data)
     assert_predictions_written(tmp_path, rows[STAY], rows[LABEL])
 
 
@@ -47,7 +49,7 @@ def test_csv_to_predictions(spark, medium_data, tmp_path):
             FROM ({features_sql.scaled(loaded, loaded, "file_name, line_no")})""",
         medium_data,
     )
-    model = RiskModel.load(spark, f"{tmp_path}/model")
+    model = RiskModel.load(spark, f"{tmp_path}/csv_model")
     expected = scored_by_hand(model, frame(unseen, "file_name", "line_no"), scale=False)
     np.testing.assert_allclose(rows[LABEL], expected, atol=1e-9)
     quarantine = StoredTable(spark, f"{tmp_path}/export/events/rejected").read()
@@ -84,14 +86,16 @@ def test_every_requested_stay_gets_exactly_one_prediction(spark, messy_data, tra
     np.testing.assert_allclose(rows[LABEL], means.reindex(rows[STAY], fill_value=model.base_rate), atol=1e-9)
 
 
-def test_stays_without_a_valid_label_are_scored(spark, messy_data, trained, model):
+def test_stays_without_a_valid_label_are_scored(spark, messy_data, trained, untuned_model):
     rows = frame(scoring.unlabelled_probabilities(spark, messy_data, trained[1]))
     everyone = frame(run_sql(features_sql.labelled(features_sql.STAY_FEATURES), messy_data))
-    expected = scored_by_hand(model, everyone[~everyone[LABEL].isin([0, 1])])
+    expected = scored_by_hand(untuned_model, everyone[~everyone[LABEL].isin([0, 1])])
     np.testing.assert_allclose(np.stack(rows.probabilities), np.column_stack([1 - expected, expected]), atol=1e-9)
 
 
-def test_each_day_of_a_trajectory_equals_scoring_the_events_up_to_it(spark, messy_data, trained, model, as_if_large):
+def test_each_day_of_a_trajectory_equals_scoring_the_events_up_to_it(
+    spark, messy_data, trained, untuned_model, as_if_large
+):
     rows = frame(scoring.daily_risk_trajectory(spark, messy_data, trained[1]), "row_seq", "stay_day")
     days = run_sql(
         f"""SELECT DISTINCT admissions.row_seq, floor(offset_minutes / 1440)::BIGINT AS stay_day
@@ -105,4 +109,44 @@ def test_each_day_of_a_trajectory_equals_scoring_the_events_up_to_it(spark, mess
         features = frame(run_sql(features_sql.features_of("score_events", readings=known), messy_data))
         features = features.set_index("row_seq").loc[scored.row_seq]
         assert list(scored.types_recorded) == list(features[list(PRESENCE_FLAGS)].sum(axis=1))
-        np.testing.assert_allclose(scored.probability, scored_by_hand(model, features), atol=1e-9)
+        np.testing.assert_allclose(scored.probability, scored_by_hand(untuned_model, features), atol=1e-9)
+
+
+def test_jobs_that_share_a_folder_do_not_use_each_others_models(spark, messy_data, tmp_path):
+    jobs = [training.train_evaluate, scoring.train_and_predict, scoring.daily_risk_trajectory, scoring.batch_score]
+
+    def result(job, output):
+        rows = job(spark, messy_data, output)
+        return frame(rows, *(name for name in ("row_seq", "stay_day") if name in rows.columns))
+
+    alone = {job: result(job, None) for job in jobs}
+    for folder, order in enumerate([(0, 1, 2, 3), (2, 1, 3, 0)]):
+        for job in (jobs[place] for place in order):
+            pd.testing.assert_frame_equal(result(job, f"{tmp_path}/{folder}"), alone[job], rtol=0, atol=1e-6)
+
+
+def test_a_model_of_another_recipe_is_refused(spark, messy_data, model, tmp_path):
+    model.save(spark, f"{tmp_path}/fixed_gamma_model")
+    with pytest.raises(ValueError, match="recipe 'model', not 'fixed_gamma_model'"):
+        scoring.daily_risk_trajectory(spark, messy_data, str(tmp_path))
+
+
+def test_the_main_job_takes_settings_orders_its_output_and_ignores_holdout_labels(
+    spark, messy_data, tmp_path, as_if_large
+):
+    settings = Settings(fraction=0.6, seed=7, c=(3.0,), gamma=(0.02, 0.03), folds=3, landmarks=40)
+    before = frame(scoring.train_and_predict(spark, messy_data, f"{tmp_path}/out", ordered=True, settings=settings))
+    classifier = RiskModel.load(spark, f"{tmp_path}/out/batch_scaled_model").classifier
+    assert classifier.candidate in settings.grid and len(classifier.landmarks) <= 40
+    parts = sorted(Path(tmp_path, "out", "predictions").glob("*.csv"))
+    assert len(parts) > 1
+    np.testing.assert_allclose(pd.concat(map(pd.read_csv, parts))[LABEL], before[LABEL])
+
+    sides = dict(training.train_evaluate(spark, messy_data, settings=settings).select(STAY, "side").collect())
+    assert list(sides.values()).count("train") == len(sides) * 3 // 5
+    tables = messy_tables()
+    for outcome in tables["train_outcomes"]:
+        outcome[LABEL] = 1 - outcome[LABEL] if sides.get(outcome[STAY]) == "holdout" else outcome[LABEL]
+    after = frame(scoring.train_and_predict(spark, write_tables(tmp_path / "in", **tables), settings=settings))
+    np.testing.assert_allclose(after[LABEL], before[LABEL])
+    assert after.holdout_auroc[0] == pytest.approx(1 - before.holdout_auroc[0])

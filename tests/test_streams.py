@@ -62,16 +62,17 @@ def test_stored_tables_are_current_after_each_run(
 
 
 def test_live_scores_equal_batch_scores_of_the_model_that_the_stream_began_with(
-    spark, messy_data, live, tmp_path, stop_before_publishing, model
+    spark, messy_data, live, tmp_path, stop_before_publishing, model, untuned_model
 ):
     model.save(spark, f"{tmp_path}/out/model")
+    untuned_model.save(spark, f"{tmp_path}/out/fixed_gamma_model")
     stop_before_publishing("features", version=3)
     for result in run_with_a_crash(spark, feed.stream_risk_scores, messy_data, live, f"{tmp_path}/out"):
         rows, features = frame(result), frame(run_sql(feed_sql.FEED_STAY_FEATURES, live))
         assert list(rows.row_seq) == list(features.row_seq)
         assert list(rows.types_recorded) == list(features[list(PRESENCE_FLAGS)].sum(axis=1))
-        np.testing.assert_allclose(rows.probability, scored_by_hand(model, features), atol=1e-9)
-        replace(model, classifier=None).save(spark, f"{tmp_path}/out/model")
+        np.testing.assert_allclose(rows.probability, scored_by_hand(untuned_model, features), atol=1e-9)
+        replace(untuned_model, classifier=None).save(spark, f"{tmp_path}/out/fixed_gamma_model")
 
 
 def test_a_running_stream_drops_a_stay_from_the_list_once_it_is_admitted(spark, live, empty_data, tmp_path):

@@ -4,7 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
 
+from wardscore.clinical.mortality import Settings
 from wardscore.plans import (
     audits,
     baselines,
@@ -55,7 +57,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Make one command per job, with an option for each of its further parameters."""
+    """Make one command per job, with an option for each of its further parameters and training settings."""
     parser = argparse.ArgumentParser(prog="wardscore", description="Mortality risk from intensive-care events.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -66,18 +68,26 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder with the input tables or CSV files")
         command.add_argument("--result", help="new folder for the result as Parquet; without it, rows are printed")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            option = "--" + parameter.name.replace("_", "-")
-            if parameter.default is False:
-                command.add_argument(option, action="store_true")
-            else:
-                value_type = str if parameter.default is None else type(parameter.default)
-                command.add_argument(option, type=value_type, default=parameter.default)
+            default = parameter.default
+            options = asdict(default) if isinstance(default, Settings) else {parameter.name: default}
+            for option, value in options.items():
+                command.add_argument("--" + option.replace("_", "-"), default=value, **_option_kind(value))
     return parser
 
 
+def _option_kind(default) -> dict:
+    if default is False:
+        return {"action": "store_true"}
+    if isinstance(default, tuple):
+        return {"type": type(default[0]), "nargs": "+"}
+    return {"type": str if default is None else type(default)}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result")
+    if "settings" in inspect.signature(job).parameters:
+        arguments["settings"] = Settings(**{field.name: arguments.pop(field.name) for field in fields(Settings)})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardscore").setLevel(logging.INFO)
 

@@ -5,20 +5,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardscore.clinical.features import fill_features, outcome_columns, unfilled_features
-from wardscore.clinical.schema import CHARTS, ROW_ID, STAY
-from wardscore.functions.sql import literals
+from wardscore.clinical.features import chart_number, decode_ages, fill_features, outcome_columns, unfilled_features
+from wardscore.clinical.schema import CHART_NAMES, CHART_TYPE, CHART_VALUE, CHARTS, ROW_ID, STAY
+from wardscore.functions.numbers import parse_decimal
+from wardscore.functions.sql import literal, literals
 from wardscore.operators.columns import append_columns
 from wardscore.session import materialize
 from wardscore.sources.stored import store
 
 log = logging.getLogger(__name__)
 
+IS_UNREADABLE_CHART_VALUE = f"""
+    {CHART_TYPE} IN ({literals(CHART_NAMES)}) AND {CHART_VALUE} IS NOT NULL AND if(
+        {CHART_TYPE} = {literal(CHARTS["gcs_total"])},
+        {chart_number("gcs_total", CHART_VALUE)},
+        {parse_decimal(CHART_VALUE)}
+    ) IS NULL"""
+
 
 class UnreadableNumbersError(ValueError):
     """In strict mode: an age or a latest chart value is not a number."""
 
 
+def unreadable_entries(events: DataFrame, row_id: Sequence[str] = ROW_ID) -> DataFrame:
+    """List every age and chart value that is not a number, whether or not it is its stay's latest."""
+    ages = decode_ages(events.where("age IS NOT NULL")).where("age IS NULL")
+    values = events.where(IS_UNREADABLE_CHART_VALUE)
+    return ages.selectExpr(*row_id, "'age' AS column_name", STAY, "age_text AS raw_text").union(
+        values.selectExpr(*row_id, literal(CHART_VALUE), STAY, CHART_VALUE)
+    )
+
+
 def checked_features(
     events: DataFrame,
     report_path: str,

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from wardscore.clinical.schema import FEATURE_NAMES, LABEL, ROW_ID, SCALED_FEATU
 from wardscore.functions.sql import idents, literal
 from wardscore.learning.model import RiskModel, Tuning
 from wardscore.learning.search import parameter_grid
-from wardscore.learning.svm import Candidate, TrainingSet
+from wardscore.learning.svm import LANDMARKS, Candidate, TrainingSet
 from wardscore.operators.columns import assemble_features
 from wardscore.operators.metrics import auroc
 from wardscore.operators.scaling import Scaler, standardize
@@ -25,10 +27,52 @@ log = logging.getLogger(__name__)
 IS_LABELLED = f"{LABEL} IN (0, 1)"
 ON_TRAIN_SIDE, ON_HOLDOUT_SIDE = f"{SIDE} = '{TRAIN}'", f"{SIDE} = '{HOLDOUT}'"
 
-# The classifier's standard parameters, and the values that tuning tries.
+# The classifier's standard parameters.
 STANDARD = Candidate(c=10.0, gamma=0.01)
-UNTUNED = Tuning(grid=[STANDARD])
-TUNED = Tuning(grid=parameter_grid(c=[10], gamma=[0.01, 0.011, 0.012]))
+
+
+@dataclass(frozen=True)
+class Settings:
+    """The share of stays to train on, the seed that picks them, and the values of C and gamma to choose from."""
+
+    fraction: float = 0.8
+    seed: int = 42
+    c: Sequence[float] = (10.0,)
+    gamma: Sequence[float] = (0.01, 0.011, 0.012)
+    folds: int = 5
+    metric: str = "accuracy"
+    landmarks: int = LANDMARKS
+
+    @property
+    def grid(self) -> list[Candidate]:
+        return parameter_grid(self.c, self.gamma)
+
+    @property
+    def tuning(self) -> Tuning:
+        return Tuning(self.grid, self.folds, self.metric, self.landmarks)
+
+
+TUNED = Settings()
+UNTUNED = Settings(c=(STANDARD.c,), gamma=(STANDARD.gamma,))
+
+
+class Recipe(StrEnum):
+    """The ways in which jobs train a model. Each saves it in a folder of its own, and no job uses another's."""
+
+    EVALUATED = "model"
+    FIXED_GAMMA = "fixed_gamma_model"
+    FIRST_DAY = "first_day_model"
+    BATCH_SCALED = "batch_scaled_model"
+    FROM_FILES = "csv_model"
+
+    def load(self, spark: SparkSession, output: str) -> RiskModel:
+        return RiskModel.load(spark, f"{output}/{self}", self.value)
+
+    def save(self, spark: SparkSession, model: RiskModel, output: str) -> None:
+        replace(model, recipe=self.value).save(spark, f"{output}/{self}")
+
+    def is_saved(self, spark: SparkSession, output: str) -> bool:
+        return bool(DocumentLog(spark, f"{output}/{self}").version())
 
 
 def labelled_stays(events: DataFrame, outcomes: DataFrame, row_id: Sequence[str] = ROW_ID) -> DataFrame:
@@ -38,10 +82,14 @@ def labelled_stays(events: DataFrame, outcomes: DataFrame, row_id: Sequence[str]
 
 
 def split_stays(
-    events: DataFrame, outcomes: DataFrame, row_id: Sequence[str] = ROW_ID, folds: int | None = None
+    events: DataFrame,
+    outcomes: DataFrame,
+    row_id: Sequence[str] = ROW_ID,
+    folds: int | None = None,
+    settings: Settings = TUNED,
 ) -> DataFrame:
     """Return each labelled stay's label and ``side``, and its ``fold`` within that side if ``folds`` is given."""
-    stays = holdout_split(labelled_stays(events, outcomes, row_id), STAY)
+    stays = holdout_split(labelled_stays(events, outcomes, row_id), STAY, settings.fraction, settings.seed)
     return (stratified_folds(stays, [SIDE, LABEL], ["first_row"], folds) if folds else stays).drop("first_row")
 
 
@@ -63,37 +111,40 @@ def training_set(features: DataFrame, scaler: Scaler) -> TrainingSet:
 
 
 def train_model(
-    events: DataFrame, outcomes: DataFrame, tuning: Tuning = TUNED, until_minute: float | None = None
+    events: DataFrame, outcomes: DataFrame, settings: Settings = TUNED, until_minute: float | None = None
 ) -> tuple[RiskModel, DataFrame]:
     """Learn scaler, classifier and sigmoid from the train side. Returns the model and the rows of both sides.
 
     Sides and folds are assigned on the narrow table of stays, and join the features together with the labels.
     """
-    stays = split_stays(events, outcomes, folds=tuning.folds)
+    stays = split_stays(events, outcomes, folds=settings.folds, settings=settings)
     rows = materialize(build_features(events, outcomes=stays, until_minute=until_minute).where(IS_LABELLED))
     train = rows.where(ON_TRAIN_SIDE)
-    return RiskModel.fit(train, FEATURE_NAMES, LABEL, ROW_ID, Scaler.fit(train, SCALED_FEATURES), tuning), rows
+    scaler = Scaler.fit(train, SCALED_FEATURES)
+    return RiskModel.fit(train, FEATURE_NAMES, LABEL, ROW_ID, scaler, settings.tuning), rows
 
 
-def saved_model(spark: SparkSession, data_dir: str, path: str, tuning: Tuning) -> RiskModel:
-    """Load the model at ``path``. If there is none yet, first train one on the folder's tables and save it there."""
-    if not DocumentLog(spark, path).version():
-        model, _ = train_model(inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir), tuning)
-        model.save(spark, path)
-    return RiskModel.load(spark, path)
+def tuned_model(spark: SparkSession, data_dir: str, output: str) -> RiskModel:
+    """Load the model that ``train_evaluate`` saved in ``output``. If there is none, first train it as that job does."""
+    return _saved_or_trained(spark, data_dir, output, Recipe.EVALUATED, TUNED)
 
 
-def pinned_model(spark: SparkSession, data_dir: str, path: str, pinned_path: str) -> RiskModel:
-    """Load the copy of :func:`saved_model` that belongs to one predictions table, making it on first use.
+def fixed_gamma_model(spark: SparkSession, data_dir: str, output: str) -> RiskModel:
+    """Load the model with the standard parameters from ``output``, trained and saved first if there is none."""
+    return _saved_or_trained(spark, data_dir, output, Recipe.FIXED_GAMMA, UNTUNED)
+
+
+def pinned_model(spark: SparkSession, data_dir: str, output: str, root: str) -> RiskModel:
+    """Load the copy of :func:`fixed_gamma_model` that belongs to the predictions below ``root``, made on first use.
 
     Retraining then never leaves that table with the scores of two different models.
     """
-    if not DocumentLog(spark, pinned_path).version():
-        saved_model(spark, data_dir, path, UNTUNED).save(spark, pinned_path)
-    return RiskModel.load(spark, pinned_path)
+    if not Recipe.FIXED_GAMMA.is_saved(spark, root):
+        Recipe.FIXED_GAMMA.save(spark, fixed_gamma_model(spark, data_dir, output), root)
+    return Recipe.FIXED_GAMMA.load(spark, root)
 
 
-def save_with_report(model: RiskModel, scored: DataFrame, path: str) -> dict[str, str]:
+def save_with_report(model: RiskModel, scored: DataFrame, output: str, recipe: Recipe) -> dict[str, str]:
     """Save the model, and beside it the chosen parameters and the AUROC of the ``scored`` holdout rows.
 
     Returns ``gamma`` and ``holdout_auroc`` as constant columns. The latter is null if the holdout lacks a class.
@@ -101,6 +152,13 @@ def save_with_report(model: RiskModel, scored: DataFrame, path: str) -> dict[str
     area = auroc(scored.where(ON_HOLDOUT_SIDE), LABEL, "probability").collect()[0].auroc
     report = {**model.parameters(), "holdout_auroc": area}
     log.info("Chose C %(c)s, kernel %(kernel)s and gamma %(gamma)s; holdout AUROC is %(holdout_auroc)s", report)
-    model.save(scored.sparkSession, path)
-    DocumentLog(scored.sparkSession, f"{path}_report").publish(report)
+    recipe.save(scored.sparkSession, model, output)
+    DocumentLog(scored.sparkSession, f"{output}/{recipe}_report").publish(report)
     return {name: f"double({literal(report[name])})" for name in ("gamma", "holdout_auroc")}
+
+
+def _saved_or_trained(spark: SparkSession, data_dir: str, output: str, recipe: Recipe, settings: Settings) -> RiskModel:
+    if not recipe.is_saved(spark, output):
+        model, _ = train_model(inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir), settings)
+        recipe.save(spark, model, output)
+    return recipe.load(spark, output)

@@ -35,7 +35,7 @@ class RiskModel:
     """Everything needed to score unscaled feature rows.
 
     Without a ``classifier``, which training leaves out if a class is too rare, every row gets margin 0 and
-    the ``base_rate`` of the training rows.
+    the ``base_rate`` of the training rows. ``recipe`` names the way in which the model was trained.
     """
 
     features: tuple[str, ...]
@@ -43,6 +43,7 @@ class RiskModel:
     base_rate: float
     classifier: Classifier | None = None
     sigmoid: Sigmoid | None = None
+    recipe: str | None = None
 
     @classmethod
     def fit(
@@ -70,20 +71,23 @@ class RiskModel:
         return cls(tuple(features), scaler, base_rate, classifiers[best, None], sigmoid)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        """Read the model that was last saved at ``path``."""
+    def load(cls, spark: SparkSession, path: str, recipe: str | None = None) -> "RiskModel":
+        """Read the model that was last saved at ``path``. Given a ``recipe``, refuse a model of any other."""
         stored = DocumentLog(spark, path).current()
+        found = stored.get("recipe")
+        if recipe and found != recipe:
+            raise ValueError(f"{path} holds a model of the recipe {found!r}, not {recipe!r}")
         basics = tuple(stored["features"]), Scaler(**stored["scaler"]), stored["base_rate"]
         if "classifier" not in stored:
-            return cls(*basics)
-        return cls(*basics, Classifier.from_document(stored["classifier"]), Sigmoid(**stored["sigmoid"]))
+            return cls(*basics, recipe=found)
+        return cls(*basics, Classifier.from_document(stored["classifier"]), Sigmoid(**stored["sigmoid"]), found)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the newest version at ``path``, atomically and without loss of precision."""
         document = {"features": self.features, "scaler": asdict(self.scaler), "base_rate": self.base_rate}
         if self.classifier:
             document |= {"sigmoid": asdict(self.sigmoid), "classifier": self.classifier.to_document()}
-        DocumentLog(spark, path).publish(document)
+        DocumentLog(spark, path).publish({"recipe": self.recipe, **document})
 
     def parameters(self) -> dict[str, float | str | None]:
         """Return the chosen ``c``, ``kernel`` and ``gamma``, which are None without a classifier."""

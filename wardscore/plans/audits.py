@@ -4,20 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.clinical import inputs
-from wardscore.clinical.features import (
-    admission_rows,
-    build_features,
-    chart_number,
-    decode_ages,
-    unfilled_features,
-)
+from wardscore.clinical.checked import IS_UNREADABLE_CHART_VALUE, unreadable_entries
+from wardscore.clinical.features import admission_rows, build_features, unfilled_features
 from wardscore.clinical.readings import READING_KEY, READING_NUMBER, READING_TYPE, typed_readings
 from wardscore.clinical.schema import (
     BODY_DEFAULTS,
     CHART_NAMES,
     CHART_TYPE,
     CHART_VALUE,
-    CHARTS,
     DEMOGRAPHIC,
     LABEL,
     MEASUREMENTS,
@@ -28,7 +22,7 @@ from wardscore.clinical.schema import (
     STAY,
 )
 from wardscore.functions.numbers import is_finite, parse_decimal
-from wardscore.functions.sql import idents, literal, literals
+from wardscore.functions.sql import idents, literals
 from wardscore.operators.cleaning import null_non_finite
 from wardscore.operators.families import has_any
 from wardscore.operators.latest import latest_per_entity, latest_per_type
@@ -43,34 +37,17 @@ ROWS_PER_BLOCK = 1 << 16
 def unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ages and chart values that are not numbers, and tell which of them reach the features."""
     events = inputs.train_events(spark, data_dir)
-    ages = (
-        decode_ages(events.where("age IS NOT NULL"))
-        .where("age IS NULL")
-        .selectExpr(*ROW_ID, "'age' AS column_name", STAY, "age_text AS raw_text", "true AS reaches_features")
-    )
-
     charts = events.select(*ROW_ID, STAY, *NURSING.columns).where(f"{CHART_TYPE} IN ({literals(CHART_NAMES)})")
-    is_coma_scale = f"{CHART_TYPE} = {literal(CHARTS['gcs_total'])}"
-    number = f"if({is_coma_scale}, {chart_number('gcs_total', CHART_VALUE)}, {parse_decimal(CHART_VALUE)})"
-    unreadable = f"{CHART_VALUE} IS NOT NULL AND {number} IS NULL"
     reaching = (
         latest_per_type(charts, STAY, [CHART_TYPE], OFFSET, ROW_ID)
-        .where(unreadable)
+        .where(IS_UNREADABLE_CHART_VALUE)
         .join(admission_rows(events).select(STAY).distinct(), STAY)
         .selectExpr(*ROW_ID, "true AS reaches")
     )
-    values = (
-        charts.where(unreadable)
-        .join(reaching, list(ROW_ID), "left")
-        .selectExpr(
-            *ROW_ID,
-            f"'{CHART_VALUE}' AS column_name",
-            STAY,
-            f"{CHART_VALUE} AS raw_text",
-            "reaches IS NOT NULL AS reaches_features",
-        )
+    entries = unreadable_entries(events)
+    return entries.join(reaching, list(ROW_ID), "left").selectExpr(
+        *entries.columns, "column_name = 'age' OR reaches IS NOT NULL AS reaches_features"
     )
-    return ages.unionByName(values)
 
 
 def stay_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def refresh_stay_features(spark: SparkSession, data_dir: str, output_dir: str |
 def rescore_changed_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feed to the stored predictions, scoring only the rows whose features are new or changed."""
     output = output_folder(spark, output_dir)
-    model = pinned_model(spark, data_dir, f"{output}/model", f"{output}/risk_store/model")
+    model = pinned_model(spark, data_dir, output, f"{output}/risk_store")
     store = _exported_features(spark, data_dir, f"{output}/risk_store")
     predictions = StoredTable(spark, f"{output}/risk_store/predictions")
     if not predictions.version():

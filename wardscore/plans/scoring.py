@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.clinical import inputs
-from wardscore.clinical.checked import checked_features
+from wardscore.clinical.checked import checked_features, unreadable_entries
 from wardscore.clinical.exports import TEST_FILES, TRAIN_FILES, load_export
 from wardscore.clinical.features import TYPES_RECORDED, build_features, daily_features
 from wardscore.clinical.mortality import (
     IS_LABELLED,
     ON_TRAIN_SIDE,
     TUNED,
-    UNTUNED,
+    Recipe,
+    Settings,
+    fixed_gamma_model,
     save_with_report,
-    saved_model,
     split_stays,
+    tuned_model,
 )
 from wardscore.clinical.schema import FEATURE_NAMES, LABEL, ROW_ID, SCALED_FEATURES, STAY
 from wardscore.learning.model import RiskModel, predict_proba, prediction_table
@@ -28,38 +30,53 @@ from wardscore.operators.scaling import Scaler
 from wardscore.session import concurrently, materialize, output_folder
 from wardscore.sources.csv_files import csv_sink
 from wardscore.sources.csv_lines import LINE_ID, files_ending
+from wardscore.sources.stored import store
 
 
 def train_and_predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    ordered: bool = False,
+    settings: Settings = TUNED,
 ) -> DataFrame:
     """Run the main job on tables: build features, tune and train, report holdout AUROC and write predictions.
 
     Each batch is standardised by its own moments. For scores that do not depend on the batch, use
-    ``train_evaluate`` and :func:`batch_score`.
+    ``train_evaluate`` and :func:`batch_score`. All ages and chart values that are not numbers are reported, and
+    with ``strict`` any that reaches a feature stops the job. With ``ordered``, the prediction files follow the
+    order of the admission rows.
     """
     train, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
     unseen = inputs.score_events(spark, data_dir)
-    return _train_and_predict(train, outcomes, unseen, ROW_ID, output_folder(spark, output_dir), strict)
+    output = output_folder(spark, output_dir)
+    return _train_and_predict(train, outcomes, unseen, ROW_ID, output, Recipe.BATCH_SCALED, settings, strict, ordered)
 
 
 def csv_to_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    ordered: bool = False,
+    settings: Settings = TUNED,
 ) -> DataFrame:
     """Run the main job from files to file: load the sites' CSV exports, then train and predict on them."""
     output = output_folder(spark, output_dir)
     events, outcomes = load_export(spark, data_dir, [TRAIN_FILES, TEST_FILES], f"{output}/export")
     train, unseen = files_ending(events, TRAIN_FILES), files_ending(events, TEST_FILES)
-    return _train_and_predict(train, outcomes, unseen, LINE_ID, output, strict).drop("gamma")
+    scored = _train_and_predict(train, outcomes, unseen, LINE_ID, output, Recipe.FROM_FILES, settings, strict, ordered)
+    return scored.drop("gamma")
 
 
-def batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the unseen stays with the saved model, trained first if there is none, and write the predictions."""
+def batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = None, ordered: bool = False) -> DataFrame:
+    """Score the unseen stays with the tuned model, trained first if there is none, and write the predictions."""
     output = output_folder(spark, output_dir)
     features = build_features(inputs.score_events(spark, data_dir))
-    model = saved_model(spark, data_dir, f"{output}/model", TUNED)
+    model = tuned_model(spark, data_dir, output)
     scored = materialize(predict_proba(model, features).select(*ROW_ID, STAY, "margin", "probabilities", "probability"))
-    csv_sink(prediction_table(scored, STAY, LABEL), f"{output}/predictions")
+    _write_predictions(scored, output, ROW_ID if ordered else ())
     return predict_class(scored).selectExpr(
         *ROW_ID, STAY, "margin", "predicted", "probabilities[0] AS p_survive", "probability AS p_death"
     )
@@ -71,7 +88,7 @@ def requested_predictions(spark: SparkSession, data_dir: str, output_dir: str |
     A stay with several admission records gets their mean, and one without any the training death rate.
     """
     output = output_folder(spark, output_dir)
-    model = saved_model(spark, data_dir, f"{output}/model", TUNED)
+    model = tuned_model(spark, data_dir, output)
     scored = predict_proba(model, build_features(inputs.score_events(spark, data_dir)))
     per_stay = scored.groupBy(STAY).agg(F.avg("probability").alias("probability"))
     answered = merge_types([inputs.requested_stays(spark, data_dir), per_stay], STAY)
@@ -84,7 +101,7 @@ def requested_predictions(spark: SparkSession, data_dir: str, output_dir: str |
 def unlabelled_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the training stays that lack an outcome, to show whether the missing labels hide the sicker ones."""
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
-    model = saved_model(spark, data_dir, f"{output_folder(spark, output_dir)}/model", UNTUNED)
+    model = fixed_gamma_model(spark, data_dir, output_folder(spark, output_dir))
     unlabelled = build_features(events, outcomes=outcomes.where(IS_LABELLED)).where(f"{LABEL} IS NULL")
     return predict_proba(model, unlabelled).select(*ROW_ID, STAY, "probabilities", "probability")
 
@@ -92,25 +109,42 @@ def unlabelled_probabilities(spark: SparkSession, data_dir: str, output_dir: str
 def daily_risk_trajectory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay each unseen stay day by day, giving the risk that the model would have reported at each day's end."""
     features = daily_features(inputs.score_events(spark, data_dir))
-    model = saved_model(spark, data_dir, f"{output_folder(spark, output_dir)}/model", UNTUNED)
+    model = fixed_gamma_model(spark, data_dir, output_folder(spark, output_dir))
     return predict_proba(model, features).selectExpr(
         *ROW_ID, STAY, "stay_day", f"{TYPES_RECORDED} AS types_recorded", "probability"
     )
 
 
 def _train_and_predict(
-    train: DataFrame, outcomes: DataFrame, unseen: DataFrame, row_id: Sequence[str], output: str, strict: bool
+    train: DataFrame,
+    outcomes: DataFrame,
+    unseen: DataFrame,
+    row_id: Sequence[str],
+    output: str,
+    recipe: Recipe,
+    settings: Settings,
+    strict: bool,
+    ordered: bool,
 ) -> DataFrame:
-    def prepare(batch: str) -> tuple[DataFrame, Scaler]:
-        events = train if batch == "train" else unseen
-        stays = split_stays(train, outcomes, row_id, TUNED.folds) if batch == "train" else None
-        features = checked_features(events, f"{output}/unreadable_numbers_{batch}", row_id, stays, strict)
+    def prepare(batch: str, events: DataFrame, stays: DataFrame | None = None) -> tuple[DataFrame, Scaler]:
+        features = checked_features(events, f"{output}/unreadable_features_{batch}", row_id, stays, strict)
         return features, Scaler.fit(features, SCALED_FEATURES)
 
-    (rows, scaler), (unseen_rows, unseen_scaler) = concurrently(train.sparkSession, prepare, ["train", "unseen"])
-    model = RiskModel.fit(rows.where(ON_TRAIN_SIDE), FEATURE_NAMES, LABEL, row_id, scaler, TUNED)
-    report = save_with_report(model, predict_proba(model, rows), f"{output}/model")
+    steps = [
+        lambda: prepare("train", train, split_stays(train, outcomes, row_id, settings.folds, settings)),
+        lambda: prepare("unseen", unseen),
+        lambda: store(unreadable_entries(train, row_id), f"{output}/unreadable_numbers_train"),
+        lambda: store(unreadable_entries(unseen, row_id), f"{output}/unreadable_numbers_unseen"),
+    ]
+    (rows, scaler), (unseen_rows, unseen_scaler), *_ = concurrently(train.sparkSession, lambda step: step(), steps)
+    model = RiskModel.fit(rows.where(ON_TRAIN_SIDE), FEATURE_NAMES, LABEL, row_id, scaler, settings.tuning)
+    report = save_with_report(model, predict_proba(model, rows), output, recipe)
 
     scored = materialize(predict_proba(model, unseen_rows, unseen_scaler).select(*row_id, STAY, "probability"))
-    csv_sink(prediction_table(scored, STAY, LABEL), f"{output}/predictions")
+    _write_predictions(scored, output, row_id if ordered else ())
     return append_columns(scored.withColumnRenamed("probability", LABEL), report)
+
+
+def _write_predictions(scored: DataFrame, output: str, order: Sequence[str]) -> None:
+    """Sorting is by ranges, so ordered predictions are still many files, to be read in the order of their names."""
+    csv_sink(prediction_table(scored.orderBy(*order) if order else scored, STAY, LABEL), f"{output}/predictions")

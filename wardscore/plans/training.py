@@ -1,7 +1,5 @@
 """Jobs that split the labelled stays, and tune, fit and export the mortality model."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardscore.clinical import inputs
@@ -10,18 +8,20 @@ from wardscore.clinical.mortality import (
     STANDARD,
     TUNED,
     UNTUNED,
+    Recipe,
+    Settings,
     fold_stays,
     save_with_report,
-    saved_model,
     split_stays,
     train_model,
     training_set,
+    tuned_model,
 )
 from wardscore.clinical.schema import LABEL, MINUTES_PER_DAY, ROW_ID, SCALED_FEATURES, STAY
 from wardscore.learning.export import model_tables, state_listing
-from wardscore.learning.model import Tuning, predict_proba
+from wardscore.learning.model import predict_proba
 from wardscore.learning.search import METRICS, grid_search_cv, parameter_grid, select_best
-from wardscore.learning.svm import LANDMARKS, TrainingSet, svm_fit
+from wardscore.learning.svm import TrainingSet, svm_fit
 from wardscore.operators.columns import append_columns
 from wardscore.operators.scaling import Scaler
 from wardscore.operators.splits import SIDE
@@ -41,21 +41,16 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_evaluate(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    metric: str = "accuracy",
-    landmarks: int = LANDMARKS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = TUNED
 ) -> DataFrame:
     """Tune, fit, calibrate and save the model, and measure its AUROC on a holdout that no fitted step has seen."""
-    tuning = replace(TUNED, metric=metric, landmarks=landmarks)
-    return _evaluated(spark, data_dir, f"{output_folder(spark, output_dir)}/model", tuning)
+    return _evaluated(spark, data_dir, output_folder(spark, output_dir), Recipe.EVALUATED, settings)
 
 
 def first_day_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and evaluate an early-warning model that sees only the first 24 hours of each stay."""
-    path = f"{output_folder(spark, output_dir)}/first_day_model"
-    return _evaluated(spark, data_dir, path, UNTUNED, MINUTES_PER_DAY).drop("margin", "gamma")
+    output = output_folder(spark, output_dir)
+    return _evaluated(spark, data_dir, output, Recipe.FIRST_DAY, UNTUNED, MINUTES_PER_DAY).drop("margin", "gamma")
 
 
 def grid_search_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +83,7 @@ def export_fitted_model(spark: SparkSession, data_dir: str, output_dir: str | No
     The result lists every exported number in one long table.
     """
     output = output_folder(spark, output_dir)
-    tables = model_tables(spark, saved_model(spark, data_dir, f"{output}/model", TUNED))
+    tables = model_tables(spark, tuned_model(spark, data_dir, output))
     stored = concurrently(spark, lambda name: store(tables[name], f"{output}/model_export/{name}"), tables)
     return state_listing(**dict(zip(tables, stored)))
 
@@ -103,9 +98,14 @@ def _search_setting(spark: SparkSession, data_dir: str, output_dir: str | None)
 
 
 def _evaluated(
-    spark: SparkSession, data_dir: str, model_path: str, tuning: Tuning, until_minute: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    recipe: Recipe,
+    settings: Settings,
+    until_minute: float | None = None,
 ) -> DataFrame:
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
-    model, rows = train_model(events, outcomes, tuning, until_minute)
+    model, rows = train_model(events, outcomes, settings, until_minute)
     scored = materialize(predict_proba(model, rows).select(*ROW_ID, STAY, LABEL, SIDE, "margin", "probability"))
-    return append_columns(scored, save_with_report(model, scored, model_path))
+    return append_columns(scored, save_with_report(model, scored, output, recipe))

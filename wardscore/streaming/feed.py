@@ -151,7 +151,7 @@ def stream_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep a current probability of death for each newly admitted stay, from a model that is never refitted."""
     output = output_folder(spark, output_dir)
     root = f"{output}/live_risk"
-    model = pinned_model(spark, data_dir, f"{output}/model", f"{root}/model")
+    model = pinned_model(spark, data_dir, output, root)
     follow_features(_feed(spark, data_dir), root, model).awaitTermination()
     return StoredTable(spark, f"{root}/predictions").read()
 
