@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardscore.clinical import inputs
-from wardscore.clinical.features import build_features
+from wardscore.clinical.features import build_features, unfilled_features
 from wardscore.clinical.mortality import IS_LABELLED, fold_stays
 from wardscore.clinical.schema import FEATURE_NAMES, LABEL, ROW_ID, STAY
 from wardscore.functions.sql import flag
@@ -13,8 +13,8 @@ from wardscore.operators.metrics import accuracy, auroc
 from wardscore.operators.splits import FOLD
 from wardscore.session import materialize
 
-# On the Glasgow Coma Scale, 15 is fully awake and 8 or less is a coma.
-FULLY_AWAKE, COMA = 15, 8
+# On the Glasgow Coma Scale, 15 is fully awake, 8 or less is a coma, and 3 is the lowest score.
+FULLY_AWAKE, COMA, LOWEST_SCORE = 15, 8, 3
 
 
 def coma_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,12 @@ def _folded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coma_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points by which each row falls short of fully awake; a stay that was never scored counts as awake."""
-    depth = f"if(has_gcs_total = 1, {FULLY_AWAKE} - gcs_total_value, 0) AS depth"
-    return _folded_features(spark, data_dir).selectExpr(*ROW_ID, STAY, LABEL, FOLD, depth)
+    """The points by which each labelled row falls short of fully awake.
+
+    A row counts as never scored, and so as awake, unless its latest entry is a number on the scale. The 0 that the
+    model gets for a missing or unreadable entry, or for a medicated patient, is no score.
+    """
+    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
+    rows = unfilled_features(events, outcomes=fold_stays(events, outcomes)).where(IS_LABELLED)
+    depth = f"if(gcs_total_value BETWEEN {LOWEST_SCORE} AND {FULLY_AWAKE}, {FULLY_AWAKE} - gcs_total_value, 0) AS depth"
+    return rows.selectExpr(*ROW_ID, STAY, LABEL, FOLD, depth)

@@ -4,7 +4,8 @@ from wardscore.plans.features_sql import STAY_FEATURES, cells_of
 from wardscore.plans.training_sql import STRATIFIED_FOLDS
 
 _FOLDED = f"""
-    SELECT *, hospitaldischargestatus AS died, (15 - gcs_total_value) * has_gcs_total AS depth
+    SELECT *, hospitaldischargestatus AS died,
+        CASE WHEN gcs_total_value BETWEEN 3 AND 15 THEN 15 - gcs_total_value ELSE 0 END AS depth
     FROM ({STAY_FEATURES}) JOIN ({STRATIFIED_FOLDS}) USING (patientunitstayid)"""
 
 
@@ -21,7 +22,7 @@ def _auroc(rows: str, score: str, group: str) -> str:
 
 COMA_RULE_ACCURACY = f"""
     SELECT fold, count(*) AS row_count,
-        avg(((has_gcs_total = 1 AND gcs_total_value <= 8) = (died = 1))::INT) AS accuracy
+        avg(((gcs_total_value BETWEEN 3 AND 8) = (died = 1))::INT) AS accuracy
     FROM ({_FOLDED}) GROUP BY fold"""
 
 COMA_SCALE_AUROC = _auroc(_FOLDED, "depth", "fold")
