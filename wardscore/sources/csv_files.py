@@ -1,21 +1,25 @@
 """CSV files on storage: a plain reader and writer, and a reader of numbered raw lines."""
 
+import csv
 import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from wardscore.functions.csv_fields import unless_missing
+from wardscore.functions.csv_fields import split_fields, unescape, unless_missing
 from wardscore.functions.numbers import is_integer, parse_decimal
-from wardscore.functions.sql import ident, literal
+from wardscore.functions.sql import ident, idents, literal
 from wardscore.operators.cleaning import cast_columns
-from wardscore.operators.columns import append_columns, conform_schema
+from wardscore.operators.columns import conform_schema
 from wardscore.operators.joins import lookup_join
-from wardscore.session import materialize, tuned
+from wardscore.session import materialize
 from wardscore.sources.files import Folder
 
 _WRITER_OUTPUT = re.compile(r"part-\d+-[0-9a-f-]+c\d+\.csv|_SUCCESS|_temporary|\..*\.crc")
+_NO_SEPARATOR = "\uffff\ufffe"
+_ODD_RECORD = "_odd_record"
 
 
 def csv_scan(
@@ -24,12 +28,24 @@ def csv_scan(
     """Read headed CSV files of one layout, taking every usual spelling of a missing value as null.
 
     ``types`` binds columns by header name, and text that is not of its type fails the job. Without it, each
-    column becomes bigint, double or string according to all of its values. ``multi_line`` allows line breaks
-    inside quotes, at the price of one task per file. Files that differ in layout or may hold broken lines are
-    for :mod:`wardscore.sources.csv_lines`.
+    column becomes bigint, double or string according to all of its values. A column without a name, such as an
+    export index, is called ``_c<position>``, and so is one whose name an earlier column has.
+
+    A short record's missing fields are null. One with too many fields or broken quoting fails the job, as does a
+    line break inside quotes unless ``multi_line`` allows it, at the price of one task per file. Files that differ in
+    layout or may hold broken lines are for :mod:`wardscore.sources.csv_lines`.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    text = append_columns(raw, {name: unless_missing(ident(name)) for name in raw.columns})
+    header, records = _multi_line_records(spark, path) if multi_line else _single_line_records(spark, path)
+    hint = "" if multi_line else " (a line break inside quotes needs multi_line)"
+    checked = f"""CASE
+        WHEN fields IS NULL THEN raise_error(concat('Broken quoting in a CSV record{hint}: ', left(record, 200)))
+        WHEN size(fields) > {len(header)} THEN raise_error(concat('Too many CSV fields: ', left(record, 200)))
+        ELSE fields
+    END"""
+    names = [name if name and name not in header[:place] else f"_c{place}" for place, name in enumerate(header)]
+    cells = (f"{unless_missing(f'get(fields, {place})')} AS {ident(name)}" for place, name in enumerate(names))
+    # As a generator the check runs once for each record, also in a query that needs none of the columns.
+    text = records.selectExpr(f"explode(array({checked})) AS fields").selectExpr(*cells)
     types = types or _infer_types(text)
     return cast_columns(conform_schema(text, dict.fromkeys(types, "string")), types)
 
@@ -55,7 +71,7 @@ def read_csv_lines(spark: SparkSession, folder: str, endings: Sequence[str] = ("
     Files are UTF-8. A leading byte-order mark is dropped, and carriage returns are kept.
     """
     names = "*{" + ",".join(endings) + "}"
-    raw = tuned(spark).read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     return number_lines(locate_lines(raw, folder))
 
 
@@ -92,6 +108,30 @@ def number_lines(located: DataFrame) -> DataFrame:
     )
 
 
+def _single_line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """Spark's reader only checks and skips each file's header here, since it would repair broken lines silently."""
+    lines = spark.read.csv(path, header=True, sep=_NO_SEPARATOR, quote="", enforceSchema=False)
+    return next(csv.reader(lines.columns)), lines.toDF("record").selectExpr("*", f"{_fields_of('record')} AS fields")
+
+
+def _multi_line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """Spark's reader keeps the text of a record whose length is odd, which is then split once more."""
+    options = {"escape": '"', "multiLine": True, "columnPruning": False}
+    header = [name or "" for name in spark.read.options(**options).csv(path).first()]
+    schema = StructType([StructField(name, StringType()) for name in (*header, _ODD_RECORD)])
+    raw = spark.read.options(**options).csv(
+        path, schema, header=True, enforceSchema=False, columnNameOfCorruptRecord=_ODD_RECORD
+    )
+    cells = [f"_c{place}" for place in range(len(header))]
+    trimmed = "trim(BOTH '\\r\\n' FROM record)"
+    fields = f"if(record IS NULL, array({idents(cells)}), {_fields_of(trimmed)}) AS fields"
+    return header, raw.toDF(*cells, "record").selectExpr("record", fields)
+
+
+def _fields_of(record: str) -> str:
+    return f"transform({split_fields(record)}, field -> {unescape('field')})"
+
+
 def _infer_types(text: DataFrame) -> dict[str, str]:
     def widest(column: str) -> str:
         return f"""max(CASE
