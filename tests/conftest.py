@@ -9,7 +9,7 @@ from tests.compare import frame
 from wardscore.clinical.mortality import fixed_gamma_model
 from wardscore.learning.model import RiskModel
 from wardscore.plans.training import train_evaluate
-from wardscore.session import STARTUP_SETTINGS
+from wardscore.session import STARTUP_SETTINGS, TUNING
 from wardscore.sources.files import Folder
 
 
@@ -17,7 +17,7 @@ from wardscore.sources.files import Folder
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config(map=STARTUP_SETTINGS)
+        .config(map=STARTUP_SETTINGS | TUNING)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

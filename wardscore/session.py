@@ -17,8 +17,7 @@ SMALL_BYTES_PER_CORE = 8 << 20
 
 # Settings that affect only speed and memory.
 TUNING = {
-    # Sparse events compress to about five bytes a row, so Spark's usual sizes would make far too few tasks.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    # Sparse events compress to about five bytes a row, so Spark's usual minimum sizes would leave cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM only interprets longer methods, which the widest projections would otherwise become.
@@ -37,7 +36,10 @@ STARTUP_SETTINGS = {
 
 
 def build_session(app_name: str = "wardscore") -> SparkSession:
-    """Return a session for the jobs. The master and all sizing are left to ``spark-submit``."""
+    """Return a session for the jobs, which never change a setting themselves.
+
+    The master and all sizing are left to ``spark-submit``.
+    """
     return tuned(
         SparkSession.getActiveSession()
         or SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()

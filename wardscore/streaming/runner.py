@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardscore.functions.sql import ident
-from wardscore.session import tuned
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -18,7 +17,7 @@ def read_table_stream(
 ) -> DataFrame:
     """Stream ``<data_dir>/<table>.parquet``: one file, or a folder that gains files."""
     schema = ", ".join(f"{ident(name)} {type_name}" for name, type_name in types.items())
-    reader = tuned(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may also be a single file; a plain path would have to be a folder.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
