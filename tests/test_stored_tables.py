@@ -1,5 +1,8 @@
 """Stored tables change all at once or not at all."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -44,7 +47,7 @@ def test_parts_are_replaced_by_name_and_may_add_columns(spark, table):
 
 
 def test_upserts_and_deletions_survive_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr("wardscore.sources.stored.MAX_PENDING_CHANGES", 3)
+    monkeypatch.setattr("wardscore.sources.stored.MIN_MERGED_PARTS", 3)
     expected = {}
     for change in [{"a": 1, "b": None}, {"b": 2}, {"a": None}, {"a": 3, "c": 4}, {"c": 5}, {"c": None, "b": 6}]:
         table.upsert(pairs(spark, **change).selectExpr("*", "value IS NULL AS gone"), ["key"], deleted="gone")
@@ -52,6 +55,46 @@ def test_upserts_and_deletions_survive_compaction(spark, table, monkeypatch):
         assert sorted(table.read().collect()) == sorted(expected.items())
 
 
+def parts_of(df):
+    return {re.search("data-[0-9a-f]+", name)[0] for name in df.inputFiles()}
+
+
+def test_small_upserts_never_rewrite_a_large_table_and_lookups_read_only_their_buckets(spark, table, monkeypatch):
+    monkeypatch.setattr("wardscore.sources.stored.ROWS_PER_BUCKET", 300)
+    table.upsert(spark.range(2000).selectExpr("id", "0L AS value"), ["id"])
+    base, expected = set(table.read().inputFiles()), dict.fromkeys(range(2000), 0)
+    assert len({Path(name).parent for name in base}) == 8
+
+    for number in range(24):
+        change = small_table(spark, [(number % 20, number, number == 3)], "id bigint, value bigint, gone boolean")
+        table.upsert(change, ["id"], deleted="gone")
+        expected[number % 20] = number
+    del expected[3]
+    assert base < set(table.read().inputFiles()) and len(parts_of(table.read())) <= 6
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert len(table.unused_folders()) + len(parts_of(table.read())) == len(list(Path(table.path).glob("data-*")))
+
+    found = table.lookup(small_table(spark, [(2,), (3,), (1999,), (None,)], "id int"))
+    assert sorted(found.collect()) == [(2, 22), (1999, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ IN \(", plan)
+
+
+def test_a_hundred_batches_stay_a_few_parts_and_the_last_can_be_repeated(spark, table):
+    for number in [*range(100), 99]:
+        table.append(f"batch-{number}", spark.range(number, number + 1, numPartitions=1))
+        assert len(DocumentLog(spark, table.path).current()["parts"]) <= 8
+    assert sorted(row.id for row in table.read().collect()) == list(range(100))
+
+
+def test_routed_batches_are_merged_too(spark, tmp_path):
+    for number in range(6):
+        route(pairs(spark, a=number), "key", str(tmp_path), dict.fromkeys("ab", ["value"]), f"batch-{number}")
+    filled, empty = (StoredTable(spark, f"{tmp_path}/{name}").read() for name in "ab")
+    assert (sorted(row.value for row in filled.collect()), len(parts_of(filled))) == (list(range(6)), 3)
+    assert empty.collect() == []
+
+
 def test_route_fills_every_table_even_without_rows(spark, tmp_path):
     routed = route(pairs(spark, a=1, b=2), "key", str(tmp_path), dict.fromkeys("abc", ["value"]))
     assert {name: df.collect() for name, df in routed.items()} == {"a": [(1,)], "b": [(2,)], "c": []}

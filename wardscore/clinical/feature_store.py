@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardscore.clinical.features import TYPES_RECORDED, clean_admissions, decode_readings, fill_features, latest_by_stay
 from wardscore.clinical.schema import DEMOGRAPHIC, FEATURE_BLOCKS, FEATURE_NAMES, ROW_ID, STAY
 from wardscore.learning.model import RiskModel, predict_proba
 from wardscore.operators.columns import append_columns, feature_vector
-from wardscore.operators.joins import broadcast_if_small, join_blocks
+from wardscore.operators.joins import join_blocks
 from wardscore.operators.latest import latest_per_entity, merge_pivots
 from wardscore.session import concurrently, materialize
 from wardscore.sources.stored import StoredTable
@@ -32,7 +31,7 @@ class FeatureStore:
 
     The latest readings are kept for every stay, also for one whose admission record has not come yet.
     Merging them is commutative and idempotent, so late, repeated and replayed events do no harm, and no
-    earlier event is ever read again.
+    earlier event is ever read again. Both tables are split into buckets of stays.
     """
 
     def __init__(self, spark: SparkSession, path: str, row_id: Sequence[str] = ROW_ID):
@@ -42,13 +41,17 @@ class FeatureStore:
 
     def load(self, events: DataFrame) -> None:
         """Fill the store from an export whose rows are distinct."""
-        readings = self.readings.replace(latest_by_stay(events, self.row_id))
-        self.features.replace(self._features(clean_admissions(events, self.row_id), readings))
+        self.readings.upsert(latest_by_stay(events, self.row_id), [STAY])
+        self.upsert(self.features, self._features(clean_admissions(events, self.row_id), self.readings.read()))
+
+    def upsert(self, table: StoredTable, rows: DataFrame) -> None:
+        """Merge rows into the features, or into another table with one row per admission record."""
+        table.upsert(rows, self.row_id, bucket_by=STAY)
 
     def plan(self, events: DataFrame) -> Refresh:
         """Work out what ``events`` change, recomputing only the stays that occur in them. Nothing is stored.
 
-        As long as those stays and the recent changes are few, the stored tables are scanned but not shuffled.
+        Only the buckets of those stays are read from the stored tables.
         """
         columns = [*self.row_id, STAY, *FEATURE_BLOCKS[DEMOGRAPHIC]]
         readings = latest_by_stay(events, self.row_id)
@@ -56,10 +59,9 @@ class FeatureStore:
             *columns, "0 AS _stored", "CAST(NULL AS array<double>) AS _before"
         )
         if self.features.has_data():
-            touched = broadcast_if_small(events.selectExpr(f"{STAY} AS _touched").distinct())
-            stored_readings, stored_features = (
-                table.read().join(touched, F.expr(f"{STAY} <=> _touched"), "left_semi")
-                for table in (self.readings, self.features)
+            touched = materialize(events.select(STAY).distinct())
+            stored_readings, stored_features = concurrently(
+                events.sparkSession, lambda table: table.lookup(touched), [self.readings, self.features]
             )
             readings = merge_pivots(readings, stored_readings, STAY)
             admissions = admissions.unionByName(
@@ -79,7 +81,7 @@ class FeatureStore:
     def commit(self, refresh: Refresh) -> None:
         """Store a planned refresh. Stopped halfway, it leaves the old features, and planning again finishes it."""
         self.readings.upsert(refresh.readings, [STAY])
-        self.features.upsert(refresh.rows.drop("merge_action"), self.row_id)
+        self.upsert(self.features, refresh.rows.drop("merge_action"))
 
     def score(self, model: RiskModel, features: DataFrame) -> DataFrame:
         """Return the rows of a predictions table for some rows of the feature table."""
@@ -92,7 +94,7 @@ class FeatureStore:
 
         In this order a stop in between loses nothing, because the rerun finds the same rows changed.
         """
-        predictions.upsert(self.score(model, refresh.rows), self.row_id)
+        self.upsert(predictions, self.score(model, refresh.rows))
         self.commit(refresh)
 
     def _features(self, admissions: DataFrame, readings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

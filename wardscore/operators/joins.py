@@ -48,8 +48,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[s
     return _left_columns_first(rows.join(F.broadcast(lookup), key, "left"), rows)
 
 
+def semi_join(rows: DataFrame, values: DataFrame, column: str, row_id: Sequence[str]) -> DataFrame:
+    """Keep the rows whose ``column`` occurs in ``values``, null included, as safely as :func:`lookup_join`."""
+    wrapped = f"struct({ident(column)}) AS _value"
+    wanted = values.selectExpr(wrapped, "true AS _wanted").distinct()
+    return project(lookup_join(rows.selectExpr("*", wrapped), wanted, "_value", row_id).where("_wanted"), rows.columns)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Materialize the right side of a semi or anti join, and mark it for broadcast only if it measures small.
+    """Materialize the right side of a join, and mark it for broadcast only if it measures small.
 
     Otherwise both sides are shuffled, and adaptive execution splits the partitions of hot keys.
     """

@@ -28,12 +28,12 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str, output_dir: str |
     """Merge the feed into the stored latest readings. A late or repeated row never overwrites a newer one."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/latest_readings")
     if not table.version():
-        table.replace(latest_typed_readings(inputs.score_events(spark, data_dir)))
+        table.upsert(latest_typed_readings(inputs.score_events(spark, data_dir)), READING_KEY)
 
-    stored = table.read().selectExpr(*READING_KEY, f"{OFFSET} AS stored_offset")
+    fed = materialize(latest_typed_readings(inputs.event_feed(spark, data_dir)))
+    stored = table.lookup(fed).selectExpr(*READING_KEY, f"{OFFSET} AS stored_offset")
     changes = materialize(
-        latest_typed_readings(inputs.event_feed(spark, data_dir))
-        .join(stored, list(READING_KEY), "left")
+        fed.join(stored, list(READING_KEY), "left")
         .where(f"stored_offset IS NULL OR {OFFSET} > stored_offset")
         .selectExpr(*READING_COLUMNS, "if(stored_offset IS NULL, 'inserted', 'updated') AS merge_action")
     )
@@ -57,7 +57,7 @@ def rescore_changed_stays(spark: SparkSession, data_dir: str, output_dir: str |
     store = _exported_features(spark, data_dir, f"{output}/risk_store")
     predictions = StoredTable(spark, f"{output}/risk_store/predictions")
     if not predictions.version():
-        predictions.replace(store.score(model, store.features.read()))
+        store.upsert(predictions, store.score(model, store.features.read()))
 
     before = predictions.read().selectExpr(*_ROW_ID, "probability AS old_probability")
     refresh = store.plan(_feed(spark, data_dir))

@@ -1,29 +1,53 @@
 """Parquet tables that a job can replace, extend or merge into without ever exposing half a change.
 
-Spark writes each change to a new Parquet folder. One small JSON file, published last, lists the folders
+Spark writes each change to a new Parquet folder, a part. One small JSON file, published last, lists the parts
 that make up the table. A job that stops earlier leaves the old table, and running it again is safe.
 Nothing is erased: :meth:`StoredTable.unused_folders` tells a retention job what it may remove.
+
+A part is merged with the later ones only once they hold as many rows as it does. So small changes never rewrite a
+large table, and both the number of parts and the rewrites of a row grow with the logarithm of the table's size.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardscore.functions.sql import ident, literals
 from wardscore.operators.columns import project, union_by_name
+from wardscore.operators.joins import semi_join
 from wardscore.operators.latest import latest_per_entity
 from wardscore.sources.files import DocumentLog, Folder
 from wardscore.sources.tables import small_table
 
-MAX_PENDING_CHANGES = 12
-_WHOLE = "all"
+MIN_MERGED_PARTS = 4
+ROWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 1 << 14
+
+
+class _Part(NamedTuple):
+    folder: str | None
+    name: str | None = None
+    rows: int | None = None
+    buckets: int | None = None
+
+
+@dataclass(frozen=True)
+class _State:
+    version: int
+    schema: StructType
+    parts: Sequence[_Part] = ()
+    key: Sequence[str] = ()
+    bucket_by: str | None = None
 
 
 class StoredTable:
     """A table at ``path`` with one writer at a time.
 
-    It grows either by named parts (:meth:`put`) or by changes to keyed rows (:meth:`upsert`).
+    It grows by named parts (:meth:`put`), by batches (:meth:`append`) or by changes to keyed rows (:meth:`upsert`).
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,24 +61,23 @@ class StoredTable:
 
     def has_data(self) -> bool:
         """Tell whether any files belong to the table."""
-        return bool(self.version()) and any(self._log.current()["parts"].values())
+        return bool(self.version()) and any(part.folder for part in self._state().parts)
 
     def read(self, part: str | None = None) -> DataFrame:
-        """Return the table as it is now, or only one part. Later changes do not affect the result."""
-        state = self._log.current()
-        schema = StructType.fromJson(state["schema"])
-        rows = self._scan(list(state["parts"].values()) if part is None else [state["parts"][part]], schema)
-        if not state["changes"]:
-            return rows
-        flagged = StructType(list(schema.fields)).add("_deleted", "boolean")
-        changes = union_by_name(
-            self._scan([folder], flagged).selectExpr("*", f"{number} AS _number")
-            for number, folder in enumerate(state["changes"])
-        )
-        untouched = rows.join(project(changes, state["key"]), state["key"], "left_anti")
-        if len(state["changes"]) > 1:
-            changes = latest_per_entity(changes, state["key"], "_number", ["_deleted"])
-        return project(changes.where("NOT _deleted"), schema.names).unionByName(untouched)
+        """Return the table as it is now, or only one named part. Later changes do not affect the result."""
+        state = self._state()
+        if state.key:
+            return self._live_rows(state)
+        return self._scan(state.parts if part is None else [{one.name: one for one in state.parts}[part]], state.schema)
+
+    def lookup(self, values: DataFrame) -> DataFrame:
+        """Return the keyed rows whose ``bucket_by`` column is among ``values``, reading only their buckets.
+
+        ``values`` is read twice, so it should derive from a materialized table. Null matches null.
+        """
+        state = self._state()
+        buckets = values.selectExpr(_bucket(state, MAX_BUCKETS)).distinct().collect()
+        return semi_join(self._live_rows(state, [row[0] for row in buckets]), values, state.bucket_by, state.key)
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -69,54 +92,128 @@ class StoredTable:
         """Make ``df`` the whole table, and return it as stored."""
         folder = self._write(df)
         self.adopt(folder, df.schema)
-        return self._scan([folder], df.schema)
+        return self._scan([_Part(folder)], df.schema)
 
     def put(self, part: str, df: DataFrame) -> None:
         """Store ``df`` as the part of that name, in place of an earlier one. New columns widen the table."""
-        self.adopt(self._write(df), df.schema, part)
+        state = self._without(part, df.schema)
+        self._publish(state, [*state.parts, _Part(self._write(df), part)])
 
-    def upsert(self, df: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:
-        """Insert or overwrite rows by their non-null ``key``; remove those whose column ``deleted`` is true.
+    def append(self, batch: str, df: DataFrame) -> None:
+        """Add ``df`` as the newest batch, or in place of the newest if that has the same name, as after a stop.
 
-        Only the changes are written, and readers merge them in. Once ``MAX_PENDING_CHANGES`` have piled
-        up, the table is rewritten in one piece.
+        Earlier batches are merged over time, and then lose their names.
         """
-        columns = [name for name in df.columns if name != deleted]
-        flagged = df.selectExpr("*", f"{deleted or 'false'} AS _deleted")
-        if not self.has_data():
-            self.replace(project(flagged.where("NOT _deleted"), columns))
+        self.adopt(self._write(df), df.schema, batch)
+
+    def adopt(self, folder: str | None, schema: StructType, batch: str | None = None) -> None:
+        """Make a Parquet ``folder``, relative to the table, the newest batch or the whole table. None means no rows."""
+        if batch is None:
+            self._publish(_State(self.version(), schema), [_Part(folder)])
             return
-        version, state = self.version(), self._log.current()
-        changes = [*state["changes"], self._write(project(flagged, [*columns, "_deleted"]))]
-        self._log.publish({**state, "key": list(key), "changes": changes}, after=version)
-        if len(changes) >= MAX_PENDING_CHANGES:
-            self.replace(self.read())
-
-    def adopt(self, folder: str | None, schema: StructType, part: str | None = None) -> None:
-        """Make a Parquet ``folder``, relative to the table, one part or the whole table. None means no rows."""
-        version, parts = self.version(), {}
-        if part is not None and version:
-            state = self._log.current()
-            if state["changes"]:
-                raise ValueError(f"{self.path} is kept by key and cannot take named parts")
-            parts, schema = state["parts"], _widened(StructType.fromJson(state["schema"]), schema)
-        parts[_WHOLE if part is None else part] = folder
-        self._log.publish({"schema": schema.jsonValue(), "parts": parts, "changes": []}, after=version)
+        state = self._without(batch, schema)
+        kept, due = self._split_for_merge(state.parts)
+        merged = [_Part(self._write(self._scan(due, state.schema)), rows=sum(part.rows for part in due))] if due else []
+        self._publish(state, [*kept, *merged, _Part(folder, batch)])
+
+    def upsert(
+        self, df: DataFrame, key: Sequence[str], deleted: str | None = None, bucket_by: str | None = None
+    ) -> None:
+        """Insert or overwrite rows by their non-null ``key``; remove those whose column ``deleted`` is true.
+
+        Only the changes are written, and readers merge them in. Parts are split by a hash of ``bucket_by``, by
+        default the key's first column, which must never change for a key.
+        """
+        rows = df.selectExpr(*(ident(name) for name in df.columns if name != deleted), f"{deleted or 'false'} _deleted")
+        state = self._state() if self.has_data() else _State(self.version(), rows.drop("_deleted").schema)
+        layout = {"key": list(key), "bucket_by": bucket_by or key[0]}
+        if state.key and state != replace(state, **layout):
+            raise ValueError(f"{self.path} is kept by {state.key} in buckets of {state.bucket_by}")
+        state = replace(state, **layout)
+
+        change = self._write_buckets(rows, state, buckets=1)
+        kept, due = self._split_for_merge([*state.parts, change])
+        # The size of a change is known only now, and a large one is written again to get its buckets.
+        if not due and kept and kept[-1].buckets == 1 and kept[-1].rows > ROWS_PER_BUCKET:
+            due = [kept.pop()]
+        if due:
+            newest = self._newest_rows(state, due).where("true" if kept else "_deleted IS NOT TRUE")
+            buckets = min(1 << (sum(part.rows for part in due) // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
+            kept.append(self._write_buckets(newest, state, buckets))
+        self._publish(state, kept, written=change.folder)
 
     def unused_folders(self) -> list[str]:
         """List the data folders that only earlier versions of the table use."""
         states = map(self._log.read, range(1, self.version() + 1))
-        *earlier, current = ({*state["parts"].values(), *state["changes"]} for state in states)
-        return sorted(f"{self.path}/{folder}" for folder in set().union(*earlier) - current if folder)
+        known = {folder for state in states for folder in (state["written"], *(part[0] for part in state["parts"]))}
+        unused = known - {part.folder for part in self._state().parts} - {None}
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
+    def _state(self) -> _State:
+        version, stored = self.version(), self._log.current()
+        parts = [_Part(*part) for part in stored["parts"]]
+        return _State(version, StructType.fromJson(stored["schema"]), parts, stored["key"], stored["bucket_by"])
+
+    def _publish(self, state: _State, parts: Sequence[_Part], written: str | None = None) -> None:
+        """``written`` records a folder that may have been merged before it ever became a part."""
+        document = {"schema": state.schema.jsonValue(), "parts": parts, "key": state.key, "bucket_by": state.bucket_by}
+        self._log.publish(document | {"written": written}, after=state.version)
+
+    def _without(self, name: str, schema: StructType) -> _State:
+        """Return the state as it must be to take a part of that name and schema."""
+        state = self._state() if self.version() else _State(0, schema)
+        if state.key:
+            raise ValueError(f"{self.path} is kept by key and cannot take named parts")
+        others = [part for part in state.parts if part.name != name]
+        return replace(state, schema=_widened(state.schema, schema), parts=others)
+
+    def _split_for_merge(self, parts: Sequence[_Part]) -> tuple[list[_Part], list[_Part]]:
+        """Return the parts with rows: those that stay, and the latest ones if they are due to be merged."""
+        written = (part for part in parts if part.folder)
+        counted = (part._replace(rows=part.rows or self._scan([part], StructType()).count()) for part in written)
+        parts = [part for part in counted if part.rows]
+        for first in range(len(parts) - MIN_MERGED_PARTS + 1):
+            if parts[first].rows <= sum(part.rows for part in parts[first + 1 :]):
+                return parts[:first], parts[first:]
+        return parts, []
+
+    def _live_rows(self, state: _State, buckets: Collection[int] | None = None) -> DataFrame:
+        return project(self._newest_rows(state, state.parts, buckets).where("_deleted IS NOT TRUE"), state.schema.names)
 
-    def _write(self, df: DataFrame) -> str:
+    def _newest_rows(self, state: _State, parts: Sequence[_Part], buckets: Collection[int] | None = None) -> DataFrame:
+        """Return each key's last row in ``parts``, deletions included. The oldest, largest part is only filtered."""
+        stored = StructType(list(state.schema)).add("_deleted", "boolean").add("_bucket", "int")
+
+        def scan(part: _Part) -> DataFrame:
+            rows = self._scan([part], stored)
+            if buckets is not None and part.buckets:
+                # All bucket counts are powers of two, so a finer bucket lies within one coarser one.
+                rows = rows.where(f"_bucket IN ({literals({bucket % part.buckets for bucket in buckets}) or 'NULL'})")
+            return rows.drop("_bucket")
+
+        oldest, *later = map(scan, parts or [_Part(None)])
+        if not later:
+            return oldest
+        changes = union_by_name(rows.selectExpr("*", f"{number} AS _number") for number, rows in enumerate(later))
+        untouched = oldest.join(project(changes, state.key), list(state.key), "left_anti")
+        if len(later) > 1:
+            changes = latest_per_entity(changes, state.key, "_number", ["_deleted"])
+        return changes.drop("_number").unionByName(untouched)
+
+    def _write(self, df: DataFrame, partition_by: str | None = None) -> str:
         folder = _new_folder_name()
         # A table made from a few Python rows would otherwise become one file per core.
-        (df.coalesce(1) if df.isLocal() else df).write.parquet(f"{self.path}/{folder}")
+        (df.coalesce(1) if df.isLocal() else df).write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
-    def _scan(self, folders: Sequence[str | None], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders if folder]
+    def _write_buckets(self, rows: DataFrame, state: _State, buckets: int) -> _Part:
+        rows = rows.selectExpr("*", _bucket(state, buckets) if buckets > 1 else "0 AS _bucket")
+        if buckets > 1:
+            rows = rows.hint("rebalance", "_bucket")
+        return _Part(self._write(rows, "_bucket"), buckets=buckets)
+
+    def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{part.folder}" for part in parts if part.folder]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
 
@@ -126,12 +223,12 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 
 def route(
-    df: DataFrame, by: str, root: str, columns: Mapping[str, Sequence[str]], part: str | None = None
+    df: DataFrame, by: str, root: str, columns: Mapping[str, Sequence[str]], batch: str | None = None
 ) -> dict[str, DataFrame]:
     """Write each row to the table ``<root>/<value of by>``, computing ``df`` only once for all tables.
 
-    ``columns`` names every table with its columns. The rows become the named ``part``, or the whole table.
-    Returns them as stored.
+    ``columns`` names every table with its columns. The rows are appended as the named ``batch``, or become the
+    whole table. Returns them as stored.
     """
     spark, folder = df.sparkSession, _new_folder_name()
     written = Folder(spark, f"{root}/{folder}")
@@ -139,11 +236,17 @@ def route(
     routed = {}
     for name, kept in columns.items():
         table, schema = StoredTable(spark, f"{root}/{name}"), StructType([df.schema[column] for column in kept])
-        table.adopt(f"../{folder}/{by}={name}" if written.exists(f"{by}={name}") else None, schema, part)
-        routed[name] = table.read(part)
+        table.adopt(f"../{folder}/{by}={name}" if written.exists(f"{by}={name}") else None, schema, batch)
+        routed[name] = table.read(batch)
     return routed
 
 
+def _bucket(state: _State, buckets: int) -> str:
+    """The bucket of a row. The cast makes a looked-up value hash as the stored one does."""
+    value = f"CAST({ident(state.bucket_by)} AS {state.schema[state.bucket_by].dataType.simpleString()})"
+    return f"int(pmod(xxhash64({value}), {buckets})) AS _bucket"
+
+
 def _new_folder_name() -> str:
     return f"data-{uuid.uuid4().hex}"
 
