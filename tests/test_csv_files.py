@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from tests.compare import assert_matches_sql, assert_same_table, run_sql
 from tests.invented import write_csv_files
 from wardscore.clinical.schema import STAY
+from wardscore.operators.columns import drop_by_position
 from wardscore.plans import ingestion, ingestion_sql
 from wardscore.sources.csv_files import csv_scan, csv_sink, read_csv_lines
 from wardscore.sources.stored import StoredTable
@@ -25,6 +26,28 @@ def test_scan_infers_types_from_all_values_and_binds_declared_ones_by_name(spark
         csv_scan(spark, str(path), {"size": "int"}).collect()
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_scan_takes_an_unnamed_index_and_short_lines_but_no_overlong_ones(spark, tmp_path, multi_line):
+    path = tmp_path / "train_y.csv"
+    path.write_bytes(f",{STAY},hospitaldischargestatus\r\n0,141764,0\r\n1,141765\r\n".encode())
+    labels = drop_by_position(csv_scan(spark, str(path), multi_line=multi_line), [0])
+    assert labels.dtypes == [(STAY, "bigint"), ("hospitaldischargestatus", "bigint")]
+    assert labels.collect() == [(141764, 0), (141765, None)]
+
+    for number, line in enumerate(["3,4,5", "3,4,"]):
+        (tmp_path / f"{number}.csv").write_text(f"a,b\n1,2\n{line}\n")
+        with pytest.raises(SparkRuntimeException, match=f"Too many CSV fields: {line}"):
+            csv_scan(spark, f"{tmp_path}/{number}.csv", {"a": "int"}, multi_line).count()
+
+
+def test_a_quoted_line_break_never_makes_an_extra_row(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text('a,b\n6,"x\ny,z"\n')
+    assert csv_scan(spark, str(path), multi_line=True).collect() == [(6, "x\ny,z")]
+    with pytest.raises(SparkRuntimeException, match="needs multi_line"):
+        csv_scan(spark, str(path), {"b": "string"}).count()
+
+
 def test_sink_replaces_an_earlier_or_interrupted_output(spark, tmp_path):
     csv_sink(spark.range(100), str(tmp_path))
     (tmp_path / "_temporary").mkdir()
@@ -64,6 +87,17 @@ def test_loading_again_adds_only_the_new_files(spark, small_data, tmp_path):
     assert_matches_sql(quarantine, ingestion_sql.REJECTED_EVENT_LINES, small_data)
 
 
+@pytest.mark.parametrize("rows", ["0,5\n1,6\n", "0,7\n"])
+def test_a_file_that_changed_after_loading_is_refused(spark, tmp_path, rows):
+    path = tmp_path / "in" / "train_x.csv"
+    path.parent.mkdir()
+    path.write_text(f",{STAY}\n0,5\n")
+    ingestion.ingest_event_files(spark, str(path.parent), f"{tmp_path}/out")
+    path.write_text(f",{STAY}\n{rows}")
+    with pytest.raises(ingestion.ChangedFileError, match="train_x.csv"):
+        ingestion.ingest_event_files(spark, str(path.parent), f"{tmp_path}/out")
+
+
 def test_each_fault_gets_its_reason(spark, tmp_path):
     header = f"index,labresult,{STAY},age,age"
     lines = [header, '0,"NA",12.0, 7,x', "1", "", '2,1,1,a"b', "3,1,1,,,", "4,high,1.5", "5,1,1.5", header]

@@ -15,6 +15,7 @@ from wardscore.sources.stored import StoredTable, route
 EVENT_FILES, OUTCOME_FILES = "_x.csv", "_y.csv"
 TRAIN_FILES, TEST_FILES = "train_x.csv", "test_x.csv"
 LEDGER_COLUMNS = "file_name string, accepted_lines bigint, rejected_lines bigint, stay_count bigint"
+FINGERPRINT = "fingerprint"
 
 EVENT_LAYOUT = CsvLayout(RECORD_TYPES, required=STAY, headers={OFFSET: "offset"})
 OUTCOME_LAYOUT = CsvLayout(
@@ -22,14 +23,14 @@ OUTCOME_LAYOUT = CsvLayout(
 )
 
 
-def load_lines(lines: DataFrame, layout: CsvLayout, root: str, part: str | None = None) -> DataFrame:
+def load_lines(lines: DataFrame, layout: CsvLayout, root: str, batch: str | None = None) -> DataFrame:
     """Parse lines once into the tables ``<root>/accepted`` and ``<root>/rejected``, and return the former.
 
-    The rows become the named ``part`` of both tables, or replace them.
+    The rows are appended to both tables as the named ``batch``, or replace them.
     """
     parsed = append_columns(parse_lines(lines, layout), {"verdict": "if(reason IS NULL, 'accepted', 'rejected')"})
     columns = {"accepted": [*LINE_ID, *layout.types], "rejected": REJECTION_COLUMNS}
-    return route(parsed, "verdict", root, columns, part)["accepted"]
+    return route(parsed, "verdict", root, columns, batch)["accepted"]
 
 
 def load_export(spark: SparkSession, data_dir: str, endings: Sequence[str], root: str) -> tuple[DataFrame, DataFrame]:
@@ -42,18 +43,18 @@ def load_export(spark: SparkSession, data_dir: str, endings: Sequence[str], root
     return events, outcome_per_stay(labels).select(STAY, LABEL)
 
 
-def load_delivery(lines: DataFrame, root: str, part: str) -> None:
+def load_delivery(lines: DataFrame, root: str, batch: str) -> None:
     """Add whole event files to the tables below ``root``, and record in ``<root>/ledger`` what each gave.
 
-    The ledger is written last, and loading a ``part`` again replaces it, so a repeat adds no rows.
+    The ledger is written last, and loading the last ``batch`` again replaces it, so a repeat adds no rows.
     """
     spark = lines.sparkSession
-    accepted = load_lines(lines, EVENT_LAYOUT, root, part)
-    rejected = StoredTable(spark, f"{root}/rejected").read(part)
+    accepted = load_lines(lines, EVENT_LAYOUT, root, batch)
+    rejected = StoredTable(spark, f"{root}/rejected").read(batch)
     entries = [
         accepted.selectExpr("file_name", STAY, "true AS accepted"),
         rejected.selectExpr("file_name", "false AS accepted"),
-        lines.select("file_name"),
+        file_fingerprints(lines),
     ]
     ledger = (
         union_by_name(entries)
@@ -62,9 +63,20 @@ def load_delivery(lines: DataFrame, root: str, part: str) -> None:
             F.expr("count_if(accepted) AS accepted_lines"),
             F.expr("count_if(NOT accepted) AS rejected_lines"),
             F.expr(f"count(DISTINCT {STAY}) AS stay_count"),
+            F.expr(f"max({FINGERPRINT}) AS {FINGERPRINT}"),
         )
     )
-    StoredTable(spark, f"{root}/ledger").put(part, ledger)
+    StoredTable(spark, f"{root}/ledger").append(batch, ledger)
+
+
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """Hash the numbers and texts of each file's lines into one value, which tells whether it has changed."""
+    return lines.groupBy("file_name").agg(F.expr(f"bit_xor(xxhash64(line_no, line_text)) AS {FINGERPRINT}"))
+
+
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Return how many lines and stays each loaded file gave."""
+    return StoredTable(spark, f"{root}/ledger").read().drop(FINGERPRINT)
 
 
 def outcome_per_stay(accepted: DataFrame) -> DataFrame:

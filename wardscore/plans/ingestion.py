@@ -6,9 +6,11 @@ from wardscore.clinical import inputs
 from wardscore.clinical.exports import (
     EVENT_FILES,
     EVENT_LAYOUT,
+    FINGERPRINT,
     OUTCOME_FILES,
     OUTCOME_LAYOUT,
     TRAIN_FILES,
+    file_fingerprints,
     load_delivery,
     load_export,
     load_lines,
@@ -24,18 +26,26 @@ from wardscore.sources.csv_lines import LINE_ID, infer_columns, parse_lines, rej
 from wardscore.sources.stored import StoredTable, store
 
 
+class ChangedFileError(ValueError):
+    """A file differs from the one that was loaded under its name."""
+
+
 def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load event files of differing layouts into one typed table, and set bad lines aside with their reasons.
 
-    Files that the ledger already lists are skipped, so the job can run whenever new ones have arrived.
+    Files that the ledger already lists are skipped, so the job can run whenever new ones have arrived. If one of
+    them has changed since, nothing is loaded and :class:`ChangedFileError` names it.
     """
     root = f"{output_folder(spark, output_dir)}/event_files"
     lines = inputs.export_lines(spark, data_dir, EVENT_FILES)
     ledger = StoredTable(spark, f"{root}/ledger")
     if ledger.version():
+        known = file_fingerprints(lines).withColumnRenamed(FINGERPRINT, "now").join(ledger.read(), "file_name")
+        if changed := [row.file_name for row in known.where(f"now != {FINGERPRINT}").orderBy("file_name").take(10)]:
+            raise ChangedFileError(f"Changed after loading: {', '.join(changed)}. Deliver new lines under a new name.")
         loaded = ledger.read().selectExpr("file_name", "true AS loaded")
         lines = lookup_join(lines, loaded, "file_name", LINE_ID).where("loaded IS NULL")
-    load_delivery(lines, root, part=f"load-{ledger.version()}")
+    load_delivery(lines, root, batch=f"load-{ledger.version()}")
     return StoredTable(spark, f"{root}/accepted").read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wardscore.clinical.exports import EVENT_FILES, LEDGER_COLUMNS, load_delivery
+from wardscore.clinical.exports import EVENT_FILES, LEDGER_COLUMNS, load_delivery, read_ledger
 from wardscore.session import output_folder
 from wardscore.sources.csv_files import locate_lines, number_lines
 from wardscore.sources.csv_lines import files_ending
@@ -34,4 +34,4 @@ def stream_csv_folder(
         data_dir, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{EVENT_FILES}"
     )
     follow_event_files(locate_lines(raw, data_dir), root).awaitTermination()
-    return StoredTable(spark, f"{root}/ledger").read()
+    return read_ledger(spark, root)
