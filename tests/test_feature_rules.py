@@ -134,18 +134,24 @@ def test_training_vectors_are_scaled_by_the_train_side_alone(spark, messy_data,
     assert StoredTable(spark, f"{tmp_path}/training_vectors/train").read().count() == len(train)
 
 
-def test_wide_pivot_names_similar_types_apart_and_pages_them(spark, tmp_path):
+def test_wide_pivot_names_similar_types_apart_and_pages_them(spark, tmp_path, stop_before_publishing):
     types = ["Heart Rate", "heart rate", "Heart-Rate ", "", "°"]
     events = numbered([chart(1, 5, name, str(number)) for number, name in enumerate(types)] + [chart(2, None, "", "9")])
     data = write_tables(tmp_path, train_events=events)
     readings.nursing_pivot_all_types(spark, data, str(tmp_path), types_per_page=3)
 
+    # A later run that is stopped at its very end must leave all of this readable.
+    stop_before_publishing("legend", version=2)
+    other = write_tables(tmp_path / "other", train_events=numbered([chart(7, 1, "Pain", "3")]))
+    with pytest.raises(InterruptedError):
+        readings.nursing_pivot_all_types(spark, other, str(tmp_path))
+
     legend = StoredTable(spark, f"{tmp_path}/nursing_pivot/legend").read().orderBy("type_no").collect()
     assert [entry.chart_type for entry in legend] == types
     assert len({entry.value_column for entry in legend}) == len(types)
     assert [entry.page for entry in legend] == [0, 0, 0, 1, 1]
     for entry in legend:
-        page = StoredTable(spark, f"{tmp_path}/nursing_pivot/page_{entry.page}").read().orderBy(STAY)
+        page = spark.read.parquet(f"{tmp_path}/nursing_pivot/{entry.page_folder}").orderBy(STAY)
         cells = page.select(entry.value_column, entry.offset_column, entry.flag_column).collect()
         assert cells == [(str(entry.type_no), 5, 1), (None, None, 0)]
 
@@ -153,4 +159,4 @@ def test_wide_pivot_names_similar_types_apart_and_pages_them(spark, tmp_path):
 def test_discovered_chart_columns_agree_with_the_chart_arrays(spark, messy_data):
     arrays = run_sql(readings_sql.NURSING_PIVOT_ALL_TYPES, messy_data).to_pylist()
     wide = feature_steps.pivoted_charts(spark, messy_data).collect()
-    assert {row[0]: list(row[1:]) for row in wide} == {row[STAY]: row["chart_values"] for row in arrays}
+    assert dict(wide) == {row[STAY]: row["chart_values"] for row in arrays}

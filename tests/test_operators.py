@@ -67,17 +67,28 @@ def test_the_latest_row_wins_whole_and_ties_go_to_the_first(spark, type_name, ea
 def test_dynamic_pivot_orders_types_by_appearance(spark):
     rows = [(1, "b", 1.0, 0, "x"), (1, "B", NAN, 1, "y"), (2, "a", 1.0, 2, "z"), (3, None, 1.0, 3, "w")]
     df = small_table(spark, rows, "key int, kind string, at double, seq int, note string")
-    pivot, types = latest.pivot_dynamic(df, ["key"], "kind", ["note"], "at", ["seq"])
-    assert types == {"b_0": "b", "b_1": "B", "a_2": "a"}
-    notes = pivot.select("key", *(f"{name}.note" for name in types))
-    assert rows_of(notes) == [(1, "x", None, None), (2, None, None, "z"), (3, None, None, None)]
-
-
-def test_one_hot_learns_sorted_categories_and_refuses_too_many(spark):
-    encoded = encoding.one_hot(small_table(spark, [("b",), ("B",), (None,)], "v string"), "v")
-    assert (encoded.columns, rows_of(encoded)) == (["v", "v_b_0", "v_b_1"], [("B", 1, 0), ("b", 0, 1), (None, 0, 0)])
-    with pytest.raises(ValueError, match="too many"):
-        encoding.one_hot(spark.range(encoding.MAX_CATEGORY_COLUMNS + 1).selectExpr("string(id) AS v"), "v")
+    pivot, legend = latest.pivot_dynamic(df, "key", "kind", ["note"], "at", ["seq"])
+    assert rows_of(legend) == [(0, "b"), (1, "B"), (2, "a")]
+    notes = pivot.select("key", "cells.note")
+    assert rows_of(notes) == [(1, ["x", None, None]), (2, [None, None, "z"]), (3, [None, None, None])]
+
+
+def test_one_hot_learns_sorted_categories(spark):
+    df = small_table(spark, [("b",), ("B",), (None,)], "v string")
+    encoded = encoding.one_hot(df, "v")
+    assert encoded.columns == ["v", "v_index", "v_flags"]
+    assert rows_of(encoded) == [("B", 0, [1, 0]), ("b", 1, [0, 1]), (None, None, [0, 0])]
+    assert rows_of(encoding.category_legend(df, ["v"]).select("category", "position")) == [("B", 0), ("b", 1)]
+
+
+def test_pivot_and_one_hot_take_any_number_of_categories(spark):
+    df = spark.range(1500).selectExpr("id", "id % 2 AS key", "format_string('kind %04d', id) AS kind", "1D AS at")
+    pivot, legend = latest.pivot_dynamic(df, "key", "kind", ["id"], "at", ["id"])
+    assert sorted(legend.collect()) == [(number, f"kind {number:04d}") for number in range(1500)]
+    expected = [(key, [number if number % 2 == key else None for number in range(1500)]) for key in (0, 1)]
+    assert rows_of(pivot.select("key", "cells.id")) == expected
+    flags = encoding.one_hot(df, "kind").orderBy("id").toArrow()["kind_flags"]
+    np.testing.assert_array_equal(np.stack(flags.to_numpy()), np.eye(1500))
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])

@@ -5,15 +5,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.functions.names import numbered_slug
-from wardscore.functions.sql import flag, ident, idents, literal
+from wardscore.functions.sql import flag, ident, literal
 from wardscore.operators.columns import append_columns
 from wardscore.operators.joins import lookup_join
 from wardscore.operators.ordering import positions
 from wardscore.session import materialize
 
-MAX_CATEGORY_COLUMNS = 1000
-
 
 def stack_categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Return ``keep``, ``column_name`` and ``category`` for every filled cell of ``columns``."""
@@ -35,31 +32,21 @@ def number_categories(vocabulary: DataFrame, order: str, name: str) -> DataFrame
     return append_columns(numbered, {name: f"int({ident(name)})"})
 
 
-def column_categories(df: DataFrame, column: str, first_by: Sequence[str] = ()) -> list[str]:
-    """List the categories that are to become columns: sorted, or by first appearance in ``first_by``.
-
-    More than ``MAX_CATEGORY_COLUMNS`` are refused; :func:`one_hot_arrays` takes any number.
-    """
-    found = (
-        df.where(f"{ident(column)} IS NOT NULL")
-        .groupBy(ident(column))
-        .agg(F.expr(f"min(struct({idents(first_by or [column])})) AS _first"))
-        .orderBy("_first")
-        .take(MAX_CATEGORY_COLUMNS + 1)
-    )
-    if len(found) > MAX_CATEGORY_COLUMNS:
-        raise ValueError(f"{column} has over {MAX_CATEGORY_COLUMNS} categories, too many for a column each")
-    return [row[0] for row in found]
+def category_legend(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each ``column_name`` and ``category`` its sorted ``position``, which is its place in the one-hot arrays."""
+    return positions(stack_categories(df, columns).distinct(), ["column_name"], ["category"])
 
 
-def one_hot(df: DataFrame, column: str, vocabulary: Mapping[str, str] | None = None) -> DataFrame:
-    """Add one 0/1 column per category, none dropped. Null and unknown values give all zeros.
+def one_hot(
+    df: DataFrame, column: str, vocabulary: Mapping[str, str] | None = None, row_id: Sequence[str] = ()
+) -> DataFrame:
+    """Add a 0/1 indicator per category, none dropped. Null and unknown values give all zeros.
 
-    ``vocabulary`` maps each new column to its category. Without it, the sorted categories of ``df`` are used.
+    A declared ``vocabulary`` maps each new column to its category. Without one there may be any number of
+    categories, so those of ``df`` are encoded by :func:`one_hot_arrays`, with all columns as the default ``row_id``.
     """
     if vocabulary is None:
-        found = enumerate(column_categories(df, column))
-        vocabulary = {f"{column}_{numbered_slug(category, number)}": category for number, category in found}
+        return one_hot_arrays(df, df, [column], row_id or df.columns)
     flags = {name: flag(f"{ident(column)} = {literal(category)}") for name, category in vocabulary.items()}
     return append_columns(df, flags)
 
@@ -69,7 +56,7 @@ def one_hot_arrays(df: DataFrame, fitted_on: DataFrame, columns: Sequence[str],
 
     Adds ``<column>_index``, null for a value outside the vocabulary, and the 0/1 array ``<column>_flags``.
     """
-    vocabulary = materialize(positions(stack_categories(fitted_on, columns).distinct(), ["column_name"], ["category"]))
+    vocabulary = materialize(category_legend(fitted_on, columns))
     sizes = dict(vocabulary.where("position = 0").select("column_name", "group_size").collect())
     for column in columns:
         index = ident(f"{column}_index")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
-from wardscore.functions.names import numbered_slug
 from wardscore.functions.sql import Scalar, ident, idents, literal
 from wardscore.operators.cleaning import has_value
-from wardscore.operators.encoding import column_categories
+from wardscore.operators.joins import lookup_join, merge_types
+from wardscore.operators.ordering import positions
+from wardscore.session import materialize
 
 
 def latest_per_entity(df: DataFrame, key: Sequence[str], order: str, seq: Sequence[str]) -> DataFrame:
@@ -66,15 +67,27 @@ def pivot_fixed(
 
 
 def pivot_dynamic(
-    df: DataFrame, key: Sequence[str], type_column: str, payload: Sequence[str], order: str, seq: Sequence[str]
-) -> tuple[DataFrame, dict[str, str]]:
-    """Pivot every type that occurs, in order of first appearance.
+    df: DataFrame, key: str, type_column: str, payload: Sequence[str], order: str, seq: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Pivot every type that occurs, however many there are. Returns the pivot and its legend.
 
-    Returns the table of :func:`pivot_fixed` and the type that each of its columns stands for.
+    The legend numbers the types from 0 in ``type_no``, by first appearance. The pivot gives every non-null key an
+    array ``cells`` in that order, of structs with ``order`` and ``payload``, or null where there is no reading.
     """
-    found = column_categories(df, type_column, first_by=seq)
-    types = {numbered_slug(category, number): category for number, category in enumerate(found)}
-    return pivot_fixed(df, key, type_column, types, payload, order, seq), types
+    firsts = df.where(f"{ident(type_column)} IS NOT NULL").groupBy(ident(type_column))
+    numbered = positions(firsts.agg(F.expr(f"min(struct({idents(seq)})) AS _first")), [], ["_first", type_column])
+    legend = materialize(numbered.selectExpr("int(position) AS type_no", ident(type_column)))
+
+    latest = lookup_join(latest_per_type(df, key, [type_column], order, seq), legend, type_column, seq)
+    entry = f"struct(type_no, struct({idents(dict.fromkeys([order, *payload]))}))"
+    by_type = latest.groupBy(ident(key)).agg(F.expr(f"sort_array(collect_list({entry})) AS _entries"))
+    keys = df.where(has_value(df, key)).selectExpr(ident(key)).distinct()
+    # Each reading is preceded by as many nulls as types were skipped, which is linear in the number of types.
+    skipped = "entry.type_no - coalesce(get(_entries, i - 1).type_no, -1) - 1"
+    filled = f"flatten(transform(_entries, (entry, i) -> concat(array_repeat(NULL, {skipped}), array(entry.col2))))"
+    rest = f"array_repeat(NULL, {legend.count()} - coalesce(try_element_at(_entries, -1).type_no + 1, 0))"
+    cells = f"concat(coalesce({filled}, array()), {rest}) AS cells"
+    return merge_types([keys, by_type], key).selectExpr(ident(key), cells), legend
 
 
 def merge_pivots(one: DataFrame, other: DataFrame, key: str) -> DataFrame:

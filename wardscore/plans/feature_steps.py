@@ -34,6 +34,7 @@ from wardscore.operators import cleaning, columns, encoding, joins, latest, scal
 from wardscore.operators.families import Family, select_family
 from wardscore.session import materialize, output_folder
 from wardscore.sources.csv_files import csv_scan, csv_sink
+from wardscore.sources.stored import store
 
 _IDS = (*ROW_ID, STAY)
 _ID_TYPES = dict.fromkeys(_IDS, "bigint")
@@ -84,14 +85,13 @@ def encoded_ethnicities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completed_ethnicities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unseen stays' ethnicity indicators, in which a category that the whole batch lacks shows as null."""
+    """The unseen stays' ethnicity indicators, completed by zeros for a category that the whole batch lacks."""
     admissions = admission_rows(inputs.score_events(spark, data_dir))
     known = admissions.where(admissions.ethnicity.isin(*ETHNICITY_FLAGS.values()))
-    occurring = encoding.column_categories(known, "ethnicity")
+    occurring = {row.ethnicity for row in known.select("ethnicity").distinct().collect()}
     vocabulary = {name: category for name, category in ETHNICITY_FLAGS.items() if category in occurring}
     found = encoding.one_hot(admissions, "ethnicity", vocabulary)
-    encoded = columns.ensure_columns(found, dict.fromkeys(ETHNICITY_FLAGS))
-    return encoded.selectExpr(*_IDS, *(f"int({name}) AS {name}" for name in ETHNICITY_FLAGS))
+    return columns.ensure_columns(found, dict.fromkeys(ETHNICITY_FLAGS, 0)).select(*_IDS, *ETHNICITY_FLAGS)
 
 
 def labelled_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,11 +144,12 @@ def lab_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.merge_types([winners.select(STAY).distinct(), *sources], STAY)
 
 
-def pivoted_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stay's latest text for every chart type that occurs, one column per type."""
+def pivoted_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each stay's latest text for every chart type that occurs, in the order of the stored ``chart_legend``."""
     charts = _rows(spark, data_dir, NURSING)
-    pivot, types = latest.pivot_dynamic(charts, [STAY], CHART_TYPE, [CHART_VALUE], OFFSET, ROW_ID)
-    return pivot.selectExpr(STAY, *(f"`{name}`.{CHART_VALUE} AS `{name}`" for name in types))
+    pivot, legend = latest.pivot_dynamic(charts, STAY, CHART_TYPE, [CHART_VALUE], OFFSET, ROW_ID)
+    store(legend, f"{output_folder(spark, output_dir)}/chart_legend")
+    return pivot.selectExpr(STAY, f"cells.{CHART_VALUE} AS chart_values")
 
 
 def recorded_charts(spark: SparkSession, data_dir: str) -> DataFrame:

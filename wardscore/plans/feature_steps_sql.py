@@ -67,9 +67,9 @@ _ETHNICITY_FLAG = "(ethnicity IS NOT DISTINCT FROM '{value}')::INT"
 ENCODED_ETHNICITIES = f"""
     SELECT {_IDS}, ethnicity, {_each(_ETHNICITY_FLAG + " AS {name}", ETHNICITY_FLAGS)} FROM {_ADMISSIONS}"""
 
-_FLAG_IF_OCCURRING = f"CASE WHEN max({_ETHNICITY_FLAG}) OVER () = 1 THEN {_ETHNICITY_FLAG} END AS {{name}}"
 COMPLETED_ETHNICITIES = f"""
-    SELECT {_IDS}, {_each(_FLAG_IF_OCCURRING, ETHNICITY_FLAGS)} FROM {cleaned("score_events")} WHERE {IS_ADMISSION}"""
+    SELECT {_IDS}, {_each(_ETHNICITY_FLAG + ' AS {name}', ETHNICITY_FLAGS)}
+    FROM {cleaned("score_events")} WHERE {IS_ADMISSION}"""
 
 LABELLED_ADMISSIONS = labelled(_ADMISSIONS)
 

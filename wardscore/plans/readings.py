@@ -1,7 +1,9 @@
 """Jobs that find the latest events and readings, in long and in wide form."""
 
+import uuid
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardscore.clinical import inputs
@@ -12,13 +14,14 @@ from wardscore.functions.names import numbered_slug
 from wardscore.functions.sql import flag
 from wardscore.operators.cleaning import null_non_finite, zero_fill
 from wardscore.operators.columns import append_columns, project
-from wardscore.operators.encoding import distinct_vocabulary, number_categories, presence_flags
+from wardscore.operators.encoding import presence_flags
 from wardscore.operators.families import select_family
-from wardscore.operators.joins import lookup_join, merge_types
-from wardscore.operators.latest import latest_per_entity, latest_per_type, pivot_fixed
+from wardscore.operators.joins import merge_types
+from wardscore.operators.latest import latest_per_entity, latest_per_type, pivot_dynamic, pivot_fixed
 from wardscore.operators.periods import carry_rows_forward
 from wardscore.session import materialize, output_folder
-from wardscore.sources.stored import StoredTable, store
+from wardscore.sources.files import Folder
+from wardscore.sources.stored import StoredTable
 from wardscore.sources.tables import read_table, small_table
 
 TYPES_PER_PAGE = 200
@@ -30,9 +33,10 @@ _CUSTOMER_EVENT_COLUMNS = {
     "event_type": "string",
     "value": "double",
 }
-_LEGEND_COLUMNS = (
-    "type_no int, chart_type string, page int, value_column string, offset_column string, flag_column string"
-)
+_LEGEND_COLUMNS = """
+    type_no int, chart_type string, page int, page_folder string,
+    value_column string, offset_column string, flag_column string
+"""
 
 
 def latest_event_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,28 +64,18 @@ def nursing_pivot_all_types(
 
     The result holds the wide columns as three arrays, with the types in order of first appearance. The stored
     table is cut into pages of ``types_per_page`` types, so any number of them fits; ``legend`` tells which
-    page and columns stand for which type.
+    ``page_folder`` and columns stand for which type.
     """
     charts = select_family(inputs.train_events(spark, data_dir), NURSING.markers, [*ROW_ID, STAY, *NURSING.columns])
-    vocabulary = number_categories(distinct_vocabulary(charts, [CHART_TYPE], "row_seq"), "first_row_seq", "type_no")
-    types = materialize(vocabulary.selectExpr("type_no", f"category AS {CHART_TYPE}"))
-    type_count = types.count()
-
-    latest = lookup_join(latest_per_type(charts, STAY, [CHART_TYPE], OFFSET, ROW_ID), types, CHART_TYPE, ROW_ID)
-    entries = f"map_from_entries(collect_list(struct(type_no, struct({CHART_VALUE}, {OFFSET})))) AS by_type"
-    stays = charts.where(f"{STAY} IS NOT NULL").select(STAY).distinct()
-    pivot = materialize(
-        merge_types([stays, latest.groupBy(STAY).agg(F.expr(entries))], STAY)
-        .selectExpr(STAY, f"transform(array_repeat(0, {type_count}), (_, no) -> try_element_at(by_type, no)) AS cells")
-        .selectExpr(
-            STAY,
-            f"transform(cells, cell -> {flag('cell IS NOT NULL')}) AS recorded",
-            f"cells.{CHART_VALUE} AS chart_values",
-            f"cells.{OFFSET} AS chart_offsets",
-        )
+    pivot, types = pivot_dynamic(charts, STAY, CHART_TYPE, [CHART_VALUE], OFFSET, ROW_ID)
+    pivot = materialize(pivot)
+    _store_pages(pivot, types, types_per_page, f"{output_folder(spark, output_dir)}/nursing_pivot")
+    return pivot.selectExpr(
+        STAY,
+        f"transform(cells, cell -> {flag('cell IS NOT NULL')}) AS recorded",
+        f"cells.{CHART_VALUE} AS chart_values",
+        f"cells.{OFFSET} AS chart_offsets",
     )
-    _store_pages(pivot, types, type_count, types_per_page, f"{output_folder(spark, output_dir)}/nursing_pivot")
-    return pivot
 
 
 def customer_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +93,28 @@ def customer_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(zero_fill(unpacked, [f"{name}_value" for name in types]), ["c_custkey", *columns])
 
 
-def _store_pages(pivot: DataFrame, types: DataFrame, type_count: int, types_per_page: int, root: str) -> None:
-    spark = pivot.sparkSession
-    legend = StoredTable(spark, f"{root}/legend")
-    legend.clear(StructType.fromDDL(_LEGEND_COLUMNS))
-    for page, first in enumerate(range(0, type_count, types_per_page)):
-        entries, columns = [], {}
-        on_page = types.where(f"type_no BETWEEN {first} AND {first + types_per_page - 1}")
-        for no, chart_type in sorted(on_page.collect()):
-            name = numbered_slug(chart_type, no)
+def _store_pages(pivot: DataFrame, types: DataFrame, types_per_page: int, root: str) -> None:
+    """Split the pivot by page in one pass, and give each page its named columns from its own share.
+
+    All goes into a new folder and the legend is published last, so a stop leaves the old legend and pages intact.
+    """
+    spark, run = pivot.sparkSession, f"pages-{uuid.uuid4().hex}"
+    page_starts = f"sequence(1, greatest(size(cells), 1), {types_per_page})"
+    pages = f"transform({page_starts}, start -> slice(cells, start, {types_per_page}))"
+    shares = Folder(spark, f"{root}/{run}/cells")
+    pivot.selectExpr(STAY, f"posexplode({pages}) AS (page, cells)").write.partitionBy("page").parquet(shares.path)
+
+    for page, on_page in enumerate(batched(types.orderBy("type_no").toLocalIterator(), types_per_page)):
+        entries, columns, folder = [], {}, f"{run}/page_{page}"
+        for place, (number, chart_type) in enumerate(on_page):
+            name, cell = numbered_slug(chart_type, number), f"cells[{place}]"
             value, offset, present = f"{name}_value", f"{name}_offset", f"has_{name}"
-            entries.append((no, chart_type, page, value, offset, present))
-            columns |= {value: f"chart_values[{no}]", offset: f"chart_offsets[{no}]", present: f"recorded[{no}]"}
-        store(project(append_columns(pivot, columns), [STAY, *columns]), f"{root}/page_{page}")
-        legend.put(f"page_{page}", small_table(spark, entries, _LEGEND_COLUMNS))
+            entries.append((number, chart_type, page, folder, value, offset, present))
+            columns |= {value: f"{cell}.{CHART_VALUE}", offset: f"{cell}.{OFFSET}"}
+            columns[present] = flag(f"{cell} IS NOT NULL")
+        share = f"page={page}"
+        cells = spark.read.parquet(f"{shares.path}/{share}") if shares.exists(share) else pivot.limit(0)
+        project(append_columns(cells, columns), [STAY, *columns]).write.parquet(f"{root}/{folder}")
+        small_table(spark, entries, _LEGEND_COLUMNS).coalesce(1).write.parquet(f"{root}/{run}/legend", mode="append")
+    legend = None if types.isEmpty() else f"../{run}/legend"
+    StoredTable(spark, f"{root}/legend").adopt(legend, StructType.fromDDL(_LEGEND_COLUMNS))
