@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from wardscore.clinical import inputs
+from wardscore.clinical.feature_store import FeatureStore
 from wardscore.clinical.features import build_features
 from wardscore.clinical.schema import EVENT_TYPES, STAY
 from wardscore.operators.columns import conform_schema
@@ -36,6 +38,21 @@ def test_features_need_no_python_window_or_broadcast(spark, small_data):
     assert not re.search("Python|Arrow|Window|Broadcast", plan_of(features.stay_features(spark, small_data)))
 
 
+def test_features_scan_the_events_once_beyond_the_admission_rows(spark, small_data):
+    assert plan_of(features.stay_features(spark, small_data)).count("FileScan") == 1
+
+
+def test_a_refresh_reads_only_the_buckets_of_its_stays(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardscore.sources.stored.ROWS_PER_BUCKET", 40)
+    monkeypatch.setattr("wardscore.clinical.feature_store.materialize", lambda df: df)
+    store, events = FeatureStore(spark, str(tmp_path)), inputs.train_events(spark, small_data)
+    store.load(events)
+    refresh = store.plan(events.where(f"{STAY} = {store.readings.read().first()[STAY]}"))
+    filters = re.findall(r"_bucket#\d+\] .*PartitionFilters: (\[.*?\])", plan_of(refresh.readings))
+    assert filters and all(re.search(r"_bucket#\d+ = \d", found) for found in filters)
+    assert (refresh.readings.count(), refresh.rows.count()) == (1, 0)
+
+
 @pytest.mark.parametrize("job", [screening.feature_roc_curves, training.holdout_split, training.stratified_folds])
 def test_rankings_never_gather_rows_in_one_task(spark, small_data, as_if_large, job):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(job(spark, small_data)))
@@ -59,10 +76,13 @@ def test_a_stay_with_a_third_of_all_admissions_is_spread_over_the_tasks(spark, a
     assert sizes.toArrow().to_pandas().task.value_counts().max() < 1.2 * 24_000 / 8
 
 
-def test_tuning_never_overrides_a_setting(spark, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "1g"})
-    assert tuned(spark).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
-    assert spark.conf.get("spark.sql.files.openCostInBytes") == TUNING["spark.sql.files.openCostInBytes"]
+def test_jobs_leave_the_session_alone_and_tuning_never_overrides_a_setting(spark, small_data, settings):
+    own, unset = "spark.sql.codegen.hugeMethodLimit", "spark.sql.files.openCostInBytes"
+    settings({own: "9000", unset: "1m"})
+    spark.conf.unset(unset)
+    features.demographic_features(spark, small_data)
+    assert spark.conf.get(unset, None) is None
+    assert (tuned(spark).conf.get(own), spark.conf.get(unset)) == ("9000", TUNING[unset])
 
 
 def test_scratch_data_goes_where_the_session_says(spark, settings, tmp_path):

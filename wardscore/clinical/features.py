@@ -53,6 +53,7 @@ from wardscore.operators.families import Family, has_any, select_family
 from wardscore.operators.joins import join_blocks
 from wardscore.operators.latest import pivot_fixed
 from wardscore.operators.periods import carry_pivot_forward
+from wardscore.session import materialize
 
 READING_KINDS = {name: number for number, name in enumerate(("capillary", *MEASUREMENTS))}
 STAY_DAY = f"floor({OFFSET} / {MINUTES_PER_DAY})"
@@ -83,11 +84,13 @@ def latest_by_stay(
     row_id: Sequence[str] = ROW_ID,
     families: Sequence[Family] = READING_FAMILIES,
     within: Sequence[str] = (),
+    all_stays: bool = False,
 ) -> DataFrame:
     """Return each stay's latest reading of every kind, as one struct column per ``READING_KINDS``.
 
     All ``families`` share one scan and one shuffle. A reading is a ``number`` or a ``text`` with a ``qualifier``
-    (its unit or label). Text is not converted yet, so only the winners pay for that.
+    (its unit or label). Text is not converted yet, so only the winners pay for that. Rows that cannot win are
+    dropped before they are sorted, unless ``all_stays`` asks for the stays that have only such rows as well.
     """
     is_refill = f"{has_any(events, CAPILLARY.markers)} AND {is_none_of('cellattributevalue', CAPILLARY_PLACES)}"
     entries = {
@@ -101,7 +104,7 @@ def latest_by_stay(
     readings = (
         select_family(events, markers, [*shared, *markers])
         .selectExpr(*map(ident, shared), f"stack({len(families)}, {stacked}) AS (kind, number, text, qualifier)")
-        .where("kind IS NOT NULL")
+        .where("kind IS NOT NULL" if all_stays else f"kind != {_UNUSED_KIND} AND {OFFSET} IS NOT NULL")
     )
     payload = ["number", "text", "qualifier"]
     return pivot_fixed(readings, [STAY, *within], "kind", READING_KINDS, payload, OFFSET, row_id)
@@ -125,7 +128,8 @@ def chart_number(chart: str, text: str) -> str:
 
 def reading_block(events: DataFrame, family: Family, row_id: Sequence[str] = ROW_ID) -> DataFrame:
     """Return one reading family's features, for each stay that has a row of it."""
-    return project(decode_readings(latest_by_stay(events, row_id, [family])), [STAY, *FEATURE_BLOCKS[family]])
+    latest = latest_by_stay(events, row_id, [family], all_stays=True)
+    return project(decode_readings(latest), [STAY, *FEATURE_BLOCKS[family]])
 
 
 def unfilled_features(
@@ -142,7 +146,7 @@ def unfilled_features(
     blocks = [decode_readings(latest_by_stay(readings, row_id))]
     if outcomes is not None:
         blocks.append(outcomes)
-    return join_blocks(clean_admissions(events, row_id), blocks, STAY, row_id)
+    return join_blocks(_spine(events, row_id), blocks, STAY, row_id)
 
 
 def fill_features(unfilled: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
@@ -181,10 +185,15 @@ def daily_features(events: DataFrame, row_id: Sequence[str] = ROW_ID) -> DataFra
     days = project(dated, [STAY, "stay_day"]).distinct()
     by_day = days.join(latest_by_stay(dated, row_id, within=["stay_day"]), [STAY, "stay_day"], "left")
     known = decode_readings(carry_pivot_forward(by_day, STAY, "stay_day"))
-    joined = join_blocks(clean_admissions(events, row_id), [known], STAY, row_id)
+    joined = join_blocks(_spine(events, row_id), [known], STAY, row_id)
     return fill_features(joined.where("stay_day IS NOT NULL"), [*row_id, STAY, "stay_day"])
 
 
+def _spine(events: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """The join reads the admission rows twice, so they are set aside once instead of scanning all events again."""
+    return clean_admissions(materialize(admission_rows(events, row_id)), row_id)
+
+
 def _kind(events: DataFrame, family: Family, column: str, types: dict[str, str]) -> str:
     numbers = {category: READING_KINDS[name] for name, category in types.items()}
     return f"if({has_any(events, family.markers)}, {translate(column, numbers, otherwise=_UNUSED_KIND)}, NULL)"

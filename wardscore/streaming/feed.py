@@ -11,11 +11,22 @@ from wardscore.clinical.feature_store import FeatureStore
 from wardscore.clinical.features import admission_rows, build_features
 from wardscore.clinical.mortality import pinned_model
 from wardscore.clinical.readings import READING_KEY, READING_NUMBER, READING_TYPE, latest_typed_readings, typed_readings
-from wardscore.clinical.schema import DEMOGRAPHIC, FAMILIES, FEED_TYPES, RECORD_TYPES, ROW_ID, STAY
+from wardscore.clinical.schema import (
+    CHART_TYPE,
+    DEMOGRAPHIC,
+    FAMILIES,
+    FEED_TYPES,
+    LAB,
+    NURSING,
+    OFFSET,
+    RECORD_TYPES,
+    ROW_ID,
+    STAY,
+)
 from wardscore.functions.moments import deviation_of, mean_of
 from wardscore.learning.model import RiskModel
 from wardscore.operators.columns import project, union_by_name
-from wardscore.operators.families import FAMILY, has_any, stack_families
+from wardscore.operators.families import FAMILY, has_any, select_family, stack_families
 from wardscore.operators.joins import broadcast_if_small
 from wardscore.session import output_folder
 from wardscore.sources.stored import StoredTable, route
@@ -39,7 +50,8 @@ def follow_latest_readings(feed: DataFrame, root: str, interval: str | None = No
 
 def follow_reading_moments(feed: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep the count, mean and population deviation per UTC hour and reading type in ``<root>/table``."""
-    charted = first_deliveries(feed.where("entered_at IS NOT NULL"), "row_seq")
+    types, used = ["labname", CHART_TYPE], [*ROW_ID, STAY, OFFSET, "entered_at", *LAB.markers, *NURSING.markers]
+    charted = first_deliveries(select_family(feed.where("entered_at IS NOT NULL"), types, used), "row_seq")
     hour_start = "timestamp_micros(unix_micros(entered_at) - pmod(unix_micros(entered_at), 3600000000))"
     key = ["hour_start", *READING_TYPE]
     moments = (
