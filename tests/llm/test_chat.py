@@ -43,7 +43,7 @@ def digests(audit):
 
 @given(st.lists(st.tuples(hostile | st.just("assistant"), st.lists(hostile, max_size=3)), max_size=4))
 def test_no_text_can_forge_a_marker_and_every_text_comes_back(turns):
-    transcript = Transcript(len, Expansion(), frozenset({"assistant"}))
+    transcript = Transcript(Expansion(), frozenset({"assistant"}))
     for role, texts in turns:
         transcript.add_turn(role, [{"type": "text", "text": text} for text in texts])
     formatted = transcript.text()

@@ -44,7 +44,8 @@ def test_an_edited_notice_is_found_wherever_it_stands(spark):
 
 def test_phrases_and_odd_rows(spark):
     mixed = "MIT-License; see the Apache\nLICENSE, mit license. CC BY-NC 4.0, all rights reserved"
-    rows = [*enumerate(ODD_TEXTS), (None, mixed), (None, mixed), (7, "permit license, rights all reserved"), (7, "cc by")]
+    rows = [*enumerate(ODD_TEXTS), (None, mixed), (None, mixed)]
+    rows += [(7, "permit license, rights all reserved"), (7, "cc by")]
     docs = with_awkward_columns(documents(spark, rows), "labels", "n_words", "blocks")
     scanned = scan_licenses(docs).drop("matches").collect()
     assert len(scanned) == len(rows)

@@ -16,7 +16,8 @@ def corpus(spark, rows):
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    small_table(spark, [(1, spaced(ITEM))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = small_table(spark, [(1, spaced(ITEM))], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

@@ -1,12 +1,12 @@
 import random
 from itertools import product
 
-import pytest
+import pyarrow as pa
 from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, spaced, with_awkward_columns
 from wardscore.llm import jobs
-from wardscore.llm.token_counts import UNKNOWN_PENALTY, TokenCounter, count_tokens, load_vocabulary
+from wardscore.llm.token_counts import UNKNOWN_PENALTY, PrefixTrie, TokenCounter, count_tokens, load_vocabulary
 
 TOY = {" ": -2.0, "a": -2.0, "b": -2.0, " a": -3.0, "ab": -4.0, "bab": -3.0}
 
@@ -22,22 +22,20 @@ def brute_force(word, vocabulary):
     return min(outcomes)[1]
 
 
-@pytest.mark.parametrize("max_nodes", [10, 1_000_000])
-def test_matches_brute_force_with_tied_scores_and_unknown_characters(max_nodes):
+def test_matches_brute_force_with_tied_scores_and_unknown_characters():
     draw = random.Random(1)
     for _ in range(20):
         pieces = {draw.choice(["", " "]) + "".join(draw.choices("abé", k=draw.randint(1, 3))) for _ in range(12)}
         vocabulary = {piece: float(-draw.randint(1, 5)) for piece in sorted(pieces)}
-        counter = TokenCounter(vocabulary, max_nodes)
-        for _ in range(40):
-            word = "".join(draw.choices("aabbé😀", k=draw.randint(1, 7)))
-            assert counter.count(word.encode()) == (1, brute_force(" " + word, vocabulary))
+        words = ["".join(draw.choices("aabbé😀", k=draw.randint(1, 7))) for _ in range(40)]
+        _, counts = TokenCounter(vocabulary).count([word.encode() for word in words])
+        assert list(counts) == [brute_force(" " + word, vocabulary) for word in words]
 
 
-def test_a_shared_prefix_is_scored_once():
-    counter = TokenCounter(TOY)
-    assert counter.count(b"abab abab abba ab") == (4, 2 + 2 + 4 + 2)
-    assert counter.n_nodes == len(" abab") + len("ba")
+def test_a_shared_prefix_has_one_node():
+    trie = PrefixTrie(pa.array(["abba", "ab", "b", "abab"]))
+    # Level by level the nodes are a, b, ab, aba, abb, abab and abba.
+    assert (len(trie.firsts), list(trie.terminals)) == (7, [7, 3, 2, 6])
 
 
 def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, small_data):
@@ -51,7 +49,7 @@ def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, small_dat
 
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "a  a\nab"), (None, "a  a\nab"), (9, spaced(prose(1, 100_000, 10)))]
-    counted = count_tokens(documents(spark, rows), TOY).collect()
+    counted = count_tokens(documents(spark, rows).coalesce(1), TOY, batch_bytes=20).collect()
     assert len(counted) == len(rows)
     expected = {None: (0, 0), "": (0, 0), "one": (1, 4), "x" * 50_000: (1, 50_001), "a  a\nab": (4, 5)}
     assert expected.items() <= {row.text: (row.n_pre_tokens, row.n_tokens) for row in counted}.items()

@@ -62,21 +62,23 @@ def format_conversations(
     """
     counter, trained_roles = TokenCounter(vocabulary), frozenset(trained_roles)
 
-    def segments(rows: Iterator[dict]) -> Iterator[dict]:
+    def transcripts(rows: Iterator[dict]) -> Iterator[tuple[dict, Transcript]]:
         for _, run in groupby(rows, itemgetter("conv_id", "range")):
             for number, first in enumerate(run):
-                transcript = Transcript(lambda text: counter.count(text.encode())[1], expansion, trained_roles)
-                row = first
+                transcript, row = Transcript(expansion, trained_roles), first
                 while row:
                     transcript.add_turn(row["role"], row["parts"] or ())
                     row = next(run, None) if transcript.n_chars < segment_chars else None
-                yield {
-                    "conv_id": first["conv_id"],
-                    "first_turn": first["turn"],
-                    "segment": number,
+                yield {"conv_id": first["conv_id"], "first_turn": first["turn"], "segment": number}, transcript
+
+    def segments(rows: Iterator[dict]) -> Iterator[dict]:
+        for batch in batched(transcripts(rows), _ROWS_AT_ONCE):
+            _, counts = counter.count([" ".join(transcript.texts).encode() for _, transcript in batch])
+            for (place, transcript), n_text_tokens in zip(batch, counts, strict=True):
+                yield place | {
                     "text": transcript.text(),
                     "n_turns": transcript.n_turns,
-                    "n_tokens": transcript.n_tokens,
+                    "n_tokens": n_text_tokens + transcript.n_special_tokens,
                     "loss_spans": transcript.loss_spans,
                     "attachments": transcript.attachments,
                 }

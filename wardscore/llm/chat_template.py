@@ -7,7 +7,7 @@ expands into that attachment's tokens.
 
 import math
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -51,14 +51,16 @@ class Transcript:
     """A visitor of content parts, which builds up the formatted text and what a trainer needs beside it.
 
     ``loss_spans`` are the half-open ranges of code points to learn from: the texts of the trained roles, without
-    markers or placeholders. ``n_tokens`` counts one for each marker, the texts, and the expanded attachments.
+    markers or placeholders. ``n_special_tokens`` counts the markers and the expanded attachments, and ``texts``
+    holds all that is left to a tokenizer.
     """
 
-    def __init__(self, count_tokens: Callable[[str], int], expansion: Expansion, trained_roles: frozenset[str]):
-        self._count_tokens, self._expansion, self._trained_roles = count_tokens, expansion, trained_roles
+    def __init__(self, expansion: Expansion, trained_roles: frozenset[str]):
+        self._expansion, self._trained_roles = expansion, trained_roles
         self._pieces: list[str] = []
         self._trained = False
-        self.n_chars = self.n_turns = self.n_tokens = 0
+        self.n_chars = self.n_turns = self.n_special_tokens = 0
+        self.texts: list[str] = []
         self.loss_spans: list[tuple[int, int]] = []
         self.attachments: list[dict] = []
 
@@ -68,7 +70,9 @@ class Transcript:
     def add_turn(self, role: str, parts: Iterable[Mapping | None]) -> None:
         visitors = {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}
         self._trained = role in self._trained_roles
-        self._write(TURN + escape(role) + CONTENT, 2 + self._count_tokens(escape(role)))
+        self._write(TURN, 1)
+        self._write(escape(role))
+        self._write(CONTENT, 1)
         for kind, run in groupby(filter(None, parts), lambda part: part.get("type") or "text"):
             if kind == "text":
                 # Neighbouring texts are joined first, or a control string could be smuggled in as two halves.
@@ -83,7 +87,7 @@ class Transcript:
         escaped = escape(text)
         if escaped and self._trained:
             self.loss_spans.append((self.n_chars, self.n_chars + len(escaped)))
-        self._write(escaped, self._count_tokens(escaped))
+        self._write(escaped)
 
     def visit_image(self, part: Mapping) -> None:
         sides = (_size(part, side, self._expansion.default_pixels) for side in ("width", "height"))
@@ -106,10 +110,12 @@ class Transcript:
         self.attachments.append({**reference, "start": self.n_chars, "n_tokens": n_tokens})
         self._write(placeholder, n_tokens)
 
-    def _write(self, piece: str, n_tokens: int) -> None:
+    def _write(self, piece: str, n_special_tokens: int = 0) -> None:
         self._pieces.append(piece)
         self.n_chars += len(piece)
-        self.n_tokens += n_tokens
+        self.n_special_tokens += n_special_tokens
+        if piece and not n_special_tokens:
+            self.texts.append(piece)
 
 
 def _size(part: Mapping, field: str, default: float) -> float:

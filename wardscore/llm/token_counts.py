@@ -1,28 +1,30 @@
 """Token counts under a unigram model, by dynamic programming that is shared through a trie.
 
-The best segmentation of a prefix does not depend on what follows it. So each task inserts the distinct pre-tokens
-it meets into a trie, and computes a node's forward score once, for all pre-tokens that pass through it. The node at
-which a pre-token ends holds its token count. Nothing is shuffled.
+The best segmentation of a prefix does not depend on what follows it. So the distinct pre-tokens of each batch of
+texts are inserted into a trie, and a node's forward score is computed once, for all pre-tokens that pass through it.
+The node at which a pre-token ends holds its token count. Nothing is shuffled.
 """
 
 import math
 import os
-import re
-from array import array
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardscore.llm.frames import batched, computed_once, stow, unstow, utf8
+from wardscore.llm.frames import computed_once, stow, text_or_empty, unstow
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
-MAX_TRIE_NODES = 600_000
+BATCH_BYTES = 4 << 20
 UNKNOWN_PENALTY = 10.0
 
-_PRE_TOKEN = re.compile(rb"[ \n][^ \n]*")
 _CODE_POINT_BITS = 21
-_NO_PIECE = -math.inf
 
 
 def load_vocabulary(path: str | None = None) -> dict[str, float]:
@@ -46,81 +48,129 @@ def load_vocabulary(path: str | None = None) -> dict[str, float]:
     return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)}
 
 
+class PrefixTrie:
+    """The trie of some distinct, non-empty strings, in arrays. Nodes are numbered level by level from the root, 0.
+
+    The strings lie side by side in ``characters``. For each such position, ``depths`` tells how many characters of
+    its string precede it and ``nodes`` which node it reaches. ``firsts`` has the first position of each node but the
+    root, and ``terminals`` the last node of each string.
+    """
+
+    def __init__(self, strings: pa.Array):
+        order = pc.sort_indices(strings).to_numpy()
+        strings = strings.take(order)
+        lengths = pc.utf8_length(strings).to_numpy()
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), "")[0].as_py()
+        self.characters = np.frombuffer(joined.encode("utf-32-le"), "<i4")
+        ends = np.cumsum(lengths, dtype=np.int32)
+        positions, starts = np.arange(len(joined), dtype=np.int32), np.repeat(ends - lengths, lengths)
+        self.depths = positions - starts
+
+        # In sorted order, a string follows the path of the one before it up to their first difference.
+        previous = np.repeat(np.append(np.int32(0), lengths[:-1]), lengths)
+        differs = (self.depths >= previous) | (self.characters != self.characters[positions - previous])
+        is_new = np.maximum.accumulate(np.where(differs, positions, -1)) >= starts
+        by_level = np.argsort(self.depths.astype(np.min_scalar_type(lengths.max())), kind="stable")
+        self.nodes = np.empty_like(positions)
+        self.nodes[by_level] = np.cumsum(is_new[by_level], dtype=np.int32)
+        self.firsts = by_level[is_new[by_level]]
+        self.terminals = np.empty_like(ends)
+        self.terminals[order] = self.nodes[ends - 1]
+
+    def ancestors(self, positions: np.ndarray, distance: int) -> np.ndarray:
+        """Return the nodes ``distance`` levels above those of ``positions``."""
+        return np.where(self.depths[positions] >= distance, self.nodes[positions - distance], 0)
+
+
 class TokenCounter:
     """Counts the tokens of the most probable segmentation, and of equally probable ones the shortest.
 
     A text gets a leading space and is cut into pre-tokens before every space and line feed. A character that is no
     piece falls back to one token for each of its UTF-8 bytes, and scores ``UNKNOWN_PENALTY`` below the rarest piece.
-    A trie that has outgrown ``max_nodes`` is started anew, which costs time but changes no count.
+
+    A cost is a complex number: the negated score, plus the number of tokens times i. NumPy orders complex numbers
+    by their real part first, so one minimum picks the best segmentation and carries its length along.
     """
 
-    def __init__(self, vocabulary: Mapping[str, float], max_nodes: int = MAX_TRIE_NODES):
-        # Every ending of a piece is listed, so that a search backwards from a node knows when to stop.
-        self._endings = {piece[start:]: _NO_PIECE for piece in vocabulary for start in range(1, len(piece))}
-        self._endings.update(vocabulary)
-        self._unknown_score = min(vocabulary.values(), default=0.0) - UNKNOWN_PENALTY
-        self._max_nodes = max_nodes
-        self._clear()
-
-    @property
-    def n_nodes(self) -> int:
-        """The trie's nodes below its root, which is also how many forward scores it has computed."""
-        return len(self._children)
-
-    def count(self, text: bytes) -> tuple[int, int]:
-        """Return the numbers of pre-tokens and of tokens in a UTF-8 text."""
-        pre_tokens = _PRE_TOKEN.findall(b" " + text) if text else []
-        known = self._terminals.get
-        return len(pre_tokens), sum([known(pre_token) or self._insert(pre_token) for pre_token in pre_tokens])
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._terminals: dict[bytes, int] = {}
-        self._scores = array("d", [0.0])
-        self._counts = array("q", [0])
-
-    def _insert(self, pre_token: bytes) -> int:
-        if self.n_nodes > self._max_nodes:
-            self._clear()
-        word, children = pre_token.decode(errors="replace"), self._children
-        node, path = 0, [0]
-        for code_point in map(ord, word):
-            edge = node << _CODE_POINT_BITS | code_point
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._new_node(word, path)
-            path.append(node)
-        self._terminals[pre_token] = self._counts[node]
-        return self._counts[node]
-
-    def _new_node(self, word: str, ancestors: list[int]) -> int:
-        """Score a prefix of ``word`` as the best of an ancestor's forward score plus the piece that follows it."""
-        scores, counts, endings, end = self._scores, self._counts, self._endings, len(ancestors)
-        best, tokens = _NO_PIECE, 0
-        if endings.get(word[end - 1], _NO_PIECE) == _NO_PIECE:
-            parent = ancestors[-1]
-            best, tokens = scores[parent] + self._unknown_score, counts[parent] + len(word[end - 1].encode())
-        for start in range(end - 1, -1, -1):
-            piece_score = endings.get(word[start:end])
-            if piece_score is None:
-                break
-            ancestor = ancestors[start]
-            score = scores[ancestor] + piece_score
-            if score > best or (score == best and counts[ancestor] + 1 < tokens):
-                best, tokens = score, counts[ancestor] + 1
-        scores.append(best)
-        counts.append(tokens)
-        return len(scores) - 1
+    def __init__(self, vocabulary: Mapping[str, float]):
+        self._unknown_cost = UNKNOWN_PENALTY - min(vocabulary.values(), default=0.0)
+        # The pieces form a trie of their own, read backwards, which finds all those that end at a node.
+        moves: dict[int, int] = {}
+        costs = {}
+        for piece, score in vocabulary.items():
+            state = 0
+            for character in reversed(piece):
+                state = moves.setdefault(state << _CODE_POINT_BITS | ord(character), len(moves) + 1)
+            costs[state] = complex(-score, 1)
+        self._moves = pd.Index(list(moves), dtype=np.int64)
+        self._costs = np.array([costs.get(state, 0j) for state in range(len(moves) + 1)])
+
+    def count(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the numbers of pre-tokens and of tokens in each of some UTF-8 texts, which share one trie."""
+        joined = b"".join(b" " + text for text in texts if text)
+        codes = np.frombuffer(joined, np.uint8)
+        cuts = np.append(np.flatnonzero((codes == ord(" ")) | (codes == ord("\n"))), len(joined)).astype(np.int32)
+        totals = np.zeros(len(cuts), np.int64)
+        if joined:
+            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+            pre_tokens = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
+            trie = PrefixTrie(pre_tokens.dictionary)
+            counts = self._forward_costs(trie)[trie.terminals].imag.astype(np.int64)
+            totals[1:] = np.cumsum(counts[pre_tokens.indices.to_numpy()])
+        bounds = np.searchsorted(cuts, np.cumsum([0, *(len(text) + bool(text) for text in texts)]))
+        return np.diff(bounds), np.diff(totals[bounds])
+
+    def _forward_costs(self, trie: PrefixTrie) -> np.ndarray:
+        """Give each node the least sum of an ancestor's cost and that of the piece in between, level by level."""
+        nodes, ancestors, costs = self._arcs(trie)
+        first_arcs = np.cumsum(np.bincount(nodes))
+        forward = np.zeros(len(first_arcs), complex)
+        for low, high in pairwise([0, *np.cumsum(np.bincount(trie.depths[trie.firsts])).tolist()]):
+            arcs = slice(first_arcs[low], first_arcs[high])
+            offers = forward[ancestors[arcs]] + costs[arcs]
+            forward[low + 1 : high + 1] = np.minimum.reduceat(offers, first_arcs[low:high] - arcs.start)
+        return forward
+
+    def _arcs(self, trie: PrefixTrie) -> list[np.ndarray]:
+        """List each way to end a node's prefix with one piece or unknown character: node, ancestor and cost."""
+        arcs, known = [], np.zeros(len(trie.characters), bool)
+        positions, states = trie.firsts, np.zeros(len(trie.firsts), np.int64)
+        while len(positions):
+            length = len(arcs) + 1
+            moves = states << _CODE_POINT_BITS | trie.characters[positions - length + 1]
+            states = self._moves.get_indexer(moves) + 1
+            costs = self._costs[states]
+            ending = positions[costs != 0]
+            arcs.append((trie.nodes[ending], trie.ancestors(ending, length), costs[costs != 0]))
+            known[ending] |= length == 1
+            continues = (states > 0) & (trie.depths[positions] >= length)
+            positions, states = positions[continues], states[continues]
+
+        unknown = trie.firsts[~known[trie.firsts]]
+        n_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], trie.characters[unknown], side="right")
+        arcs.append((trie.nodes[unknown], trie.ancestors(unknown, 1), self._unknown_cost + 1j * n_bytes))
+        order = np.argsort(np.concatenate([nodes for nodes, _, _ in arcs]), kind="stable")
+        return [np.concatenate(parts)[order] for parts in zip(*arcs, strict=True)]
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: Mapping[str, float], text_col: str = "text", max_nodes: int = MAX_TRIE_NODES
+    docs: DataFrame, vocabulary: Mapping[str, float], text_col: str = "text", batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Add ``n_pre_tokens`` and ``n_tokens`` to every row, as :class:`TokenCounter` counts them.
 
-    Null and empty texts have none, and no start or end token is added. Each row is counted on its whole text alone,
-    so repeated rows get equal counts and ids do not matter.
+    One trie serves about ``batch_bytes`` of text, which bounds a task's memory and does not affect the counts.
+
+    Null and empty texts have no tokens, and no start or end token is added. Each row is counted on its whole text
+    alone, so repeated rows get equal counts and ids do not matter. Broken UTF-8 counts as replacement characters.
     """
-    count = batched(TokenCounter(vocabulary, max_nodes).count, "n_pre_tokens bigint, n_tokens bigint")
-    counted = computed_once(stow(docs, text=utf8(text_col)), count("text"))
-    return unstow(counted, ["n_pre_tokens", "n_tokens"])
+    counter, names = TokenCounter(vocabulary), ["n_pre_tokens", "n_tokens"]
+
+    @F.arrow_udf("n_pre_tokens bigint, n_tokens bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        batches = np.cumsum(pc.binary_length(texts).to_numpy()) // batch_bytes
+        bounds = [0, *np.flatnonzero(np.diff(batches)) + 1, len(texts)]
+        counts = [counter.count(texts[start:end].to_pylist()) for start, end in pairwise(bounds)]
+        return pa.StructArray.from_arrays(list(np.hstack(counts)), names)
+
+    texts = stow(docs, text=F.make_valid_utf8(text_or_empty(text_col)).cast("binary"))
+    return unstow(computed_once(texts, count("text")), names)
