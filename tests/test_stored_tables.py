@@ -66,15 +66,15 @@ def test_small_upserts_never_rewrite_a_large_table_and_lookups_read_only_their_b
     assert len({Path(name).parent for name in base}) == 8
 
     for number in range(24):
-        change = small_table(spark, [(number % 20, number, number == 3)], "id bigint, value bigint, gone boolean")
+        change = small_table(spark, [(number % 20, number, number == 7)], "id bigint, value bigint, gone boolean")
         table.upsert(change, ["id"], deleted="gone")
         expected[number % 20] = number
-    del expected[3]
+    del expected[7]
     assert base < set(table.read().inputFiles()) and len(parts_of(table.read())) <= 6
     assert sorted(table.read().collect()) == sorted(expected.items())
     assert len(table.unused_folders()) + len(parts_of(table.read())) == len(list(Path(table.path).glob("data-*")))
 
-    found = table.lookup(small_table(spark, [(2,), (3,), (1999,), (None,)], "id int"))
+    found = table.lookup(small_table(spark, [(2,), (7,), (1999,), (None,)], "id int"))
     assert sorted(found.collect()) == [(2, 22), (1999, 0)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ IN \(", plan)

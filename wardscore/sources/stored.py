@@ -182,7 +182,7 @@ class StoredTable:
 
     def _newest_rows(self, state: _State, parts: Sequence[_Part], buckets: Collection[int] | None = None) -> DataFrame:
         """Return each key's last row in ``parts``, deletions included. The oldest, largest part is only filtered."""
-        stored = StructType(list(state.schema)).add("_deleted", "boolean").add("_bucket", "int")
+        stored = StructType(list(state.schema)).add("_deleted", "boolean").add("_bucket", "integer")
 
         def scan(part: _Part) -> DataFrame:
             rows = self._scan([part], stored)
