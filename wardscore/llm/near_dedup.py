@@ -3,8 +3,8 @@
 Comparing all pairs of a band's bucket would be quadratic in just the groups that matter, so it is never done:
 
 1. Documents with equal shingle sets are reduced to one representative.
-2. Each member of a bucket is verified against the bucket's leader alone. That joins a group of near copies of any
-   size in linear work, and a bucket whose members now share one component can hold no further link that matters.
+2. Each member of a bucket is verified against the bucket's most central member alone. That joins a group of near
+   copies in linear work, and a bucket whose members now share one component can hold no further link that matters.
 3. The members of the other buckets, which mostly share only boilerplate, go through an exact prefix filter. It
    proposes every pair from different components that could still reach the threshold, and those are verified too.
 
@@ -82,7 +82,7 @@ def near_duplicate_groups(
 
     A null or wordless text is linked with nothing. Neither is a row without an id, which is kept and has a null
     component. Rows that share an id are versions of one document: all their links count, and all get its result.
-    Other columns are ignored.
+    Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     texts = docs.select(column(id_col, "bigint").alias("doc_id"), utf8(text_col).alias("text"))
     summary = batched(similarity.summary, "n_shingles bigint, digest binary, bands array<bigint>")
@@ -108,11 +108,7 @@ def drop_near_duplicates(
 
 def _links_between(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Return links that connect every two similar sets which share a bucket."""
-    members = sets.select("node", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    leaders = broadcast_if_small(settle(leaders.where("size > 1").drop("size")))
-    followers = settle(members.join(leaders, "bucket").where("node <> leader"))
-
+    followers = settle(_followers(sets))
     pairs = settle(followers.selectExpr("leader AS a", "node AS b").distinct())
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = settle(texts.join(broadcast_if_small(involved), "node", "left_semi").distinct())
@@ -123,6 +119,19 @@ def _links_between(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return roots.toDF("a", "b").union(_verified(further, texts, similarity))
 
 
+def _followers(sets: DataFrame) -> DataFrame:
+    """Return the members of each bucket with its ``leader``, the one that meets most others in all its buckets.
+
+    That is the original among edited copies, and the barest among pages of the same boilerplate, and so the member
+    that links with most of the others.
+    """
+    members = sets.select("node", F.explode("bands").alias("bucket"))
+    shared = broadcast_if_small(settle(members.groupBy("bucket").count().where("count > 1")))
+    members = settle(members.join(shared, "bucket").selectExpr("*", "sum(count) OVER (PARTITION BY node) AS meetings"))
+    leaders = members.groupBy("bucket").agg(F.expr("min(struct(-meetings, node)).node AS leader"))
+    return members.join(settle(leaders), "bucket").where("node <> leader").select("bucket", "node", "leader")
+
+
 def _with_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
