@@ -21,8 +21,8 @@ def similarity_sketch(elements: np.ndarray, size: int) -> np.ndarray:
     elements to bin ``i``, so none stays empty. A bin keeps the least draw of the earliest round that reaches it,
     which lets the rounds stop once all bins are filled.
     """
-    sketch = np.full(size, _EMPTY)
-    rounds_at_once = math.ceil(size * (math.log(size) + 1) / len(elements))
+    sketch = np.full(size, _EMPTY, np.uint64)
+    rounds_at_once = math.ceil(size * (math.log(size) + 2) / len(elements))
     for first in range(0, size, rounds_at_once):
         bins, values = _draw(elements, np.arange(first, min(first + rounds_at_once, size)), size)
         np.minimum.at(sketch, bins.ravel(), values.ravel())

@@ -50,7 +50,7 @@ def verbatim_words(text: Column) -> Column:
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<u8")
 
 
 def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
