@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.compare import frame, pairwise_auroc, run_sql, sigmoid_gradient
+from tests.compare import frame, pairwise_auroc, run_sql, scored_by_hand, sigmoid_gradient
 from tests.invented import admission, numbered, write_tables
 from wardscore.clinical.schema import LABEL, STAY
 from wardscore.plans import evaluation, features_sql, training_sql
@@ -64,6 +64,33 @@ def test_ablation(spark, medium_data, rows):
     assert max(report, key=lambda name: report[name].auroc_loss) == "nursing"
 
 
+def test_gain_over_the_coma_scale(spark, medium_data, rows):
+    scale = frame(run_sql(features_sql.STAY_FEATURES, medium_data)).set_index("row_seq").gcs_total_value[rows.row_seq]
+    died = rows[LABEL].to_numpy() == 1
+
+    def wins(scores):
+        return (np.sign(scores[died][:, None] - scores[~died]) + 1) / 2
+
+    model, coma = wins(rows.probability.to_numpy()), wins(np.where(scale.between(3, 15), 15 - scale, 0))
+    expected = [died.sum(), (~died).sum()]
+    for pairs in (model, coma, model - coma):
+        sides = pairs.mean(axis=0), pairs.mean(axis=1)
+        expected += [pairs.mean(), np.sqrt(sum(side.var(ddof=1) / len(side) for side in sides))]
+    assert list(evaluation.model_gain_over_gcs(spark, medium_data).first()) == pytest.approx(expected)
+
+
+def test_the_learning_curve_ends_at_the_standard_model(spark, medium_data, trained, untuned_model):
+    few, usual = evaluation.learning_curve(spark, medium_data, percents=[20, 80], seeds=[42]).collect()
+    rows, _ = trained
+    holdout, n_stays = rows[rows.side == "holdout"], rows[STAY].nunique()
+    features = frame(run_sql(features_sql.STAY_FEATURES, medium_data)).set_index("row_seq").loc[holdout.row_seq]
+    assert few[:4] == (20, 42, n_stays // 5, n_stays - n_stays // 5)
+    assert usual.holdout_stays == holdout[STAY].nunique()
+    area = pairwise_auroc(holdout[LABEL], scored_by_hand(untuned_model, features))
+    assert usual.holdout_auroc == pytest.approx(area, abs=1e-3)
+    assert 0.7 < few.holdout_auroc < few.train_auroc
+
+
 def test_one_class_gives_a_flat_sigmoid(spark, tmp_path):
     events = numbered([admission(stay, age=str(stay)) for stay in range(8)])
     data = write_tables(tmp_path, train_events=events, train_outcomes=[{STAY: stay, LABEL: 0} for stay in range(8)])
@@ -80,3 +107,5 @@ def test_reports_keep_their_rows_without_labelled_stays(spark, empty_data):
     assert report(evaluation.model_reliability_table) == [(0, 0, None, None)] * 10
     assert report(evaluation.model_auroc_by_group) == [(0, 0, None, None)] * 9
     assert report(evaluation.feature_block_ablation, names=2) == [(0, 0, None, None)] * 5
+    assert report(evaluation.model_gain_over_gcs, names=0) == [(0, 0, *[None] * 6)]
+    assert evaluation.learning_curve(spark, empty_data, [50], [1]).collect() == [(50, 1, 0, 0, None, None)]

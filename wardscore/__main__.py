@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
+from types import ModuleType
 
 from wardscore.clinical.mortality import Settings
 from wardscore.plans import (
@@ -20,6 +21,7 @@ from wardscore.plans import (
     readings,
     scoring,
     screening,
+    sites,
     training,
 )
 from wardscore.session import build_session
@@ -29,6 +31,7 @@ JOB_MODULES = (
     scoring,
     training,
     evaluation,
+    sites,
     ingestion,
     features,
     readings,
@@ -44,11 +47,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """Find the jobs: the public functions that start with the parameters ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -56,11 +59,11 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """Make one command per job, with an option for each of its further parameters and training settings."""
-    parser = argparse.ArgumentParser(prog="wardscore", description="Mortality risk from intensive-care events.")
+    parser = argparse.ArgumentParser(prog="wardscore", description="Run one job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -83,8 +86,8 @@ def _option_kind(default) -> dict:
     return {"type": str if default is None else type(default)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result")
     if "settings" in inspect.signature(job).parameters:
         arguments["settings"] = Settings(**{field.name: arguments.pop(field.name) for field in fields(Settings)})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.functions.sql import ident
+from wardscore.operators.joins import lookup_join
 from wardscore.operators.ordering import running_totals
 
 CONFUSION_CELLS = ("true_positives", "false_positives", "true_negatives", "false_negatives")
@@ -47,6 +48,21 @@ def auroc(df: DataFrame, label: str, score: str, group: Sequence[str] = ()) -> D
     )
 
 
+def placements(df: DataFrame, label: str, score: str, row_id: Sequence[str], name: str) -> DataFrame:
+    """Add as ``name`` the share of the other class that a row is ranked rightly against, a tie counting half.
+
+    Its mean over either class is the AUROC, and its variances give that area's standard error (DeLong et al. 1988).
+    ``df`` is read twice, so it should derive from a materialized table.
+    """
+    shares = _score_levels(df, label, score, []).selectExpr(
+        "threshold AS _score",
+        "try_divide(negatives_before + negatives / 2D, negatives_total) AS _below",
+        "try_divide(positives_total - positives_before - positives / 2D, positives_total) AS _above",
+    )
+    placed = lookup_join(df.selectExpr("*", f"double({ident(score)}) + 0D AS _score"), shares, "_score", row_id)
+    return placed.selectExpr(*map(ident, df.columns), f"if({ident(label)} = 1, _below, _above) AS {ident(name)}")
+
+
 def roc_curve(df: DataFrame, label: str, score: str, group: Sequence[str] = ()) -> DataFrame:
     """Return one point per distinct score: the counts and rates of the rule ``score >= threshold``."""
     return _score_levels(df, label, score, group).selectExpr(

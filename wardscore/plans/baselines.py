@@ -17,20 +17,32 @@ from wardscore.session import materialize
 FULLY_AWAKE, COMA, LOWEST_SCORE = 15, 8, 3
 
 
+def coma_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points by which each labelled row falls short of fully awake.
+
+    A row counts as never scored, and so as awake, unless its latest entry is a number on the scale. The 0 that the
+    model gets for a missing or unreadable entry, or for a medicated patient, is no score.
+    """
+    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
+    rows = unfilled_features(events, outcomes=fold_stays(events, outcomes)).where(IS_LABELLED)
+    depth = f"if(gcs_total_value BETWEEN {LOWEST_SCORE} AND {FULLY_AWAKE}, {FULLY_AWAKE} - gcs_total_value, 0) AS depth"
+    return rows.selectExpr(*ROW_ID, STAY, LABEL, FOLD, depth)
+
+
 def coma_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per fold, how often "dies if last charted in a coma" is right."""
-    alarms = _coma_depths(spark, data_dir).selectExpr("*", f"{flag(f'depth >= {FULLY_AWAKE - COMA}')} AS predicted")
+    alarms = coma_depths(spark, data_dir).selectExpr("*", f"{flag(f'depth >= {FULLY_AWAKE - COMA}')} AS predicted")
     return accuracy(alarms, LABEL, "predicted", [FOLD])
 
 
 def coma_scale_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per fold, how well the latest coma score alone ranks the stays."""
-    return auroc(_coma_depths(spark, data_dir), LABEL, "depth", [FOLD])
+    return auroc(coma_depths(spark, data_dir), LABEL, "depth", [FOLD])
 
 
 def coma_scale_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled row the probability of death that its latest coma score alone implies."""
-    depths = materialize(_coma_depths(spark, data_dir))
+    depths = materialize(coma_depths(spark, data_dir))
     sigmoid = platt_calibrate(depths, LABEL, "depth")
     return depths.selectExpr("*", f"{sigmoid.probability('depth')} AS probability")
 
@@ -47,15 +59,3 @@ def best_single_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 def _folded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
     return build_features(events, outcomes=fold_stays(events, outcomes)).where(IS_LABELLED)
-
-
-def _coma_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points by which each labelled row falls short of fully awake.
-
-    A row counts as never scored, and so as awake, unless its latest entry is a number on the scale. The 0 that the
-    model gets for a missing or unreadable entry, or for a medicated patient, is no score.
-    """
-    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
-    rows = unfilled_features(events, outcomes=fold_stays(events, outcomes)).where(IS_LABELLED)
-    depth = f"if(gcs_total_value BETWEEN {LOWEST_SCORE} AND {FULLY_AWAKE}, {FULLY_AWAKE} - gcs_total_value, 0) AS depth"
-    return rows.selectExpr(*ROW_ID, STAY, LABEL, FOLD, depth)

@@ -1,13 +1,23 @@
 """Jobs that measure the classifier on stays that it was not trained on."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.clinical import inputs
 from wardscore.clinical.features import build_features
-from wardscore.clinical.mortality import STANDARD, UNTUNED, fold_stays, training_set
+from wardscore.clinical.mortality import (
+    IS_LABELLED,
+    ON_TRAIN_SIDE,
+    STANDARD,
+    UNTUNED,
+    fold_stays,
+    scaled_vectors,
+    training_set,
+)
 from wardscore.clinical.schema import (
     ETHNICITY_FLAGS,
     FEATURE_BLOCKS,
@@ -20,12 +30,14 @@ from wardscore.clinical.schema import (
 )
 from wardscore.functions.sql import flag, literal
 from wardscore.learning.calibration import platt_calibrate
-from wardscore.learning.svm import TrainingSet, held_out_margins, svm_fit_many
+from wardscore.learning.svm import Candidate, TrainingSet, held_out_margins, svm_fit, svm_fit_many
 from wardscore.operators.columns import FEATURES
-from wardscore.operators.metrics import CONFUSION_CELLS, auroc, confusion_matrix
+from wardscore.operators.joins import join_blocks
+from wardscore.operators.metrics import CONFUSION_CELLS, auroc, confusion_matrix, placements
 from wardscore.operators.scaling import Scaler
-from wardscore.operators.splits import FOLD
-from wardscore.session import materialize
+from wardscore.operators.splits import FOLD, HOLDOUT, SIDE, TRAIN, holdout_split
+from wardscore.plans.baselines import coma_depths
+from wardscore.session import concurrently, materialize
 from wardscore.sources.tables import small_table
 
 BANDS = 10
@@ -105,6 +117,63 @@ def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, columns).selectExpr("*", f"{literal(areas.get(0))} - auroc AS auroc_loss")
 
 
+def model_gain_over_gcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether the classifier beats the coma scale by more than chance: both AUROCs, their gap and errors.
+
+    Both are measured on the same rows, so the gap's standard error comes from each row's difference.
+    """
+    depths = coma_depths(spark, data_dir).select(*ROW_ID, "depth")
+    rows = _calibrated(spark, data_dir).select(*ROW_ID, LABEL, "probability").join(depths, list(ROW_ID))
+    for name, score in {"model": "probability", "gcs": "depth"}.items():
+        rows = placements(materialize(rows), LABEL, score, ROW_ID, name)
+
+    def estimate(value: str, mean: str, error: str) -> tuple[str, str]:
+        classes = (f"var_samp({value}) FILTER (WHERE {LABEL} = {one}) / count_if({LABEL} = {one})" for one in (0, 1))
+        enough = f"least(count_if({LABEL} = 0), count_if({LABEL} = 1)) > 1"
+        return (
+            f"avg({value}) FILTER (WHERE {LABEL} = 1) AS {mean}",
+            f"if({enough}, sqrt({' + '.join(classes)}), NULL) AS {error}",
+        )
+
+    return rows.selectExpr(
+        f"count_if({LABEL} = 1) AS deaths",
+        f"count_if({LABEL} = 0) AS survivors",
+        *estimate("model", "model_auroc", "model_se"),
+        *estimate("gcs", "gcs_auroc", "gcs_se"),
+        *estimate("model - gcs", "gain", "gain_se"),
+    )
+
+
+def learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = (20, 50, 80),
+    seeds: Sequence[int] = (42, 43, 44),
+    c: float = STANDARD.c,
+    gamma: float = STANDARD.gamma,
+) -> DataFrame:
+    """Retrain on several shares of the stays and with several seeds, to show what more labels and chance do."""
+    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
+    features = materialize(build_features(events, outcomes=outcomes).where(IS_LABELLED))
+    stays = materialize(features.select(STAY).distinct())
+    n_stays = stays.count()
+
+    def measure(run: tuple[int, int]) -> tuple:
+        percent, seed = run
+        rows = materialize(join_blocks(features, [holdout_split(stays, STAY, percent / 100, seed)], STAY, ROW_ID))
+        scaler = Scaler.fit(rows.where(ON_TRAIN_SIDE), SCALED_FEATURES)
+        classifier = svm_fit(training_set(rows.where(ON_TRAIN_SIDE), scaler), Candidate(c, gamma))
+        margins = scaled_vectors(rows, scaler).withColumn("margin", classifier.margin(F.col(FEATURES)))
+        areas = dict(auroc(margins, LABEL, "margin", [SIDE]).select(SIDE, "auroc").collect())
+        trained = n_stays * percent // 100
+        return percent, seed, trained, n_stays - trained, areas.get(TRAIN), areas.get(HOLDOUT)
+
+    columns = """
+        train_percent int, seed int, train_stays bigint, holdout_stays bigint, train_auroc double, holdout_auroc double
+    """
+    return small_table(spark, concurrently(spark, measure, product(percents, seeds)), columns)
+
+
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
     features = materialize(build_features(events, outcomes=fold_stays(events, outcomes, UNTUNED.folds)))

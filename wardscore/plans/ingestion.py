@@ -24,6 +24,7 @@ from wardscore.operators.scaling import Scaler, standardize
 from wardscore.session import materialize, output_folder
 from wardscore.sources.csv_lines import LINE_ID, infer_columns, parse_lines, rejected_lines
 from wardscore.sources.stored import StoredTable, store
+from wardscore.sources.untyped import load_untyped, read_cells
 
 
 class ChangedFileError(ValueError):
@@ -66,6 +67,13 @@ def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_columns(inputs.export_lines(spark, data_dir))
 
 
+def load_untyped_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load every CSV file without a declared schema, less its export index, and list its fields with their types."""
+    root = f"{output_folder(spark, output_dir)}/untyped_exports"
+    load_untyped(inputs.export_lines(spark, data_dir), root)
+    return read_cells(spark, root)
+
+
 def csv_to_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw training files of all sites to the stored, standardised and labelled feature table."""
     output = output_folder(spark, output_dir)

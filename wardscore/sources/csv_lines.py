@@ -91,10 +91,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
+def infer_columns(lines: DataFrame, bounded_integers: bool = False) -> DataFrame:
     """Describe every header field of every file by all of the file's well-formed lines.
 
-    ``inferred_type`` is the narrowest of ``empty``, ``integer``, ``decimal`` and ``text`` that fits.
+    ``inferred_type`` is the narrowest of ``empty``, ``integer``, ``decimal`` and ``text`` that fits. With
+    ``bounded_integers``, an integer column counts as text if one of its values exceeds 64 bits.
     """
     headers = _headers(lines).where("_text != ''")
     widths = headers.selectExpr("file_name", "size(_names) AS _width")
@@ -111,8 +112,13 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         ELSE 4
     END"""
     tallies = cells.groupBy("file_name", "place").agg(
-        F.expr("count(*) AS cells"), F.expr("count(cell) AS filled"), F.expr(f"max({breadth}) AS breadth")
+        F.expr("count(*) AS cells"),
+        F.expr("count(cell) AS filled"),
+        F.expr(f"max({breadth}) AS breadth"),
+        F.expr(f"any({is_integer('cell')} AND try_cast(cell AS bigint) IS NULL) AS overflows"),
     )
+    if bounded_integers:
+        tallies = append_columns(tallies, {"breadth": "if(breadth = 2 AND overflows, 4, breadth)"})
     return (
         headers.selectExpr("file_name", "posexplode(_names) AS (place, column_name)")
         .join(tallies, ["file_name", "place"], "left")
@@ -127,6 +133,31 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Split every line but headers and empty ones into ``fields``, without a layout. Missing values are null.
+
+    ``reason`` is null for a good line, and else ``bad_header``, ``bad_quoting`` or ``too_many_fields``, with
+    ``line_text`` kept.
+    """
+    widths = _headers(lines).where("_text != ''").selectExpr("file_name", "size(_names) AS _width")
+    reason = """CASE
+        WHEN _width IS NULL THEN 'bad_header'
+        WHEN _fields IS NULL THEN 'bad_quoting'
+        WHEN size(_fields) > _width THEN 'too_many_fields'
+    END"""
+    return (
+        lookup_join(_body(lines), widths, "file_name", LINE_ID)
+        .selectExpr("*", f"{split_fields('_text')} AS _fields")
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr(
+            *LINE_ID,
+            f"transform(_fields, field -> {unescape(unless_missing('field'))}) AS fields",
+            "reason",
+            "if(reason IS NULL, NULL, line_text) AS line_text",
+        )
+    )
+
+
 def _bound_cells(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Split each line and pick the text of every declared column, at the place that its file's header gives.
 
