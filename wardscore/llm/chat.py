@@ -58,7 +58,8 @@ def format_conversations(
 
     Null roles, texts and lists of parts count as empty. A part without a type is text, and one of a strange type is
     an ``unknown`` attachment of one token. Turns without a number come last, equal numbers are ordered by role and
-    parts, and repeated rows stay. Rows without an id form one conversation. Other columns are ignored.
+    parts, and repeated rows stay. Rows without an id form one conversation. Other columns are ignored, whatever
+    their names. An empty table gives no rows.
     """
     counter, trained_roles = TokenCounter(vocabulary), frozenset(trained_roles)
 

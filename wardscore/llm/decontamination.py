@@ -57,6 +57,8 @@ def find_contamination(
 
     Null texts have no words, on either side. An item without an id hits words but is not listed, and repeated items
     count once. Each row is judged on its whole text alone, so repeated rows get equal results.
+    An empty table gives no rows. Other columns pass through, unless a new one replaces them by name.
+    An empty benchmark hits nothing.
     """
     found = _search(docs, benchmark, window, coverage_percent, text_col, block_bytes)
     return unstow(found, [*_FINDINGS, "contaminated"])

@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.llm.frames import batched, column, computed_once, utf8
@@ -100,7 +100,7 @@ def scan_licenses(
     * ``matches``: every block that holds at least ``percent`` of a template's tokens, with that template's number.
 
     A null text counts as empty. Every row gets its own result, even if its id is null or repeated. Other columns are
-    ignored. Phrases and templates need at least two words.
+    ignored, whatever their names. An empty table gives no rows. Phrases and templates need at least two words.
     """
     if not 0 < percent <= 100:
         raise ValueError("The containment threshold is a percentage above 0")
@@ -160,7 +160,9 @@ def _words_of(wording: str) -> list[bytes]:
     return words
 
 
-def _containment_join(blocks: DataFrame, templates: Sequence[set[int]], labels: Sequence[str], percent: int):
+def _containment_join(
+    blocks: DataFrame, templates: Sequence[set[int]], labels: Sequence[str], percent: int
+) -> DataFrame:
     rank = _ranks_by_rarity(blocks, len(set().union(*templates)))
     prefixes = []
     for number, (tokens, label) in enumerate(zip(templates, labels, strict=True)):
@@ -171,7 +173,7 @@ def _containment_join(blocks: DataFrame, templates: Sequence[set[int]], labels:
     index = broadcast_if_small(small_table(blocks.sparkSession, prefixes, schema))
 
     ranks = F.from_json(F.lit(json.dumps(rank)), "array<int>")
-    held: Column = F.sort_array(F.transform("tokens", lambda token: ranks[token]))
+    held = F.sort_array(F.transform("tokens", lambda token: ranks[token]))
     probes = computed_once(blocks, F.struct(held.alias("held"))).selectExpr("*", "posexplode(held) AS (position, key)")
     candidates = probes.join(index, "key").where("size(held) >= needed").where("size(held) - position >= needed")
     # A pair meets once for each shared key, and is kept only at the rarest.

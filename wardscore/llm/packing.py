@@ -37,7 +37,8 @@ def pack_sequences(
     ids are unique but have gaps.
 
     A null, zero or negative length gives one row of no tokens and no sequence. Rows with a null or repeated id are
-    packed like any other, and equal lengths are taken in the order of their ids. Other columns are ignored.
+    packed like any other, and equal lengths are taken in the order of their ids. Other columns are ignored,
+    whatever their names. An empty table gives no rows.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("Packing needs at least one sequence length, and positive lengths and costs")

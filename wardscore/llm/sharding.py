@@ -74,7 +74,8 @@ def assign_shards(rows: DataFrame, tree: Sequence[Shard], key_col: str = "doc_id
     """Add what :func:`place` adds, and a ``slot`` that numbers each shard's rows from 0 without gaps.
 
     Slots follow the keys, with null first; rows with equal keys get consecutive slots in no promised order. No shard
-    passes through a single task. All other columns, texts of any length or null, are carried along unread.
+    passes through a single task. All other columns, texts of any length or null, are carried along unread,
+    unless a new one replaces them by name. An empty table gives no rows.
     """
     placed = stow(place(rows, tree, key_col), shard=F.col("shard"), key=column(key_col, "bigint"))
     return unstow(positions(placed, ["shard"], ["key"], "slot"), ["slot"])

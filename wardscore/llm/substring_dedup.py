@@ -72,7 +72,7 @@ def remove_repeats(
 
     A null text stays null and has no words. Rows without an id come after all others. Rows that share an id are
     ordered by start alone, so identical rows get identical results and do not cut each other. A text of any length
-    is read whole.
+    is read whole. An empty table gives no rows. Other columns pass through, unless a new one replaces them by name.
     """
     if window < 2:
         raise ValueError("A window needs at least two words")

@@ -162,6 +162,7 @@ def count_tokens(
 
     Null and empty texts have no tokens, and no start or end token is added. Each row is counted on its whole text
     alone, so repeated rows get equal counts and ids do not matter. Broken UTF-8 counts as replacement characters.
+    An empty table gives no rows. Other columns pass through, unless a new one replaces them by name.
     """
     counter, names = TokenCounter(vocabulary), ["n_pre_tokens", "n_tokens"]
 

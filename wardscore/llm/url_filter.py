@@ -85,6 +85,7 @@ def filter_urls(
 
     A null URL, or one without ``://``, has an empty host and path and is left to the model. Each row is judged on its
     whole URL alone, so repeated rows get equal results.
+    An empty table gives no rows. Other columns pass through, unless a new one replaces them by name.
     """
     listed = []
     for rule, verdict in rules.items():
