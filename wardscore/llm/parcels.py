@@ -1,15 +1,23 @@
 """Shuffling very many tiny records.
 
-A Spark row costs some thirty bytes, several times as much as a word of text. Records that a task sends to the same
-place therefore travel as one compressed row, a parcel.
+A Spark row costs some thirty bytes, several times as much as a word of text. Records that a group sends to the same
+place therefore travel as one compressed row, a parcel. With too many places each parcel would hold a single record
+again. The shuffle then takes two steps, in each of which a group sends to only the square root of all places.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+MAX_FAN_OUT = 8192
+SCHEMA = "receiver bigint, sender bigint, n_records bigint, records binary"
 
-SCHEMA = "receiver bigint, sender bigint, records binary"
-_ARROW_SCHEMA = pa.schema({"receiver": pa.int64(), "sender": pa.int64(), "records": pa.binary()})
+_ARROW_SCHEMA = pa.schema(dict.fromkeys(["receiver", "sender", "n_records"], pa.int64()) | {"records": pa.binary()})
+_OFFSET = np.dtype("<u2")
 
 
 def records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
@@ -17,23 +25,57 @@ def records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return np.asarray(np.rec.fromarrays(fields, dtype=layout))
 
 
-def send(items: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
-    """Wrap records into one parcel for each receiver, keeping their order."""
+class Post:
+    """Carries records among groups that are numbered below ``places``.
+
+    The groups are divided into districts of consecutive numbers, which are single groups while there are few. A
+    parcel first goes to a district and later comes from one, and each record holds its offset within that district.
+    """
+
+    def __init__(self, places: int):
+        self._district = 1 if places <= MAX_FAN_OUT else math.isqrt(places)
+
+    def send(self, items: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
+        """Wrap records for their ``receivers``. Runs inside tasks."""
+        offsets = receivers % self._district
+        return _wrap(items.view(np.uint8).reshape(len(items), items.itemsize), offsets, receivers - offsets, sender)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Group sent parcels by their ``receiver``."""
+        if self._district > 1:
+            routes = parcels.withColumn("origin", F.floor(F.col("sender") / self._district))
+            parcels = routes.groupBy("receiver", "origin").applyInArrow(lambda route: self._rewrap(route), SCHEMA)
+        return parcels.groupBy("receiver")
+
+    @staticmethod
+    def receive(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """Return the records of delivered parcels, and the sender of each. Runs inside tasks."""
+        contents, offsets, senders = _unwrap(parcels)
+        return np.frombuffer(contents.tobytes(), layout), senders + offsets
+
+    def _rewrap(self, route: pa.Table) -> pa.Table:
+        """Turn the parcels between two districts from one for each sender into one for each receiver."""
+        contents, offsets, senders = _unwrap(route)
+        origin = route["origin"][0].as_py() * self._district
+        return _wrap(contents, senders - origin, route["receiver"][0].as_py() + offsets, origin)
+
+
+def _wrap(contents: np.ndarray, offsets: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     order = np.argsort(receivers, kind="stable")
-    addresses, starts = np.unique(receivers[order], return_index=True)
-    as_bytes = items[order].view(np.uint8).reshape(len(items), items.itemsize)
+    addresses, starts, sizes = np.unique(receivers[order], return_index=True, return_counts=True)
+    labelled = np.hstack([offsets.astype(_OFFSET)[:, None].view(np.uint8), contents])[order]
     # Transposing puts the like bytes of all records side by side, where high and sorted ones compress to nothing.
     compress = zstandard.ZstdCompressor(level=1).compress
-    contents = [compress(part.T.tobytes()) for part in np.split(as_bytes, starts)[1:]]
-    return pa.table([addresses.astype(np.int64), [sender] * len(contents), contents], schema=_ARROW_SCHEMA)
+    packed = [compress(part.T.tobytes()) for part in np.split(labelled, starts)[1:]]
+    return pa.table([addresses.astype(np.int64), [sender] * len(packed), sizes, packed], schema=_ARROW_SCHEMA)
 
 
-def receive(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """Return the records of all parcels, and the sender of each."""
-    expand = zstandard.ZstdDecompressor().decompress
-    parts = [
-        np.frombuffer(expand(content), np.uint8).reshape(layout.itemsize, -1).T
-        for content in parcels["records"].to_pylist()
+def _unwrap(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    expand, sizes = zstandard.ZstdDecompressor().decompress, parcels["n_records"].to_numpy()
+    planes = [
+        np.frombuffer(expand(packed), np.uint8).reshape(-1, size)
+        for packed, size in zip(parcels["records"].to_pylist(), sizes, strict=True)
     ]
-    items = np.frombuffer(b"".join(part.tobytes() for part in parts), layout)
-    return items, np.repeat(parcels["sender"].to_numpy(), [len(part) for part in parts])
+    offsets, contents = np.split(np.hstack(planes or [np.zeros((_OFFSET.itemsize, 0), np.uint8)]), [_OFFSET.itemsize])
+    offsets = np.frombuffer(offsets.T.tobytes(), _OFFSET).astype(np.int64)
+    return contents.T, offsets, np.repeat(parcels["sender"].to_numpy(), sizes)

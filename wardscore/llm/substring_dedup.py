@@ -36,6 +36,7 @@ CHUNK_BYTES = 8 << 20
 
 _ROW_BYTES = 64
 _NO_ID = np.iinfo(np.int64).max
+# The sender of records that a chunk needs again itself, and that pass through the bucket of its own number.
 _SETTLED = -1
 
 # A place is a word's number within its chunk. (doc, start) is a position in the corpus, and orders it.
@@ -86,10 +87,10 @@ def remove_repeats(
         return rows.withColumn("chunk", F.pmod(F.xxhash64("doc", "text"), F.lit(parts))).groupBy("chunk")
 
     def in_buckets(step: Callable, sent: DataFrame) -> DataFrame:
-        return sent.groupBy("receiver").applyInArrow(lambda received: step(received), parcels.SCHEMA)
+        return search.post.deliver(sent).applyInArrow(lambda received: step(received), parcels.SCHEMA)
 
     def in_chunks(step: Callable, sent: DataFrame, returns: StructType | str) -> DataFrame:
-        together = chunks().cogroup(sent.groupBy("receiver"))
+        together = chunks().cogroup(search.post.deliver(sent))
         return together.applyInArrow(lambda own, received: step(own, received), returns)
 
     hits = in_buckets(search.look_up, chunks().applyInArrow(lambda own: search.probe(own), parcels.SCHEMA))
@@ -146,6 +147,7 @@ class _AnchorSearch:
         self.window = window
         self.block = (window + 1) // 2
         self.parts = parts
+        self.post = parcels.Post(parts)
 
     def probe(self, docs: pa.Table) -> pa.Table:
         """Send the key of every rolling block to its bucket, marking those that are anchors."""
@@ -155,15 +157,15 @@ class _AnchorSearch:
         anchored = np.zeros(len(distinct), bool)
         anchored[np.searchsorted(distinct, np.sort(keys[chunk.starts[places] % self.block == 0]))] = True
         probes = parcels.records(_PROBE, distinct.astype(np.uint32), anchored, counts > 1)
-        return parcels.send(probes, distinct >> 32, chunk.number)
+        return self.post.send(probes, distinct >> 32, chunk.number)
 
     def look_up(self, received: pa.Table) -> pa.Table:
         """Tell each chunk which of its keys belong to an anchor and occur more than once."""
-        probes, senders = parcels.receive(received, _PROBE)
+        probes, senders = self.post.receive(received, _PROBE)
         _, key, n_senders = np.unique(probes["tag"], return_inverse=True, return_counts=True)
         indexed = np.bincount(key, probes["anchored"]) > 0
         hit = indexed[key] & ((n_senders[key] > 1) | probes["repeated"])
-        return parcels.send(parcels.records(_HIT, probes["tag"][hit]), senders[hit], received["receiver"][0].as_py())
+        return self.post.send(parcels.records(_HIT, probes["tag"][hit]), senders[hit], received["receiver"][0].as_py())
 
     def extend(self, docs: pa.Table, received: pa.Table) -> pa.Table:
         """Extend the hits to windows. Of equal ones only the earliest, their leader, is sent to be confirmed."""
@@ -177,21 +179,22 @@ class _AnchorSearch:
         followers = parcels.records(_REPEAT, places, leaders["place"], leaders["doc"], leaders["start"])[~leads]
         return pa.concat_tables(
             [
-                parcels.send(windows[leads], digests["route"][leads] % self.parts, chunk.number),
-                parcels.send(followers, np.full(len(followers), chunk.number), _SETTLED),
+                self.post.send(windows[leads], digests["route"][leads] % self.parts, chunk.number),
+                self.post.send(followers, np.full(len(followers), chunk.number), _SETTLED),
             ]
         )
 
     def confirm(self, received: pa.Table) -> pa.Table:
         """Answer every window but the earliest of its kind with that one's position, and pass followers on."""
-        settled = pc.field("sender") == _SETTLED
-        windows, senders = parcels.receive(received.filter(~settled), _EXTENSION)
+        settled = pc.field("sender") < 0
+        followers, _ = self.post.receive(received.filter(settled), _REPEAT)
+        windows, senders = self.post.receive(received.filter(~settled), _EXTENSION)
         earliest = _earliest(windows, "high", "low")
         later = earliest != np.arange(len(windows))
         places, sources = windows["place"][later], windows[earliest[later]]
         answers = parcels.records(_REPEAT, places, places, sources["doc"], sources["start"])
-        sent = parcels.send(answers, senders[later], _SETTLED)
-        return pa.concat_tables([sent, received.filter(settled).cast(sent.schema)])
+        chunks = np.append(senders[later], np.full(len(followers), received["receiver"][0].as_py()))
+        return self.post.send(np.append(answers, followers), chunks, received["receiver"][0].as_py())
 
     def cut(self, docs: pa.Table, received: pa.Table) -> pa.Table:
         """Chain the repeated windows into maximal spans, and remove them."""
@@ -230,7 +233,7 @@ class _AnchorSearch:
 
     def _windows_around(self, chunk: _Chunk, received: pa.Table) -> np.ndarray:
         """Return the places of the windows that start less than a block before a hit."""
-        hits, buckets = parcels.receive(received, _HIT)
+        hits, buckets = self.post.receive(received, _HIT)
         places, keys = self._keys(chunk)
         hit = pc.is_in(keys, pa.array(buckets.astype(np.uint64) << 32 | hits["tag"]))
         places = places[hit.to_numpy(zero_copy_only=False)]
@@ -239,10 +242,9 @@ class _AnchorSearch:
             reached[places[chunk.starts[places] >= left] - left] = True
         return np.flatnonzero(reached & chunk.has_room(self.window))
 
-    @staticmethod
-    def _repeated_windows(chunk: _Chunk, received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def _repeated_windows(self, chunk: _Chunk, received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Return the ascending places of the windows that also start earlier, and where each first does."""
-        repeats, _ = parcels.receive(received, _REPEAT)
+        repeats, _ = self.post.receive(received, _REPEAT)
         repeats = repeats[np.argsort(repeats["place"])]
         places, sources = repeats["place"].astype(np.int64), repeats[_earliest(repeats, "leader")]
         later = (sources["doc"] != chunk.ids[chunk.rows_at(places)]) | (sources["start"] != chunk.starts[places])
