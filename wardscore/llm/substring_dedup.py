@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardscore.llm import parcels
@@ -81,7 +82,9 @@ def remove_repeats(
     rows = rows.withColumns({"text": column("text", "binary"), stowed(text_col): F.lit("")})
     size = rows.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / chunk_bytes))
-    search, results = _AnchorSearch(window, parts), StructType.fromDDL(_RESULTS)
+    results = StructType.fromDDL(_RESULTS)
+    schema = StructType([*rows.drop("doc").schema, *results])
+    search = _AnchorSearch(window, parts, to_arrow_schema(schema))
 
     def chunks() -> GroupedData:
         return rows.withColumn("chunk", F.pmod(F.xxhash64("doc", "text"), F.lit(parts))).groupBy("chunk")
@@ -95,7 +98,7 @@ def remove_repeats(
 
     hits = in_buckets(search.look_up, chunks().applyInArrow(lambda own: search.probe(own), parcels.SCHEMA))
     repeats = in_buckets(search.confirm, in_chunks(search.extend, hits, parcels.SCHEMA))
-    cut = in_chunks(search.cut, repeats, StructType([*rows.drop("doc").schema, *results]))
+    cut = in_chunks(search.cut, repeats, schema)
     return unstow(cut.withColumn(stowed(text_col), column("text", "string")), results.names)
 
 
@@ -143,11 +146,12 @@ class _Chunk:
 class _AnchorSearch:
     """The steps, which run in turn on a chunk of documents and on a bucket of the index."""
 
-    def __init__(self, window: int, parts: int):
+    def __init__(self, window: int, parts: int, result_schema: pa.Schema):
         self.window = window
         self.block = (window + 1) // 2
         self.parts = parts
         self.post = parcels.Post(parts)
+        self.result_schema = result_schema
 
     def probe(self, docs: pa.Table) -> pa.Table:
         """Send the key of every rolling block to its bucket, marking those that are anchors."""
@@ -224,7 +228,7 @@ class _AnchorSearch:
                 "n_removed": np.bincount(rows, ends - starts, len(texts)).astype(np.int64),
                 "repeats": pa.ListArray.from_arrays(offsets.astype(np.int32), spans),
             }
-        )
+        ).cast(self.result_schema)
 
     def _keys(self, chunk: _Chunk) -> tuple[np.ndarray, np.ndarray]:
         """Return the places of the rolling blocks and their keys: a bucket above a tag of 32 bits."""
