@@ -126,7 +126,7 @@ def _followers(sets: DataFrame) -> DataFrame:
     that links with most of the others.
     """
     members = sets.select("node", F.explode("bands").alias("bucket"))
-    shared = broadcast_if_small(settle(members.groupBy("bucket").count().where("count > 1")))
+    shared = settle(members.groupBy("bucket").count().where("count > 1"))
     members = settle(members.join(shared, "bucket").selectExpr("*", "sum(count) OVER (PARTITION BY node) AS meetings"))
     leaders = members.groupBy("bucket").agg(F.expr("min(struct(-meetings, node)).node AS leader"))
     return members.join(settle(leaders), "bucket").where("node <> leader").select("bucket", "node", "leader")
