@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, with_awkward_columns
-from wardscore.llm import jobs
+from wardscore.llm import inputs, jobs
 from wardscore.llm.chat import audit_conversations, format_conversations, text_parts
 from wardscore.llm.chat_template import Expansion, Transcript, parse_turns, unescape
 from wardscore.sources.tables import small_table
@@ -103,7 +103,7 @@ def test_a_huge_conversation_is_split_into_bounded_segments_and_still_reads_back
 
 
 def test_the_sample_conversations_round_trip(spark, medium_data):
-    conversations = jobs.read_conversations(spark, medium_data)
+    conversations = inputs.read_conversations(spark, medium_data)
     assert digests(jobs.chat_digests(conversations)) == expected_digests(conversations.collect())
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_table, run_sql
-from wardscore.llm import jobs, jobs_sql
+from wardscore.llm import inputs, jobs, jobs_sql
 from wardscore.sources.tables import small_table
 
 
@@ -32,5 +32,5 @@ def test_url_rules_match_their_sql(spark, medium_data):
     # Both addresses are made up for the test.
     labelled = [("http://casino.example.com/", True), ("http://library.example.org/", False)]
     labelled = small_table(spark, labelled, "url string, blocked boolean")
-    verdicts = jobs.url_verdicts(jobs.read_pages(spark, medium_data), labelled)
+    verdicts = jobs.url_verdicts(inputs.read_pages(spark, medium_data), labelled)
     assert_same_rows(verdicts, jobs_sql.URL_RULE_MATCHES, medium_data)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, spaced, with_awkward_columns
-from wardscore.llm import jobs
+from wardscore.llm import inputs, jobs
 from wardscore.llm.token_counts import UNKNOWN_PENALTY, PrefixTrie, TokenCounter, count_tokens, load_vocabulary
 
 TOY = {" ": -2.0, "a": -2.0, "b": -2.0, " a": -3.0, "ab": -4.0, "bab": -3.0}
@@ -42,7 +42,7 @@ def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, small_dat
     vocabulary = load_vocabulary()
     fallback = [(f"<0x{byte:02X}>", min(vocabulary.values())) for byte in range(256)]
     tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary.items(), *fallback], 0, byte_fallback=True))
-    texts = dict(jobs.read_documents(spark, small_data).collect())
+    texts = dict(inputs.read_documents(spark, small_data).collect())
     counted = jobs.token_counts(spark, small_data).select("doc_id", "n_tokens").collect()
     assert dict(counted) == {doc_id: len(tokenizer.encode(" " + text)) for doc_id, text in texts.items()}
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardscore.llm.chat import audit_conversations, format_conversations, text_parts
 from wardscore.llm.decontamination import find_contamination
 from wardscore.llm.frames import text_or_empty, utf8
+from wardscore.llm.inputs import read_benchmark, read_documents
 from wardscore.llm.licenses import scan_licenses
 from wardscore.llm.near_dedup import near_duplicate_groups
 from wardscore.llm.packing import pack_sequences
@@ -15,7 +16,6 @@ from wardscore.llm.substring_dedup import remove_repeats
 from wardscore.llm.token_counts import count_tokens, load_vocabulary
 from wardscore.llm.url_filter import ALLOW, BLOCK, filter_urls, train_url_model
 from wardscore.llm.words import verbatim_words
-from wardscore.sources.tables import read_table
 
 SHARDS = 8
 
@@ -29,23 +29,6 @@ URL_RULES = {
 }
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents", {"doc_id": "bigint", "text": "string"})
-
-
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text")
-
-
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pages", {"page_id": "bigint", "url": "string"})
-
-
-def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    types = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
-    return read_table(spark, data_dir, "conversations", types)
-
-
 def url_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
     """Allow or block every page, by ``URL_RULES`` or else by a model of ``labelled_urls`` (url, blocked)."""
     return filter_urls(pages.select("page_id", "url"), URL_RULES, train_url_model(labelled_urls)).drop("url")
