@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wardscore.llm.decontamination import decontaminate
 from wardscore.llm.frames import stow, stowed, unstow
-from wardscore.llm.jobs import pack_documents, read_benchmark
+from wardscore.llm.inputs import read_benchmark
+from wardscore.llm.jobs import pack_documents
 from wardscore.llm.near_dedup import drop_near_duplicates
 from wardscore.llm.quality import judge_quality
 from wardscore.llm.substring_dedup import remove_repeats
