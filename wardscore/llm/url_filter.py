@@ -51,7 +51,9 @@ def train_url_model(
     max_urls: int = MAX_TRAINING_URLS,
     n_features: int = N_FEATURES,
 ) -> UrlModel:
-    """Fit the model, with both classes weighing the same. The label is true or 1 for a URL to block.
+    """Fit the model. The label is true or 1 for a URL to block.
+
+    Both classes weigh the same and the intercept is 0, so that only a URL's own n-grams can speak against it.
 
     Rows without a URL or label are left out and repeated rows count once. Of a larger table, the ``max_urls`` rows
     with the smallest hash are used. Raises ``ValueError`` unless both labels occur.
@@ -69,7 +71,9 @@ def train_url_model(
         F.when(F.col("blocked"), sizes[False] / sizes[True]).otherwise(1.0).alias("weight"),
     )
     features = HashingTF(numFeatures=n_features, inputCol="grams", outputCol="features").transform(examples)
-    fit = LogisticRegression(regParam=REGULARISATION, standardization=False, weightCol="weight", tol=1e-4).fit(features)
+    fit = LogisticRegression(
+        regParam=REGULARISATION, fitIntercept=False, standardization=False, weightCol="weight", tol=1e-4
+    ).fit(features)
     return UrlModel(tuple(map(float, fit.coefficients.toArray())), float(fit.intercept))
 
 
@@ -83,8 +87,8 @@ def filter_urls(
     host and all subdomains if the path starts with its own. The longest fitting rule wins, and of equally long ones
     that with the longer host. Without one, the URL is blocked if the model's probability exceeds ``threshold``.
 
-    A null URL, or one without ``://``, has an empty host and path and is left to the model. Each row is judged on its
-    whole URL alone, so repeated rows get equal results.
+    A null URL, or one without ``://``, has an empty host and path. A trained model gives it exactly 0.5, so by
+    default it is allowed. Each row is judged on its whole URL alone, so repeated rows get equal results.
     An empty table gives no rows. Other columns pass through, unless a new one replaces them by name.
     """
     listed = []
