@@ -53,14 +53,18 @@ RULES = (
     Rule("placeholder_text", "text RLIKE '(?i)lorem ipsum dolor'", "octet_length(text)"),
     Rule(
         "abusive_language",
-        rf"regexp_count(text, r'(?i)\b(?:{'|'.join(INSULTS)})s?\b') >= greatest(2, n_words / 500)",
+        rf"regexp_count(' ' || text, r'\W(?i:{'|'.join(INSULTS)})s?\b') >= greatest(2, n_words / 500)",
         "8 * octet_length(text)",
     ),
     Rule("few_letters", r"regexp_count(text, r'[^\p{L}\p{M}\s]') > 0.5 * word_chars", "3 * octet_length(text)"),
     Rule("shouting", r"regexp_count(text, r'\p{Lu}') > 0.4 * word_chars", "2 * octet_length(text)"),
     Rule("tiny_vocabulary", "size(array_distinct(words)) < 2 * sqrt(n_words)", "15 * n_words"),
     Rule("bullet_list", r"size(filter(lines, line -> line RLIKE r'^\s*[-*•]\s')) > 0.9 * size(lines)", "word_chars"),
-    Rule("teasers", r"regexp_count(text, r'(?m)(?:\.\.\.|…)$') > greatest(2, 0.3 * size(lines))", "2 * word_chars"),
+    Rule(
+        "teasers",
+        "size(filter(lines, line -> endswith(line, '...') OR endswith(line, '…'))) > greatest(2, 0.3 * size(lines))",
+        "20 * size(lines)",
+    ),
     Rule("duplicate_lines", "n_dup_lines > greatest(2, 0.5 * size(lines))", "1"),
     Rule("odd_word_length", "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words", "1"),
     Rule("many_symbols", "n_symbols > 0.1 * n_words", "1"),
@@ -72,12 +76,12 @@ _SORTED_WINDOWS = """
         slice(words, 1, size(words) - 2), slice(words, 2, size(words) - 2), slice(words, 3, size(words) - 2),
         sequence(0, size(words) - 3))))
 """
-_EQUALS_NEIGHBOUR = " OR ".join(
-    " AND ".join(f"own.`{word}` = get(windows, i {step}).`{word}`" for word in (1, 2, 0)) for step in ("- 1", "+ 1")
-)
+_EQUALS_PREVIOUS = " AND ".join(f"get(windows, i).`{word}` = get(windows, i - 1).`{word}`" for word in (2, 1, 0))
 _REPEATED_WORDS = f"""
     aggregate(
-        sort_array(filter(windows, (own, i) -> {_EQUALS_NEIGHBOUR}).`3`),
+        sort_array(flatten(transform(
+            filter(sequence(0, size(windows)), i -> {_EQUALS_PREVIOUS}),
+            i -> array(windows[i - 1].`3`, windows[i].`3`)))),
         named_struct('covered', 0L, 'previous', -3),
         (seen, start) -> named_struct('covered', seen.covered + least(3, start - seen.previous), 'previous', start)
     ).covered
@@ -110,6 +114,7 @@ def judge_quality(
 
     A null text counts as empty and fails the base. Each row is judged on its whole text alone, so repeated rows get
     equal results. The id only helps to draw the sample and may be null.
+    An empty table gives no rows. Other columns pass through, unless a new one replaces them by name.
     """
     rejected_by = F.when(F.col("base_failed"), "base")
     for step in plan_cascade(docs, rules, id_col, text_col, sample_rows):
