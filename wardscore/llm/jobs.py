@@ -16,6 +16,7 @@ from wardscore.llm.substring_dedup import remove_repeats
 from wardscore.llm.token_counts import count_tokens, load_vocabulary
 from wardscore.llm.url_filter import ALLOW, BLOCK, filter_urls, train_url_model
 from wardscore.llm.words import verbatim_words
+from wardscore.session import spread_if_small
 
 SHARDS = 8
 
@@ -70,7 +71,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str |
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and the rule that rejects it, if any."""
-    return judge_quality(read_documents(spark, data_dir)).drop("text")
+    return judge_quality(spread_if_small(read_documents(spark, data_dir), ["doc_id"])).drop("text")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
