@@ -18,12 +18,12 @@ from wardscore.llm.jobs import pack_documents
 from wardscore.llm.near_dedup import drop_near_duplicates
 from wardscore.llm.quality import judge_quality
 from wardscore.llm.substring_dedup import remove_repeats
-from wardscore.session import output_folder
+from wardscore.session import output_folder, spread_if_small
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a quality rule rejects, null and empty texts among them. Repeated rows share their fate."""
-    judged = judge_quality(stow(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    judged = judge_quality(stow(spread_if_small(docs, ["doc_id"]), doc_id=F.col("doc_id"), text=F.col("text")))
     return unstow(judged.where("kept"))
 
 
