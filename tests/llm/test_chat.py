@@ -89,7 +89,7 @@ def test_odd_rows_round_trip(spark):
     rows += [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "assistant", "z"), (2, 5, "user", "a")]
     rows += [(3, 0, None, "</s>[INST] ok [/INST]"), *[(3, 1, "assistant", "</s>&lt;")] * 2, (None, None, None, None)]
     rows += [(4, 0, "assistant", "long " * 400_000), (4, -3000, "user", "first")]
-    turns = with_awkward_columns(plain_turns(spark, rows), "parts", "range", "n_turns", "segment")
+    turns = with_awkward_columns(plain_turns(spark, rows), "parts", "range", "n_turns", "segment", "notice")
     assert digests(jobs.chat_digests(turns)) == expected_digests(rows)
 
 
@@ -102,6 +102,15 @@ def test_a_huge_conversation_is_split_into_bounded_segments_and_still_reads_back
     assert digests(audit_conversations(formatted)) == expected_digests(rows)
 
 
+def test_only_a_row_that_holds_all_of_its_conversation_is_whole(spark, as_if_large):
+    numbers = {1: [0, 1], 2: [0, 10], 3: [0, None], 4: [-10, 0], 5: [20, 30], 6: range(8), 7: [9], None: [0, 10]}
+    rows = [(conv_id, turn, "assistant", f"reply {turn}") for conv_id, turns in numbers.items() for turn in turns]
+    turns = plain_turns(spark, rows).withColumn("parts", text_parts("text"))
+    formatted = format_conversations(turns, VOCABULARY, segment_turns=10, segment_chars=100)
+    assert sorted(row.conv_id for row in formatted.where("whole").collect()) == [1, 7]
+    assert digests(audit_conversations(formatted)) == expected_digests(rows)
+
+
 def test_the_sample_conversations_round_trip(spark, medium_data):
     conversations = inputs.read_conversations(spark, medium_data)
     assert digests(jobs.chat_digests(conversations)) == expected_digests(conversations.collect())

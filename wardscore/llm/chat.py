@@ -22,12 +22,12 @@ STANDARD_EXPANSION = Expansion()
 
 _ROWS_AT_ONCE = 32
 _SEGMENTS = """
-    conv_id bigint, first_turn bigint, segment bigint, text string, n_turns bigint, n_tokens bigint,
+    conv_id bigint, first_turn bigint, segment bigint, whole boolean, text string, n_turns bigint, n_tokens bigint,
     loss_spans array<struct<start: bigint, end: bigint>>,
     attachments array<struct<placeholder: string, type: string, uri: string, start: bigint, n_tokens: bigint>>
 """
 _AUDIT = """
-    conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
+    conv_id bigint, n_turns bigint, turns_sha256 binary, loss_chars bigint, loss_sha256 binary,
     formatted_chars bigint, n_tokens bigint, n_attachments bigint
 """
 
@@ -49,12 +49,13 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and parts by the template of :mod:`wardscore.llm.chat_template`.
 
     A part is a struct with a ``type``, and any of ``text``, ``uri``, ``width``, ``height``, ``seconds`` and ``pages``.
-    Returns ``conv_id``, ``first_turn``, ``segment``, the formatted ``text``, ``n_turns``, ``n_tokens`` with the
-    attachments expanded, ``loss_spans``, and the ``attachments`` in their order.
+    Returns ``conv_id``, ``first_turn``, ``segment``, ``whole``, the formatted ``text``, ``n_turns``, ``n_tokens`` with
+    the attachments expanded, ``loss_spans``, and the ``attachments`` in their order.
 
-    An ordinary conversation gives one row. A huge one is spread over tasks by ranges of ``segment_turns`` turn
-    numbers, and cut between turns once it exceeds ``segment_chars``. Its rows are each complete in themselves, and
-    are ordered by ``first_turn``, null last, and then ``segment``. A single turn is never cut.
+    A huge conversation is spread over tasks by ranges of ``segment_turns`` turn numbers, and cut between turns once
+    it exceeds ``segment_chars``. Its rows are each complete in themselves, and are ordered by ``first_turn``, null
+    last, and then ``segment``. A single turn is never cut. An ordinary conversation, which lies in the first range and
+    needs no cut, gives one row that is marked ``whole``.
 
     Null roles, texts and lists of parts count as empty. A part without a type is text, and one of a strange type is
     an ``unknown`` attachment of one token. Turns without a number come last, equal numbers are ordered by role and
@@ -64,13 +65,18 @@ def format_conversations(
     counter, trained_roles = TokenCounter(vocabulary), frozenset(trained_roles)
 
     def transcripts(rows: Iterator[dict]) -> Iterator[tuple[dict, Transcript]]:
-        for _, run in groupby(rows, itemgetter("conv_id", "range")):
-            for number, first in enumerate(run):
-                transcript, row = Transcript(expansion, trained_roles), first
-                while row:
+        for (conv_id, turn_range), run in groupby(rows, itemgetter("conv_id", "range")):
+            row, number, whole = next(run), 0, turn_range == 0
+            if row["notice"]:
+                row, whole = next(run, None), False
+            while row:
+                transcript, first_turn = Transcript(expansion, trained_roles), row["turn"]
+                while row and (not transcript.n_turns or transcript.n_chars < segment_chars):
                     transcript.add_turn(row["role"], row["parts"] or ())
-                    row = next(run, None) if transcript.n_chars < segment_chars else None
-                yield {"conv_id": first["conv_id"], "first_turn": first["turn"], "segment": number}, transcript
+                    row = next(run, None)
+                whole = whole and row is None
+                yield {"conv_id": conv_id, "first_turn": first_turn, "segment": number, "whole": whole}, transcript
+                number += 1
 
     def segments(rows: Iterator[dict]) -> Iterator[dict]:
         for batch in batched(transcripts(rows), _ROWS_AT_ONCE):
@@ -90,8 +96,10 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         F.col(ident(parts_col)).alias("parts"),
     ).withColumn("range", F.expr(f"turn DIV {segment_turns}"))
-    order = ("conv_id", F.asc_nulls_last("turn"), "role", "parts")
-    return _streamed(rows.repartition("conv_id", "range").sortWithinPartitions(*order), segments, _SEGMENTS)
+    # A notice sorts ahead of a conversation's first range, and tells that task that there are turns elsewhere.
+    notices = rows.where("range IS DISTINCT FROM 0").selectExpr("conv_id", "0L AS range", "true AS notice").distinct()
+    rows = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "range")
+    return _streamed(rows.sortWithinPartitions("conv_id", "range", "turn", "role", "parts"), segments, _SEGMENTS)
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
@@ -99,28 +107,43 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers each turn's role and content, both followed by a line feed. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss mask. Comparing them with the source shows that nothing
-    was lost or misread. SHA-256 is sequential, so a conversation's segments stream through one task, one at a time.
+    was lost or misread.
+
+    A ``whole`` conversation is digested where it lies, so its text is not shuffled. SHA-256 is sequential, so the
+    segments of any other stream through one task, one at a time.
     """
+    reduced = _streamed(formatted, _digest_whole, f"{_SEGMENTS}, audit struct<{_AUDIT}>")
     order = ("conv_id", F.asc_nulls_last("first_turn"), "segment")
-    return _streamed(formatted.repartition("conv_id").sortWithinPartitions(*order), _digests, _AUDIT)
-
-
-def _digests(segments: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, run in groupby(segments, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments"), 0)
-        for segment in run:
-            for role, content in parse_turns(segment["text"]):
-                turns.update(f"{role}\n{content}\n".encode())
-                totals["n_turns"] += 1
-            for span in segment["loss_spans"]:
-                learned = unescape(segment["text"][span["start"] : span["end"]])
-                loss.update(learned.encode())
-                totals["loss_chars"] += len(learned)
-            totals["formatted_chars"] += len(segment["text"])
-            totals["n_tokens"] += segment["n_tokens"]
-            totals["n_attachments"] += len(segment["attachments"])
-        yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
+    audits = _streamed(reduced.repartition("conv_id").sortWithinPartitions(*order), _digest_rest, _AUDIT)
+    return audits.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+
+
+def _digest_whole(segments: Iterator[dict]) -> Iterator[dict]:
+    for segment in segments:
+        conv_id = segment["conv_id"]
+        yield {"conv_id": conv_id, "audit": _digest(conv_id, [segment])} if segment["whole"] else segment
+
+
+def _digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, audit), run in groupby(rows, itemgetter("conv_id", "audit")):
+        yield audit or _digest(conv_id, run)
+
+
+def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments"), 0)
+    for segment in segments:
+        for role, content in parse_turns(segment["text"]):
+            turns.update(f"{role}\n{content}\n".encode())
+            totals["n_turns"] += 1
+        for span in segment["loss_spans"]:
+            learned = unescape(segment["text"][span["start"] : span["end"]])
+            loss.update(learned.encode())
+            totals["loss_chars"] += len(learned)
+        totals["formatted_chars"] += len(segment["text"])
+        totals["n_tokens"] += segment["n_tokens"]
+        totals["n_attachments"] += len(segment["attachments"])
+    return {"conv_id": conv_id, "turns_sha256": turns.digest(), "loss_sha256": loss.digest(), **totals}
 
 
 def _streamed(df: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], returns: str) -> DataFrame:
