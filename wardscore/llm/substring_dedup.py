@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from wardscore.llm import parcels
 from wardscore.llm.frames import column, stow, stowed, unstow
 from wardscore.llm.words import VERBATIM, rolling_hashes, scramble, word_hashes
+from wardscore.session import materialize
 
 WINDOW = 20
 CHUNK_BYTES = 8 << 20
@@ -73,21 +74,21 @@ def remove_repeats(
     * ``repeats``: the maximal removed ranges of words, each with where its first window first occurs.
 
     A null text stays null and has no words. Rows without an id come after all others. Rows that share an id are
-    ordered by start alone, so identical rows get identical results and do not cut each other. A text of any length
-    is read whole. An empty table gives no rows. Other columns pass through, unless a new one replaces them by name.
+    ordered by start alone, so identical rows get identical results and do not cut each other, and any number of them
+    is spread over tasks. A text of any length is read whole. An empty table gives no rows. Other columns pass
+    through, unless a new one replaces them by name.
     """
     if window < 2:
         raise ValueError("A window needs at least two words")
     rows = stow(docs, doc=F.coalesce(column(id_col, "bigint"), F.lit(_NO_ID)), text=column(text_col, "string"))
     rows = rows.withColumns({"text": column("text", "binary"), stowed(text_col): F.lit("")})
-    size = rows.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / chunk_bytes))
+    rows, parts = _deal(rows, chunk_bytes)
     results = StructType.fromDDL(_RESULTS)
-    schema = StructType([*rows.drop("doc").schema, *results])
+    schema = StructType([*rows.drop("doc", "draw").schema, *results])
     search = _AnchorSearch(window, parts, to_arrow_schema(schema))
 
     def chunks() -> GroupedData:
-        return rows.withColumn("chunk", F.pmod(F.xxhash64("doc", "text"), F.lit(parts))).groupBy("chunk")
+        return rows.withColumn("chunk", F.pmod("draw", F.lit(parts))).drop("draw").groupBy("chunk")
 
     def in_buckets(step: Callable, sent: DataFrame) -> DataFrame:
         return search.post.deliver(sent).applyInArrow(lambda received: step(received), parcels.SCHEMA)
@@ -102,6 +103,21 @@ def remove_repeats(
     return unstow(cut.withColumn(stowed(text_col), column("text", "string")), results.names)
 
 
+def _deal(rows: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """Give each row a ``draw`` that picks its chunk, and return the number of chunks too.
+
+    No hash of the content can part identical rows. Where those would swell a chunk, the draws come from row numbers
+    instead, and are checkpointed so that every step and every rerun of a task sees the same ones.
+    """
+    rows = rows.withColumn("draw", F.xxhash64("doc", "text"))
+    row_bytes = F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES
+    copies = rows.groupBy("draw", row_bytes.alias("bytes")).count()
+    size, swelling = copies.selectExpr("sum(count * bytes)", "max((count - 1) * bytes)").fillna(0).first()
+    if swelling > chunk_bytes:
+        rows = materialize(rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    return rows, max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / chunk_bytes))
+
+
 class _Chunk:
     """The words of a chunk's documents, numbered through in an order that a rerun of the task finds again."""
 
