@@ -155,6 +155,19 @@ def test_auroc_counts_ties_half(spark):
     assert metrics.auroc(df.where("label = 1"), "label", "score").first() == (3, 0, None)
 
 
+def test_auroc_of_groups_that_span_batches_and_tasks(spark, as_if_large, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    draw, groups = random.Random(1), [("a", 1), ("a", None), (None, 1), (None, None)]
+    rows = [(*draw.choice(groups), draw.randrange(2), float(draw.randrange(60))) for _ in range(600)]
+    df = small_table(spark, rows, "shop string, year int, label int, score double")
+    expected = {
+        group: pairwise_auroc(*np.array([row[2:] for row in rows if row[:2] == group]).T) for group in groups
+    }
+    areas = metrics.auroc(df, "label", "score", ["shop", "year"]).collect()
+    assert {(row.shop, row.year): row.auroc for row in areas} == pytest.approx(expected, abs=1e-12)
+    assert metrics.auroc(df.where("label = 2"), "label", "score").collect() == [(0, 0, None)]
+
+
 def test_auroc_and_its_bounds_with_outliers_and_heavy_ties(spark, as_if_large):
     rng = random.Random(0)
     labels = [int(rng.random() < 0.4) for _ in range(6000)]

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscore.functions.sql import ident
@@ -34,11 +36,16 @@ def auroc(df: DataFrame, label: str, score: str, group: Sequence[str] = ()) -> D
     """Return ``positives``, ``negatives`` and ``auroc``, which is null if a class is lacking.
 
     The area is the share of positive-negative pairs in which the positive scores higher, a tie counting
-    half. It comes from running counts over the distinct scores; no pair is ever formed.
+    half. No pair is ever formed. The distinct scores are sorted once, each batch of them counts the wins within
+    itself, and only the batches' subtotals meet in a window.
     """
-    wins = "sum(positives * (negatives_before + negatives / 2D))"
+    levels = _class_counts(df, label, score, group).orderBy(*group, "threshold")
+    schema = levels.withColumn("wins", F.lit(0.0)).schema
+    runs = levels.mapInArrow(lambda batches: (_subtotals(batch, len(group)) for batch in batches), schema)
+    lower = Window.partitionBy(*group or [F.lit(0)]).orderBy("threshold").rowsBetween(Window.unboundedPreceding, -1)
+    wins = "sum(wins + double(positives) * coalesce(negatives_before, 0))"
     return (
-        _score_levels(df, label, score, group)
+        runs.withColumn("negatives_before", F.sum("negatives").over(lower))
         .groupBy(*group)
         .agg(
             F.expr("coalesce(sum(positives), 0) AS positives"),
@@ -100,8 +107,25 @@ def best_threshold(df: DataFrame, label: str, score: str, group: Sequence[str])
 
 
 def _score_levels(df: DataFrame, label: str, score: str, group: Sequence[str]) -> DataFrame:
-    """Count both classes at, below and over all distinct scores. Equal scores merge before the shuffle."""
-    levels = df.groupBy(*group, F.expr(f"double({ident(score)}) + 0D AS threshold")).agg(
+    """Count both classes at, below and over all distinct scores."""
+    return running_totals(_class_counts(df, label, score, group), group, ["threshold"], ["positives", "negatives"])
+
+
+def _class_counts(df: DataFrame, label: str, score: str, group: Sequence[str]) -> DataFrame:
+    """Count both classes at each distinct score. Equal scores merge before the shuffle."""
+    return df.groupBy(*group, F.expr(f"double({ident(score)}) + 0D AS threshold")).agg(
         F.expr(f"count_if({ident(label)} = 1) AS positives"), F.expr(f"count_if({ident(label)} = 0) AS negatives")
     )
-    return running_totals(levels, group, ["threshold"], ["positives", "negatives"])
+
+
+def _subtotals(levels: pa.RecordBatch, n_keys: int) -> pa.RecordBatch:
+    """Reduce each group's run of sorted class counts to its lowest score, its totals and the wins within it."""
+    opens = np.arange(len(levels)) == 0
+    for key in levels.columns[:n_keys]:
+        opens[1:] |= np.diff(key.dictionary_encode(null_encoding="encode").indices.to_numpy()) != 0
+    starts = np.flatnonzero(opens)
+    positives, negatives = levels["positives"].to_numpy(), levels["negatives"].to_numpy()
+    before = np.cumsum(negatives) - negatives
+    wins = positives * (before - before[starts][np.cumsum(opens) - 1] + negatives / 2)
+    sums = [pa.array(np.add.reduceat(amounts, starts)) for amounts in (positives, negatives, wins)]
+    return pa.record_batch([*levels.take(starts).columns[: n_keys + 1], *sums], names=[*levels.column_names, "wins"])
