@@ -21,6 +21,7 @@ def assert_same_rows(result, sql, data_dir):
         (jobs.benchmark_overlaps, jobs_sql.BENCHMARK_OVERLAPS),
         (jobs.quality_verdicts, jobs_sql.QUALITY_MEASURES),
         (jobs.license_labels, jobs_sql.LICENSE_PHRASES),
+        (jobs.benchmark_rankings, jobs_sql.BENCHMARK_RANKINGS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )

@@ -1,19 +1,22 @@
 """Carrying a caller's columns through an operator, and keeping results between its steps."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from wardscore.functions.sql import ident
+from wardscore.operators.ordering import running_totals
 from wardscore.session import materialize, shared_folder
 
 _STOWED = "stowed_"
+_ITEM_BYTES = 32
 
 
 def column(name: str, kind: str) -> Column:
@@ -69,6 +72,30 @@ def batched(compute: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(over_batch, spark_type)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, so that executors need no copy of the package."""
+
+    class Parcelled:
+        def __reduce__(self):
+            return cloudpickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcelled())
+
+
+def item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """Fetch the distinct rows of ``item_id`` and ``text`` in one or more blocks of ``block_bytes`` plus one item."""
+    size = f"bigint(length(text)) + coalesce(octet_length(string(item_id)), 0) + {_ITEM_BYTES}"
+    items = items.distinct().selectExpr("*", f"{size} AS bytes", "0L AS block")
+    last_block = (items.agg(F.sum("bytes")).first()[0] or 0) // block_bytes
+    if last_block:
+        offsets = running_totals(items, [], ["item_id", "text"], ["bytes"])
+        items = materialize(offsets.withColumn("block", F.expr(f"bytes_before DIV {block_bytes}")))
+    for number in range(last_block + 1):
+        block = items.where(F.col("block") == number).select("item_id", "text").toArrow()
+        if len(block) or not number:
+            yield block
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df``, and free the shuffles that made it now rather than at some later garbage collection."""
     settled = materialize(df)

@@ -15,6 +15,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of some of the documents: 1 for good and 0 for bad."""
+    return read_table(spark, data_dir, "labels", {"doc_id": "bigint", "quality": "int"})
+
+
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of the crawled pages."""
     return read_table(spark, data_dir, "pages", {"page_id": "bigint", "url": "string"})

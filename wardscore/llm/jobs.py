@@ -3,22 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardscore.llm.alignment import align_tokens, count_links, link_support
 from wardscore.llm.chat import audit_conversations, format_conversations, text_parts
 from wardscore.llm.decontamination import find_contamination
 from wardscore.llm.frames import text_or_empty, utf8
-from wardscore.llm.inputs import read_benchmark, read_documents
+from wardscore.llm.inputs import read_benchmark, read_documents, read_labels
 from wardscore.llm.licenses import scan_licenses
 from wardscore.llm.near_dedup import near_duplicate_groups
 from wardscore.llm.packing import pack_sequences
 from wardscore.llm.quality import judge_quality
+from wardscore.llm.quality_classifier import score_quality, train_quality_model
+from wardscore.llm.search import rank_documents
 from wardscore.llm.sharding import assign_shards, place, regular_tree
 from wardscore.llm.substring_dedup import remove_repeats
 from wardscore.llm.token_counts import count_tokens, load_vocabulary
+from wardscore.llm.tokenizer_pair import TokenizerPair
 from wardscore.llm.url_filter import ALLOW, BLOCK, filter_urls, train_url_model
 from wardscore.llm.words import verbatim_words
-from wardscore.session import spread_if_small
+from wardscore.session import materialize, spread_if_small
 
 SHARDS = 8
+QUALITY_THRESHOLD = 0.3
+IS_HELD_OUT = "crc32(binary(string(doc_id))) % 5 <=> 0"
 
 # The standing decisions on sites, as host and path.
 URL_RULES = {
@@ -101,3 +107,26 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes, joined by commas."""
     joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
     return scan_licenses(read_documents(spark, data_dir)).drop("matches").withColumns(joined)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the corpus."""
+    docs = spread_if_small(read_documents(spark, data_dir), ["doc_id"])
+    aligned = align_tokens(docs, TokenizerPair.from_folder(tokenizer_dir), with_tokens=False)
+    digest = F.expr("if(n_groups > 0, sha2(groups, 256), '')")
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    supported = link_support(aligned, count_links(aligned))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
+    """Each document's learned quality score. The labels of a fifth of the ids are held out, for measuring it."""
+    docs = spread_if_small(read_documents(spark, data_dir), ["doc_id"])
+    model = train_quality_model(docs, read_labels(spark, data_dir).where(f"NOT ({IS_HELD_OUT})"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", F.expr(IS_HELD_OUT).alias("held_out"), "score", predicted)
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The documents that match each benchmark item best, which also finds reworded copies of it."""
+    return rank_documents(read_documents(spark, data_dir), read_benchmark(spark, data_dir), k)

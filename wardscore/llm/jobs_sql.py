@@ -100,3 +100,19 @@ SELECT page_id, host, path, arg_max(site || folder, length(site || folder)) AS r
 FROM urls LEFT JOIN rules ON (host = site OR ends_with(host, '.' || site)) AND starts_with(path, folder)
 GROUP BY ALL
 """
+
+BENCHMARK_RANKINGS = f"""
+WITH words AS (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM documents),
+asked AS (SELECT item_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS size, count(*) AS total FROM words),
+norms AS (SELECT doc_id, 25 + 75 * count(*) * size // total AS m FROM words, corpus GROUP BY doc_id, size, total),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * size + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, size),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

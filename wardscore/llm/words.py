@@ -7,10 +7,13 @@ import string
 from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardscore.llm.ragged import cut_bytes, edges_of, sizes_of
+
 Span = tuple[int, int]
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -27,6 +30,13 @@ class WordRule:
     def split(self, text: bytes) -> list[bytes]:
         return text.translate(self._table).split()
 
+    def split_all(self, texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """Return the words of all texts side by side, and how many each text has."""
+        joined = b" ".join(texts)
+        starts, ends = self.bounds(joined).T
+        words = cut_bytes(joined.translate(self._table).translate(None, b" "), edges_of(ends - starts))
+        return words, np.diff(np.searchsorted(starts, edges_of(sizes_of(texts) + 1)))
+
     def bounds(self, text: bytes) -> np.ndarray:
         """Return each word's first byte and the byte after its last, as two columns."""
         inside = np.frombuffer(b" " + text.translate(self._table) + b" ", np.uint8) != ord(" ")
