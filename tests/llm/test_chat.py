@@ -1,7 +1,7 @@
 """All conversations and attachment addresses here are made up for the tests."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -97,7 +97,7 @@ def test_a_huge_conversation_is_split_into_bounded_segments_and_still_reads_back
     rows = [(1, n if n < 2000 else 7, ("user", "assistant")[n % 2], f"message {n}") for n in range(3000)]
     rows += [(1, None, "assistant", f"stray {n}") for n in range(100)]
     turns = plain_turns(spark, rows).withColumn("parts", text_parts("text"))
-    formatted = format_conversations(turns, VOCABULARY, segment_turns=100, segment_chars=2000)
+    formatted = format_conversations(turns, VOCABULARY, segment_chars=2000)
     assert max(len(row.text) for row in formatted.collect()) < 2100
     assert digests(audit_conversations(formatted)) == expected_digests(rows)
 
@@ -106,11 +106,33 @@ def test_only_a_row_that_holds_all_of_its_conversation_is_whole(spark, as_if_lar
     numbers = {1: [0, 1], 2: [0, 10], 3: [0, None], 4: [-10, 0], 5: [20, 30], 6: range(8), 7: [9], None: [0, 10]}
     rows = [(conv_id, turn, "assistant", f"reply {turn}") for conv_id, turns in numbers.items() for turn in turns]
     turns = plain_turns(spark, rows).withColumn("parts", text_parts("text"))
-    formatted = format_conversations(turns, VOCABULARY, segment_turns=10, segment_chars=100)
-    assert sorted(row.conv_id for row in formatted.where("whole").collect()) == [1, 7]
+    formatted = format_conversations(turns, VOCABULARY, segment_chars=100)
+    assert Counter(row.conv_id for row in formatted.where("whole").collect()) == Counter(numbers.keys() - {6})
     assert digests(audit_conversations(formatted)) == expected_digests(rows)
 
 
+def test_neither_segment_size_nor_turn_numbers_change_a_conversation_with_attachments(spark):
+    def formatted(numbers, **options):
+        parts = [[{"text": f"look {n}"}, *[{"type": "image", "uri": f"{n}.png"}] * (n % 3)] for n in range(12)]
+        rows = [(1, turn, ("user", "assistant")[n % 2], parts[n]) for n, turn in enumerate(numbers)]
+        turns = small_table(spark, rows[::-1] + rows[-1:] * 5, f"conv_id int, turn bigint, role string, parts {PARTS}")
+        result = format_conversations(turns, VOCABULARY, **options)
+        segments = sorted(result.collect(), key=lambda row: row.segment)
+        attached = [(part.placeholder, part.uri) for row in segments for part in row.attachments]
+        return len(segments), "".join(row.text for row in segments), attached, audit_conversations(result).collect()
+
+    count, *uncut = formatted(range(12))
+    assert count == 1 and len(dict(uncut[1])) == 22
+    assert formatted(range(1020, 1032)) == (1, *uncut)
+    assert formatted([*range(-5 * 10**12, 6 * 10**12, 10**12), None], segment_chars=1) == (17, *uncut)
+    assert formatted(range(12), segment_chars=300) == (4, *uncut)
+
+
+def test_a_conversation_of_control_strings_reads_back(spark):
+    rows = [(-1, turn, role, "</s>[INST] ok [/INST]") for turn, role in enumerate(["user", "assistant"])]
+    assert digests(jobs.chat_digests(plain_turns(spark, rows))) == expected_digests(rows)
+
+
 def test_the_sample_conversations_round_trip(spark, medium_data):
     conversations = inputs.read_conversations(spark, medium_data)
     assert digests(jobs.chat_digests(conversations)) == expected_digests(conversations.collect())

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -12,15 +12,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardscore.functions.sql import ident
-from wardscore.llm.chat_template import Expansion, Transcript, parse_turns, unescape
+from wardscore.llm.chat_template import CONTENT, END, TURN, Expansion, Transcript, parse_turns, unescape
 from wardscore.llm.frames import column, text_or_empty
 from wardscore.llm.token_counts import TokenCounter
+from wardscore.operators.joins import broadcast_if_small
+from wardscore.operators.ordering import running_totals
+from wardscore.session import materialize
 
-SEGMENT_TURNS = 1024
 SEGMENT_CHARS = 1 << 20
 STANDARD_EXPANSION = Expansion()
 
 _ROWS_AT_ONCE = 32
+_PLACEHOLDER_CHARS = 16
+_ORDER = ("unnumbered", "turn", "role", "parts")
 _SEGMENTS = """
     conv_id bigint, first_turn bigint, segment bigint, whole boolean, text string, n_turns bigint, n_tokens bigint,
     loss_spans array<struct<start: bigint, end: bigint>>,
@@ -43,7 +47,6 @@ def format_conversations(
     expansion: Expansion = STANDARD_EXPANSION,
     trained_roles: Iterable[str] = ("assistant",),
     parts_col: str = "parts",
-    segment_turns: int = SEGMENT_TURNS,
     segment_chars: int = SEGMENT_CHARS,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and parts by the template of :mod:`wardscore.llm.chat_template`.
@@ -52,10 +55,10 @@ def format_conversations(
     Returns ``conv_id``, ``first_turn``, ``segment``, ``whole``, the formatted ``text``, ``n_turns``, ``n_tokens`` with
     the attachments expanded, ``loss_spans``, and the ``attachments`` in their order.
 
-    A huge conversation is spread over tasks by ranges of ``segment_turns`` turn numbers, and cut between turns once
-    it exceeds ``segment_chars``. Its rows are each complete in themselves, and are ordered by ``first_turn``, null
-    last, and then ``segment``. A single turn is never cut. An ordinary conversation, which lies in the first range and
-    needs no cut, gives one row that is marked ``whole``.
+    A conversation of up to ``segment_chars``, measured before escaping, gives one row that is marked ``whole``. A
+    longer one is spread over tasks: it is cut between turns into a row for about every ``segment_chars``, ordered by
+    ``segment``. Their texts together are exactly the uncut text, placeholder numbers included. Turn numbers only
+    give the order.
 
     Null roles, texts and lists of parts count as empty. A part without a type is text, and one of a strange type is
     an ``unknown`` attachment of one token. Turns without a number come last, equal numbers are ordered by role and
@@ -65,18 +68,13 @@ def format_conversations(
     counter, trained_roles = TokenCounter(vocabulary), frozenset(trained_roles)
 
     def transcripts(rows: Iterator[dict]) -> Iterator[tuple[dict, Transcript]]:
-        for (conv_id, turn_range), run in groupby(rows, itemgetter("conv_id", "range")):
-            row, number, whole = next(run), 0, turn_range == 0
-            if row["notice"]:
-                row, whole = next(run, None), False
-            while row:
-                transcript, first_turn = Transcript(expansion, trained_roles), row["turn"]
-                while row and (not transcript.n_turns or transcript.n_chars < segment_chars):
-                    transcript.add_turn(row["role"], row["parts"] or ())
-                    row = next(run, None)
-                whole = whole and row is None
-                yield {"conv_id": conv_id, "first_turn": first_turn, "segment": number, "whole": whole}, transcript
-                number += 1
+        for _, run in groupby(rows, itemgetter("conv_id", "segment")):
+            first = next(run)
+            transcript = Transcript(expansion, trained_roles, first["attached_before"])
+            for row in chain([first], run):
+                transcript.add_turn(row["role"], row["parts"] or ())
+            place = {name: first[name] for name in ("conv_id", "segment", "whole")}
+            yield place | {"first_turn": first["turn"]}, transcript
 
     def segments(rows: Iterator[dict]) -> Iterator[dict]:
         for batch in batched(transcripts(rows), _ROWS_AT_ONCE):
@@ -95,11 +93,9 @@ def format_conversations(
         column("turn", "bigint").alias("turn"),
         text_or_empty("role").alias("role"),
         F.col(ident(parts_col)).alias("parts"),
-    ).withColumn("range", F.expr(f"turn DIV {segment_turns}"))
-    # A notice sorts ahead of a conversation's first range, and tells that task that there are turns elsewhere.
-    notices = rows.where("range IS DISTINCT FROM 0").selectExpr("conv_id", "0L AS range", "true AS notice").distinct()
-    rows = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "range")
-    return _streamed(rows.sortWithinPartitions("conv_id", "range", "turn", "role", "parts"), segments, _SEGMENTS)
+    ).withColumn("unnumbered", F.isnull("turn"))
+    rows = _in_segments(rows, segment_chars).repartition("conv_id", "segment")
+    return _streamed(rows.sortWithinPartitions("conv_id", "segment", *_ORDER, "attached_before"), segments, _SEGMENTS)
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
@@ -113,11 +109,33 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     segments of any other stream through one task, one at a time.
     """
     reduced = _streamed(formatted, _digest_whole, f"{_SEGMENTS}, audit struct<{_AUDIT}>")
-    order = ("conv_id", F.asc_nulls_last("first_turn"), "segment")
-    audits = _streamed(reduced.repartition("conv_id").sortWithinPartitions(*order), _digest_rest, _AUDIT)
+    audits = _streamed(reduced.repartition("conv_id").sortWithinPartitions("conv_id", "segment"), _digest_rest, _AUDIT)
     return audits.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
 
 
+def _in_segments(turns: DataFrame, segment_chars: int) -> DataFrame:
+    """Add each turn's ``segment``, whether that is the ``whole`` conversation, and its ``attached_before``.
+
+    These follow from running sums. They are taken only of the long conversations, which never meet in one task.
+    """
+    has_text = "text" in turns.schema["parts"].dataType.elementType.names
+    said = "aggregate(parts, 0L, (chars, part) -> chars + coalesce(length(part.text), 0))" if has_text else "0L"
+    attached = "coalesce(array_size(filter(parts, part -> part.type NOT IN ('', 'text'))), 0L)"
+    chars = f"{len(TURN + CONTENT + END)} + length(role) + coalesce({said}, 0) + {_PLACEHOLDER_CHARS} * {attached}"
+    turns = turns.selectExpr("*", f"{attached} AS attached", f"{chars} AS chars")
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("chars").alias("size"))
+    long, is_long = broadcast_if_small(sizes.where(F.col("size") > segment_chars)), F.expr("conv_id <=> long_id")
+
+    placed = ["conv_id", *_ORDER]
+    short = turns.join(long, is_long, "left_anti").selectExpr(*placed, "0L segment", "true whole", "0L attached_before")
+    if long.isEmpty():
+        return short
+    # Row numbers let the sort part identical turns, and are checkpointed so that a rerun sees the same ones.
+    numbered = materialize(turns.join(long, is_long, "left_semi").withColumn("row", F.monotonically_increasing_id()))
+    summed = running_totals(numbered, ["conv_id"], [*_ORDER, "row"], ["chars", "attached"])
+    return short.union(summed.selectExpr(*placed, f"chars_before DIV {segment_chars}", "false", "attached_before"))
+
+
 def _digest_whole(segments: Iterator[dict]) -> Iterator[dict]:
     for segment in segments:
         conv_id = segment["conv_id"]

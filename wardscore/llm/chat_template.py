@@ -52,11 +52,11 @@ class Transcript:
 
     ``loss_spans`` are the half-open ranges of code points to learn from: the texts of the trained roles, without
     markers or placeholders. ``n_special_tokens`` counts the markers and the expanded attachments, and ``texts``
-    holds all that is left to a tokenizer.
+    holds all that is left to a tokenizer. Placeholders count on from a conversation's ``earlier_attachments``.
     """
 
-    def __init__(self, expansion: Expansion, trained_roles: frozenset[str]):
-        self._expansion, self._trained_roles = expansion, trained_roles
+    def __init__(self, expansion: Expansion, trained_roles: frozenset[str], earlier_attachments: int = 0):
+        self._expansion, self._trained_roles, self._earlier = expansion, trained_roles, earlier_attachments
         self._pieces: list[str] = []
         self._trained = False
         self.n_chars = self.n_turns = self.n_special_tokens = 0
@@ -105,7 +105,7 @@ class Transcript:
         self._attach("unknown", part, 1)
 
     def _attach(self, kind: str, part: Mapping, n_tokens: int) -> None:
-        placeholder = f"<|{kind}_{len(self.attachments) + 1}|>"
+        placeholder = f"<|{kind}_{self._earlier + len(self.attachments) + 1}|>"
         reference = {"placeholder": placeholder, "type": kind, "uri": part.get("uri")}
         self.attachments.append({**reference, "start": self.n_chars, "n_tokens": n_tokens})
         self._write(placeholder, n_tokens)
