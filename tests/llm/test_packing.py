@@ -85,6 +85,25 @@ def test_odd_rows_and_a_swollen_group(spark, settings):
     assert sorted(piece.doc_id for piece in pieces if piece.sequence_id is None) == [1, 2, 3]
 
 
+def test_the_packed_table_equals_brute_force(spark):
+    draw = random.Random(3)
+    lengths = [draw.randint(1, draw.choice([300, 8192])) for _ in range(200)]
+    expected = [
+        (item, 0, lengths[item], number, sum(lengths[i] for i in items[:place]), sum(lengths[i] for i in items), size)
+        for number, (size, items) in enumerate(brute_force(lengths, COSTS))
+        for place, item in enumerate(items)
+    ]
+    assert sorted(pack_sequences(lengths_table(spark, enumerate(lengths))).collect()) == sorted(expected)
+
+
+def test_repeated_rows_spread_evenly_and_pack_alike_under_any_partitioning(spark):
+    docs = spark.range(60_000).selectExpr("least(id, 20000) AS doc_id", "1 + least(id, 20000) * 37 % 900 AS n_tokens")
+    pieces = sorted(pack_sequences(docs).collect())
+    sizes = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert (len(pieces), len(sizes)) == (60_000, 6) and max(sizes.values()) < 1.03 * min(sizes.values())
+    assert sorted(pack_sequences(docs.repartition(5)).collect()) == pieces
+
+
 def test_every_text_takes_at_least_its_end_token(spark):
     pieces = jobs.pack_documents(documents(spark, enumerate(ODD_TEXTS))).collect()
     checked_capacities(pieces)

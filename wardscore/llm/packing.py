@@ -2,8 +2,9 @@
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def pack_sequences(
 
     A document is cut only if it exceeds the longest sequence, into pieces of that length and a rest. Pieces are dealt
     by a hash into groups of about ``group_pieces``, and each group is packed by :func:`best_fit` on its own. Every
-    group has the corpus's mix of lengths, so this wastes about one short sequence per group.
+    group has the corpus's mix of lengths, so this wastes about one short sequence per group. Identical pieces are
+    counted and dealt to the following groups in turn. So the result depends on the rows alone, not on their layout.
 
     Returns one row per piece: ``doc_id``, ``token_start`` and ``n_tokens`` say what it is, ``sequence_id`` and
     ``sequence_offset`` where it goes, and ``sequence_tokens`` and ``capacity`` how full that sequence is. Sequence
@@ -50,15 +52,19 @@ def pack_sequences(
         .selectExpr("doc_id", "token_start", f"least(length - token_start, {longest}) AS n_tokens")
     )
     groups = max(math.ceil(pieces.count() / group_pieces), 1)
-
-    def pack_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = key[0].as_py() << 32
-        for lot in _lots(batches, 2 * group_pieces):
-            yield from _place(lot, costs, first_id).to_batches()
-            first_id += len(lot)
-
-    grouped = pieces.where("n_tokens > 0").withColumn("group", F.pmod(F.xxhash64(*_PIECE), F.lit(groups)))
-    placed = grouped.groupBy("group").applyInArrow(pack_group, ", ".join(f"{n} bigint" for n in _PIECE + _PLACE))
+    dealt = (
+        pieces.where("n_tokens > 0")
+        .groupBy(*_PIECE)
+        .count()
+        .selectExpr("*", f"explode(sequence(0L, least(count, {groups}) - 1)) AS turn")
+        .selectExpr(
+            *_PIECE,
+            f"(pmod(xxhash64({', '.join(_PIECE)}), {groups}) + turn) % {groups} AS group",
+            f"(count - turn + {groups - 1}) DIV {groups} AS copies",
+        )
+    )
+    schema = ", ".join(f"{name} bigint" for name in _PIECE + _PLACE)
+    placed = dealt.groupBy("group").applyInArrow(lambda group: _place(group, costs), schema)
     return placed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
 
 
@@ -93,20 +99,9 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[i
     return [(downsized(items), items) for items in bins]
 
 
-def _lots(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """Gather a group whole, or in several lots if very many identical rows have swollen it."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= limit:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _place(pieces: pa.Table, costs: Mapping[int, float], first_id: int) -> pa.Table:
-    pieces = pieces.select(_PIECE).sort_by([(name, "ascending") for name in _PIECE])
+def _place(group: pa.Table, costs: Mapping[int, float]) -> pa.Table:
+    group, first_id = group.sort_by([(name, "ascending") for name in _PIECE]), group["group"][0].as_py() << 32
+    pieces = group.select(_PIECE).take(np.arange(len(group)).repeat(group["copies"].to_numpy()))
     lengths = pieces["n_tokens"].to_pylist()
     places = [()] * len(lengths)
     for sequence_id, (capacity, items) in enumerate(best_fit(lengths, costs), first_id):
