@@ -4,23 +4,22 @@ The normalised test items form a generalised suffix automaton. Each document's w
 gives at every word the longest run that some item holds. The corpus is never shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.llm.frames import batched, column, stow, stowed, unstow, utf8
-from wardscore.llm.suffix_automaton import SuffixAutomaton
+from wardscore.llm.frames import batched, column, item_blocks, share, stow, stowed, unstow, utf8
+from wardscore.llm.suffix_automaton import NONE, ROOT, SuffixAutomaton, compact
 from wardscore.llm.words import ALPHANUMERIC, merge_spans
-from wardscore.operators.ordering import running_totals
 from wardscore.session import materialize
 
 WINDOW = 13
 COVERAGE_PERCENT = 5
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 48 << 20
 
-_ITEM_BYTES = 32
 _FINDINGS = {
     "n_words": "bigint",
     "n_hit": "bigint",
@@ -30,8 +29,6 @@ _FINDINGS = {
 }
 _NOTHING_YET = {"longest_match": 0, "item_ids": [], "spans": []}
 
-Item = tuple[str | None, bytes]
-
 
 def find_contamination(
     docs: DataFrame,
@@ -52,8 +49,9 @@ def find_contamination(
     * ``spans``: the maximal ranges of hit words;
     * ``contaminated``: some words are hit, and at least ``coverage_percent`` of all.
 
-    The benchmark is measured, and sent to the tasks in blocks of ``block_bytes`` plus at most one item. An automaton
-    takes about a hundred times its block in memory, and each further block one more pass over the corpus.
+    The benchmark is measured first. Up to ``block_bytes`` of it form one automaton, which takes about eight times as
+    much memory in each task, and the corpus is scanned once. Each further block would take another scan and a
+    checkpoint of the corpus, so raise the bound as far as the memory allows.
 
     Null texts have no words, on either side. An item without an id hits words but is not listed, and repeated items
     count once. Each row is judged on its whole text alone, so repeated rows get equal results.
@@ -81,41 +79,51 @@ def decontaminate(
 
 
 class _Matcher:
-    """The automaton of one block of items, with the windows that end in each of its states."""
+    """The automaton of one block of items, with the windows that end in each of its states.
+
+    Windows are numbered by state and width. A state's first one starts a chain that runs through its others and then
+    through those of its suffixes, of which there is at most one for each width.
+    """
 
-    def __init__(self, items: Sequence[Item], window: int):
-        texts = [ALPHANUMERIC.split(text) for _, text in items]
-        self._automaton = automaton = SuffixAutomaton(texts)
-        owners: dict[int, dict[int, set]] = defaultdict(dict)
-        for (item_id, _), words in zip(items, texts, strict=True):
+    def __init__(self, items: pa.Table, window: int):
+        self._item_ids, texts = items["item_id"].to_pylist(), items["text"].to_pylist()
+        self._automaton = automaton = SuffixAutomaton(map(ALPHANUMERIC.split, texts))
+        keys, owners = array("q"), array("i")
+        for item, words in enumerate(map(ALPHANUMERIC.split, texts)):
             width = min(window, len(words))
-            for state in automaton.windows(words, width):
-                owners[state].setdefault(width, set()).add(item_id)
-
-        # A state inherits the windows of its suffixes, of which there is at most one for each width.
-        self._owners: list[set[str]] = []
-        self._windows: list[tuple[tuple[int, int], ...]] = [()] * len(automaton.links)
-        for state in sorted(range(1, len(automaton.links)), key=automaton.lengths.__getitem__):
-            self._windows[state] = self._windows[automaton.links[state]]
-            for width, item_ids in owners.get(state, {}).items():
-                self._windows[state] += ((width, len(self._owners)),)
-                self._owners.append(item_ids - {None})
+            keys.extend({state << 32 | width for state in automaton.windows(words, width)})
+            owners.extend([item] * (len(keys) - len(owners)))
+        order = np.argsort(keys)
+        windows, starts = np.unique(np.asarray(keys)[order], return_index=True)
+        self._owners, self._owner_starts = compact(np.asarray(owners)[order]), compact(np.append(starts, len(order)))
+
+        states, links = windows >> 32, np.maximum(automaton.links, ROOT)
+        firsts, opens = np.full(len(links), NONE), np.diff(states, prepend=NONE, append=NONE) != 0
+        firsts[states[opens[:-1]]] = np.flatnonzero(opens[:-1])
+        holders = np.where(firsts == NONE, links, np.arange(len(links)))
+        while (holders != holders[holders]).any():
+            holders = holders[holders]
+        self._firsts, self._widths = compact(firsts[holders]), compact(windows & 0xFFFFFFFF)
+        self._nexts = compact(np.where(opens[1:], firsts[holders[links[states]]], np.arange(len(states)) + 1))
 
     def scan(self, text: bytes, earlier: dict | None = None) -> tuple:
         """Return the findings of this block and the earlier ones, and the text without its hits if it has any."""
         earlier = earlier or _NOTHING_YET
         words = ALPHANUMERIC.split(text)
         longest, spans = earlier["longest_match"], [(span["start"], span["end"]) for span in earlier["spans"]]
-        windows, seen = self._windows, set()
+        firsts, seen = self._firsts, set()
         for end, length, state in self._automaton.matches(words):
             if length > longest:
                 longest = length
-            for width, window in windows[state]:
-                if width <= length:
-                    spans.append((end - width, end))
+            window = firsts[state]
+            while window != NONE:
+                if self._widths[window] <= length:
+                    spans.append((end - self._widths[window], end))
                     seen.add(window)
-        spans = merge_spans(spans)
-        item_ids = sorted(set(earlier["item_ids"]).union(*(self._owners[window] for window in seen)))
+                window = self._nexts[window]
+        spans, starts = merge_spans(spans), self._owner_starts
+        found = {self._item_ids[item] for window in seen for item in self._owners[starts[window] : starts[window + 1]]}
+        item_ids = sorted(found.union(earlier["item_ids"]) - {None})
         remainder = ALPHANUMERIC.cut(text, spans) if spans else None
         return len(words), sum(end - start for start, end in spans), longest, item_ids, spans, remainder
 
@@ -128,21 +136,11 @@ def _search(
     returns = ", ".join(f"{name} {kind}" for name, kind in {**_FINDINGS, "remainder": "binary"}.items())
     rows, text = stow(docs), utf8(stowed(text_col))
     carried = rows.columns
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        scan = batched(_Matcher(items, window).scan, returns)
+    items = benchmark.select(column("item_id", "string").alias("item_id"), utf8("text").alias("text"))
+    for number, block in enumerate(item_blocks(items, block_bytes)):
+        shared = share(docs.sparkSession, _Matcher(block, window))
+        scan = batched(lambda *row, matcher=shared: matcher.value.scan(*row), returns)
         rows, found = (materialize(rows), scan(text, "found")) if number else (rows, scan(text))
         rows = rows.select(*carried, F.explode(F.array(found)).alias("found"))
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= coverage_percent * F.col("n_words"))
     return rows.select(*carried, "found.*").withColumn("contaminated", contaminated)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Item]]:
-    """Yield all items, in at least one block."""
-    items = benchmark.select(column("item_id", "string").alias("item_id"), utf8("text").alias("text"))
-    items = items.selectExpr("*", f"bigint(length(text)) + {_ITEM_BYTES} AS bytes", "0L AS block")
-    last_block = (items.agg(F.sum("bytes")).first()[0] or 0) // block_bytes
-    if last_block:
-        offsets = running_totals(items, [], ["item_id", "text"], ["bytes"])
-        items = materialize(offsets.withColumn("block", F.expr(f"bytes_before DIV {block_bytes}")))
-    for block in range(last_block + 1):
-        yield [(row.item_id, bytes(row.text)) for row in items.where(F.col("block") == block).collect()]

@@ -1,77 +1,131 @@
 """A generalised suffix automaton: the smallest automaton that knows every run of words in a set of texts."""
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
-ROOT = 0
+import numpy as np
+
+from wardscore.llm.ragged import edges_of, sizes_of
+
+ROOT, NONE = 0, -1
+
+
+def compact(values: np.ndarray) -> array:
+    """Return 32-bit integers in the form that Python code indexes fastest."""
+    return array("i", values.astype(np.int32).tobytes())
 
 
 class SuffixAutomaton:
     """Each state stands for runs that end at the same places, which are suffixes of the longest of them.
 
     ``lengths`` holds that longest run's length, and ``links`` the state of the next shorter suffixes. There are at
-    most two states for each word of the texts.
+    most two states and three moves for each word of the texts. Words are numbered, and the moves lie in flat arrays,
+    sorted by state and word, so a word takes about 30 bytes in all.
     """
 
     def __init__(self, texts: Iterable[Sequence[bytes]]):
-        self.moves: list[dict[bytes, int]] = [{}]
-        self.links = [-1]
-        self.lengths = [0]
+        self._numbers: dict[bytes, int] = {}
+        builder = _Builder()
         for words in texts:
             state = ROOT
             for word in words:
-                state = self._extend(state, word)
+                state = builder.extend(state, self._numbers.setdefault(word, len(self._numbers)))
+        self.links, self.lengths = builder.links, builder.lengths
+        self._starts, self._labels, self._targets = builder.sorted_moves()
 
     def matches(self, words: Iterable[bytes]) -> Iterator[tuple[int, int, int]]:
         """Yield ``(end, length, state)`` of the longest known run that ends with each word, if there is one."""
-        moves, links, lengths = self.moves, self.links, self.lengths
-        known = moves[ROOT]
+        links, lengths, starts, labels, targets = self.links, self.lengths, self._starts, self._labels, self._targets
         state = length = 0
-        for end, word in enumerate(words, 1):
-            if word not in known:
+        for end, word in enumerate(map(self._numbers.get, words), 1):
+            if word is None:
                 state = length = 0
                 continue
-            while word not in moves[state]:
+            while state:
+                move = bisect_left(labels, word, starts[state], stop := starts[state + 1])
+                if move < stop and labels[move] == word:
+                    break
                 state = links[state]
                 length = lengths[state]
-            state = moves[state][word]
+            else:
+                # The root has a move for every word, so it needs no search.
+                move = word
+            state = targets[move]
             length += 1
             yield end, length, state
 
     def windows(self, words: Sequence[bytes], width: int) -> Iterator[int]:
         """Yield the state of each run of ``width`` words in one of the automaton's own texts."""
         state = ROOT
-        for end, word in enumerate(words, 1):
-            state = self.moves[state][word]
+        for end, word in enumerate(map(self._numbers.get, words), 1):
+            state = self._targets[bisect_left(self._labels, word, self._starts[state], self._starts[state + 1])]
             while self.lengths[self.links[state]] >= width:
                 state = self.links[state]
             if end >= width:
                 yield state
 
-    def _extend(self, last: int, word: bytes) -> int:
-        if word in self.moves[last]:
+
+class _Builder:
+    """The growing automaton. Most states only ever have one move, so only further ones take a dictionary."""
+
+    def __init__(self):
+        self.links, self.lengths = array("i", [NONE]), array("i", [0])
+        self._first_words, self._first_targets = array("i", [NONE]), array("i", [NONE])
+        self._further: dict[int, dict[int, int]] = {}
+
+    def extend(self, last: int, word: int) -> int:
+        """Return the state of the longest run of ``last`` followed by ``word``."""
+        if self._target(last, word) != NONE:
             return self._exact_target(last, word)
-        new, state = self._add({}, ROOT, self.lengths[last] + 1), last
-        while state >= 0 and word not in self.moves[state]:
-            self.moves[state][word] = new
+        new, state = self._add(ROOT, self.lengths[last] + 1), last
+        while state != NONE and self._target(state, word) == NONE:
+            self._point(state, word, new)
             state = self.links[state]
-        if state >= 0:
+        if state != NONE:
             self.links[new] = self._exact_target(state, word)
         return new
 
-    def _exact_target(self, state: int, word: bytes) -> int:
+    def sorted_moves(self) -> tuple[array, array, array]:
+        """Return where each state's moves start, their words and their targets."""
+        firsts, further = np.flatnonzero(np.asarray(self._first_words) != NONE), self._further
+        states = np.append(firsts, np.fromiter(further, np.int64).repeat(sizes_of(further.values())))
+        more_words = np.fromiter(chain.from_iterable(further.values()), np.int32)
+        more_targets = np.fromiter(chain.from_iterable(moves.values() for moves in further.values()), np.int32)
+        words = np.append(np.asarray(self._first_words)[firsts], more_words)
+        targets = np.append(np.asarray(self._first_targets)[firsts], more_targets)
+        order, starts = np.argsort(states << 32 | words), edges_of(np.bincount(states, minlength=len(self.links)))
+        return compact(starts), compact(words[order]), compact(targets[order])
+
+    def _exact_target(self, state: int, word: int) -> int:
         """Return the state whose longest run is that of ``state`` plus ``word``, splitting one off if need be."""
-        target = self.moves[state][word]
-        if self.lengths[target] == self.lengths[state] + 1:
+        target, length = self._target(state, word), self.lengths[state] + 1
+        if self.lengths[target] == length:
             return target
-        clone = self._add(dict(self.moves[target]), self.links[target], self.lengths[state] + 1)
+        clone = self._add(self.links[target], length, self._first_words[target], self._first_targets[target])
+        if target in self._further:
+            self._further[clone] = dict(self._further[target])
         self.links[target] = clone
-        while state >= 0 and self.moves[state].get(word) == target:
-            self.moves[state][word] = clone
+        while state != NONE and self._target(state, word) == target:
+            self._point(state, word, clone)
             state = self.links[state]
         return clone
 
-    def _add(self, moves: dict[bytes, int], link: int, length: int) -> int:
-        self.moves.append(moves)
+    def _target(self, state: int, word: int) -> int:
+        if self._first_words[state] == word:
+            return self._first_targets[state]
+        return self._further[state].get(word, NONE) if state in self._further else NONE
+
+    def _point(self, state: int, word: int, target: int) -> None:
+        if self._first_words[state] in (NONE, word):
+            self._first_words[state], self._first_targets[state] = word, target
+        else:
+            self._further.setdefault(state, {})[word] = target
+
+    def _add(self, link: int, length: int, word: int = NONE, target: int = NONE) -> int:
         self.links.append(link)
         self.lengths.append(length)
-        return len(self.moves) - 1
+        self._first_words.append(word)
+        self._first_targets.append(target)
+        return len(self.links) - 1
