@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -59,7 +60,9 @@ def test_matches_brute_force(spark):
     assert outcome(spark, rows) == brute_force(rows)
 
 
-def test_no_link_is_lost_if_all_share_one_bucket_and_nothing_is_broadcast(spark, as_if_large):
+def test_no_link_is_lost_in_one_bucket_with_small_lots_and_nothing_broadcast(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("wardscore.llm.near_dedup.LOT_SHINGLES", 2000)
+
     class OneBucket(Similarity):
         def summary(self, text):
             return *Similarity.summary(self, text)[:2], [0]
@@ -68,6 +71,51 @@ def test_no_link_is_lost_if_all_share_one_bucket_and_nothing_is_broadcast(spark,
     assert outcome(spark, rows, similarity=OneBucket()) == brute_force(rows)
 
 
+def templated_pages(count):
+    """Pages of 200 words from one template, with 12 slots of 10 values each."""
+    draw, template = random.Random(1), prose(7, 200)
+    return [
+        spaced([f"{word}{draw.randrange(10)}" if place % 16 == 9 else word for place, word in enumerate(template)])
+        for _ in range(count)
+    ]
+
+
+def verified_bytes(spark, rows):
+    """Check the groups of ``rows``, and return how much text was handed to exact comparisons."""
+    counter = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def links(self, text, other):
+            counter.add(len(text) + len(other))
+            return Similarity.links(self, text, other)
+
+        def links_among(self, texts, components):
+            counter.add(sum(map(len, texts)))
+            return Similarity.links_among(self, texts, components)
+
+    assert outcome(spark, rows, similarity=Counting()) == brute_force(rows)
+    return counter.value
+
+
+def test_templated_pages_travel_by_lots_and_not_by_pairs(spark):
+    pages = templated_pages(1000)
+    assert verified_bytes(spark, list(enumerate(pages))) < 60 * sum(map(len, pages))
+
+
+def test_many_texts_under_two_ids_do_not_multiply_comparisons(spark):
+    rows = [(number % 2, spaced(prose(number, 100))) for number in range(400)]
+    rows.append((1, rows[0][1] + " edited"))
+    assert verified_bytes(spark, rows) < 3 * len(rows[0][1])
+
+
+def test_rows_without_an_id_stay_and_of_repeated_rows_the_first_by_its_other_columns(spark):
+    rows = [(None, text, source) for text, source in zip("aabb", "wxyz", strict=True)]
+    rows += [(1, "c", "y"), (1, "c", "x"), (1, "d", "z"), (1, None, "w"), (2, "c", "w"), (3, "e", None)]
+    kept = drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string, source string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter(rows) - Counter([(1, "c", "y"), (2, "c", "w")])
+    assert not re.search(r"hashpartitioning\([^)]*text", kept._jdf.queryExecution().executedPlan().toString())
+
+
 def test_threshold_and_odd_rows(spark):
     exact, under, long = prose(1, 104), prose(2, 104), prose(3, 60_000)
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS, 10), (20, "ONE"), (21, "É"), (22, "é"), (23, "one one")]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.llm.frames import rewritten
+from wardscore.llm.frames import restarted
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -13,27 +13,27 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     until all components are stars. Neighbours are reduced by ``min`` and never gathered, so a node may have any
     number of them.
     """
-    edges = rewritten(links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
+    edges = restarted(links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
     while not _all_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    """Written out, because adaptive execution cannot split a hot key of a join that sits on an aggregation."""
-    return rewritten(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least")))
+    """Checkpointed, because adaptive execution cannot split a hot key of a join that sits on an aggregation."""
+    return restarted(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the small end of each edge to its own least neighbour."""
     moved = edges.join(_least_neighbours(edges, "root"), "root", "left")
-    return rewritten(moved.select("node", F.coalesce("least", "root").alias("root")))
+    return restarted(moved.select("node", F.coalesce("least", "root").alias("root")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all its smaller neighbours to the least of them."""
     attached = edges.join(_least_neighbours(edges, "node"), "node")
-    return rewritten(attached.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct())
+    return restarted(attached.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct())
 
 
 def _all_stars(edges: DataFrame) -> bool:

@@ -1,6 +1,5 @@
 """Carrying a caller's columns through an operator, and keeping results between its steps."""
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote, unquote
 
@@ -13,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from wardscore.functions.sql import ident
 from wardscore.operators.ordering import running_totals
-from wardscore.session import materialize, shared_folder
+from wardscore.session import materialize
 
 _STOWED = "stowed_"
 _ITEM_BYTES = 32
@@ -103,11 +102,10 @@ def settle(df: DataFrame) -> DataFrame:
     return settled
 
 
-def rewritten(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def restarted(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` as a table that knows nothing of how it was made.
 
-    This suits loops: a checkpoint would inherit the size estimates of all earlier rounds, which grow without limit.
+    This suits loops: a plain checkpoint inherits the size estimates of all earlier steps, which grow without limit.
     """
-    path = f"{shared_folder(df.sparkSession)}/scratch-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, rows = df.sparkSession, materialize(df)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)

@@ -5,70 +5,31 @@ Comparing all pairs of a band's bucket would be quadratic in just the groups tha
 1. Documents with equal shingle sets are reduced to one representative.
 2. Each member of a bucket is verified against the bucket's most central member alone. That joins a group of near
    copies in linear work, and a bucket whose members now share one component can hold no further link that matters.
-3. The members of the other buckets, which mostly share only boilerplate, go through an exact prefix filter. It
-   proposes every pair from different components that could still reach the threshold, and those are verified too.
+3. The members of the other buckets, which mostly share only boilerplate, go through an exact prefix filter. Those
+   that could still reach the threshold with another component are packed into lots of like documents. A document
+   visits each lot that may hold a match once, and is compared there with all its members at a time.
 
-No bucket is capped or skipped. Buckets and shingles are reduced by partial aggregation and joined back from
-checkpoints, which leaves adaptive execution free to split the hot ones.
+No bucket is capped or skipped, and no pair becomes a row unless it is a follower and its leader, or a link. Buckets
+and shingles are reduced by partial aggregation and joined back from checkpoints, which leaves adaptive execution free
+to split the hot ones.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.functions.sql import ident
 from wardscore.llm.components import smallest_reachable
-from wardscore.llm.frames import batched, column, computed_once, settle, utf8
-from wardscore.llm.sketches import band_keys, similarity_sketch
-from wardscore.llm.words import CASELESS, rolling_hashes, word_hashes
+from wardscore.llm.frames import batched, column, computed_once, settle, stow, stowed, unstow, utf8
+from wardscore.llm.shingles import Similarity
 from wardscore.operators.joins import broadcast_if_small
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if their sets of ``shingle_words``-word shingles overlap in ``percent`` of their union.
-
-    A pair of similarity s shares no band with a probability of about ``(1 - s ** band_rows) ** bands``. By default
-    that is 3 in a million at the threshold and 5 in a billion at 0.8. Lower thresholds need shorter bands.
-    """
-
-    percent: int = 75
-    shingle_words: int = 5
-    bands: int = 48
-    band_rows: int = 5
-
-    def __post_init__(self):
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.bands, self.band_rows) < 1:
-            raise ValueError(f"{self} needs a percent from 1 to 100 and positive sizes")
-
-    def shingle_hashes(self, text: bytes) -> np.ndarray:
-        words = word_hashes(CASELESS.split(text))
-        hashes = np.sort(rolling_hashes(words, min(self.shingle_words, len(words) or 1)))
-        return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
-
-    def summary(self, text: bytes) -> tuple[int, bytes | None, np.ndarray | None]:
-        """Return the size of a text's set, a digest of that set, and its band keys."""
-        hashes = self.shingle_hashes(text)
-        if not len(hashes):
-            return 0, None, None
-        sketch = similarity_sketch(hashes, self.bands * self.band_rows)
-        return len(hashes), xxhash.xxh3_128_digest(hashes), band_keys(sketch, self.bands)
-
-    def links(self, text: bytes, other: bytes) -> bool:
-        """Compare two texts by their shingles themselves, without hashes."""
-        first, second = self._shingles(text), self._shingles(other)
-        shared = len(first & second)
-        return shared > 0 and 100 * shared >= self.percent * (len(first) + len(second) - shared)
-
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = CASELESS.split(text)
-        return set(zip(*(words[offset:] for offset in range(min(self.shingle_words, len(words)))), strict=False))
-
+from wardscore.operators.ordering import running_totals
 
 STANDARD = Similarity()
+LOT_SHINGLES = 1 << 18
+
+# What a document counts for beyond its shingles, so that a lot holds at most 1,024.
+_DOCUMENT_SHINGLES = 256
 
 
 def near_duplicate_groups(
@@ -86,12 +47,15 @@ def near_duplicate_groups(
     """
     texts = docs.select(column(id_col, "bigint").alias("doc_id"), utf8(text_col).alias("text"))
     summary = batched(similarity.summary, "n_shingles bigint, digest binary, bands array<bigint>")
+    texts = texts.withColumn("version", F.xxhash64("text"))
     summaries = settle(computed_once(texts, summary("text")).drop("text"))
     linkable = summaries.where("doc_id IS NOT NULL AND digest IS NOT NULL")
-    sets = settle(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+    sets = linkable.groupBy("digest").agg(F.expr("min(struct(doc_id, version)) one"), F.expr("first(bands) bands"))
+    # Sets get numbers of their own, since one id may stand for any number of texts.
+    sets = settle(sets.selectExpr("monotonically_increasing_id() AS node", "one.*", "digest", "bands"))
 
-    copies = linkable.join(sets, "digest").selectExpr("doc_id AS a", "node AS b")
-    roots = smallest_reachable(copies.union(_links_between(sets, texts.toDF("node", "text"), similarity)))
+    copies = linkable.selectExpr("digest", "doc_id AS a").join(sets.selectExpr("digest", "doc_id AS b"), "digest")
+    roots = smallest_reachable(copies.drop("digest").union(_links_between(sets, texts, similarity)))
     return _with_components(summaries.withColumnRenamed("doc_id", "node"), roots).selectExpr(
         "node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept"
     )
@@ -100,23 +64,37 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = STANDARD, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return the rows that :func:`near_duplicate_groups` keeps, unchanged. Of rows equal in id and text, one stays."""
-    groups = near_duplicate_groups(docs, similarity, id_col, text_col)
-    dropped = broadcast_if_small(groups.where("NOT kept").select("doc_id"))
-    return docs.join(dropped, docs[ident(id_col)] == dropped["doc_id"], "left_anti").dropDuplicates([id_col, text_col])
+    """Return the rows that :func:`near_duplicate_groups` keeps, unchanged. All rows without an id stay.
+
+    Of rows equal in id and text, the one stays whose other columns come first as JSON. Only such rows are shuffled
+    for that.
+    """
+    groups = near_duplicate_groups(docs, similarity, id_col, text_col).where("doc_id IS NOT NULL")
+    unusual = broadcast_if_small(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count"))
+    rows = stow(docs, doc_id=column(id_col, "bigint"))
+    single = rows.join(unusual, "doc_id", "left_anti")
+    if unusual.where("kept").isEmpty():
+        return unstow(single)
+    first = F.min_by(F.struct(*rows.columns), F.to_json(F.struct(*rows.drop(stowed(text_col)).columns)))
+    repeated = rows.join(unusual.where("kept"), "doc_id", "left_semi")
+    chosen = repeated.groupBy("doc_id", F.sha2(column(stowed(text_col), "string"), 256)).agg(first.alias("first"))
+    return unstow(single.unionByName(chosen.select("first.*")))
 
 
 def _links_between(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return links that connect every two similar sets which share a bucket."""
+    """Return links between ids that connect every two similar sets which share a bucket."""
     followers = settle(_followers(sets))
     pairs = settle(followers.selectExpr("leader AS a", "node AS b").distinct())
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = settle(texts.join(broadcast_if_small(involved), "node", "left_semi").distinct())
+    involved = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+    involved = broadcast_if_small(involved.select("node", "doc_id", "version"))
+    texts = settle(texts.join(involved, ["doc_id", "version"]).select("node", "text").dropDuplicates(["node"]))
     roots = smallest_reachable(_verified(pairs, texts, similarity))
 
-    undecided = _undecided(settle(_with_components(followers, roots)))
-    further = _prefix_candidates(texts.join(undecided, "node"), similarity)
-    return roots.toDF("a", "b").union(_verified(further, texts, similarity))
+    undecided = texts.join(_undecided(settle(_with_components(followers, roots))), "node")
+    links = roots.toDF("a", "b").union(_links_across_components(undecided, similarity))
+    for side in ("a", "b"):
+        links = links.join(involved.toDF(side, f"id_{side}", "version").drop("version"), side)
+    return links.select("id_a", "id_b")
 
 
 def _followers(sets: DataFrame) -> DataFrame:
@@ -148,41 +126,68 @@ def _undecided(followers: DataFrame) -> DataFrame:
     return followers.join(settle(mixed), "bucket", "left_semi").select("node", "component").distinct()
 
 
-def _prefix_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return a superset of the similar pairs whose sides lie in different components.
+def _links_across_components(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return links that connect every two similar ``texts``, given the ``component`` that each is known to be in."""
+    prefixes = settle(_prefixes(texts, similarity))
+    if prefixes.isEmpty():
+        return prefixes.select("node", "component")
+
+    def compare(meeting: pa.Table) -> pa.Table:
+        places = similarity.links_among(meeting["text"].to_pylist(), meeting["component"].to_numpy())
+        ends = meeting["node"].to_numpy()[np.array(list(places), np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    visitors = settle(_visits(_in_lots(prefixes), similarity.percent)).join(texts.hint("merge"), "node")
+    return visitors.groupBy("low_lot", "high_lot").applyInArrow(compare, "a bigint, b bigint")
+
+
+def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return the tokens of which a document must share one with any similar document of another component.
 
     Only shingles that occur in several components can be shared by such a pair. They are ordered from rare to
     common, and those that occur in the very same documents count as one token. ``reach`` is how many of a document's
     shingles remain from a token on. It bounds the overlap of a pair whose rarest shared token that is, so
     boilerplate proposes no pair unless it makes up nearly all of both documents.
     """
-    percent = similarity.percent
     hashes = batched(lambda text: similarity.shingle_hashes(text).view(np.int64), "array<bigint>")
     sets = settle(texts.select("node", "component", hashes("text").alias("hashes")))
-    sets = computed_once(sets, F.expr("struct(xxhash64(hashes) AS version, bigint(size(hashes)) AS size)"))
-    shingles = sets.selectExpr("node", "component", "version", "size", "explode(hashes) AS shingle")
+    sets = computed_once(sets, F.expr("struct(bigint(size(hashes)) AS size)"))
+    shingles = sets.selectExpr("node", "component", "size", "explode(hashes) AS shingle")
     crossing = shingles.groupBy("shingle").agg(
         F.count("*").alias("frequency"),
-        F.bit_xor(F.xxhash64("node", "version")).alias("token"),
+        F.bit_xor(F.xxhash64("node")).alias("token"),
         F.expr("min(component) <> max(component) AS crosses"),
     )
-    reach = "count(*) OVER (PARTITION BY node, version ORDER BY frequency DESC, token DESC) AS reach"
-    prefixes = settle(
+    reach = "count(*) OVER (PARTITION BY node ORDER BY frequency DESC, token DESC) AS reach"
+    return (
         shingles.join(settle(crossing.where("crosses")), "shingle")
-        .selectExpr("token", "component", "node", "version", "size", reach)
-        .where(f"100 * reach >= {percent} * size")
+        .selectExpr("frequency", "token", "component", "node", "size", reach)
+        .where(f"100 * reach >= {similarity.percent} * size")
         .distinct()
     )
 
-    # Similarity t needs an overlap of t / (1 + t) of both sizes together, which shortens the smaller side's prefix.
-    smaller = prefixes.where(f"{100 + percent} * reach >= {2 * percent} * size").selectExpr(
-        "token", "component AS other", "node AS a", "size AS other_size", "reach AS other_reach"
-    )
-    possible = f"other_size <= size AND {100 + percent} * least(reach, other_reach) >= {percent} * (size + other_size)"
-    # Whole components are tried first, so that the pairs within one are not even enumerated.
-    outlines = smaller.groupBy("token", "other").agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    )
-    prospects = prefixes.join(outlines, "token").where(f"component <> other AND {possible}")
-    pairs = prospects.drop("other_size", "other_reach").join(smaller, ["token", "other"]).where(possible)
-    return pairs.selectExpr("a", "node AS b").distinct()
+
+def _in_lots(prefixes: DataFrame) -> DataFrame:
+    """Add each document's ``lot``. A component stays together, next to those that have the same commonest token."""
+    documents = settle(prefixes.selectExpr("node", "component", f"size + {_DOCUMENT_SHINGLES} AS load").distinct())
+    themes = settle(prefixes.groupBy("component").agg(F.expr("max(struct(frequency, token)).token AS theme")))
+    packed = running_totals(documents.join(themes, "component"), [], ["theme", "component", "node"], ["load"])
+    return settle(prefixes.join(packed.selectExpr("node", f"load_before DIV {LOT_SHINGLES} AS lot"), "node"))
+
+
+def _visits(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Return for each ``node`` the pairs of lots, its own and one more, in whose meeting it may find a link.
+
+    Similarity t needs an overlap of t / (1 + t) of both sizes together. A lot is outlined, for each token, by its
+    smallest size, its longest reach and its ``owner``: the component of all who hold the token, or null if they differ.
+    """
+    extremes = F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+    holders = prefixes.selectExpr("token", "component", "lot other_lot", "size other_size", "reach other_reach")
+    owner = F.expr("if(min(component) = max(component), min(component), NULL) AS owner")
+    lots = settle(holders.groupBy("token", "other_lot").agg(owner, *extremes).withColumn("owner", F.struct("owner")))
+    possible = f"{100 + percent} * least(reach, other_reach) >= {percent} * (size + other_size)"
+    # Whole owners are tried first, so that the lots of a document's own component are not even enumerated.
+    prospects = prefixes.join(settle(lots.groupBy("token", "owner").agg(*extremes)), "token")
+    prospects = prospects.where(f"NOT component <=> owner.owner AND {possible}").drop("other_size", "other_reach")
+    visits = prospects.join(lots, ["token", "owner"]).where(possible)
+    return visits.selectExpr("node", "least(lot, other_lot) low_lot", "greatest(lot, other_lot) high_lot").distinct()
