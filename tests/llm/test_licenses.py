@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, alphanumeric_words, documents, prose, runs, spaced, with_awkward_columns
+from wardscore.llm.license_templates import NOTICES
 from wardscore.llm.licenses import MIN_STRIDE, scan_licenses
 
 # A notice with one word changed and odd wrapping, made up for the test.
@@ -11,17 +12,25 @@ EDITED_NOTICE = """ * Permission is hereby granted, FREE of charge, to every per
 
 
 def brute_force(text, templates, percent):
-    """Compare every block with every template."""
-    tokens, matches = runs(alphanumeric_words(text), 2), []
+    """Compare every block with every template. Returns each match with the tokens that it shares."""
+    tokens, matches = runs(alphanumeric_words(text), 2), {}
     for start in range(0, len(tokens), MIN_STRIDE):
         block = set(tokens[start : start + 2 * MIN_STRIDE])
         for number, (label, wording) in enumerate(templates):
             wanted = set(runs(alphanumeric_words(wording), 2))
             if 100 * len(block & wanted) >= percent * len(wanted):
-                matches.append((start, number, label, len(block & wanted) / len(wanted)))
+                matches[start, number, label, len(block & wanted) / len(wanted)] = block & wanted
     return matches
 
 
+def unbeaten_labels(matches):
+    def beats(rival, match):
+        near, overlap = abs(rival[0] - match[0]) <= MIN_STRIDE, len(matches[rival] & matches[match])
+        return near and rival[3] > match[3] and 2 * overlap >= len(matches[match])
+
+    return sorted({match[2] for match in matches if not any(beats(rival, match) for rival in matches)})
+
+
 @pytest.mark.parametrize("percent", [35, 80, 100])
 def test_the_filters_lose_no_match(spark, percent):
     draw = random.Random(percent)
@@ -30,9 +39,10 @@ def test_the_filters_lose_no_match(spark, percent):
     scanned = scan_licenses(documents(spark, rows), templates, {}, percent).collect()
     expected = {doc_id: brute_force(text, templates, percent) for doc_id, text in rows}
     assert any(expected.values())
-    assert {row.doc_id: list(map(tuple, row.matches)) for row in scanned} == expected
+    assert sorted(row.doc_id for row in scanned) == list(expected)
     for row in scanned:
-        assert row.labels == sorted({label for _, _, label, _ in expected[row.doc_id]})
+        assert list(map(tuple, row.matches)) == list(expected[row.doc_id])
+        assert row.labels == unbeaten_labels(expected[row.doc_id])
         assert row.score == max([0, *(containment for *_, containment in expected[row.doc_id])])
 
 
@@ -42,6 +52,18 @@ def test_an_edited_notice_is_found_wherever_it_stands(spark):
     assert [(row.n_base, row.labels, row.score) for row in scanned] == [(0, ["mit"], 17 / 19)] * len(rows)
 
 
+def test_each_standard_notice_and_spdx_line_gets_exactly_its_own_label(spark):
+    notices = dict(NOTICES)
+    names = ["GPL-3.0-or-later", "LGPL-2.1-only", "AGPL-3.0-or-later", "MPL-2.0", "BSD-3-Clause", "MIT", "Apache-2.0"]
+    cases = [([label], notice) for label, notice in notices.items()]
+    cases += [([name.partition("-")[0].lower()], f"// SPDX-License-Identifier: {name}") for name in names]
+    cases.append((["lgpl"], notices["lgpl"].replace("program", "library").replace("version 3", "version 2.1")))
+    cases.append((["gpl", "lgpl", "mit"], " ".join(notices[label] for label in ("gpl", "lgpl", "mit"))))
+    rows = [(no, f"{spaced(prose(1, n))} {text}") for no, (_, text) in enumerate(cases) for n in range(0, 170, 3)]
+    for row in scan_licenses(documents(spark, rows)).collect():
+        assert row.labels == cases[row.doc_id][0]
+
+
 def test_phrases_and_odd_rows(spark):
     mixed = "MIT-License; see the Apache\nLICENSE, mit license. CC BY-NC 4.0, all rights reserved"
     rows = [*enumerate(ODD_TEXTS), (None, mixed), (None, mixed)]

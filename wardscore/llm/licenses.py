@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.llm.frames import batched, column, computed_once, utf8
+from wardscore.llm.license_templates import PHRASES, TEMPLATES
 from wardscore.llm.words import ALPHANUMERIC
 from wardscore.operators.joins import broadcast_if_small
 from wardscore.session import materialize
@@ -26,53 +27,6 @@ from wardscore.sources.tables import small_table
 CONTAINMENT_PERCENT = 80
 MIN_STRIDE = 64
 
-# Names that identify a licence wherever they stand word for word.
-PHRASES = {
-    "gnu general public license": "gpl",
-    "apache license": "apache",
-    "cc by": "cc-by",
-    "mit license": "mit",
-}
-
-# Labels with the customary wording of their notices.
-TEMPLATES = (
-    ("agpl", "GNU Affero General Public License"),
-    ("all-rights-reserved", "All rights reserved"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "SPDX-License-Identifier: Apache-2.0"),
-    (
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by", "Creative Commons Attribution 4.0 International"),
-    ("cc-by-nc", "CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "CC BY-ND"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-sa", "CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("gpl", "Licensed under the GNU General Public License"),
-    ("gpl", "the terms of the GNU General Public License"),
-    (
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted",
-    ),
-    ("lgpl", "GNU Lesser General Public License"),
-    ("mit", "under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
-    (
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files",
-    ),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-)
-
 _OUTLINE = (
     "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels array<string>, "
     "blocks array<struct<block_start: bigint, tokens: array<int>>>"
@@ -95,7 +49,8 @@ def scan_licenses(
 
     * ``n_base``, ``first_word``, ``last_word`` and ``base_labels``: at how many places one of ``phrases`` stands,
       their smallest and largest start (from 0, or null), and their labels;
-    * ``labels``: these and the labels of the matches, distinct and sorted;
+    * ``labels``: these and the labels of the matches, distinct and sorted. A match gives no label if one of higher
+      containment, in its block or the next, accounts for half of its tokens, as with GPL in an LGPL notice;
     * ``score``: the best containment of a match, or 0;
     * ``matches``: every block that holds at least ``percent`` of a template's tokens, with that template's number.
 
@@ -112,10 +67,15 @@ def scan_licenses(
     blocks = outlines.select("row", F.inline("blocks"))
     matches = _containment_join(blocks, reader.template_tokens, [label for label, _ in templates], percent)
     match = F.struct("block_start", "template", "label", "containment")
-    per_row = matches.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    nearby = f"PARTITION BY row ORDER BY block_start DIV {reader.stride} RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+    rivals = F.expr(f"collect_list(struct(containment, shared)) OVER ({nearby})")
+    explains = "rival.containment > containment AND 2 * size(array_intersect(rival.shared, shared)) >= size(shared)"
+    winners = F.expr(f"collect_set(if(exists(rivals, rival -> {explains}), NULL, label)) AS winners")
+    per_row = matches.withColumn("rivals", rivals).groupBy("row")
+    per_row = per_row.agg(F.sort_array(F.collect_list(match)).alias("matches"), winners)
     return outlines.join(per_row, "row", "left").selectExpr(
         *("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"),
-        "sort_array(array_union(base_labels, coalesce(matches.label, array()))) AS labels",
+        "sort_array(array_union(base_labels, coalesce(winners, array()))) AS labels",
         "coalesce(array_max(matches.containment), 0D) AS score",
         "coalesce(matches, array()) AS matches",
     )
@@ -126,7 +86,7 @@ class _BlockReader:
 
     def __init__(self, templates: Sequence[str], phrases: Mapping[str, str]):
         wordings = [_words_of(template) for template in templates]
-        self._stride = max([MIN_STRIDE, *map(len, wordings)])
+        self.stride = max([MIN_STRIDE, *map(len, wordings)])
         self._tokens: dict[tuple[bytes, bytes], int] = {}
         self.template_tokens = [
             {self._tokens.setdefault(pair, len(self._tokens)) for pair in pairwise(words)} for words in wordings
@@ -138,7 +98,7 @@ class _BlockReader:
         self._wanted = {*self._tokens, *self._phrases}
 
     def outline(self, text: bytes) -> tuple:
-        words, stride = ALPHANUMERIC.split(text), self._stride
+        words, stride = ALPHANUMERIC.split(text), self.stride
         starts, labels, blocks = [], set(), defaultdict(set)
         for start, pair in [found for found in enumerate(pairwise(words)) if found[1] in self._wanted]:
             for phrase, label in self._phrases.get(pair, ()):
