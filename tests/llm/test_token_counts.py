@@ -2,6 +2,7 @@ import random
 from itertools import product
 
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, spaced, with_awkward_columns
@@ -22,7 +23,9 @@ def brute_force(word, vocabulary):
     return min(outcomes)[1]
 
 
-def test_matches_brute_force_with_tied_scores_and_unknown_characters():
+@pytest.mark.parametrize("narrow_level", [0, 8, 1000])
+def test_matches_brute_force_with_tied_scores_and_unknown_characters(monkeypatch, narrow_level):
+    monkeypatch.setattr("wardscore.llm.token_counts._NARROW_LEVEL", narrow_level)
     draw = random.Random(1)
     for _ in range(20):
         pieces = {draw.choice(["", " "]) + "".join(draw.choices("abé", k=draw.randint(1, 3))) for _ in range(12)}

@@ -25,6 +25,7 @@ BATCH_BYTES = 4 << 20
 UNKNOWN_PENALTY = 10.0
 
 _CODE_POINT_BITS = 21
+_NARROW_LEVEL = 8
 
 
 def load_vocabulary(path: str | None = None) -> dict[str, float]:
@@ -125,10 +126,14 @@ class TokenCounter:
         nodes, ancestors, costs = self._arcs(trie)
         first_arcs = np.cumsum(np.bincount(nodes))
         forward = np.zeros(len(first_arcs), complex)
-        for low, high in pairwise([0, *np.cumsum(np.bincount(trie.depths[trie.firsts])).tolist()]):
+        widths, high = np.bincount(trie.depths[trie.firsts]), 0
+        n_wide = np.flatnonzero(widths > _NARROW_LEVEL).max(initial=-1) + 1
+        for low, high in pairwise([0, *np.cumsum(widths[:n_wide]).tolist()]):
             arcs = slice(first_arcs[low], first_arcs[high])
             offers = forward[ancestors[arcs]] + costs[arcs]
             forward[low + 1 : high + 1] = np.minimum.reduceat(offers, first_arcs[low:high] - arcs.start)
+        forward[high + 1 :], arcs = math.inf, slice(first_arcs[high], None)
+        _relax_in_order(forward, nodes[arcs], ancestors[arcs], costs[arcs])
         return forward
 
     def _arcs(self, trie: PrefixTrie) -> list[np.ndarray]:
@@ -153,6 +158,15 @@ class TokenCounter:
         return [np.concatenate(parts)[order] for parts in zip(*arcs, strict=True)]
 
 
+def _relax_in_order(forward: np.ndarray, nodes: np.ndarray, ancestors: np.ndarray, costs: np.ndarray) -> None:
+    """Score the deep levels that only a few long pre-tokens reach, where a plain loop beats array operations."""
+    scores, counts = forward.real.data, forward.imag.data
+    for node, ancestor, cost, tokens in zip(nodes.data, ancestors.data, costs.real.data, costs.imag.data, strict=True):
+        offer = scores[ancestor] + cost
+        if offer < scores[node] or offer == scores[node] and counts[ancestor] + tokens < counts[node]:
+            scores[node], counts[node] = offer, counts[ancestor] + tokens
+
+
 def count_tokens(
     docs: DataFrame, vocabulary: Mapping[str, float], text_col: str = "text", batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
