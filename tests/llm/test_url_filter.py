@@ -1,12 +1,15 @@
 """All addresses here are made up for the tests."""
 
+import math
 import random
 
+import numpy as np
 import pytest
+import xxhash
 
 from tests.llm.corpus import assert_native, assert_passed_through, prose, with_awkward_columns
 from wardscore.llm.jobs import URL_RULES
-from wardscore.llm.url_filter import UrlModel, filter_urls, train_url_model
+from wardscore.llm.url_filter import REGULARISATION, UrlModel, filter_urls, train_url_model
 from wardscore.sources.tables import small_table
 
 LENIENT, STRICT = UrlModel((0.0,), -1.0), UrlModel((0.0,), 1.0)
@@ -71,6 +74,47 @@ def test_the_model_judges_unseen_hosts_from_a_bounded_sample(spark):
     assert sum((row.verdict == "block") == row.blocked for row in judged) >= 0.98 * len(judged)
 
 
+def murmur3(number, seed=42):
+    """The 32-bit MurmurHash3 of a 64-bit number, as a signed integer."""
+
+    def rotated(value, bits):
+        return (value % 2**32 << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    for half in (number % 2**32, number >> 32):
+        seed = rotated(seed ^ rotated(half * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    mixed = seed % 2**32 ^ 8
+    for shift, factor in [(16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)]:
+        mixed = (mixed ^ mixed >> shift) * factor % 2**32
+    return mixed - 2**32 * (mixed >> 31)
+
+
+def plain_features(url, size):
+    host, slash, rest = url.removeprefix("https://").partition("/")
+    counts = np.zeros(size)
+    for name, text in {b"host": f"^{host}$", b"path": f"^{slash}{rest}$"}.items():
+        for gram in {text[start : start + n] for n in (3, 4, 5) for start in range(len(text) - n + 1)}:
+            counts[murmur3(xxhash.xxh64_intdigest(gram.encode(), xxhash.xxh64_intdigest(name, 42))) % size] += 1
+    return counts
+
+
+def test_the_fit_is_the_optimum_and_probabilities_equal_those_of_recomputed_ngrams(spark):
+    rows = [*examples(1, 300), ("https://café-😀.example.net/aaaaaa/é", False)]
+    model = train_url_model(labelled(spark, rows), n_features=512)
+    features, labels = np.array([plain_features(url, 512) for url, _ in rows]), [blocked for _, blocked in rows]
+    expected = np.array([1 / (1 + math.exp(-odds)) for odds in features @ model.weights + model.intercept])
+    found = [row.block_probability for row in filter_urls(labelled(spark, rows), {}, model).collect()]
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+    gradient = (expected - labels) @ features / len(rows) + REGULARISATION * np.array(model.weights)
+    assert max(np.abs(gradient).max(), abs(np.mean(expected - labels))) < 1e-3
+
+
+def test_the_threshold_rises_where_labels_do_not_carry_over_to_unseen_hosts(spark):
+    hosts = [(f"https://{name}.example.net/", number % 2 == 0) for number, name in enumerate(prose(1, 1500))]
+    model = train_url_model(labelled(spark, hosts[:1000]))
+    verdicts = [row.verdict for row in filter_urls(labelled(spark, hosts[1000:]), {}, model).collect()]
+    assert model.threshold > 0.5 and verdicts.count("block") <= 0.05 * len(verdicts)
+
+
 @pytest.mark.parametrize("rows", [[], [("http://a.com/", True)]])
 def test_training_needs_both_labels(spark, rows):
     with pytest.raises(ValueError, match="both"):

@@ -7,7 +7,7 @@ nothing, so a host with a third of all pages costs no more than any other.
 import json
 import string
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.llm.frames import column, computed_once, stow, text_or_empty, unstow
-from wardscore.session import materialize
+from wardscore.session import concurrently, materialize
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 N_FEATURES = 1 << 14
 MAX_TRAINING_URLS = 100_000
-REGULARISATION = 0.01
+REGULARISATION = 0.001
+MAX_FALSE_BLOCKS = 0.02
+HELD_OUT_PERCENT = 25
 
 _URLS_PER_TASK = 10_000
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -29,10 +31,14 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The log-odds that a URL should be blocked: ``intercept`` plus one weight for each of its n-grams."""
+    """The log-odds that a URL should be blocked: ``intercept`` plus one weight for each of its n-grams.
+
+    A URL is blocked if the probability exceeds ``threshold``.
+    """
 
     weights: tuple[float, ...]
     intercept: float
+    threshold: float = 0.5
 
     def probability(self, host: Column, path: Column) -> Column:
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
@@ -50,45 +56,46 @@ def train_url_model(
     label_col: str = "blocked",
     max_urls: int = MAX_TRAINING_URLS,
     n_features: int = N_FEATURES,
+    max_false_blocks: float = MAX_FALSE_BLOCKS,
 ) -> UrlModel:
     """Fit the model. The label is true or 1 for a URL to block.
 
-    Both classes weigh the same and the intercept is 0, so that only a URL's own n-grams can speak against it.
+    The intercept lets a URL without any telling n-gram pass. The threshold is chosen on ``HELD_OUT_PERCENT`` of the
+    hosts, by a second model that has seen none of them: it is one half, or as much higher as it takes to block at
+    most the share ``max_false_blocks`` of their allowed URLs.
 
     Rows without a URL or label are left out and repeated rows count once. Of a larger table, the ``max_urls`` rows
     with the smallest hash are used. Raises ``ValueError`` unless both labels occur.
     """
     rows = labelled.select(column(url_col, "string").alias("url"), column(label_col, "boolean").alias("blocked"))
     sample = rows.dropna().distinct().orderBy(F.xxhash64("url", "blocked")).limit(max_urls)
-    sample = materialize(sample.select("blocked", _grams(*_host_and_path(F.col("url"))).alias("grams")))
+    host, path = _host_and_path(F.col("url"))
+    held_out = F.pmod(F.xxhash64(host), F.lit(100)) < HELD_OUT_PERCENT
+    sample = materialize(sample.select("blocked", host, path, held_out.alias("held_out")))
     sizes = dict(sample.groupBy("blocked").count().collect())
     if len(sizes) < 2:
         raise ValueError("Training needs both URLs to block and URLs to allow")
 
-    examples = sample.repartition(1 + sum(sizes.values()) // _URLS_PER_TASK).select(
-        "grams",
-        F.col("blocked").cast("double").alias("label"),
-        F.when(F.col("blocked"), sizes[False] / sizes[True]).otherwise(1.0).alias("weight"),
+    examples = sample.repartition(1 + sum(sizes.values()) // _URLS_PER_TASK).withColumns(
+        {"grams": _grams(F.col("host"), F.col("path")), "label": F.col("blocked").cast("double")}
     )
-    features = HashingTF(numFeatures=n_features, inputCol="grams", outputCol="features").transform(examples)
-    fit = LogisticRegression(
-        regParam=REGULARISATION, fitIntercept=False, standardization=False, weightCol="weight", tol=1e-4
-    ).fit(features)
-    return UrlModel(tuple(map(float, fit.coefficients.toArray())), float(fit.intercept))
+    examples = HashingTF(numFeatures=n_features, inputCol="grams", outputCol="features").transform(examples)
+    model, trial = concurrently(sample.sparkSession, _fit, [examples, examples.where("NOT held_out")])
+    unseen = sample.where("held_out AND NOT blocked").select(trial.probability(F.col("host"), F.col("path")).alias("p"))
+    needed = unseen.agg(F.percentile("p", 1 - max_false_blocks)).first()[0]
+    return replace(model, threshold=max(model.threshold, needed or 0))
 
 
-def filter_urls(
-    pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5, url_col: str = "url"
-) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` to every row.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path follows it
     up to ``?`` or ``#``. ``rules`` maps strings like ``example.org/docs/`` to ``allow`` or ``block``. A rule fits its
     host and all subdomains if the path starts with its own. The longest fitting rule wins, and of equally long ones
-    that with the longer host. Without one, the URL is blocked if the model's probability exceeds ``threshold``.
+    that with the longer host. Without one, the URL is blocked if the model's probability exceeds its threshold.
 
-    A null URL, or one without ``://``, has an empty host and path. A trained model gives it exactly 0.5, so by
-    default it is allowed. Each row is judged on its whole URL alone, so repeated rows get equal results.
+    A null URL, or one without ``://``, has an empty host and path. It has no n-grams, so the model's intercept
+    decides. Each row is judged on its whole URL alone, so repeated rows get equal results.
     An empty table gives no rows. Other columns pass through, unless a new one replaces them by name.
     """
     listed = []
@@ -108,11 +115,19 @@ def filter_urls(
     probability = model.probability(F.col("host"), F.col("path"))
     urls = computed_once(stow(pages, url=text_or_empty(url_col)), F.struct(*_host_and_path(F.col("url"))))
     urls = computed_once(urls, F.struct(winner.alias("winner"), probability.alias("block_probability")))
-    learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
+    learned = F.when(F.col("block_probability") > model.threshold, BLOCK).otherwise(ALLOW)
     judged = urls.withColumns({"rule": F.col("winner.rule"), "verdict": F.coalesce("winner.verdict", learned)})
     return unstow(judged, ["host", "path", "rule", "verdict", "block_probability"])
 
 
+def _fit(examples: DataFrame) -> UrlModel:
+    """Fit weights and intercept. Without both labels, every URL gets one half."""
+    if examples.select("label").distinct().count() < 2:
+        return UrlModel((0.0,), 0.0)
+    fit = LogisticRegression(regParam=REGULARISATION, standardization=False, tol=1e-4).fit(examples)
+    return UrlModel(tuple(map(float, fit.coefficients.toArray())), float(fit.intercept))
+
+
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
     return host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path")
