@@ -1,8 +1,10 @@
+import math
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, assert_native, assert_passed_through, documents, with_awkward_columns
 from wardscore.llm import jobs
@@ -86,3 +88,25 @@ def test_empty_table_and_clashing_columns(spark):
 def test_unusable_trees_are_refused(spark, tree):
     with pytest.raises(ValueError):
         place(documents(spark, []), tree)
+
+
+def plain_descent(key, shards, levels=("region", "rack", "shard"), parent=""):
+    """Return the key's shard, and how much later its quickest open child comes than its quickest of all."""
+    if not levels:
+        return shards[0], 0 if shards[0].is_open else math.inf
+    draws, offers = [], []
+    for name in sorted({getattr(shard, levels[0]) for shard in shards}):
+        below, path = [shard for shard in shards if getattr(shard, levels[0]) == name], f"{parent}/{name}"
+        bits = xxhash.xxh64_intdigest(path.encode(), xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42))
+        draws.append(-math.log(((bits >> 12) + 0.5) / 2**52) / sum(shard.weight for shard in below))
+        chosen, delay = plain_descent(key, below, levels[1:], path)
+        offers.append((draws[-1] + delay, chosen))
+    time, chosen = min(offers, key=lambda offer: offer[0])
+    return chosen, time - min(draws)
+
+
+def test_placement_equals_a_plain_descent_of_the_tree(spark):
+    tree = [replace(shard, weight=1 + shard.shard % 3) for shard in regular_tree(9)]
+    for row in place(spark.range(-500, 1500), tree, "id").collect():
+        shard, _ = plain_descent(row.id, tree)
+        assert (row.region, row.rack, row.shard) == (shard.region, shard.rack, shard.shard)
