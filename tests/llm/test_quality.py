@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     with_awkward_columns,
 )
 from wardscore.llm import jobs
-from wardscore.llm.quality import MEASURES, RULES, Rule, judge_quality, plan_cascade
+from wardscore.llm.quality import MEASURES, RULES, Rule, abuse_rule, judge_quality, plan_cascade
 
 WORDS = prose(1, 120)
 
@@ -99,3 +99,10 @@ def test_empty_table_and_clashing_columns(spark):
     judged = judge_quality(with_awkward_columns(documents(spark, [(1, spaced(WORDS))]), "Kept", "n_words", "windows"))
     assert_passed_through(judged)
     assert (judged.first().kept, judged.first().n_words) == (True, 120)
+
+
+@pytest.mark.parametrize(("words", "kept"), [([], [1, 2, 3]), (["o'a.f", "nit wit"], [2, 3])])
+def test_the_caller_names_the_abusive_words(spark, words, kept):
+    endings = {1: "O'A.F nit wits", 2: "o'axf o'axf", 3: "stupid idiot"}
+    docs = documents(spark, [(doc_id, spaced(WORDS, [ending])) for doc_id, ending in endings.items()])
+    assert sorted(row.doc_id for row in judge_quality(docs, [abuse_rule(words)]).where("kept").collect()) == kept

@@ -1,5 +1,7 @@
 """The corpus jobs: each applies one operator, with its standard settings, to a whole table of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from wardscore.llm.inputs import read_benchmark, read_documents, read_labels
 from wardscore.llm.licenses import scan_licenses
 from wardscore.llm.near_dedup import near_duplicate_groups
 from wardscore.llm.packing import pack_sequences
-from wardscore.llm.quality import judge_quality
+from wardscore.llm.quality import FORM_RULES, INSULTS, abuse_rule, judge_quality
 from wardscore.llm.quality_classifier import score_quality, train_quality_model
 from wardscore.llm.search import rank_documents
 from wardscore.llm.sharding import assign_shards, place, regular_tree
@@ -75,9 +77,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str |
     return pack_documents(read_documents(spark, data_dir), vocabulary_path)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, abusive_words: Sequence[str] = INSULTS) -> DataFrame:
     """Each document's quality measures, and the rule that rejects it, if any."""
-    return judge_quality(spread_if_small(read_documents(spark, data_dir), ["doc_id"])).drop("text")
+    docs = spread_if_small(read_documents(spark, data_dir), ["doc_id"])
+    return judge_quality(docs, [*FORM_RULES, abuse_rule(abusive_words)]).drop("text")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
@@ -95,7 +98,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from the benchmark, and from which of its items."""
-    return find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir)).selectExpr(
+    docs = spread_if_small(read_documents(spark, data_dir), ["doc_id"])
+    return find_contamination(docs, read_benchmark(spark, data_dir)).selectExpr(
         *("doc_id", "n_words", "n_hit"),
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",

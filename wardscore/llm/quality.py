@@ -5,12 +5,14 @@ reject most for the least work should come first. Both figures are estimated on
 the speed and which rule is named; every document is judged by the same rules and thresholds.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardscore.functions.sql import literal
 from wardscore.llm.frames import computed_once, stow, text_or_empty, unstow
 from wardscore.llm.words import verbatim_words
 
@@ -20,7 +22,7 @@ SAMPLE_ROWS = 2000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# English terms of personal abuse. A stray one is no reason to reject a text.
+# A few English terms of personal abuse, for callers who bring no list of their own.
 INSULTS = (
     "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jackass",
     "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
@@ -49,13 +51,15 @@ class Step:
     selectivity: float
 
 
-RULES = (
+def abuse_rule(words: Sequence[str]) -> Rule:
+    """Reject a text that has the listed ``words``, or their plurals, twice and at least once in 500 words."""
+    pattern = rf"\W(?i:{'|'.join(map(re.escape, words))})s?\b"
+    found = f"regexp_count(' ' || text, {literal(pattern)})" if words else "0"
+    return Rule("abusive_language", f"{found} >= greatest(2, n_words / 500)", "8 * octet_length(text)")
+
+
+FORM_RULES = (
     Rule("placeholder_text", "text RLIKE '(?i)lorem ipsum dolor'", "octet_length(text)"),
-    Rule(
-        "abusive_language",
-        rf"regexp_count(' ' || text, r'\W(?i:{'|'.join(INSULTS)})s?\b') >= greatest(2, n_words / 500)",
-        "8 * octet_length(text)",
-    ),
     Rule("few_letters", r"regexp_count(text, r'[^\p{L}\p{M}\s]') > 0.5 * word_chars", "3 * octet_length(text)"),
     Rule("shouting", r"regexp_count(text, r'\p{Lu}') > 0.4 * word_chars", "2 * octet_length(text)"),
     Rule("tiny_vocabulary", "size(array_distinct(words)) < 2 * sqrt(n_words)", "15 * n_words"),
@@ -69,6 +73,7 @@ RULES = (
     Rule("odd_word_length", "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words", "1"),
     Rule("many_symbols", "n_symbols > 0.1 * n_words", "1"),
 )
+RULES = (*FORM_RULES, abuse_rule(INSULTS))
 
 # Sorting the three-word windows brings equal ones side by side.
 _SORTED_WINDOWS = """
