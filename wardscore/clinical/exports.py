@@ -1,15 +1,17 @@
 """The CSV exports that sites deliver: ``*_x.csv`` files of events and ``*_y.csv`` files of outcomes."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.clinical import inputs
 from wardscore.clinical.schema import LABEL, OFFSET, OUTCOME_TYPES, RECORD_TYPES, STAY
-from wardscore.operators.columns import append_columns, union_by_name
-from wardscore.session import concurrently
-from wardscore.sources.csv_lines import LINE_ID, REJECTION_COLUMNS, CsvLayout, parse_lines
+from wardscore.operators.columns import append_columns, project, union_by_name
+from wardscore.operators.joins import broadcast_if_small
+from wardscore.session import concurrently, materialize
+from wardscore.sources.csv_lines import LENIENCY_COLUMNS, LINE_ID, LINE_TYPES, REJECTION_COLUMNS, CsvLayout, parse_lines
 from wardscore.sources.stored import StoredTable, route
 
 EVENT_FILES, OUTCOME_FILES = "_x.csv", "_y.csv"
@@ -18,6 +20,7 @@ LEDGER_COLUMNS = "file_name string, accepted_lines bigint, rejected_lines bigint
 FINGERPRINT = "fingerprint"
 
 EVENT_LAYOUT = CsvLayout(RECORD_TYPES, required=STAY, headers={OFFSET: "offset"})
+LENIENT_EVENT_LAYOUT = replace(EVENT_LAYOUT, lenient=True)
 OUTCOME_LAYOUT = CsvLayout(
     OUTCOME_TYPES, required=STAY, checks={"missing_stay": f"{STAY} IS NULL", "bad_status": f"{LABEL} NOT IN (0, 1)"}
 )
@@ -43,13 +46,13 @@ def load_export(spark: SparkSession, data_dir: str, endings: Sequence[str], root
     return events, outcome_per_stay(labels).select(STAY, LABEL)
 
 
-def load_delivery(lines: DataFrame, root: str, batch: str) -> None:
+def load_delivery(lines: DataFrame, root: str, batch: str, layout: CsvLayout = EVENT_LAYOUT) -> None:
     """Add whole event files to the tables below ``root``, and record in ``<root>/ledger`` what each gave.
 
     The ledger is written last, and loading the last ``batch`` again replaces it, so a repeat adds no rows.
     """
     spark = lines.sparkSession
-    accepted = load_lines(lines, EVENT_LAYOUT, root, batch)
+    accepted = load_lines(lines, layout, root, batch)
     rejected = StoredTable(spark, f"{root}/rejected").read(batch)
     entries = [
         accepted.selectExpr("file_name", STAY, "true AS accepted"),
@@ -69,6 +72,28 @@ def load_delivery(lines: DataFrame, root: str, batch: str) -> None:
     StoredTable(spark, f"{root}/ledger").append(batch, ledger)
 
 
+def replay_quarantine(lines: DataFrame, root: str) -> DataFrame:
+    """Read the rejected lines below ``root`` again leniently, and move those that pass now to the accepted ones.
+
+    Of ``lines``, only the headers are read. ``<root>/recovered`` lists all lines that were ever brought back, with how
+    they were read, and is returned. The ledger keeps the counts of the first load. The quarantine shrinks last and no
+    line is accepted twice, so a stopped or repeated replay does no harm.
+    """
+    accepted, rejected, recovered = (
+        StoredTable(lines.sparkSession, f"{root}/{name}") for name in ("accepted", "rejected", "recovered")
+    )
+    again = union_by_name(project(part, LINE_TYPES) for part in (lines.where("line_no = 1"), rejected.read()))
+    parsed = materialize(parse_lines(again, LENIENT_EVENT_LAYOUT))
+    passed, line_id = parsed.where("reason IS NULL"), list(LINE_ID)
+    recovered.upsert(project(passed, [*LINE_ID, *LENIENCY_COLUMNS, *RECORD_TYPES]), LINE_ID)
+
+    added = project(accepted.read(), LINE_ID).join(broadcast_if_small(project(passed, LINE_ID)), line_id, "left_semi")
+    new = project(passed.join(added, line_id, "left_anti"), [*LINE_ID, *RECORD_TYPES])
+    accepted.append(f"replay-{accepted.version()}", new)
+    rejected.replace(project(parsed.where("reason IS NOT NULL"), REJECTION_COLUMNS))
+    return recovered.read()
+
+
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """Hash the numbers and texts of each file's lines into one value, which tells whether it has changed."""
     return lines.groupBy("file_name").agg(F.expr(f"bit_xor(xxhash64(line_no, line_text)) AS {FINGERPRINT}"))

@@ -1,4 +1,4 @@
-"""Splitting one CSV line into fields under RFC 4180 quoting.
+"""Splitting one CSV line into fields under RFC 4180 quoting, or leniently.
 
 Spark's CSV reader repairs broken quoting silently and assumes one header for all files. These
 expressions let a loader tell a broken line from a good one, and bind each file by its own header.
@@ -32,6 +32,7 @@ MISSING_TOKENS = (
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _CONTENT_UP_TO_COMMA = r'"?((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
+_CLOSED_QUOTE = r'(?s)^"((?:[^"]++|"")*+)"(.*)'
 
 
 def without_carriage_return(line: str) -> str:
@@ -56,6 +57,23 @@ def split_fields(line: str) -> str:
     END"""
 
 
+def split_leniently(line: str, separator: str = ",") -> str:
+    """The fields of any ``line``, in the form of :func:`split_fields` and equal to those if it is well quoted.
+
+    Only a field's first character opens a quote, and any other stray one is text, as is what follows a closing one.
+    A last field whose quote never closes was cut off, and is null.
+    """
+    written = literal(rf'{separator}("(?:[^"]++|"")*+(?:"[^{separator}]*+)?|[^{separator}]*+)')
+    quoted, rest = (f"regexp_extract(field, {literal(_CLOSED_QUOTE)}, {group})" for group in (1, 2))
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, {literal(separator)}, -1)
+        ELSE transform(regexp_extract_all(concat({literal(separator)}, {line}), {written}, 1), field -> CASE
+            WHEN NOT startswith(field, '"') THEN replace(field, '"', '""')
+            WHEN field RLIKE {literal(_CLOSED_QUOTE)} THEN concat({quoted}, replace({rest}, '"', '""'))
+        END)
+    END"""
+
+
 def unescape(field: str) -> str:
     """A field of :func:`split_fields` with its doubled quotes made single."""
     return f"""replace({field}, '""', '"')"""

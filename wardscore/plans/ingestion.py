@@ -7,6 +7,7 @@ from wardscore.clinical.exports import (
     EVENT_FILES,
     EVENT_LAYOUT,
     FINGERPRINT,
+    LENIENT_EVENT_LAYOUT,
     OUTCOME_FILES,
     OUTCOME_LAYOUT,
     TRAIN_FILES,
@@ -15,6 +16,7 @@ from wardscore.clinical.exports import (
     load_export,
     load_lines,
     outcome_per_stay,
+    replay_quarantine,
 )
 from wardscore.clinical.features import build_features
 from wardscore.clinical.schema import SCALED_FEATURES
@@ -31,11 +33,14 @@ class ChangedFileError(ValueError):
     """A file differs from the one that was loaded under its name."""
 
 
-def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_event_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lenient: bool = False
+) -> DataFrame:
     """Load event files of differing layouts into one typed table, and set bad lines aside with their reasons.
 
     Files that the ledger already lists are skipped, so the job can run whenever new ones have arrived. If one of
-    them has changed since, nothing is loaded and :class:`ChangedFileError` names it.
+    them has changed since, nothing is loaded and :class:`ChangedFileError` names it. With ``lenient``, the lines
+    that :func:`recover_rejected_lines` would bring back are accepted at once.
     """
     root = f"{output_folder(spark, output_dir)}/event_files"
     lines = inputs.export_lines(spark, data_dir, EVENT_FILES)
@@ -46,10 +51,21 @@ def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | Non
             raise ChangedFileError(f"Changed after loading: {', '.join(changed)}. Deliver new lines under a new name.")
         loaded = ledger.read().selectExpr("file_name", "true AS loaded")
         lines = lookup_join(lines, loaded, "file_name", LINE_ID).where("loaded IS NULL")
-    load_delivery(lines, root, batch=f"load-{ledger.version()}")
+    load_delivery(lines, root, f"load-{ledger.version()}", LENIENT_EVENT_LAYOUT if lenient else EVENT_LAYOUT)
     return StoredTable(spark, f"{root}/accepted").read()
 
 
+def recover_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring back the event lines that were set aside for stray quotes, unclosed quotes or semicolons.
+
+    Files that have not been loaded yet are loaded first. The recovered lines join the typed table and are returned.
+    Those with too many fields, an unreadable number or no usable header stay in quarantine.
+    """
+    output = output_folder(spark, output_dir)
+    ingest_event_files(spark, data_dir, output)
+    return replay_quarantine(inputs.export_lines(spark, data_dir, EVENT_FILES), f"{output}/event_files")
+
+
 def ingest_outcome_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load label files into a table with one outcome per stay, marking conflicts, and set bad lines aside."""
     output = output_folder(spark, output_dir)

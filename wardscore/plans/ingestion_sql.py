@@ -5,19 +5,43 @@ from wardscore.functions.csv_fields import MISSING_TOKENS
 from wardscore.plans.features_sql import cleaned, decimal, features_of, labelled, scaled
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
-_SPLIT_LINES = f"""
+_STRICT_LINES = f"""
+    SELECT file_name, line_no, line_text, CASE WHEN regexp_full_match(body, '{_FIELD}(?:,{_FIELD})*') THEN [
+        CASE WHEN starts_with(piece, '"') THEN replace(piece[2:-2], '""', '"') ELSE piece END
+        FOR piece IN regexp_extract_all(body || ',', '({_FIELD}),', 1)
+    ] END AS fields
+    FROM bare WHERE body != ''"""
+
+
+def _lenient_fields(separator: str) -> str:
+    """Each field has a quoted part, a closing quote and a rest, or is plain text."""
+    pattern = f"""{separator}(?:("(?:[^"]|"")*)("?))?([^{separator}]*)"""
+    parts = ", ".join(f"regexp_extract_all('{separator}' || body, '{pattern}', {group})" for group in (1, 2, 3))
+    return f"""[
+        CASE WHEN coalesce(part[1], '') = '' THEN part[3]
+            WHEN part[2] = '"' THEN replace(part[1][2:], '""', '"') || part[3] END
+        FOR part IN list_zip({parts})]"""
+
+
+_LENIENT_LINES = f"""
+    SELECT file_name, line_no, line_text, CASE WHEN bool_or(
+            line_no = 1 AND list_contains(by_semicolon[2:], 'patientunitstayid')
+            AND NOT list_contains(by_comma[2:], 'patientunitstayid')
+        ) OVER (PARTITION BY file_name) THEN ';' ELSE ',' END AS separator,
+        CASE separator WHEN ';' THEN by_semicolon ELSE by_comma END AS fields
+    FROM (SELECT *, {_lenient_fields(",")} AS by_comma, {_lenient_fields(";")} AS by_semicolon FROM bare)
+    WHERE body != ''"""
+
+
+def _split_lines(lines: str = _STRICT_LINES) -> str:
+    return f"""
     bare AS (
         SELECT *, regexp_replace(
             CASE WHEN line_no = 1 AND starts_with(line_text, chr(65279)) THEN line_text[2:] ELSE line_text END,
             '\\r\\z', ''
         ) AS body
         FROM export_lines
-    ), lines AS MATERIALIZED (
-        SELECT file_name, line_no, line_text, CASE WHEN regexp_full_match(body, '{_FIELD}(?:,{_FIELD})*') THEN [
-            CASE WHEN starts_with(piece, '"') THEN replace(piece[2:-2], '""', '"') ELSE piece END
-            FOR piece IN regexp_extract_all(body || ',', '({_FIELD}),', 1)
-        ] END AS fields
-        FROM bare WHERE body != ''
+    ), lines AS MATERIALIZED ({lines}
     ), records AS (
         SELECT lines.*, header.fields AS names
         FROM lines LEFT JOIN (SELECT * FROM lines WHERE line_no = 1) header USING (file_name)
@@ -30,17 +54,19 @@ _SPLIT_LINES = f"""
             FROM records WHERE len(fields) <= len(names)
         )
     )"""
+
+
 _EXACT = "TRY_CAST(trim(cell, ' ') AS DECIMAL(38, 18))"
 
 
-def parsed_lines(suffix: str, types: dict[str, str]) -> str:
+def parsed_lines(suffix: str, types: dict[str, str], lines: str = _STRICT_LINES) -> str:
     """The typed columns and the ``reason`` for rejection, if any, of each line of the files with that ending."""
     headers = {name: name.removesuffix("_minutes") for name in types}
     numeric = [headers[name] for name, type_name in types.items() if type_name == "double"]
     sources = {"bigint": "whole", "double": "number", "string": "cell"}
     columns = ", ".join(f"max({sources[types[name]]}) FILTER (name = '{headers[name]}') AS {name}" for name in types)
     return f"""(
-        WITH {_SPLIT_LINES}, bound AS (
+        WITH {_split_lines(lines)}, bound AS (
             SELECT *, {decimal("cell")} AS number,
                 CASE WHEN number IS NOT NULL AND {_EXACT} % 1 = 0 THEN TRY_CAST({_EXACT} AS BIGINT) END AS whole
             FROM cells WHERE column_no > 1
@@ -69,6 +95,11 @@ REJECTED_EVENT_LINES = f"""
     SELECT file_name, line_no, reason, CASE WHEN reason = 'bad_number' THEN unreadable END AS bad_column, line_text
     FROM {PARSED_EVENT_LINES} WHERE reason IS NOT NULL"""
 
+LENIENT_EVENT_LINES = parsed_lines("_x.csv", RECORD_TYPES, _LENIENT_LINES)
+RECOVERED_EVENT_LINES = f"""
+    SELECT file_name, line_no, separator, fields[-1] IS NULL AS cut_off, {", ".join(RECORD_TYPES)}
+    FROM {LENIENT_EVENT_LINES} SEMI JOIN ({REJECTED_EVENT_LINES}) USING (file_name, line_no) WHERE reason IS NULL"""
+
 OUTCOME_PER_STAY = f"""
     SELECT patientunitstayid, hospitaldischargestatus::INT AS hospitaldischargestatus, file_name, line_no,
         count(*) OVER stay AS line_count, count(DISTINCT hospitaldischargestatus) OVER stay = 2 AS conflicting
@@ -78,7 +109,7 @@ OUTCOME_PER_STAY = f"""
     QUALIFY row_number() OVER (PARTITION BY patientunitstayid ORDER BY file_name, line_no) = 1"""
 
 CSV_SCHEMA_REPORT = f"""
-    WITH {_SPLIT_LINES}
+    WITH {_split_lines()}
     SELECT file_name, column_no::INT AS column_no, column_name,
         CASE count(cell)
             WHEN 0 THEN 'empty'

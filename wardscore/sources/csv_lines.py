@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardscore.functions.csv_fields import (
     split_fields,
+    split_leniently,
     unescape,
     unless_missing,
     without_byte_order_mark,
@@ -27,6 +28,7 @@ from wardscore.session import spread_if_small
 LINE_TYPES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 LINE_ID = ("file_name", "line_no")
 REJECTION_COLUMNS = (*LINE_ID, "reason", "bad_column", "line_text")
+LENIENCY_COLUMNS = ("separator", "cut_off")
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,16 @@ class CsvLayout:
     ``types`` declares the output columns, and ``headers`` their names in the file where those differ. A
     file whose header lacks ``required`` is rejected whole. ``checks`` maps further reasons for rejecting a
     line to conditions on its typed columns.
+
+    A ``lenient`` layout rejects no line for its quoting, and reads a file with semicolons if only then its header
+    has ``required``.
     """
 
     types: Mapping[str, str]
     required: str
     headers: Mapping[str, str] = field(default_factory=dict)
     checks: Mapping[str, str] = field(default_factory=dict)
+    lenient: bool = False
 
     def header(self, column: str) -> str:
         return self.headers.get(column, column)
@@ -58,6 +64,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     The first column of a file is an export index and is ignored. ``reason`` is null for a good line.
     Otherwise it is the first that applies of ``bad_header``, ``bad_quoting``, ``too_many_fields``,
     ``bad_number`` (with the leftmost such ``bad_column``) and the layout's checks, and ``line_text`` is kept.
+    A lenient layout also tells the line's ``separator``, and whether it was ``cut_off`` inside quotes.
     """
     numeric = {name: type_name for name, type_name in layout.types.items() if type_name != "string"}
     faults = [f"if({_cell(name)} IS NOT NULL AND {ident(name)} IS NULL, {_place(name)}, NULL)" for name in numeric]
@@ -79,6 +86,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
             "reason",
             "if(reason = 'bad_number', get(_names, _fault), NULL) AS bad_column",
             "if(reason IS NULL, NULL, line_text) AS line_text",
+            *(["separator", "try_element_at(_fields, -1) IS NULL AS cut_off"] if layout.lenient else []),
         )
     )
 
@@ -163,19 +171,32 @@ def _bound_cells(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     The text comes twice: under the column's name, to be cast, and as a cell that tells whether there was any.
     """
-    places = (
-        f"int(nullif(array_position(slice(_names, 2, size(_names)), {literal(layout.header(name))}), 0)) {_place(name)}"
-        for name in layout.types
-    )
-    bindings = _headers(lines).selectExpr("file_name", "_names", *places)
+    headers, fields = _headers(lines), split_fields("_text")
+    if layout.lenient:
+        fields = f"if(separator = ';', {split_leniently('_text', ';')}, {split_leniently('_text', ',')})"
+        headers = _lenient_headers(headers, layout.header(layout.required), fields)
+    places = (f"{_place_in('_names', layout.header(name))} AS {_place(name)}" for name in layout.types)
     cells = (
-        lookup_join(_body(lines), bindings, "file_name", LINE_ID)
-        .selectExpr("*", f"{split_fields('_text')} AS _fields")
+        lookup_join(_body(lines), headers.drop("_text").selectExpr("*", *places), "file_name", LINE_ID)
+        .selectExpr("*", f"{fields} AS _fields")
         .selectExpr("*", *(f"{unless_missing(f'get(_fields, {_place(name)})')} {_cell(name)}" for name in layout.types))
     )
     return append_columns(cells, {name: _cell(name) for name in layout.types})
 
 
+def _lenient_headers(headers: DataFrame, required: str, fields: str) -> DataFrame:
+    """Choose each file's ``separator``, and read its names again by the expression ``fields``."""
+    by_comma, by_semicolon = (_place_in(split_leniently("_text", separator), required) for separator in ",;")
+    separator = f"if({by_comma} IS NULL AND {by_semicolon} IS NOT NULL, ';', ',')"
+    names = f"transform({fields}, name -> {unescape('name')})"
+    return append_columns(append_columns(headers, {"separator": separator}), {"_names": names})
+
+
+def _place_in(names: str, header: str) -> str:
+    """Expression for the first place from 0 of ``header`` in an array of names, apart from the export index."""
+    return f"int(nullif(array_position(slice({names}, 2, size({names})), {literal(header)}), 0))"
+
+
 def _place(column: str) -> str:
     return ident(f"_place_{column}")
 
