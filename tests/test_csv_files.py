@@ -10,7 +10,7 @@ from tests.invented import write_csv_files
 from wardscore.clinical.schema import STAY
 from wardscore.operators.columns import drop_by_position
 from wardscore.plans import ingestion, ingestion_sql
-from wardscore.sources.csv_files import csv_scan, csv_sink, read_csv_lines
+from wardscore.sources.csv_files import csv_file_sink, csv_scan, csv_sink, read_csv_lines
 from wardscore.sources.stored import StoredTable
 from wardscore.sources.tables import small_table
 
@@ -65,6 +65,39 @@ def test_sink_leaves_other_files_alone(spark, tmp_path):
     assert (tmp_path / "thesis.csv").read_text() == "keep"
 
 
+def test_a_partitioned_sink_splits_a_hot_value_in_order_and_guards_its_subfolders(spark, tmp_path, as_if_large):
+    rows = spark.range(900).selectExpr("-id AS place", "id", "if(id % 9 = 0, 'a/b', 'hot') AS site")
+    path = tmp_path / "out"
+    csv_sink(rows, str(path), ["place"], partition_by="site", columns=["id"])
+    parts = sorted(path.glob("site=hot/*.csv"))
+    written = [int(line) for part in parts for line in part.read_text().split()[1:]]
+    assert len(parts) > 4 and written == [number for number in range(899, 0, -1) if number % 9]
+
+    with pytest.raises(FileExistsError, match="site="):
+        csv_sink(rows, str(path))
+    (path / "site=hot" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="site=hot/notes.txt"):
+        csv_sink(rows, str(path), partition_by="site")
+
+
+def test_a_failed_write_leaves_the_earlier_output_and_no_draft(spark, tmp_path):
+    csv_sink(spark.range(3), f"{tmp_path}/out")
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        csv_sink(spark.range(8, numPartitions=1).selectExpr("if(id < 7, id, raise_error('lost'))"), f"{tmp_path}/out")
+    assert csv_scan(spark, f"{tmp_path}/out").count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
+def test_one_named_file_is_sorted_and_replaces_only_its_like(spark, tmp_path):
+    path = tmp_path / "answers.csv"
+    for size, expected in [(0, "id\n"), (3, "id\n2\n1\n0\n")]:
+        csv_file_sink(spark.range(size).selectExpr("id", "-id AS place"), str(path), ["place"], ["id"])
+        assert path.read_text() == expected
+    for other in (path, tmp_path):
+        with pytest.raises(FileExistsError, match="same columns"):
+            csv_file_sink(spark.range(1).toDF("key"), str(other), ["key"])
+
+
 @pytest.mark.parametrize("split_bytes", ["700", "128m"])
 def test_lines_keep_their_numbers_however_files_are_split(spark, small_data, tmp_path, settings, split_bytes):
     settings({"spark.sql.files.maxPartitionBytes": split_bytes})

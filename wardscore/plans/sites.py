@@ -1,7 +1,5 @@
 """Jobs that apply the saved model to the CSV exports of single sites. Nothing is fitted on those files."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from wardscore.operators.columns import append_columns
 from wardscore.operators.metrics import auroc
 from wardscore.operators.ordering import positions
 from wardscore.session import materialize, output_folder
+from wardscore.sources.csv_files import csv_sink
 from wardscore.sources.csv_lines import LINE_ID
-from wardscore.sources.files import DocumentLog
 from wardscore.sources.tables import small_table
 
 ALL_SITES = "all"
@@ -51,8 +49,8 @@ def site_prediction_files(
     """Answer each site's file of unseen stays with predictions of its own, in the order of its admission lines.
 
     The model is the tuned one in ``model_dir``, by default the output folder. Readings never cross files, even for
-    equal stay ids. Each run writes a new folder, with a subfolder of CSV parts for each file, and then names it in
-    the log ``<output_dir>/site_predictions``. So the newest entry is always one complete output.
+    equal stay ids. ``<output_dir>/site_predictions`` gets a subfolder of CSV parts for each file, in place of
+    all that an earlier run wrote there.
     """
     output = output_folder(spark, output_dir)
     model = tuned_model(spark, data_dir, model_dir or output)
@@ -61,7 +59,5 @@ def site_prediction_files(
     scored = predict_proba(model, build_features(apart, LINE_ID))
     scored = materialize(scored.selectExpr(*LINE_ID, f"{STAY}.id AS {STAY}", f"probability AS {LABEL}"))
 
-    folder = f"{output}/site_predictions/run-{uuid.uuid4().hex}"
-    scored.orderBy(*LINE_ID).drop("line_no").write.partitionBy("file_name").csv(folder, header=True)
-    DocumentLog(spark, f"{output}/site_predictions").publish({"folder": folder})
+    csv_sink(scored, f"{output}/site_predictions", ["line_no"], partition_by="file_name", columns=[STAY, LABEL])
     return positions(scored, ["file_name"], ["line_no"]).selectExpr(*LINE_ID, "position + 1 AS position", STAY, LABEL)

@@ -2,28 +2,34 @@
 
 import csv
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardscore.functions.csv_fields import split_fields, unescape, unless_missing
+from wardscore.functions.csv_fields import split_fields, split_leniently, unescape, unless_missing
 from wardscore.functions.numbers import is_integer, parse_decimal
 from wardscore.functions.sql import ident, idents, literal
 from wardscore.operators.cleaning import cast_columns
-from wardscore.operators.columns import conform_schema
+from wardscore.operators.columns import conform_schema, project
 from wardscore.operators.joins import lookup_join
 from wardscore.session import materialize
-from wardscore.sources.files import Folder
+from wardscore.sources.files import Folder, parent_and_name
 
 _WRITER_OUTPUT = re.compile(r"part-\d+-[0-9a-f-]+c\d+\.csv|_SUCCESS|_temporary|\..*\.crc")
+_WRITER_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_LONGEST_HEADER = 1 << 16
 _NO_SEPARATOR = "\uffff\ufffe"
 _ODD_RECORD = "_odd_record"
 
 
 def csv_scan(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    multi_line: bool = False,
+    lenient: bool = False,
 ) -> DataFrame:
     """Read headed CSV files of one layout, taking every usual spelling of a missing value as null.
 
@@ -32,10 +38,12 @@ def csv_scan(
     export index, is called ``_c<position>``, and so is one whose name an earlier column has.
 
     A short record's missing fields are null. One with too many fields or broken quoting fails the job, as does a
-    line break inside quotes unless ``multi_line`` allows it, at the price of one task per file. Files that differ in
-    layout or may hold broken lines are for :mod:`wardscore.sources.csv_lines`.
+    line break inside quotes unless ``multi_line`` allows it, at the price of one task per file. With
+    ``lenient``, a stray quote as in ``5'10"`` is text, and a field whose quote never closes is null. Files that differ
+    in layout or may hold broken lines are for :mod:`wardscore.sources.csv_lines`.
     """
-    header, records = _multi_line_records(spark, path) if multi_line else _single_line_records(spark, path)
+    read = _multi_line_records if multi_line else _single_line_records
+    header, records = read(spark, path, split_leniently if lenient else split_fields)
     hint = "" if multi_line else " (a line break inside quotes needs multi_line)"
     checked = f"""CASE
         WHEN fields IS NULL THEN raise_error(concat('Broken quoting in a CSV record{hint}: ', left(record, 200)))
@@ -50,19 +58,54 @@ def csv_scan(
     return cast_columns(conform_schema(text, dict.fromkeys(types, "string")), types)
 
 
-def csv_sink(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+def csv_sink(
+    df: DataFrame,
+    path: str,
+    order_by: Sequence[str] = (),
+    partition_by: str | None = None,
+    columns: Sequence[str] | None = None,
+) -> None:
     """Write ``df`` as a folder of headed CSV files without an index column, in place of an earlier output.
 
-    ``_SUCCESS`` marks the output as complete. With ``order_by``, the files are sorted in the order of their
-    names. A path that holds anything but such an output, whole or interrupted, is left alone and refused.
+    With ``order_by``, the files are sorted in the order of their names. With ``partition_by``, each of its values
+    gets a subfolder ``<column>=<value>``, and none is left of values that no longer occur. ``columns`` limits what
+    the files hold.
+
+    A job that fails leaves the earlier output as it was; see :meth:`Folder.replace`. A path that holds anything but
+    such an output is left alone and refused.
     """
-    foreign = [name for name in Folder(df.sparkSession, path).names() if not _WRITER_OUTPUT.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier CSV output")
-    rows = df.orderBy(*order_by) if order_by else df
-    rows.write.csv(
-        path, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    spark, split = df.sparkSession, [partition_by] if partition_by else []
+    if foreign := next(_foreign_files(spark, path, partition_by), None):
+        raise FileExistsError(f"{path} holds {foreign}, which is not part of an earlier CSV output")
+    ordered = df.orderBy(*map(ident, [*split, *order_by])) if order_by else df
+    rows = project(ordered, dict.fromkeys([*(columns or df.columns), *split]))
+
+    def write(draft: str) -> str:
+        rows.write.partitionBy(*split).csv(draft, **_WRITER_OPTIONS)
+        return draft
+
+    parent, name = parent_and_name(spark, path)
+    parent.replace(name, write)
+
+
+def csv_file_sink(df: DataFrame, path: str, order_by: Sequence[str], columns: Sequence[str] | None = None) -> None:
+    """Write ``df`` as one sorted, headed CSV file of that very name, for a reader that cannot take a folder.
+
+    One task writes it, so this is for small results. It replaces a file with the same header and refuses all else.
+    """
+    columns, (parent, name) = columns or df.columns, parent_and_name(df.sparkSession, path)
+    if parent.exists(name):
+        start = parent.read_start(name, _LONGEST_HEADER).decode(errors="replace") if parent.is_file(name) else ""
+        if next(csv.reader(start.splitlines()), None) != list(columns):
+            raise FileExistsError(f"{path} is not an earlier CSV file of the same columns")
+    rows = project(df.repartition(1).sortWithinPartitions(*map(ident, order_by)), columns)
+
+    def write(draft: str) -> str:
+        rows.write.csv(draft, **_WRITER_OPTIONS)
+        (part,) = (part for part in Folder(df.sparkSession, draft).names() if part.startswith("part-"))
+        return f"{draft}/{part}"
+
+    parent.replace(name, write)
 
 
 def read_csv_lines(spark: SparkSession, folder: str, endings: Sequence[str] = (".csv",)) -> DataFrame:
@@ -108,13 +151,22 @@ def number_lines(located: DataFrame) -> DataFrame:
     )
 
 
-def _single_line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+def _foreign_files(spark: SparkSession, path: str, partition_by: str | None) -> Iterator[str]:
+    for name in Folder(spark, path).names():
+        if partition_by and name.startswith(f"{partition_by}="):
+            yield from (f"{name}/{inner}" for inner in _foreign_files(spark, f"{path}/{name}", None))
+        elif not _WRITER_OUTPUT.fullmatch(name):
+            yield name
+
+
+def _single_line_records(spark: SparkSession, path: str, split: Callable) -> tuple[list[str], DataFrame]:
     """Spark's reader only checks and skips each file's header here, since it would repair broken lines silently."""
     lines = spark.read.csv(path, header=True, sep=_NO_SEPARATOR, quote="", enforceSchema=False)
-    return next(csv.reader(lines.columns)), lines.toDF("record").selectExpr("*", f"{_fields_of('record')} AS fields")
+    fields = f"{_fields_of('record', split)} AS fields"
+    return next(csv.reader(lines.columns)), lines.toDF("record").selectExpr("*", fields)
 
 
-def _multi_line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+def _multi_line_records(spark: SparkSession, path: str, split: Callable) -> tuple[list[str], DataFrame]:
     """Spark's reader keeps the text of a record whose length is odd, which is then split once more."""
     options = {"escape": '"', "multiLine": True, "columnPruning": False}
     header = [name or "" for name in spark.read.options(**options).csv(path).first()]
@@ -124,12 +176,12 @@ def _multi_line_records(spark: SparkSession, path: str) -> tuple[list[str], Data
     )
     cells = [f"_c{place}" for place in range(len(header))]
     trimmed = "trim(BOTH '\\r\\n' FROM record)"
-    fields = f"if(record IS NULL, array({idents(cells)}), {_fields_of(trimmed)}) AS fields"
+    fields = f"if(record IS NULL, array({idents(cells)}), {_fields_of(trimmed, split)}) AS fields"
     return header, raw.toDF(*cells, "record").selectExpr("record", fields)
 
 
-def _fields_of(record: str) -> str:
-    return f"transform({split_fields(record)}, field -> {unescape('field')})"
+def _fields_of(record: str, split: Callable[[str], str]) -> str:
+    return f"transform({split(record)}, field -> {unescape('field')})"
 
 
 def _infer_types(text: DataFrame) -> dict[str, str]:

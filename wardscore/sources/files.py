@@ -1,10 +1,14 @@
-"""Small files on any Hadoop-compatible storage."""
+"""Small files, and the replacing of outputs, on any Hadoop-compatible storage."""
 
 import json
+import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+REPLACED = ".replaced"
+
 
 class Folder:
     """A folder on the file system that its path names, such as HDFS, an object store or a mounted share."""
@@ -25,10 +29,16 @@ class Folder:
         """List what the folder holds. A path that is a file lists its own name."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._at(""))] if self.exists() else []
 
+    def is_file(self, name: str = "") -> bool:
+        return self.exists(name) and self._fs.getFileStatus(self._at(name)).isFile()
+
     def read_text(self, name: str) -> str:
+        return self.read_start(name, 2**31 - 1).decode()
+
+    def read_start(self, name: str, length: int) -> bytes:
         stream = self._fs.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(length))
         finally:
             stream.close()
 
@@ -49,10 +59,31 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._path_class(source), self._at(name)):
             raise FileExistsError(f"Cannot publish {self.path}/{name}; is another job writing there?")
 
+    def replace(self, name: str, write: Callable[[str], str]) -> None:
+        """Put a new output under ``name``. ``write`` fills a draft folder, and returns the path of what to publish.
+
+        The earlier output stays in place until the new one is complete, and is then moved to the hidden folder
+        ``REPLACED``. So the name never holds a mix or a fragment, and nothing but the draft is ever erased.
+        """
+        draft = f".draft-{uuid.uuid4().hex}"
+        try:
+            finished = write(f"{self.path}/{draft}")
+            if self.exists(name):
+                self._fs.mkdirs(self._at(REPLACED))
+                self.move_in(f"{self.path}/{name}", f"{REPLACED}/{name}-{uuid.uuid4().hex}")
+            self.move_in(finished, name)
+        finally:
+            self._fs.delete(self._at(draft), True)
+
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
 
+def parent_and_name(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return Folder(spark, parent or "."), name
+
+
 class DocumentLog:
     """Numbered JSON documents, of which the newest is current. Publishing one is atomic and erases nothing."""
 
