@@ -42,14 +42,13 @@ def test_features_scan_the_events_once_beyond_the_admission_rows(spark, small_da
     assert plan_of(features.stay_features(spark, small_data)).count("FileScan") == 1
 
 
-def test_a_refresh_reads_only_the_buckets_of_its_stays(spark, small_data, tmp_path, monkeypatch):
-    monkeypatch.setattr("wardscore.sources.stored.ROWS_PER_BUCKET", 40)
+def test_a_refresh_reads_only_the_files_of_its_stays(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardscore.sources.ranges.ROWS_PER_FILE", 40)
     monkeypatch.setattr("wardscore.clinical.feature_store.materialize", lambda df: df)
     store, events = FeatureStore(spark, str(tmp_path)), inputs.train_events(spark, small_data)
     store.load(events)
     refresh = store.plan(events.where(f"{STAY} = {store.readings.read().first()[STAY]}"))
-    filters = re.findall(r"_bucket#\d+\] .*PartitionFilters: (\[.*?\])", plan_of(refresh.readings))
-    assert filters and all(re.search(r"_bucket#\d+ = \d", found) for found in filters)
+    assert len(refresh.readings.inputFiles()) == 1 < len(store.readings.read().inputFiles())
     assert (refresh.readings.count(), refresh.rows.count()) == (1, 0)
 
 

@@ -59,11 +59,11 @@ def parts_of(df):
     return {re.search("data-[0-9a-f]+", name)[0] for name in df.inputFiles()}
 
 
-def test_small_upserts_never_rewrite_a_large_table_and_lookups_read_only_their_buckets(spark, table, monkeypatch):
-    monkeypatch.setattr("wardscore.sources.stored.ROWS_PER_BUCKET", 300)
+def test_small_upserts_never_rewrite_a_large_table_and_lookups_read_only_their_files(spark, table, monkeypatch):
+    monkeypatch.setattr("wardscore.sources.ranges.ROWS_PER_FILE", 250)
     table.upsert(spark.range(2000).selectExpr("id", "0L AS value"), ["id"])
     base, expected = set(table.read().inputFiles()), dict.fromkeys(range(2000), 0)
-    assert len({Path(name).parent for name in base}) == 8
+    assert len(base) == 8
 
     for number in range(24):
         change = small_table(spark, [(number % 20, number, number == 7)], "id bigint, value bigint, gone boolean")
@@ -76,8 +76,7 @@ def test_small_upserts_never_rewrite_a_large_table_and_lookups_read_only_their_b
 
     found = table.lookup(small_table(spark, [(2,), (7,), (1999,), (None,)], "id int"))
     assert sorted(found.collect()) == [(2, 22), (1999, 0)]
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ IN \(", plan)
+    assert len(base & set(found.inputFiles())) == 2
 
 
 def test_a_hundred_batches_stay_a_few_parts_and_the_last_can_be_repeated(spark, table):

@@ -31,7 +31,7 @@ class FeatureStore:
 
     The latest readings are kept for every stay, also for one whose admission record has not come yet.
     Merging them is commutative and idempotent, so late, repeated and replayed events do no harm, and no
-    earlier event is ever read again. Both tables are split into buckets of stays.
+    earlier event is ever read again. Both tables are sorted by stay.
     """
 
     def __init__(self, spark: SparkSession, path: str, row_id: Sequence[str] = ROW_ID):
@@ -46,12 +46,12 @@ class FeatureStore:
 
     def upsert(self, table: StoredTable, rows: DataFrame) -> None:
         """Merge rows into the features, or into another table with one row per admission record."""
-        table.upsert(rows, self.row_id, bucket_by=STAY)
+        table.upsert(rows, self.row_id, cluster_by=STAY)
 
     def plan(self, events: DataFrame) -> Refresh:
         """Work out what ``events`` change, recomputing only the stays that occur in them. Nothing is stored.
 
-        Only the buckets of those stays are read from the stored tables.
+        Of the stored tables, only the files whose range of stays holds one of them are read.
         """
         columns = [*self.row_id, STAY, *FEATURE_BLOCKS[DEMOGRAPHIC]]
         readings = latest_by_stay(events, self.row_id)

@@ -1,5 +1,6 @@
 """Left joins that stay balanced when one key holds a large share of the left side."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -48,8 +49,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[s
     return _left_columns_first(rows.join(F.broadcast(lookup), key, "left"), rows)
 
 
-def semi_join(rows: DataFrame, values: DataFrame, column: str, row_id: Sequence[str]) -> DataFrame:
-    """Keep the rows whose ``column`` occurs in ``values``, null included, as safely as :func:`lookup_join`."""
+def semi_join(
+    rows: DataFrame, values: DataFrame, column: str, row_id: Sequence[str], size: float = math.inf
+) -> DataFrame:
+    """Keep the rows whose ``column`` occurs in ``values``, null included, as safely as :func:`lookup_join`.
+
+    A caller that has measured the values can give their ``size`` in bytes, which spares small ones another pass.
+    """
+    if size <= MAX_BROADCAST_BYTES:
+        wanted = F.broadcast(values.selectExpr(f"{ident(column)} AS _wanted"))
+        return rows.join(wanted, F.expr(f"{ident(column)} <=> _wanted"), "left_semi")
     wrapped = f"struct({ident(column)}) AS _value"
     wanted = values.selectExpr(wrapped, "true AS _wanted").distinct()
     return project(lookup_join(rows.selectExpr("*", wrapped), wanted, "_value", row_id).where("_wanted"), rows.columns)

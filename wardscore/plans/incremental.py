@@ -7,6 +7,7 @@ written, a change becomes visible all at once, and applying the same feed again
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardscore.clinical import inputs
 from wardscore.clinical.feature_store import FeatureStore
@@ -15,7 +16,7 @@ from wardscore.clinical.readings import READING_COLUMNS, READING_KEY, latest_typ
 from wardscore.clinical.schema import FEATURE_NAMES, OFFSET, STAY
 from wardscore.functions.sql import translate
 from wardscore.operators.cleaning import impute_constant
-from wardscore.session import materialize, output_folder
+from wardscore.session import concurrently, materialize, output_folder
 from wardscore.sources.stored import StoredTable
 
 # The export is delivery 0, so that it wins over the feed where offsets are equal.
@@ -27,10 +28,11 @@ _ORIGIN = f"{translate('delivery', _DELIVERIES)} AS origin"
 def upsert_latest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored latest readings. A late or repeated row never overwrites a newer one."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/latest_readings")
+    steps = [lambda: materialize(latest_typed_readings(inputs.event_feed(spark, data_dir)))]
     if not table.version():
-        table.upsert(latest_typed_readings(inputs.score_events(spark, data_dir)), READING_KEY)
+        steps.append(lambda: table.upsert(latest_typed_readings(inputs.score_events(spark, data_dir)), READING_KEY))
+    fed, *_ = concurrently(spark, lambda step: step(), steps)
 
-    fed = materialize(latest_typed_readings(inputs.event_feed(spark, data_dir)))
     stored = table.lookup(fed).selectExpr(*READING_KEY, f"{OFFSET} AS stored_offset")
     changes = materialize(
         fed.join(stored, list(READING_KEY), "left")
@@ -50,6 +52,23 @@ def refresh_stay_features(spark: SparkSession, data_dir: str, output_dir: str |
     return refreshed.selectExpr(_ORIGIN, "row_seq", STAY, "merge_action", *FEATURE_NAMES)
 
 
+def active_stay_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hours: int = 24
+) -> DataFrame:
+    """Serve the current features of the stays that were charted in the feed's last ``hours``, as for a ward round.
+
+    The feed is applied first. The rows then come from those files of the store whose range holds such a stay.
+    """
+    store = _exported_features(spark, data_dir, f"{output_folder(spark, output_dir)}/feature_store")
+    feed = _feed(spark, data_dir)
+    store.commit(store.plan(feed))
+    charted = feed.groupBy(STAY).agg(F.max(F.unix_micros("entered_at")).alias("last_charted"))
+    charted = materialize(charted.where(f"{STAY} IS NOT NULL"))
+    now = charted.agg(F.max("last_charted")).first()[0] or 0
+    active = charted.where(F.col("last_charted") > now - hours * 3_600_000_000)
+    return store.features.lookup(active).selectExpr(_ORIGIN, "row_seq", STAY, *FEATURE_NAMES)
+
+
 def rescore_changed_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feed to the stored predictions, scoring only the rows whose features are new or changed."""
     output = output_folder(spark, output_dir)

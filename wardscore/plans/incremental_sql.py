@@ -27,3 +27,9 @@ REFRESHED_STAY_FEATURES = f"""
         {", ".join(f"fresh.{name}" for name in FEATURE_NAMES)}
     FROM ({features_of("delivered", "from_feed, row_seq")}) fresh
     LEFT JOIN ({UNSEEN_FEATURES}) stale ON stale.row_seq = fresh.row_seq"""
+
+ACTIVE_STAY_FEATURES = f"""
+    SELECT * EXCLUDE (merge_action) FROM ({REFRESHED_STAY_FEATURES}) WHERE patientunitstayid IN (
+        SELECT patientunitstayid FROM event_feed WHERE patientunitstayid IS NOT NULL
+        QUALIFY epoch_us(entered_at) > epoch_us(max(entered_at) OVER ()) - 24 * 3600000000
+    )"""

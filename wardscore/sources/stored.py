@@ -9,30 +9,28 @@ large table, and both the number of parts and the rewrites of a row grow with th
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardscore.functions.sql import ident, literals
+from wardscore.functions.sql import ident
 from wardscore.operators.columns import project, union_by_name
 from wardscore.operators.joins import semi_join
 from wardscore.operators.latest import latest_per_entity
 from wardscore.sources.files import DocumentLog, Folder
+from wardscore.sources.ranges import Selection, clustered, fills_several_files, index_folder, select_files
 from wardscore.sources.tables import small_table
 
 MIN_MERGED_PARTS = 4
-ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS = 1 << 14
 
 
 class _Part(NamedTuple):
     folder: str | None
     name: str | None = None
     rows: int | None = None
-    buckets: int | None = None
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,7 @@ class _State:
     schema: StructType
     parts: Sequence[_Part] = ()
     key: Sequence[str] = ()
-    bucket_by: str | None = None
+    cluster_by: str | None = None
 
 
 class StoredTable:
@@ -71,13 +69,14 @@ class StoredTable:
         return self._scan(state.parts if part is None else [{one.name: one for one in state.parts}[part]], state.schema)
 
     def lookup(self, values: DataFrame) -> DataFrame:
-        """Return the keyed rows whose ``bucket_by`` column is among ``values``, reading only their buckets.
+        """Return the keyed rows whose ``cluster_by`` column is among ``values``. Null matches null.
 
-        ``values`` is read twice, so it should derive from a materialized table. Null matches null.
+        Only files whose range holds such a value are read. ``values`` is read twice, so it should derive from a
+        materialized table.
         """
         state = self._state()
-        buckets = values.selectExpr(_bucket(state, MAX_BUCKETS)).distinct().collect()
-        return semi_join(self._live_rows(state, [row[0] for row in buckets]), values, state.bucket_by, state.key)
+        found = select_files(self._paths(state.parts), values, state.schema[state.cluster_by])
+        return semi_join(self._live_rows(state, found), values, state.cluster_by, state.key, found.size)
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -117,29 +116,29 @@ class StoredTable:
         self._publish(state, [*kept, *merged, _Part(folder, batch)])
 
     def upsert(
-        self, df: DataFrame, key: Sequence[str], deleted: str | None = None, bucket_by: str | None = None
+        self, df: DataFrame, key: Sequence[str], deleted: str | None = None, cluster_by: str | None = None
     ) -> None:
         """Insert or overwrite rows by their non-null ``key``; remove those whose column ``deleted`` is true.
 
-        Only the changes are written, and readers merge them in. Parts are split by a hash of ``bucket_by``, by
+        Only the changes are written, and readers merge them in. Large parts are sorted by ``cluster_by``, by
         default the key's first column, which must never change for a key.
         """
         rows = df.selectExpr(*(ident(name) for name in df.columns if name != deleted), f"{deleted or 'false'} _deleted")
         state = self._state() if self.has_data() else _State(self.version(), rows.drop("_deleted").schema)
-        layout = {"key": list(key), "bucket_by": bucket_by or key[0]}
+        layout = {"key": list(key), "cluster_by": cluster_by or key[0]}
         if state.key and state != replace(state, **layout):
-            raise ValueError(f"{self.path} is kept by {state.key} in buckets of {state.bucket_by}")
+            raise ValueError(f"{self.path} is kept by {state.key} and clustered by {state.cluster_by}")
         state = replace(state, **layout)
 
-        change = self._write_buckets(rows, state, buckets=1)
+        change = self._write_indexed(rows, state)
         kept, due = self._split_for_merge([*state.parts, change])
-        # The size of a change is known only now, and a large one is written again to get its buckets.
-        if not due and kept and kept[-1].buckets == 1 and kept[-1].rows > ROWS_PER_BUCKET:
+        # The size of a change is known only now, and a large one is written again to be sorted.
+        if not due and fills_several_files(change.rows):
             due = [kept.pop()]
         if due:
             newest = self._newest_rows(state, due).where("true" if kept else "_deleted IS NOT TRUE")
-            buckets = min(1 << (sum(part.rows for part in due) // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
-            kept.append(self._write_buckets(newest, state, buckets))
+            ordered = clustered(newest, state.cluster_by, state.key, sum(part.rows for part in due))
+            kept.append(self._write_indexed(ordered, state))
         self._publish(state, kept, written=change.folder)
 
     def unused_folders(self) -> list[str]:
@@ -152,12 +151,12 @@ class StoredTable:
     def _state(self) -> _State:
         version, stored = self.version(), self._log.current()
         parts = [_Part(*part) for part in stored["parts"]]
-        return _State(version, StructType.fromJson(stored["schema"]), parts, stored["key"], stored["bucket_by"])
+        return _State(version, StructType.fromJson(stored["schema"]), parts, stored["key"], stored["cluster_by"])
 
     def _publish(self, state: _State, parts: Sequence[_Part], written: str | None = None) -> None:
         """``written`` records a folder that may have been merged before it ever became a part."""
-        document = {"schema": state.schema.jsonValue(), "parts": parts, "key": state.key, "bucket_by": state.bucket_by}
-        self._log.publish(document | {"written": written}, after=state.version)
+        layout = {"schema": state.schema.jsonValue(), "key": state.key, "cluster_by": state.cluster_by}
+        self._log.publish(layout | {"parts": parts, "written": written}, after=state.version)
 
     def _without(self, name: str, schema: StructType) -> _State:
         """Return the state as it must be to take a part of that name and schema."""
@@ -177,21 +176,13 @@ class StoredTable:
                 return parts[:first], parts[first:]
         return parts, []
 
-    def _live_rows(self, state: _State, buckets: Collection[int] | None = None) -> DataFrame:
-        return project(self._newest_rows(state, state.parts, buckets).where("_deleted IS NOT TRUE"), state.schema.names)
+    def _live_rows(self, state: _State, only: Selection | None = None) -> DataFrame:
+        return project(self._newest_rows(state, state.parts, only).where("_deleted IS NOT TRUE"), state.schema.names)
 
-    def _newest_rows(self, state: _State, parts: Sequence[_Part], buckets: Collection[int] | None = None) -> DataFrame:
+    def _newest_rows(self, state: _State, parts: Sequence[_Part], only: Selection | None = None) -> DataFrame:
         """Return each key's last row in ``parts``, deletions included. The oldest, largest part is only filtered."""
-        stored = StructType(list(state.schema)).add("_deleted", "boolean").add("_bucket", "integer")
-
-        def scan(part: _Part) -> DataFrame:
-            rows = self._scan([part], stored)
-            if buckets is not None and part.buckets:
-                # All bucket counts are powers of two, so a finer bucket lies within one coarser one.
-                rows = rows.where(f"_bucket IN ({literals({bucket % part.buckets for bucket in buckets}) or 'NULL'})")
-            return rows.drop("_bucket")
-
-        oldest, *later = map(scan, parts or [_Part(None)])
+        stored = StructType(list(state.schema)).add("_deleted", "boolean")
+        oldest, *later = (self._scan([part], stored, only) for part in parts or [_Part(None)])
         if not later:
             return oldest
         changes = union_by_name(rows.selectExpr("*", f"{number} AS _number") for number, rows in enumerate(later))
@@ -200,21 +191,25 @@ class StoredTable:
             changes = latest_per_entity(changes, state.key, "_number", ["_deleted"])
         return changes.drop("_number").unionByName(untouched)
 
-    def _write(self, df: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, df: DataFrame) -> str:
         folder = _new_folder_name()
         # A table made from a few Python rows would otherwise become one file per core.
-        (df.coalesce(1) if df.isLocal() else df).write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        (df.coalesce(1) if df.isLocal() else df).write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _write_buckets(self, rows: DataFrame, state: _State, buckets: int) -> _Part:
-        rows = rows.selectExpr("*", _bucket(state, buckets) if buckets > 1 else "0 AS _bucket")
-        if buckets > 1:
-            rows = rows.hint("rebalance", "_bucket")
-        return _Part(self._write(rows, "_bucket"), buckets=buckets)
+    def _write_indexed(self, rows: DataFrame, state: _State) -> _Part:
+        folder = self._write(rows)
+        return _Part(folder, rows=index_folder(self.spark, f"{self.path}/{folder}", state.schema[state.cluster_by]))
+
+    def _paths(self, parts: Sequence[_Part]) -> list[str]:
+        return [f"{self.path}/{part.folder}" for part in parts if part.folder]
 
-    def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{part.folder}" for part in parts if part.folder]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+    def _scan(self, parts: Sequence[_Part], schema: StructType, only: Selection | None = None) -> DataFrame:
+        paths = self._paths(parts)
+        if only:
+            paths = [file for file in only.files if file.rpartition("/")[0] in paths]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        return rows.where(only.condition) if only else rows
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -241,12 +236,6 @@ def route(
     return routed
 
 
-def _bucket(state: _State, buckets: int) -> str:
-    """The bucket of a row. The cast makes a looked-up value hash as the stored one does."""
-    value = f"CAST({ident(state.bucket_by)} AS {state.schema[state.bucket_by].dataType.simpleString()})"
-    return f"int(pmod(xxhash64({value}), {buckets})) AS _bucket"
-
-
 def _new_folder_name() -> str:
     return f"data-{uuid.uuid4().hex}"
 
