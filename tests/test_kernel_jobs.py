@@ -37,6 +37,18 @@ def test_dot_products_of_mapped_rows_approximate_the_kernel(spark, data, tmp_pat
     np.testing.assert_allclose(np.stack(frame(kernels.unseen_kernel_features(spark, data)).mapped), later, atol=1e-9)
 
 
+def test_centred_landmarks_beat_drawn_ones_and_the_reported_errors_are_true(spark, medium_data):
+    errors = frame(kernels.kernel_landmark_errors(spark, medium_data), "placement", "landmarks", "origin")
+    drawn, centred = (errors[errors.placement == name].reset_index() for name in ("drawn", "kmeans"))
+    assert (centred.mean_error < 0.9 * drawn.mean_error).all() and (centred.error_bound < drawn.error_bound).all()
+
+    train, reported = matrix(matrices(medium_data)[0]), centred.iloc[-1]
+    mapped = np.stack(frame(kernels.kernel_feature_map(spark, medium_data)).mapped)
+    gaps = np.abs(mapped @ mapped.T - exact_kernel(train, train))
+    assert (reported.row_count, reported.error_bound) == (len(train), pytest.approx(np.diag(gaps).mean()))
+    assert reported.mean_error == pytest.approx(gaps.mean(), rel=0.15)
+
+
 def test_class_affinity_is_the_mean_kernel(spark, data):
     train, unseen = matrices(data)
     result = frame(kernels.kernel_class_affinity(spark, data))
@@ -81,5 +93,6 @@ def test_a_lacking_class_gives_margin_zero_and_no_affinity(spark, tmp_path):
 def test_without_training_rows(spark, tmp_path):
     data = write_tables(tmp_path, score_events=numbered([admission(1)]))
     assert kernels.kernel_feature_map(spark, data).collect() == []
+    assert {row[4:] for row in kernels.kernel_landmark_errors(spark, data).collect()} == {(None, None)}
     assert kernels.kernel_class_affinity(spark, data).collect() == [(0, 1, None, None)]
     assert kernels.kernel_svm_margins(spark, data).collect() == [(0, 1, 0.0, 0)]

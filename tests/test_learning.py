@@ -12,6 +12,7 @@ from wardscore.learning.search import parameter_grid, select_best
 from wardscore.learning.svm import Candidate, TrainingSet, svm_fit, svm_fit_many
 from wardscore.operators.columns import assemble_features
 from wardscore.operators.scaling import Scaler
+from wardscore.operators.vectors import sum_over_rows
 from wardscore.sources.tables import small_table
 
 POINTS = np.random.default_rng(0).normal(size=(600, 3))
@@ -52,6 +53,33 @@ def test_the_starting_point_does_not_show_in_the_margins(points, monkeypatch):
     np.testing.assert_allclose(svm_fit(training, candidate).margins(POINTS), usual, atol=1e-3, rtol=0)
 
 
+@pytest.mark.parametrize("kept_bytes", [0, 1 << 30])
+def test_the_size_of_the_preconditioning_sample_does_not_show_in_the_margins(points, monkeypatch, kept_bytes):
+    usual = svm_fit(prepared(points, landmarks=40), CANDIDATE).margins(POINTS)
+    monkeypatch.setattr("wardscore.learning.curvature.SAMPLE_ROWS_PER_LANDMARK", 4)
+    monkeypatch.setattr("wardscore.learning.svm.MAX_KEPT_BYTES", kept_bytes)
+    training = prepared(points, landmarks=40)
+    assert len(training.sample) == 160
+    np.testing.assert_allclose(svm_fit(training, CANDIDATE).margins(POINTS), usual, atol=1e-3, rtol=0)
+
+
+def test_the_fit_zeroes_the_gradient_and_tasks_send_a_few_numbers_per_landmark(points, monkeypatch):
+    sent = []
+
+    def measured_sums(rows, add_batch, shapes):
+        sent.append(sum(map(np.prod, shapes)))
+        return sum_over_rows(rows, add_batch, shapes)
+
+    monkeypatch.setattr("wardscore.learning.svm.sum_over_rows", measured_sums)
+    fitted, signs = svm_fit(prepared(points, landmarks=600), CANDIDATE), 2 * LABELS - 1
+    assert max(sent) < 6 * 600
+
+    kernel = exact_kernel(POINTS, fitted.landmarks, CANDIDATE.gamma)
+    pulls = CANDIDATE.c * signs * np.clip((1.1 - signs * (kernel @ fitted.weights + fitted.intercept)) / 0.2, 0, 1)
+    gradient = exact_kernel(fitted.landmarks, fitted.landmarks, CANDIDATE.gamma) @ fitted.weights - pulls @ kernel
+    assert max(np.abs(gradient).max(), abs(pulls.sum())) < 0.01
+
+
 def test_a_fit_that_does_not_converge_is_an_error(points, monkeypatch):
     monkeypatch.setattr("wardscore.learning.svm.MAX_PASSES", 2)
     with pytest.raises(ArithmeticError, match="2 passes"):

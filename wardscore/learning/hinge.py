@@ -1,92 +1,114 @@
-"""Newton's method for ``half the squared weight norm + C * summed hinge loss``, one step per pass.
+"""Conjugate gradients for ``half the squared weight norm + C * summed hinge loss``, one step per pass.
 
-The hinge's corner is replaced by a parabola of half-width ``SMOOTHING``, so that it has a curvature; only
-the few rows inside that band add to the Hessian. To keep the line search from costing passes of its own,
-a pass measures loss and gradient at several step lengths at once, and averages the Hessian over them.
+The hinge's corner is replaced by a parabola of half-width ``SMOOTHING``, so that it has a curvature; only the few
+rows inside that band have any. A pass measures loss and gradient at several step lengths at once, so the line search
+costs no passes of its own, and a task sends a few numbers for each landmark and never a matrix.
+
+The steps are preconditioned by the Hessian of a bounded sample of rows, and kept conjugate to the latest ones in the
+variable-storage form of Buckley and LeNir (1983), which needs no exact line search. The sample decides only how fast
+the optimum of all rows is reached, not where it lies.
 """
 
+from collections import deque
+
 import numpy as np
 
 SMOOTHING = 0.1
 STEP_LENGTHS = np.array([1.5, 1.0, 0.6, 0.3, 0.1])
-TOLERANCE = 1e-8
-_MEMORY = 0.05
+TOLERANCE = 1e-9
+CONJUGATE_STEPS = 20
+
+_RESTART_GAIN = 1e-3
 _JITTER = 1e-8
 
 
-def add_hinge_sums(
-    sums: np.ndarray, similarity: np.ndarray, columns: np.ndarray, signs: np.ndarray, trials: np.ndarray
-) -> None:
-    """Add a batch's loss, gradient and Hessian to ``sums``. Runs inside tasks.
+def sums_shape(landmarks: int) -> tuple[int, int]:
+    """What a task sends for one fit: at each step length, the gradient over landmarks and intercept, and the loss."""
+    return len(STEP_LENGTHS), landmarks + 2
+
 
-    ``trials`` holds a weight vector per step length, over ``columns`` of ``similarity`` and the intercept.
+def add_hinge_sums(sums: np.ndarray, similarity: np.ndarray, signs: np.ndarray, trials: np.ndarray) -> None:
+    """Add some rows' gradients and losses to ``sums``. Runs inside tasks.
+
+    ``trials`` holds a weight vector per step length, over the columns of ``similarity`` and the intercept.
     ``signs`` is 1 or -1 by class, and 0 for rows to leave out.
     """
-    losses, gradients, hessian = _unpack(sums, len(trials))
-    weights = np.zeros((similarity.shape[1], len(STEP_LENGTHS)))
-    weights[columns] = trials[:-1]
-    shortfall = 1 + SMOOTHING - signs[:, None] * (similarity @ weights + trials[-1])
-    slope = np.clip(shortfall / (2 * SMOOTHING), 0, 1) * np.abs(signs)[:, None]
-    losses += (slope * (shortfall - SMOOTHING * slope)).sum(axis=0)
+    shortfall, slope = _shortfall_and_slope(similarity, signs, trials)
+    pull = signs * slope
+    sums[:, :-2] -= pull @ similarity
+    sums[:, -2] -= pull.sum(axis=1)
+    sums[:, -1] += (slope * (shortfall - SMOOTHING * slope)).sum(axis=1)
 
-    pull = signs[:, None] * slope
-    gradients[:-1] -= (pull.T @ similarity).T[columns]
-    gradients[-1] -= pull.sum(axis=0)
 
-    curvature = ((slope > 0) & (slope < 1)).mean(axis=1) / (2 * SMOOTHING)
-    bent = np.flatnonzero(curvature)
-    band = np.ones((len(bent), len(trials)))
-    band[:, :-1] = similarity[bent].take(columns, axis=1)
-    band *= np.sqrt(curvature[bent])[:, None]
-    hessian += (band.T @ band)[_triangle(len(trials))]
+def curvatures(similarity: np.ndarray, signs: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Return the second derivative of each row's loss, averaged over the step lengths."""
+    _, slope = _shortfall_and_slope(similarity, signs, trials)
+    return ((slope > 0) & (slope < 1)).mean(axis=0) / (2 * SMOOTHING)
 
 
 class HingeProblem:
-    """The state of one fit: ``weights`` over the landmarks in ``columns``, followed by the intercept."""
+    """The state of one fit: ``weights`` over the landmarks in ``columns``, followed by the intercept.
+
+    ``gram`` is the kernel between all landmarks, which the fits of one candidate share.
+    """
 
     def __init__(self, c: float, columns: np.ndarray, gram: np.ndarray, intercept: float):
-        size = len(columns) + 1
-        self.columns = columns
+        self.columns, self._free = columns, np.append(columns, len(gram))
         self.weights = np.append(np.zeros(len(columns)), intercept)
-        self.sums_length = (1 + size) * len(STEP_LENGTHS) + size * (size + 1) // 2
-        self._c = c
-        self._penalty = np.pad(gram, (0, 1)) + _JITTER * np.eye(size)
-        self._curvature = 0.0
-        self.solved, self._objective, self._direction = False, np.inf, np.zeros(size)
+        self._c, self._gram = c, gram
+        self.solved, self._objective = False, np.inf
+        self._gradient, self._direction = np.zeros((2, len(self.weights)))
+        self._steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=CONJUGATE_STEPS)
 
     def trials(self) -> np.ndarray:
-        """Return the weight vectors that the next pass is to measure."""
-        return self.weights[:, None] + self._direction[:, None] * STEP_LENGTHS
-
-    def step(self, sums: np.ndarray) -> None:
-        """Move to the best trial and choose the next direction; if none improves, try shorter steps."""
-        trials, size = self.trials(), len(self.weights)
-        losses, gradients, triangle = _unpack(sums, size)
-        shrinkage = self._penalty @ trials
-        objectives = (trials * shrinkage).sum(axis=0) / 2 + self._c * losses
+        """Return the weight vectors that the next pass is to measure, with 0 for the landmarks of other fits."""
+        trials = np.zeros((len(STEP_LENGTHS), len(self._gram) + 1))
+        trials[:, self._free] = self.weights + STEP_LENGTHS[:, None] * self._direction
+        return trials
+
+    def step(self, sums: np.ndarray, loss_hessian: np.ndarray) -> None:
+        """Move to the best trial and choose the next direction; if none improves, try shorter steps.
+
+        ``loss_hessian`` estimates that of the summed losses, over all landmarks and the intercept.
+        """
+        trials = self.trials()
+        shrinkage = np.pad(trials[:, :-1] @ self._gram, [(0, 0), (0, 1)]) + _JITTER * trials
+        objectives = (trials * shrinkage).sum(axis=1) / 2 + self._c * sums[:, -1]
         best = objectives.argmin()
         if objectives[best] > self._objective:
             self._direction *= STEP_LENGTHS.min() / STEP_LENGTHS.max() / 2
             return
 
-        # A trace of the earlier Hessians restrains the directions in which no row happens to be in the band now.
-        self._curvature = triangle + _MEMORY * self._curvature
-        lower = np.zeros((size, size))
-        lower[_triangle(size)] = self._c * (1 - _MEMORY) * self._curvature
-        hessian = self._penalty + lower + np.tril(lower, -1).T
-        # The intercept has no penalty, so it counts as having one row in the band at least.
-        hessian[-1, -1] = max(hessian[-1, -1], self._c)
-        gradient = shrinkage[:, best] + self._c * gradients[:, best]
-        self.weights, self._objective = trials[:, best].copy(), objectives[best]
-        self._direction = -np.linalg.solve(hessian, gradient)
+        weights, gradient = trials[best, self._free], (shrinkage[best] + self._c * sums[best, :-1])[self._free]
+        move, turn = weights - self.weights, gradient - self._gradient
+        # While the objective still falls fast, rows cross the band, and earlier steps say little about the next.
+        if self._objective - objectives[best] > _RESTART_GAIN * objectives[best]:
+            self._steps.clear()
+        elif move @ turn > 0:
+            self._steps.append((move, turn))
+        self.weights, self._gradient, self._objective = weights, gradient, objectives[best]
+        self._direction = self._conjugate_direction(self._preconditioner(loss_hessian))
         self.solved = abs(gradient @ self._direction) / 2 < TOLERANCE * self._objective
 
-
-def _unpack(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    steps = len(STEP_LENGTHS)
-    losses, gradients, triangle = np.split(sums, [steps, steps + size * steps])
-    return losses, gradients.reshape(size, steps), triangle
-
-
-def _triangle(size: int) -> np.ndarray:
-    return np.tri(size, dtype=bool)
+    def _preconditioner(self, loss_hessian: np.ndarray) -> np.ndarray:
+        hessian = self._c * loss_hessian
+        hessian[:-1, :-1] += self._gram
+        hessian[np.diag_indices(len(hessian))] += _JITTER
+        # The intercept has no penalty, so it counts as having one row in the band at least.
+        hessian[-1, -1] = max(hessian[-1, -1], self._c)
+        return hessian.take(self._free, axis=0).take(self._free, axis=1)
+
+    def _conjugate_direction(self, preconditioner: np.ndarray) -> np.ndarray:
+        residual, shares = -self._gradient, []
+        for move, turn in reversed(self._steps):
+            shares.append(move @ residual / (move @ turn))
+            residual -= shares[-1] * turn
+        direction = np.linalg.solve(preconditioner, residual)
+        for move, turn in self._steps:
+            direction += (shares.pop() - turn @ direction / (move @ turn)) * move
+        return direction
+
+
+def _shortfall_and_slope(similarity: np.ndarray, signs: np.ndarray, trials: np.ndarray) -> tuple[np.ndarray, ...]:
+    shortfall = 1 + SMOOTHING - signs * (trials[:, :-1] @ similarity.T + trials[:, -1:])
+    return shortfall, np.clip(shortfall / (2 * SMOOTHING), 0, 1) * np.abs(signs)

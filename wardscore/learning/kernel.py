@@ -8,20 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscore.functions.sql import idents
+from wardscore.learning.landmarks import KMEANS_PASSES, centre_landmarks, distinct_vectors, draw_rows
 from wardscore.operators.columns import FEATURES
-from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
+from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors, within_reach
 from wardscore.sources.files import DocumentLog
 
 MAP_LANDMARKS = 256
 
-_FAR_AWAY = 1e100
 _SMALLEST_EIGENVALUE = 1e-9
 
 
 def rbf(rows: np.ndarray, landmarks: np.ndarray, gamma: float, multiply: Callable = np.matmul) -> np.ndarray:
     """Return the kernel between every row of a batch and every landmark."""
-    rows = np.clip(rows, -_FAR_AWAY, _FAR_AWAY)
+    rows, landmarks = within_reach(rows), within_reach(landmarks)
     exponents = multiply(rows, 2 * gamma * landmarks.T)
     exponents -= gamma * np.square(rows).sum(axis=1)[:, None]
     exponents -= gamma * np.square(landmarks).sum(axis=1)
@@ -33,22 +32,6 @@ def row_by_row(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return np.matmul(rows[:, None, :], matrix)[:, 0, :]
 
 
-def draw_rows(vectors: DataFrame, row_id: Sequence[str], about: int, row_count: int) -> DataFrame:
-    """Keep ``about`` that many of the table's ``row_count`` rows: those whose ``row_id`` has the smallest hash."""
-    highest = min(2**64 * about // max(row_count, 1), 2**64 - 1) - 2**63
-    return vectors.where(f"{_draw(row_id)} <= {highest}")
-
-
-def draw_landmarks(vectors: DataFrame, row_id: Sequence[str], count: int, row_count: int) -> pa.Table:
-    """Return the first ``count`` rows in that order of hashes, less those that repeat a feature vector."""
-    shortlist = draw_rows(vectors, row_id, 4 * count + 100, row_count)
-    drawn = shortlist.orderBy(F.expr(_draw(row_id))).limit(count).toArrow()
-    if not drawn.num_rows:
-        return drawn
-    _, firsts = np.unique(to_matrix(drawn[FEATURES].combine_chunks()), axis=0, return_index=True)
-    return drawn.take(np.sort(firsts))
-
-
 @dataclass(frozen=True, eq=False)
 class KernelMap:
     """A map of feature vectors under which dot products approximate the kernel."""
@@ -58,11 +41,17 @@ class KernelMap:
 
     @classmethod
     def fit(
-        cls, vectors: DataFrame, row_id: Sequence[str], gamma: float, landmarks: int = MAP_LANDMARKS
+        cls,
+        vectors: DataFrame,
+        row_id: Sequence[str],
+        gamma: float,
+        landmarks: int = MAP_LANDMARKS,
+        kmeans_passes: int = KMEANS_PASSES,
     ) -> "KernelMap":
-        """Draw the landmarks from ``vectors``. Their number is the length of the mapped vectors."""
-        drawn = draw_landmarks(vectors, row_id, landmarks, vectors.count())[FEATURES].combine_chunks()
-        return cls(to_matrix(drawn) if len(drawn) else np.zeros((0, 0)), gamma)
+        """Draw landmarks from materialized ``vectors`` and centre them. Their number is the mapped vectors' length."""
+        drawn = distinct_vectors(draw_rows(vectors, row_id, landmarks, vectors.count()))[FEATURES].combine_chunks()
+        seeds = to_matrix(drawn) if len(drawn) else np.zeros((0, 0))
+        return cls(centre_landmarks(vectors, seeds, gamma, kmeans_passes), gamma)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KernelMap":
@@ -98,6 +87,27 @@ def rbf_features(vectors: DataFrame, kernel_map: KernelMap, name: str = "mapped"
     return vectors.withColumn(name, mapped).drop(FEATURES)
 
 
+def map_errors(vectors: DataFrame, kernel_map: KernelMap, probes: np.ndarray) -> tuple[int, float | None, float | None]:
+    """Measure a map on all rows, in one pass. Returns their number and two mean errors, which are None without rows.
+
+    The first is between the kernel and the mapped dot product, over the pairs of a row and one of the ``probes``. The
+    second is how far a row's product with itself falls short of 1. It bounds the mean error over all pairs of rows.
+    """
+    landmarks, gamma, whitening = kernel_map.landmarks, kernel_map.gamma, kernel_map.whitening()
+    if not len(landmarks) or not len(probes):
+        return vectors.count(), None, None
+    mapped_probes = rbf(probes, landmarks, gamma) @ whitening
+
+    def add_batch(batch: pa.RecordBatch, sums: list[np.ndarray]) -> None:
+        rows = to_matrix(batch[FEATURES])
+        mapped = rbf(rows, landmarks, gamma) @ whitening
+        errors = np.abs(mapped @ mapped_probes.T - rbf(rows, probes, gamma))
+        sums[0] += len(rows), errors.sum() / len(probes), np.abs(1 - np.square(mapped).sum(axis=1)).sum()
+
+    count, *totals = sum_over_rows(vectors.select(FEATURES), add_batch, [(3,)])[0].tolist()
+    return int(count), *(total / count if count else None for total in totals)
+
+
 def class_affinity(vectors: DataFrame, labelled: DataFrame, label: str, kernel_map: KernelMap) -> DataFrame:
     """Add ``affinity_0`` and ``affinity_1``, the mean kernel to the labelled rows of each class, or null.
 

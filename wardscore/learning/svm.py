@@ -4,18 +4,20 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.learning.hinge import HingeProblem, add_hinge_sums
-from wardscore.learning.kernel import draw_landmarks, rbf, row_by_row
+from wardscore.learning.curvature import MAX_KEPT_BYTES, Curvature, SampleKernel, measure_curvatures, sample_size
+from wardscore.learning.hinge import HingeProblem, add_hinge_sums, sums_shape
+from wardscore.learning.kernel import rbf, row_by_row
+from wardscore.learning.landmarks import distinct_vectors, draw_rows
 from wardscore.operators.columns import FEATURES, ensure_columns, project
 from wardscore.operators.splits import FOLD
-from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
+from wardscore.operators.vectors import row_blocks, squared_distances, sum_over_rows, to_matrix, to_vectors
 from wardscore.session import materialize
 
 LANDMARKS = 512
@@ -36,10 +38,11 @@ class Candidate:
         if self.kernel != "rbf" or self.c <= 0 or self.gamma <= 0:
             raise ValueError(f"Only the rbf kernel with positive c and gamma is supported, not {self}")
 
+    def visible(self, rows: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(np.delete(rows, self.ignored, 1)) if self.ignored else rows
+
     def similarity(self, rows: np.ndarray, landmarks: np.ndarray, multiply=np.matmul) -> np.ndarray:
-        if self.ignored:
-            rows, landmarks = (np.ascontiguousarray(np.delete(side, self.ignored, 1)) for side in (rows, landmarks))
-        return rbf(rows, landmarks, self.gamma, multiply)
+        return rbf(self.visible(rows), self.visible(landmarks), self.gamma, multiply)
 
 
 # A candidate and the fold that it is fitted without, if any.
@@ -87,12 +90,16 @@ class Classifier:
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Labelled feature vectors, spread evenly and materialized for repeated passes, with their landmarks."""
+    """Labelled feature vectors, spread evenly and materialized for repeated passes.
+
+    ``sample`` is a bounded draw of them, whose first distinct rows are the ``landmarks``.
+    """
 
     rows: DataFrame
     label: str
     counts: Counter
     landmarks: pa.Table
+    sample: pa.Table
 
     @classmethod
     def prepare(
@@ -105,7 +112,8 @@ class TrainingSet:
         rows = ensure_columns(vectors, {FOLD: 0})
         counts = Counter({(fold, value): count for fold, value, count in rows.groupBy(FOLD, label).count().collect()})
         rows = _dealt_out(rows, row_id, counts.total())
-        return cls(rows, label, counts, draw_landmarks(rows, row_id, landmarks, counts.total()))
+        sample = draw_rows(rows, row_id, sample_size(landmarks), counts.total())
+        return cls(rows, label, counts, distinct_vectors(sample.slice(0, landmarks)), sample)
 
     def class_sizes(self, held_out: int | None = None) -> tuple[int, int]:
         """Count the rows of class 0 and of class 1 outside the fold ``held_out``."""
@@ -142,18 +150,23 @@ def solve_fits(training: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[Fit,
         return
 
     landmarks = to_matrix(training.landmarks[FEATURES].combine_chunks())
-    problems = {}
+    sample = to_matrix(training.sample[FEATURES].combine_chunks())
+    candidates = dict.fromkeys(candidate for candidate, _ in solvable)
+    kept = len(candidates) * len(sample) * len(landmarks) * sample.itemsize <= MAX_KEPT_BYTES
+    kernels = {candidate: SampleKernel(sample, landmarks, candidate.similarity, kept) for candidate in candidates}
+    problems, curvatures = {}, {}
     for candidate, fold in solvable:
-        negatives, positives = training.class_sizes(fold)
+        (negatives, positives), kernel = training.class_sizes(fold), kernels[candidate]
         usable = np.flatnonzero(training.landmarks[FOLD].to_numpy() != fold)
-        gram = candidate.similarity(landmarks[usable], landmarks[usable])
-        problems[candidate, fold] = HingeProblem(candidate.c, usable, gram, 1.0 if positives > negatives else -1.0)
+        signs, majority = _signs(training.sample, training.label, fold), 1.0 if positives > negatives else -1.0
+        problems[candidate, fold] = HingeProblem(candidate.c, usable, kernel.gram, majority)
+        curvatures[candidate, fold] = Curvature(kernel, signs, negatives + positives)
 
     # The cache only saves reading: what a lost executor held comes from the checkpoint again.
     rows = project(training.rows, [FEATURES, training.label, FOLD]).persist()
     try:
         for _ in range(MAX_PASSES):
-            _advance(rows, training.label, landmarks, problems)
+            _advance(rows, training.label, landmarks, problems, curvatures)
             if solved := {fit: problems.pop(fit) for fit in list(problems) if problems[fit].solved}:
                 yield {
                     fit: Classifier(fit[0], landmarks[done.columns], done.weights[:-1], float(done.weights[-1]))
@@ -199,18 +212,36 @@ def _dealt_out(rows: DataFrame, row_id: Sequence[str], size: int) -> DataFrame:
     return materialize(rows.repartition(tasks, *row_id).sortWithinPartitions(*row_id))
 
 
-def _advance(table: DataFrame, label: str, landmarks: np.ndarray, problems: dict[Fit, HingeProblem]) -> None:
-    """Take one Newton step in every problem, with one pass over the table."""
-    requests = [(*fit, problem.columns, problem.trials()) for fit, problem in problems.items()]
+def _signs(rows: pa.Table | pa.RecordBatch, label: str, held_out: int | None) -> np.ndarray:
+    return np.where(rows[FOLD].to_numpy() == held_out, 0, 2.0 * rows[label].to_numpy() - 1)
+
+
+def _advance(
+    table: DataFrame,
+    label: str,
+    landmarks: np.ndarray,
+    problems: dict[Fit, HingeProblem],
+    curvatures: dict[Fit, Curvature],
+) -> None:
+    """Take one step in every problem, with one pass over the table."""
+    fits, trials = list(problems), [problem.trials() for problem in problems.values()]
 
     def add_batch(batch: pa.RecordBatch, sums: list[np.ndarray]) -> None:
-        rows, signs, folds = to_matrix(batch[FEATURES]), 2.0 * batch[label].to_numpy() - 1, batch[FOLD].to_numpy()
-        similarity, computed_for = None, None
-        for (candidate, held_out, columns, trials), totals in zip(requests, sums):
-            if candidate != computed_for:
-                similarity, computed_for = candidate.similarity(rows, landmarks), candidate
-            add_hinge_sums(totals, similarity, columns, np.where(folds == held_out, 0, signs), trials)
-
-    shapes = [(problem.sums_length,) for problem in problems.values()]
-    for problem, totals in zip(problems.values(), sum_over_rows(table, add_batch, shapes)):
-        problem.step(totals)
+        rows, signs = to_matrix(batch[FEATURES]), [_signs(batch, label, held_out) for _, held_out in fits]
+        for block in row_blocks(len(rows), len(landmarks)):
+            for number, similarity in enumerate(_similarities([fit[0] for fit in fits], rows[block], landmarks)):
+                add_hinge_sums(sums[number], similarity, signs[number][block], trials[number])
+
+    totals = sum_over_rows(table, add_batch, [sums_shape(len(landmarks))] * len(fits))
+    measure_curvatures([(curvatures[fit], weights) for fit, weights in zip(fits, trials, strict=True)])
+    for fit, sums in zip(fits, totals, strict=True):
+        problems[fit].step(sums, curvatures[fit].hessian())
+
+
+def _similarities(candidates: Sequence[Candidate], rows: np.ndarray, landmarks: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield each candidate's kernel. Neighbours that see the same features share the distances, whatever gamma."""
+    for _, (first, *others) in groupby(candidates, lambda candidate: candidate.ignored):
+        distances = squared_distances(first.visible(rows), first.visible(landmarks))
+        for gamma, alike in groupby([first, *others], lambda candidate: candidate.gamma):
+            similarity = np.exp(-gamma * distances)
+            yield from [similarity] * len(list(alike))

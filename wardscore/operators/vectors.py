@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 CHUNK_LENGTH = 1 << 16
 MAX_COLLECTED_BYTES = 256 << 20
 FAN_IN = 64
+_FAR_AWAY = 1e100
 _PARTIALS = "chunk int, source int, sums binary"
 
 
@@ -25,6 +26,26 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def row_blocks(rows: int, width: int, cells: int = 1 << 18) -> Iterator[slice]:
+    """Cut some rows into blocks, so that a matrix of that ``width`` for one block has about that many ``cells``."""
+    height = max(cells // max(width, 1), 1)
+    return (slice(start, start + height) for start in range(0, rows, height))
+
+
+def within_reach(rows: np.ndarray) -> np.ndarray:
+    """Clip absurd values so far that their squares stay finite."""
+    return np.clip(rows, -_FAR_AWAY, _FAR_AWAY)
+
+
+def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Return the squared distance from every row of a batch to every one of ``others``."""
+    rows, others = within_reach(rows), within_reach(others)
+    distances = rows @ (-2 * others.T)
+    distances += np.square(rows).sum(axis=1)[:, None]
+    distances += np.square(others).sum(axis=1)
+    return np.maximum(distances, 0, out=distances)
+
+
 def sum_over_rows(
     df: DataFrame,
     add_batch: Callable[[pa.RecordBatch, list[np.ndarray]], None],

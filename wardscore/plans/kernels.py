@@ -1,5 +1,8 @@
 """Jobs that use the model's kernel directly, on features standardised by all training rows."""
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +10,17 @@ from wardscore.clinical import inputs
 from wardscore.clinical.features import build_features
 from wardscore.clinical.mortality import IS_LABELLED, STANDARD, scaled_vectors
 from wardscore.clinical.schema import LABEL, ROW_ID, SCALED_FEATURES, STAY
-from wardscore.learning.kernel import KernelMap, class_affinity, rbf_features
+from wardscore.learning.kernel import MAP_LANDMARKS, KernelMap, class_affinity, map_errors, rbf_features
+from wardscore.learning.landmarks import KMEANS_PASSES
 from wardscore.learning.search import predict_class
 from wardscore.learning.svm import TrainingSet, svm_fit
 from wardscore.operators.columns import FEATURES
 from wardscore.operators.scaling import Scaler
-from wardscore.session import materialize, output_folder
+from wardscore.session import concurrently, materialize, output_folder
+from wardscore.sources.tables import small_table
+
+PROBES = 256
+PLACEMENTS = {"drawn": 0, "kmeans": KMEANS_PASSES}
 
 
 def kernel_feature_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,6 +42,27 @@ def unseen_kernel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rbf_features(_unseen(spark, data_dir, scaler), KernelMap.fit(vectors, ROW_ID, STANDARD.gamma))
 
 
+def kernel_landmark_errors(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (64, MAP_LANDMARKS)) -> DataFrame:
+    """Show how many landmarks the kernel map needs, and what placing them by k-means gains over drawing them.
+
+    Each map is measured on all training rows and on all unseen ones. ``mean_error`` is that of their kernels to
+    ``PROBES`` training rows, drawn apart from the landmarks, and ``error_bound`` limits it over all their pairs.
+    """
+    vectors, scaler = _vectors(build_features(inputs.train_events(spark, data_dir)))
+    batches = {"train_events": vectors, "score_events": materialize(_unseen(spark, data_dir, scaler))}
+    salted = vectors.selectExpr("*", "'probe' AS salt")
+    probes = KernelMap.fit(salted, ["salt", *ROW_ID], STANDARD.gamma, PROBES, kmeans_passes=0).landmarks
+
+    def measure(setting: tuple[str, int]) -> list[tuple]:
+        placement, size = setting
+        kernel_map = KernelMap.fit(vectors, ROW_ID, STANDARD.gamma, size, PLACEMENTS[placement])
+        return [(*setting, origin, *map_errors(rows, kernel_map, probes)) for origin, rows in batches.items()]
+
+    rows = [row for measured in concurrently(spark, measure, product(PLACEMENTS, sizes)) for row in measured]
+    columns = "placement string, landmarks int, origin string, row_count bigint, mean_error double, error_bound double"
+    return small_table(spark, rows, columns)
+
+
 def kernel_class_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each unseen stay resembles the training stays that died, and those that survived."""
     labelled, scaler = _labelled(spark, data_dir)
