@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardscore.functions.sql import ident
 from wardscore.operators.ordering import positions
+from wardscore.operators.selection import cut_after
+from wardscore.session import materialize
 
 SIDE, FOLD = "side", "fold"
 TRAIN, HOLDOUT = "train", "holdout"
@@ -16,16 +19,20 @@ def holdout_split(entities: DataFrame, key: str, fraction: float = 0.8, seed: in
     """Add ``side``: ``train`` for exactly ``floor(fraction * n)`` entities and ``holdout`` for the others.
 
     Entities are ranked by a seeded hash of their key, so the split depends only on the seed and the set of
-    keys, and not on row order or partitioning as ``randomSplit`` does.
+    keys, and not on row order or partitioning as ``randomSplit`` does. Histograms find the hash at which the
+    train side ends, so the entities are neither sorted nor shuffled.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
     share = Fraction(fraction).limit_denominator(1_000_000)
-    drawn = entities.selectExpr("*", f"xxhash64({int(seed)}L, {ident(key)}) AS _draw")
-    trains = f"position < group_size * {share.numerator} DIV {share.denominator}"
-    return positions(drawn, [], ["_draw", key]).selectExpr(
-        *map(ident, entities.columns), f"if({trains}, '{TRAIN}', '{HOLDOUT}') AS {SIDE}"
-    )
+    drawn = materialize(entities.selectExpr("*", f"xxhash64({int(seed)}L, {ident(key)}) AS _draw"))
+    cut = cut_after(drawn, "_draw", lambda size: int(size * share))
+    trains = F.col("_draw") < cut.value if cut else F.lit(True)
+    if cut and cut.ties:
+        at_cut = F.col("_draw") == cut.value
+        last_key = drawn.where(at_cut).orderBy(ident(key)).limit(cut.ties).agg(F.max(ident(key))).first()[0]
+        trains |= at_cut & (F.col(ident(key)) <= last_key)
+    return drawn.withColumn(SIDE, F.when(trains, TRAIN).otherwise(HOLDOUT)).drop("_draw")
 
 
 def stratified_folds(entities: DataFrame, strata: Sequence[str], order: Sequence[str], folds: int = 5) -> DataFrame:
