@@ -47,6 +47,9 @@ SQL_OF = {
     categories.category_vocabulary: categories_sql.CATEGORY_VOCABULARY,
     categories.one_hot_fitted: categories_sql.ONE_HOT_FITTED,
     categories.category_conformance: categories_sql.CATEGORY_CONFORMANCE,
+    categories.sparse_feature_store: categories_sql.SPARSE_VECTORS,
+    categories.sparse_slot_usage: categories_sql.SLOT_USAGE,
+    ingestion.recover_rejected_lines: ingestion_sql.RECOVERED_EVENT_LINES,
     ingestion.ingest_event_files: ingestion_sql.ACCEPTED_EVENT_LINES,
     ingestion.ingest_outcome_files: ingestion_sql.OUTCOME_PER_STAY,
     ingestion.rejected_csv_lines: ingestion_sql.REJECTED_EVENT_LINES,
@@ -66,6 +69,7 @@ SQL_OF = {
     training.stratified_folds: training_sql.STRATIFIED_FOLDS,
     incremental.upsert_latest_readings: incremental_sql.MERGED_LATEST_READINGS,
     incremental.refresh_stay_features: incremental_sql.REFRESHED_STAY_FEATURES,
+    incremental.active_stay_features: incremental_sql.ACTIVE_STAY_FEATURES,
     feed.stream_split_families: feed_sql.FEED_FAMILIES,
     feed.stream_latest_readings: feed_sql.FEED_LATEST_READINGS,
     feed.stream_stay_features: feed_sql.FEED_STAY_FEATURES,

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from wardscore.clinical import inputs
 from wardscore.clinical.features import admission_rows
 from wardscore.clinical.schema import EXPECTED_CATEGORIES, ROW_ID, STAY
+from wardscore.clinical.sparse_features import fit_legend, sparse_features
 from wardscore.operators.columns import union_by_name
 from wardscore.operators.encoding import distinct_vocabulary, number_categories, one_hot_arrays, stack_categories
+from wardscore.session import concurrently, output_folder
+from wardscore.sources.stored import StoredTable, store
 from wardscore.sources.tables import small_table
 
 
@@ -27,12 +30,36 @@ def one_hot_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr(*ROW_ID, STAY, *(f"{column}_flags" for column in columns), f"{unseen} AS has_unseen")
 
 
+def sparse_feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store sparse vectors of all stays over every category, lab test and chart type that training has.
+
+    ``sparse_features/legend`` tells what each slot means, and both batches are encoded from it as stored. The table
+    ``sparse_features/vectors`` holds only filled slots, and the ``legend_version`` that they refer to.
+    """
+    root, batches = f"{output_folder(spark, output_dir)}/sparse_features", _batches(spark, data_dir)
+    legend = StoredTable(spark, f"{root}/legend")
+    slots, version = legend.replace(fit_legend(batches["train_events"])), f"{legend.version()} AS legend_version"
+
+    def encode(origin: str) -> DataFrame:
+        return sparse_features(batches[origin], slots).selectExpr(f"'{origin}' AS origin", "*", version)
+
+    return store(union_by_name(concurrently(spark, encode, batches)), f"{root}/vectors").drop("legend_version")
+
+
+def sparse_slot_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell for each slot of the sparse store how many rows of either batch fill it, to find rare or vanished ones."""
+    output = output_folder(spark, output_dir)
+    vectors, legend = (StoredTable(spark, f"{output}/sparse_features/{name}") for name in ("vectors", "legend"))
+    if not vectors.version() or vectors.read().where(f"legend_version = {legend.version()}").isEmpty():
+        sparse_feature_store(spark, data_dir, output)
+    cells = vectors.read().selectExpr("origin = 'train_events' AS trains", "explode(slots) AS slot")
+    counts = map(F.expr, ["count_if(trains) AS train_rows", "count_if(NOT trains) AS unseen_rows"])
+    return legend.read().join(cells.groupBy("slot").agg(*counts), "slot", "left").fillna(0)
+
+
 def category_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for both batches, which expected categories are absent and which values the features would ignore."""
-    batches = {
-        "train_events": inputs.train_events(spark, data_dir),
-        "score_events": inputs.score_events(spark, data_dir),
-    }
+    batches = _batches(spark, data_dir)
     key = ["origin", "column_name", "category"]
     events = union_by_name(batch.selectExpr("*", f"'{origin}' AS origin") for origin, batch in batches.items())
     found = (
@@ -52,3 +79,7 @@ def category_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(row_count, 0) AS row_count",
         "coalesce(stay_count, 0) AS stay_count",
     )
+
+
+def _batches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {"train_events": inputs.train_events(spark, data_dir), "score_events": inputs.score_events(spark, data_dir)}

@@ -1,7 +1,8 @@
 """The category jobs in DuckDB SQL."""
 
-from wardscore.clinical.schema import EXPECTED_CATEGORIES
-from wardscore.plans.features_sql import IS_ADMISSION, cleaned
+from wardscore.clinical.schema import EXPECTED_CATEGORIES, SCALED_FEATURES
+from wardscore.plans.features_sql import IS_ADMISSION, cells_of, cleaned, decimal, features_of
+from wardscore.plans.readings_sql import latest_readings_of
 
 
 def categories_of(events: str) -> str:
@@ -44,3 +45,55 @@ CATEGORY_CONFORMANCE = f"""
     FROM ({categories_of("train_events")} UNION ALL {categories_of("score_events")})
     FULL JOIN (VALUES {_EXPECTED}) expected(origin, column_name, category, known) USING (origin, column_name, category)
     GROUP BY origin, column_name, category"""
+
+_NUMBERS = SCALED_FEATURES[:9]
+SLOT_LEGEND = f"""
+    SELECT (row_number() OVER (ORDER BY block, category, place) - 1)::INT AS slot, column_name, category, meaning
+    FROM (
+        SELECT 0 AS block, unnest({_NUMBERS}) AS column_name, NULL AS category, 'value' AS meaning,
+            unnest(range(9)) AS place
+        UNION ALL
+        SELECT block, column_name, category, unnest(meanings), unnest(range(len(meanings)))
+        FROM ({CATEGORY_VOCABULARY}) JOIN (VALUES
+            (1, 'ethnicity', ['present']), (2, 'gender', ['present']), (3, 'labname', ['present', 'value', 'offset']),
+            (4, 'nursingchartcelltypevalname', ['present', 'value', 'offset'])
+        ) blocks(block, column_name, meanings) USING (column_name)
+    )"""
+
+
+def sparse_vectors_of(events: str) -> str:
+    """Every admission record's non-zero amounts, each looked up in ``legend`` by its meaning."""
+    value = f"""CASE
+        WHEN reading_type = 'GCS Total' AND nursingchartvalue = 'Unable to score due to medication' THEN 0
+        ELSE coalesce(labresult, {decimal("nursingchartvalue")}) END"""
+    return f"""(
+        WITH admissions AS (SELECT * FROM {cleaned(events)} WHERE {IS_ADMISSION}), amounts AS (
+            SELECT row_seq, feature AS source, NULL AS kind, 'value' AS sense, score AS amount
+            FROM {cells_of(features_of(events), _NUMBERS, "row_seq,")}
+            UNION ALL
+            SELECT row_seq, unnest(['ethnicity', 'gender']), unnest([ethnicity, gender]), 'present', 1 FROM admissions
+            UNION ALL
+            SELECT admission, CASE family WHEN 'lab' THEN 'labname' ELSE 'nursingchartcelltypevalname' END,
+                reading_type, unnest(['present', 'value', 'offset']), unnest([1, {value}, offset_minutes])
+            FROM (SELECT row_seq AS admission, patientunitstayid FROM admissions)
+            JOIN ({latest_readings_of(events)}) USING (patientunitstayid)
+        ), filled AS (
+            SELECT row_seq, list(slot ORDER BY slot) AS places, list(amount ORDER BY slot) AS numbers
+            FROM amounts JOIN legend ON source = column_name AND kind IS NOT DISTINCT FROM category AND sense = meaning
+            WHERE amount != 0 GROUP BY row_seq
+        )
+        SELECT '{events}' AS origin, row_seq, patientunitstayid, (SELECT count(*)::INT FROM legend) AS slot_count,
+            coalesce(places, []) AS slots, coalesce(numbers, []) AS slot_values
+        FROM admissions LEFT JOIN filled USING (row_seq)
+    )"""
+
+
+SPARSE_VECTORS = f"""
+    WITH legend AS MATERIALIZED ({SLOT_LEGEND})
+    SELECT * FROM {sparse_vectors_of("train_events")} UNION ALL SELECT * FROM {sparse_vectors_of("score_events")}"""
+
+SLOT_USAGE = f"""
+    SELECT slot, column_name, category, meaning, count(*) FILTER (origin = 'train_events') AS train_rows,
+        count(*) FILTER (origin = 'score_events') AS unseen_rows
+    FROM ({SLOT_LEGEND}) LEFT JOIN (SELECT origin, unnest(slots) AS slot FROM ({SPARSE_VECTORS})) USING (slot)
+    GROUP BY ALL"""
