@@ -78,6 +78,13 @@ def test_the_saved_model_scores_any_batch_and_replaces_the_predictions(spark, tr
     assert_predictions_written(output, rows[STAY], rows.p_death)
 
 
+def test_predictions_can_be_one_file_in_the_order_of_the_admissions(spark, messy_data, trained):
+    rows = frame(scoring.batch_score(spark, messy_data, trained[1], single_file=True))
+    written = pd.read_csv(Path(trained[1], "predictions.csv"))
+    assert list(written.columns) == [STAY, LABEL]
+    np.testing.assert_allclose(written, rows[[STAY, "p_death"]])
+
+
 def test_every_requested_stay_gets_exactly_one_prediction(spark, messy_data, trained, model):
     rows = frame(scoring.requested_predictions(spark, messy_data, trained[1]), STAY)
     assert list(rows[STAY]) == list(frame(run_sql("FROM submission_template", messy_data), STAY)[STAY])

@@ -29,11 +29,12 @@ class UnreadableNumbersError(ValueError):
 
 def unreadable_entries(events: DataFrame, row_id: Sequence[str] = ROW_ID) -> DataFrame:
     """List every age and chart value that is not a number, whether or not it is its stay's latest."""
-    ages = decode_ages(events.where("age IS NOT NULL")).where("age IS NULL")
-    values = events.where(IS_UNREADABLE_CHART_VALUE)
-    return ages.selectExpr(*row_id, "'age' AS column_name", STAY, "age_text AS raw_text").union(
-        values.selectExpr(*row_id, literal(CHART_VALUE), STAY, CHART_VALUE)
-    )
+    entries = f"""stack(2,
+        'age', if(age IS NULL, age_text, NULL),
+        {literal(CHART_VALUE)}, if({IS_UNREADABLE_CHART_VALUE}, {CHART_VALUE}, NULL)
+    ) AS (column_name, raw_text)"""
+    found = decode_ages(events).selectExpr(*row_id, STAY, entries).where("raw_text IS NOT NULL")
+    return found.select(*row_id, "column_name", STAY, "raw_text")
 
 
 def checked_features(

@@ -120,8 +120,9 @@ def train_model(
     stays = split_stays(events, outcomes, folds=settings.folds, settings=settings)
     rows = materialize(build_features(events, outcomes=stays, until_minute=until_minute).where(IS_LABELLED))
     train = rows.where(ON_TRAIN_SIDE)
-    scaler = Scaler.fit(train, SCALED_FEATURES)
-    return RiskModel.fit(train, FEATURE_NAMES, LABEL, ROW_ID, scaler, settings.tuning), rows
+    moments = Scaler.fit(train, FEATURE_NAMES)
+    model = RiskModel.fit(train, FEATURE_NAMES, LABEL, ROW_ID, moments.only(SCALED_FEATURES), settings.tuning)
+    return replace(model, training_means=moments.means), rows
 
 
 def tuned_model(spark: SparkSession, data_dir: str, output: str) -> RiskModel:

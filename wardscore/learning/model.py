@@ -2,9 +2,9 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore.functions.sql import ident, literal
@@ -35,7 +35,8 @@ class RiskModel:
     """Everything needed to score unscaled feature rows.
 
     Without a ``classifier``, which training leaves out if a class is too rare, every row gets margin 0 and
-    the ``base_rate`` of the training rows. ``recipe`` names the way in which the model was trained.
+    the ``base_rate`` of the training rows. ``recipe`` names the way in which the model was trained, and
+    ``training_means`` describe the average training row, against which a prediction is explained.
     """
 
     features: tuple[str, ...]
@@ -44,22 +45,28 @@ class RiskModel:
     classifier: Classifier | None = None
     sigmoid: Sigmoid | None = None
     recipe: str | None = None
+    training_means: dict[str, float] | None = None
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str, row_id: Sequence[str], scaler: Scaler, tuning: Tuning
     ) -> "RiskModel":
-        """Tune, fit and calibrate on ``rows``, which hold unscaled features, a 0/1 label and a ``fold``.
+        """Tune, fit and calibrate on ``rows``, which hold unscaled features, a 0/1 label and a ``fold``."""
+        vectors = rows.selectExpr(*map(ident, [*row_id, label, FOLD]), f"{scaler.vector(features)} AS {FEATURES}")
+        return replace(cls.fit_vectors(vectors, label, row_id, tuning), features=tuple(features), scaler=scaler)
+
+    @classmethod
+    def fit_vectors(cls, vectors: DataFrame, label: str, row_id: Sequence[str], tuning: Tuning) -> "RiskModel":
+        """Do the same on ready vectors. The result names no features and scales nothing.
 
         The fold fits and the final fits of all candidates share their passes over the rows, and the winner's
         out-of-fold margins serve to fit the sigmoid, so calibration needs no further classifiers.
         """
-        vectors = rows.selectExpr(*map(ident, [*row_id, label, FOLD]), f"{scaler.vector(features)} AS {FEATURES}")
         training = TrainingSet.prepare(vectors, label, row_id, tuning.landmarks)
         base_rate = training.class_sizes()[1] / max(training.counts.total(), 1)
         if not all(training.counts[fold, value] for fold in range(tuning.folds) for value in (0, 1)):
             log.warning("A class is too rare for %d folds; predicting the base rate %.4f", tuning.folds, base_rate)
-            return cls(tuple(features), scaler, base_rate)
+            return cls((), Scaler({}, {}), base_rate)
 
         classifiers = svm_fit_many(training, tuning.grid, [*range(tuning.folds), None])
         margins = materialize(held_out_margins(training, classifiers, tuning.grid).drop(FEATURES))
@@ -68,26 +75,41 @@ class RiskModel:
             winner = select_best(fold_scores(margins, label, tuning.metric), tuning.metric).collect()[0].candidate
         best = tuning.grid[winner]
         sigmoid = platt_calibrate(margins.where(f"candidate = {winner}"), label, "margin")
-        return cls(tuple(features), scaler, base_rate, classifiers[best, None], sigmoid)
+        return cls((), Scaler({}, {}), base_rate, classifiers[best, None], sigmoid)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, recipe: str | None = None) -> "RiskModel":
-        """Read the model that was last saved at ``path``. Given a ``recipe``, refuse a model of any other."""
-        stored = DocumentLog(spark, path).current()
-        found = stored.get("recipe")
-        if recipe and found != recipe:
-            raise ValueError(f"{path} holds a model of the recipe {found!r}, not {recipe!r}")
+    def from_document(cls, stored: dict) -> "RiskModel":
         basics = tuple(stored["features"]), Scaler(**stored["scaler"]), stored["base_rate"]
+        notes = {name: stored.get(name) for name in ("recipe", "training_means")}
         if "classifier" not in stored:
-            return cls(*basics, recipe=found)
-        return cls(*basics, Classifier.from_document(stored["classifier"]), Sigmoid(**stored["sigmoid"]), found)
+            return cls(*basics, **notes)
+        return cls(*basics, Classifier.from_document(stored["classifier"]), Sigmoid(**stored["sigmoid"]), **notes)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as the newest version at ``path``, atomically and without loss of precision."""
+    def to_document(self) -> dict:
         document = {"features": self.features, "scaler": asdict(self.scaler), "base_rate": self.base_rate}
         if self.classifier:
             document |= {"sigmoid": asdict(self.sigmoid), "classifier": self.classifier.to_document()}
-        DocumentLog(spark, path).publish({"recipe": self.recipe, **document})
+        return {"recipe": self.recipe, "training_means": self.training_means, **document}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, recipe: str | None = None) -> "RiskModel":
+        """Read the model that was last saved at ``path``. Given a ``recipe``, refuse a model of any other."""
+        model = cls.from_document(DocumentLog(spark, path).current())
+        if recipe and model.recipe != recipe:
+            raise ValueError(f"{path} holds a model of the recipe {model.recipe!r}, not {recipe!r}")
+        return model
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the newest version at ``path``, atomically and without loss of precision."""
+        DocumentLog(spark, path).publish(self.to_document())
+
+    def margin(self, vectors: Column) -> Column:
+        """Return the margin of a column of scaled feature vectors."""
+        return self.classifier.margin(vectors) if self.classifier else F.lit(0.0)
+
+    def probability(self, margin: str) -> str:
+        """Return the SQL expression for the probability of class 1, given the name of the margin's column."""
+        return self.sigmoid.probability(margin) if self.classifier else literal(self.base_rate)
 
     def parameters(self) -> dict[str, float | str | None]:
         """Return the chosen ``c``, ``kernel`` and ``gamma``, which are None without a classifier."""
@@ -100,12 +122,8 @@ def predict_proba(model: RiskModel, df: DataFrame, scaler: Scaler | None = None)
 
     The model's own scaler is used unless another is given, so a row's score does not depend on its batch.
     """
-    if model.classifier:
-        margin = model.classifier.margin(F.expr((scaler or model.scaler).vector(model.features)))
-        positive = model.sigmoid.probability("margin")
-    else:
-        margin, positive = F.lit(0.0), literal(model.base_rate)
-    return positive_probability(class_probabilities(df.withColumn("margin", margin), positive))
+    margins = df.withColumn("margin", model.margin(F.expr((scaler or model.scaler).vector(model.features))))
+    return positive_probability(class_probabilities(margins, model.probability("margin")))
 
 
 def prediction_table(scored: DataFrame, key: str, label: str) -> DataFrame:

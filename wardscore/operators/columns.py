@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,9 +67,10 @@ def feature_vector(features: Sequence[str]) -> str:
     return f"CAST(array({idents(features)}) AS array<double>)"
 
 
-def assemble_features(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Pack ``features`` into one vector column. Ids and labels in ``keep`` stay beside it, never in it."""
-    return df.selectExpr(*map(ident, keep), f"{feature_vector(features)} AS {FEATURES}")
+def assemble_features(df: DataFrame, features: Sequence[str], keep: Sequence[str], mllib: bool = False) -> DataFrame:
+    """Pack ``features`` into one array, or one ``mllib`` vector. Ids and labels in ``keep`` stay beside it."""
+    packed = df.selectExpr(*map(ident, keep), f"{feature_vector(features)} AS {FEATURES}")
+    return packed.withColumn(FEATURES, array_to_vector(F.col(FEATURES))) if mllib else packed
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

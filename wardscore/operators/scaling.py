@@ -70,6 +70,14 @@ class Scaler:
         ]
         return small_table(spark, rows, "feature_no int, feature string, mean double, divisor double")
 
+    def only(self, columns: Sequence[str]) -> "Scaler":
+        """Return the scaler that leaves all but ``columns`` as they are."""
+        return Scaler(*({name: moments[name] for name in columns} for moments in (self.means, self.divisors)))
+
+    def scale(self, column: str, value: float) -> float:
+        """Standardise one value of a column."""
+        return (value - self.means.get(column, 0.0)) / self.divisors.get(column, 1.0)
+
     def scaled(self, column: str) -> str:
         """Return the SQL expression for the standardised column; one that the scaler lacks stays as it is."""
         if column not in self.means:

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from wardscore.clinical.mortality import (
     split_stays,
     tuned_model,
 )
+from wardscore.clinical.pipeline import fit_pipeline
 from wardscore.clinical.schema import FEATURE_NAMES, LABEL, ROW_ID, SCALED_FEATURES, STAY
+from wardscore.learning.explain import explain
 from wardscore.learning.model import RiskModel, predict_proba, prediction_table
 from wardscore.learning.search import predict_class
 from wardscore.operators.cleaning import impute_constant
@@ -28,10 +32,13 @@ from wardscore.operators.columns import append_columns
 from wardscore.operators.joins import merge_types
 from wardscore.operators.scaling import Scaler
 from wardscore.session import concurrently, materialize, output_folder
-from wardscore.sources.csv_files import csv_sink
+from wardscore.sources.csv_files import csv_file_sink, csv_sink
 from wardscore.sources.csv_lines import LINE_ID, files_ending
+from wardscore.sources.files import Folder
 from wardscore.sources.stored import store
 
+PIPELINE_FOLDER = "pipeline_model"
+
 
 def train_and_predict(
     spark: SparkSession,
@@ -40,18 +47,21 @@ def train_and_predict(
     strict: bool = False,
     ordered: bool = False,
     settings: Settings = TUNED,
+    single_file: bool = False,
 ) -> DataFrame:
     """Run the main job on tables: build features, tune and train, report holdout AUROC and write predictions.
 
     Each batch is standardised by its own moments. For scores that do not depend on the batch, use
     ``train_evaluate`` and :func:`batch_score`. All ages and chart values that are not numbers are reported, and
     with ``strict`` any that reaches a feature stops the job. With ``ordered``, the prediction files follow the
-    order of the admission rows.
+    order of the admission rows, and with ``single_file`` they are one ``predictions.csv`` in that order.
     """
     train, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
     unseen = inputs.score_events(spark, data_dir)
     output = output_folder(spark, output_dir)
-    return _train_and_predict(train, outcomes, unseen, ROW_ID, output, Recipe.BATCH_SCALED, settings, strict, ordered)
+    scored = _train_and_predict(train, outcomes, unseen, ROW_ID, output, Recipe.BATCH_SCALED, settings, strict)
+    _write_predictions(scored, output, ROW_ID, ordered, single_file)
+    return scored.withColumnRenamed("probability", LABEL)
 
 
 def csv_to_predictions(
@@ -61,27 +71,61 @@ def csv_to_predictions(
     strict: bool = False,
     ordered: bool = False,
     settings: Settings = TUNED,
+    single_file: bool = False,
 ) -> DataFrame:
     """Run the main job from files to file: load the sites' CSV exports, then train and predict on them."""
     output = output_folder(spark, output_dir)
     events, outcomes = load_export(spark, data_dir, [TRAIN_FILES, TEST_FILES], f"{output}/export")
     train, unseen = files_ending(events, TRAIN_FILES), files_ending(events, TEST_FILES)
-    scored = _train_and_predict(train, outcomes, unseen, LINE_ID, output, Recipe.FROM_FILES, settings, strict, ordered)
-    return scored.drop("gamma")
+    scored = _train_and_predict(train, outcomes, unseen, LINE_ID, output, Recipe.FROM_FILES, settings, strict)
+    _write_predictions(scored, output, LINE_ID, ordered, single_file)
+    return scored.withColumnRenamed("probability", LABEL).drop("gamma")
+
 
+def batch_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ordered: bool = False, single_file: bool = False
+) -> DataFrame:
+    """Score the unseen stays with the tuned model, trained first if there is none, and write the predictions.
 
-def batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = None, ordered: bool = False) -> DataFrame:
-    """Score the unseen stays with the tuned model, trained first if there is none, and write the predictions."""
+    With ``single_file``, they go to one ``predictions.csv``, in the order of the admission rows, instead of a folder.
+    """
     output = output_folder(spark, output_dir)
     features = build_features(inputs.score_events(spark, data_dir))
     model = tuned_model(spark, data_dir, output)
     scored = materialize(predict_proba(model, features).select(*ROW_ID, STAY, "margin", "probabilities", "probability"))
-    _write_predictions(scored, output, ROW_ID if ordered else ())
+    _write_predictions(scored, output, ROW_ID, ordered, single_file)
     return predict_class(scored).selectExpr(
         *ROW_ID, STAY, "margin", "predicted", "probabilities[0] AS p_survive", "probability AS p_death"
     )
 
 
+def pipeline_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = TUNED
+) -> DataFrame:
+    """Score the raw events of the unseen stays with the saved MLlib ``PipelineModel``, fitted first if there is none.
+
+    That model, in ``<output_dir>/pipeline_model``, is the one to hand to tools that serve or track MLlib pipelines.
+    """
+    output = Folder(spark, output_folder(spark, output_dir))
+
+    def fit_and_save(draft: str) -> str:
+        fit_pipeline(inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir), settings).save(draft)
+        return draft
+
+    if not output.exists(PIPELINE_FOLDER):
+        output.replace(PIPELINE_FOLDER, fit_and_save)
+    scored = PipelineModel.load(f"{output.path}/{PIPELINE_FOLDER}").transform(inputs.score_events(spark, data_dir))
+    margin, p_death = (vector_to_array(F.col(name))[1] for name in ("rawPrediction", "probability"))
+    return scored.select(*ROW_ID, STAY, margin.alias("margin"), "prediction", p_death.alias("p_death"))
+
+
+def explain_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell why each unseen stay got its risk from the tuned model: what each feature adds against its training mean."""
+    features = build_features(inputs.score_events(spark, data_dir))
+    explained = explain(tuned_model(spark, data_dir, output_folder(spark, output_dir)), features)
+    return explained.selectExpr(*ROW_ID, STAY, "probability AS p_death", "effects", "main_feature")
+
+
 def requested_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write exactly one probability for every requested stay, in the order of the ids.
 
@@ -124,7 +168,6 @@ def _train_and_predict(
     recipe: Recipe,
     settings: Settings,
     strict: bool,
-    ordered: bool,
 ) -> DataFrame:
     def prepare(batch: str, events: DataFrame, stays: DataFrame | None = None) -> tuple[DataFrame, Scaler]:
         features = checked_features(events, f"{output}/unreadable_features_{batch}", row_id, stays, strict)
@@ -141,10 +184,13 @@ def _train_and_predict(
     report = save_with_report(model, predict_proba(model, rows), output, recipe)
 
     scored = materialize(predict_proba(model, unseen_rows, unseen_scaler).select(*row_id, STAY, "probability"))
-    _write_predictions(scored, output, row_id if ordered else ())
-    return append_columns(scored.withColumnRenamed("probability", LABEL), report)
+    return append_columns(scored, report)
 
 
-def _write_predictions(scored: DataFrame, output: str, order: Sequence[str]) -> None:
+def _write_predictions(scored: DataFrame, output: str, row_id: Sequence[str], ordered: bool, single_file: bool) -> None:
     """Sorting is by ranges, so ordered predictions are still many files, to be read in the order of their names."""
-    csv_sink(prediction_table(scored.orderBy(*order) if order else scored, STAY, LABEL), f"{output}/predictions")
+    if single_file:
+        named = scored.withColumnRenamed("probability", LABEL)
+        csv_file_sink(named, f"{output}/predictions.csv", row_id, [STAY, LABEL])
+    else:
+        csv_sink(prediction_table(scored.orderBy(*row_id) if ordered else scored, STAY, LABEL), f"{output}/predictions")
