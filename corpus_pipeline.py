@@ -28,9 +28,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one of repeated rows.
+    """Keep the smallest id of each group of near duplicates, and one of rows equal in id and text.
 
-    Rows without words or without an id belong to no group and stay.
+    Rows without words belong to no group. Rows without an id all stay, even repeated ones.
     """
     return drop_near_duplicates(docs)
 
