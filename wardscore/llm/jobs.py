@@ -125,7 +125,7 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """Each document's learned quality score. The labels of a fifth of the ids are held out, for measuring it."""
-    docs = spread_if_small(read_documents(spark, data_dir), ["doc_id"])
+    docs = read_documents(spark, data_dir)
     model = train_quality_model(docs, read_labels(spark, data_dir).where(f"NOT ({IS_HELD_OUT})"))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return score_quality(docs, model).select("doc_id", F.expr(IS_HELD_OUT).alias("held_out"), "score", predicted)

@@ -30,7 +30,7 @@ MAX_EPOCHS = 1000
 TOLERANCE = 0.05
 STANDARD_NGRAMS = Ngrams()
 
-_MAX_COLLECTED_BYTES = 128 << 20
+_MAX_COLLECTED_BYTES = 40 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -197,8 +197,8 @@ def _sample(
     drawn = labelled.selectExpr(
         "xxhash64(doc_id, text) AS draw", "label", f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) AS fold", "text"
     ).where(f"draw <= {highest_draw}")
-    vectors = drawn.distinct().mapInArrow(extract, "draw bigint, label int, fold bigint, buckets array<int>")
-    sample = vectors.orderBy("draw").limit(max_rows).toArrow()
+    vectors = drawn.mapInArrow(extract, "draw bigint, label int, fold bigint, buckets array<int>")
+    sample = vectors.dropDuplicates(["draw"]).orderBy("draw").limit(max_rows).toArrow()
     buckets, sizes = from_lists(sample["buckets"].combine_chunks())
     return np.split(buckets, edges_of(sizes))[1:-1], sample["label"].to_numpy(), sample["fold"].to_numpy()
 
