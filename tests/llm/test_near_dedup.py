@@ -140,7 +140,9 @@ def test_dropping_keeps_one_of_each_group_with_its_columns(spark):
     assert Counter((row.doc_id, row.kept) for row in kept.collect()) == {(i, "kept"): 1 for i in (1, 3, 4, None)}
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark):
+@pytest.mark.parametrize("in_one_task", [False, True])
+def test_components_of_a_long_chain_and_a_large_star(spark, settings, in_one_task):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": in_one_task})
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:], strict=False), *((5000, leaf) for leaf in range(1000, 3000)), (7000, 7000)]
     roots = smallest_reachable(small_table(spark, links, "a bigint, b bigint")).collect()

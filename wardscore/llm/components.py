@@ -1,5 +1,9 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al. 2014)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +13,29 @@ from wardscore.llm.frames import restarted
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """Given links ``(a, b)``, return ``(node, root)`` for every node that can reach a smaller one.
 
-    The root is the smallest node of the component. Rounds grow with the logarithm of the longest chain, and run
-    until all components are stars. Neighbours are reduced by ``min`` and never gathered, so a node may have any
-    number of them.
+    The root is the smallest node of the component. The links are dealt out evenly, and each task first turns its
+    share into stars. The steps then repeat until all components are stars, which takes about the logarithm of the
+    longest chain. Neighbours are reduced by ``min`` and never gathered, so a node may have any number of them.
     """
-    edges = restarted(links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
+    shares = links.where("a <> b").select("a", "b").hint("rebalance", "a", "b")
+    edges = restarted(shares.mapInArrow(_local_stars, "node bigint, root bigint"))
     while not _all_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Attach every node of some links to the smallest that it reaches through them."""
+    links = np.hstack([np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes, ends = np.unique_inverse(links)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+
+
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
     """Checkpointed, because adaptive execution cannot split a hot key of a join that sits on an aggregation."""
     return restarted(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least")))
