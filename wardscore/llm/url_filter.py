@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from wardscore.session import concurrently, materialize
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
-N_FEATURES = 1 << 14
+N_FEATURES = 1 << 18
 MAX_TRAINING_URLS = 100_000
 REGULARISATION = 0.001
 MAX_FALSE_BLOCKS = 0.02
@@ -42,12 +42,8 @@ class UrlModel:
 
     def probability(self, host: Column, path: Column) -> Column:
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-
-        def add_weight(total: Column, gram: Column) -> Column:
-            # This is the position that HashingTF gives a 64-bit term in training.
-            return total + weights[F.pmod(F.hash(gram), F.lit(len(self.weights)))]
-
-        return 1 / (1 + F.exp(-F.aggregate(_grams(host, path), F.lit(self.intercept), add_weight)))
+        buckets = _buckets(host, path, len(self.weights))
+        return 1 / (1 + F.exp(-F.aggregate(buckets, F.lit(self.intercept), lambda odds, one: odds + weights[one])))
 
 
 def train_url_model(
@@ -76,11 +72,21 @@ def train_url_model(
     if len(sizes) < 2:
         raise ValueError("Training needs both URLs to block and URLs to allow")
 
-    examples = sample.repartition(1 + sum(sizes.values()) // _URLS_PER_TASK).withColumns(
-        {"grams": _grams(F.col("host"), F.col("path")), "label": F.col("blocked").cast("double")}
-    )
-    examples = HashingTF(numFeatures=n_features, inputCol="grams", outputCol="features").transform(examples)
-    model, trial = concurrently(sample.sparkSession, _fit, [examples, examples.where("NOT held_out")])
+    buckets = _buckets(F.col("host"), F.col("path"), n_features).cast("array<string>")
+    examples = sample.repartition(1 + sum(sizes.values()) // _URLS_PER_TASK).withColumn("buckets", buckets)
+    # Most buckets stay empty, so the optimiser is given only those that occur.
+    occurring = CountVectorizer(vocabSize=n_features, inputCol="buckets", outputCol="features").fit(examples)
+    examples = materialize(occurring.transform(examples).selectExpr("features", "double(blocked) label", "held_out"))
+    used = list(map(int, occurring.vocabulary))
+
+    def fit(rows: DataFrame) -> UrlModel:
+        if rows.select("label").distinct().count() < 2:
+            return UrlModel((0.0,), 0.0)
+        fitted = LogisticRegression(regParam=REGULARISATION, standardization=False, tol=1e-4).fit(rows)
+        weights = dict(zip(used, fitted.coefficients.toArray().tolist(), strict=True))
+        return UrlModel(tuple(weights.get(bucket, 0) for bucket in range(n_features)), fitted.intercept)
+
+    model, trial = concurrently(sample.sparkSession, fit, [examples, examples.where("NOT held_out")])
     unseen = sample.where("held_out AND NOT blocked").select(trial.probability(F.col("host"), F.col("path")).alias("p"))
     needed = unseen.agg(F.percentile("p", 1 - max_false_blocks)).first()[0]
     return replace(model, threshold=max(model.threshold, needed or 0))
@@ -120,20 +126,12 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, url
     return unstow(judged, ["host", "path", "rule", "verdict", "block_probability"])
 
 
-def _fit(examples: DataFrame) -> UrlModel:
-    """Fit weights and intercept. Without both labels, every URL gets one half."""
-    if examples.select("label").distinct().count() < 2:
-        return UrlModel((0.0,), 0.0)
-    fit = LogisticRegression(regParam=REGULARISATION, standardization=False, tol=1e-4).fit(examples)
-    return UrlModel(tuple(map(float, fit.coefficients.toArray())), float(fit.intercept))
-
-
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
     return host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path")
 
 
-def _grams(host: Column, path: Column) -> Column:
+def _buckets(host: Column, path: Column, count: int) -> Column:
     """Hash the distinct n-grams of both parts, with their ends marked, so that those of host and path differ."""
 
     def of(part: Column, name: str) -> Column:
@@ -141,4 +139,5 @@ def _grams(host: Column, path: Column) -> Column:
         grams = F.concat(*(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{size}}})).")) for size in GRAM_SIZES))
         return F.transform(grams, lambda gram: F.xxhash64(F.lit(name), gram))
 
-    return F.array_distinct(F.concat(of(host, "host"), of(path, "path")))
+    grams = F.array_distinct(F.concat(of(host, "host"), of(path, "path")))
+    return F.transform(grams, lambda gram: F.pmod(F.hash(gram), F.lit(count)))
