@@ -1,20 +1,20 @@
 """Estimates of the hinge losses' Hessian from a bounded sample of rows, which precondition the solver's steps."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 
 from wardscore.learning.hinge import curvatures
-from wardscore.operators.vectors import row_blocks
 
 SAMPLE_ROWS_PER_LANDMARK = 128
 MAX_SAMPLE_ROWS = 1 << 18
-BAND_ROWS_PER_LANDMARK = 8
+BAND_ROWS_PER_LANDMARK = 10
 MAX_KEPT_BYTES = 1 << 30
 
 _MEMORY = 0.05
-_FAINT = 0.01
-_BLOCK_CELLS = 1 << 24
+_FAINT = 0.1
+_BLOCK_ROWS = 2048
 
 
 def sample_size(landmarks: int) -> int:
@@ -32,49 +32,47 @@ class SampleKernel:
     def of(self, rows: slice | np.ndarray) -> np.ndarray:
         return self._similarity(self._rows[rows], self._landmarks) if self._kept is None else self._kept[rows]
 
-    def blocks(self, count: int | None = None) -> Iterator[slice]:
-        return row_blocks(len(self._rows) if count is None else count, len(self.gram), _BLOCK_CELLS)
 
-
-class Curvature:
-    """How much each row of the sample bends one fit's loss. ``signs`` is 0 for those that the fit leaves out."""
+class SampledFit:
+    """One fit's view of the sample. ``signs`` is 0 for the rows that it leaves out, of ``row_count`` in the table."""
 
     def __init__(self, kernel: SampleKernel, signs: np.ndarray, row_count: int):
         self.kernel, self.signs = kernel, signs
-        self.by_row = np.zeros(len(signs))
         self._rows_each = row_count / max(np.count_nonzero(signs), 1)
-
-    def hessian(self) -> np.ndarray:
-        """Estimate the Hessian of all rows' losses, over the landmarks and the intercept."""
-        gram = self.kernel.gram
-        bent = np.flatnonzero(self.by_row > _FAINT)
-        used = bent[: BAND_ROWS_PER_LANDMARK * len(gram)]
-        weights = self.by_row[used] * self._rows_each * len(bent) / max(len(used), 1)
-        hessian = np.zeros((len(gram) + 1, len(gram) + 1))
-        for block in self.kernel.blocks(len(used)):
-            hessian += _weighted_square(self.kernel.of(used[block]), weights[block])
+        self._by_row = np.zeros(len(signs))
+
+    def hessian(self, by_row: np.ndarray) -> np.ndarray:
+        """Estimate the Hessian of all rows' losses from the curvature that each row of the sample has now."""
+        # A trace of the earlier curvatures restrains the directions in which no row happens to be in the band now.
+        self._by_row = (1 - _MEMORY) * by_row + _MEMORY * self._by_row
+        size, bent = len(self.kernel.gram), np.flatnonzero(self._by_row > _FAINT)
+        used = bent[: BAND_ROWS_PER_LANDMARK * size]
+        weights = self._by_row[used] * self._rows_each * len(bent) / max(len(used), 1)
+        hessian = np.zeros((size + 1, size + 1))
+        for block in _blocks(len(used)):
+            _add_squares(hessian, self.kernel.of(used[block]), weights[block])
         if self._rows_each > 1:
             # The sample may have no row in the band near an unusual landmark, although the whole table has many.
-            hessian += _weighted_square(gram, np.full(len(gram), self._rows_each - 1))
+            _add_squares(hessian, self.kernel.gram.copy(), np.full(size, self._rows_each - 1))
+        hessian[-1] = hessian[:, -1]
         return hessian
 
 
-def measure_curvatures(fits: Sequence[tuple[Curvature, np.ndarray]]) -> None:
-    """Bring each curvature up to date with its trial weights.
+def estimate_hessians(fits: Sequence[SampledFit], trials: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """Yield each fit's Hessian of all rows' losses around its trial weights, over the landmarks and the intercept."""
+    for kernel, run in groupby(zip(fits, trials, strict=True), lambda pair: pair[0].kernel):
+        alike, weights = zip(*run, strict=True)
+        signs, weights = np.stack([fit.signs for fit in alike]), np.stack(weights)
+        bends = np.hstack([curvatures(kernel.of(block), signs[:, block], weights) for block in _blocks(len(signs.T))])
+        yield from map(SampledFit.hessian, alike, bends)
+
 
-    A trace of the earlier values restrains the directions in which no row happens to be in the band now.
-    """
-    for kernel in dict.fromkeys(curvature.kernel for curvature, _ in fits):
-        for block in kernel.blocks():
-            similarity = kernel.of(block)
-            for curvature, trials in fits:
-                if curvature.kernel is kernel:
-                    now = curvatures(similarity, curvature.signs[block], trials)
-                    curvature.by_row[block] = (1 - _MEMORY) * now + _MEMORY * curvature.by_row[block]
+def _add_squares(hessian: np.ndarray, similarity: np.ndarray, weights: np.ndarray) -> None:
+    """Add weighted outer products to all but the last row. ``similarity`` is used up."""
+    similarity *= np.sqrt(weights)[:, None]
+    hessian[:-1, :-1] += similarity.T @ similarity
+    hessian[:, -1] += np.append(np.sqrt(weights) @ similarity, weights.sum())
 
 
-def _weighted_square(similarity: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    rows = np.empty((len(similarity), similarity.shape[1] + 1))
-    rows[:, -1] = np.sqrt(weights)
-    np.multiply(similarity, np.sqrt(weights)[:, None], out=rows[:, :-1])
-    return rows.T @ rows
+def _blocks(rows: int) -> Iterator[slice]:
+    return (slice(start, start + _BLOCK_ROWS) for start in range(0, rows, _BLOCK_ROWS))

@@ -14,11 +14,11 @@ from collections import deque
 import numpy as np
 
 SMOOTHING = 0.1
-STEP_LENGTHS = np.array([1.5, 1.0, 0.6, 0.3, 0.1])
+STEP_LENGTHS = np.array([1.7, 1.0, 0.65, 0.3, 0.1])
 TOLERANCE = 1e-9
 CONJUGATE_STEPS = 20
 
-_RESTART_GAIN = 1e-3
+_RESTART_GAIN = 3e-4
 _JITTER = 1e-8
 
 
@@ -33,7 +33,8 @@ def add_hinge_sums(sums: np.ndarray, similarity: np.ndarray, signs: np.ndarray,
     ``trials`` holds a weight vector per step length, over the columns of ``similarity`` and the intercept.
     ``signs`` is 1 or -1 by class, and 0 for rows to leave out.
     """
-    shortfall, slope = _shortfall_and_slope(similarity, signs, trials)
+    shortfall = 1 + SMOOTHING - signs * _margins(similarity, trials)
+    slope = np.clip(shortfall / (2 * SMOOTHING), 0, 1) * np.abs(signs)
     pull = signs * slope
     sums[:, :-2] -= pull @ similarity
     sums[:, -2] -= pull.sum(axis=1)
@@ -41,9 +42,13 @@ def add_hinge_sums(sums: np.ndarray, similarity: np.ndarray, signs: np.ndarray,
 
 
 def curvatures(similarity: np.ndarray, signs: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """Return the second derivative of each row's loss, averaged over the step lengths."""
-    _, slope = _shortfall_and_slope(similarity, signs, trials)
-    return ((slope > 0) & (slope < 1)).mean(axis=0) / (2 * SMOOTHING)
+    """Return the second derivative of each row's loss in several fits, whose ``signs`` and ``trials`` are stacked.
+
+    It is not yet known which step length will win, so all but the shortest are averaged.
+    """
+    likely = trials[:, :-1]
+    margins = _margins(similarity, np.concatenate(likely)).reshape(*likely.shape[:2], -1)
+    return (np.abs(1 - signs[:, None] * margins) < SMOOTHING).mean(axis=1) / (2 * SMOOTHING)
 
 
 class HingeProblem:
@@ -109,6 +114,5 @@ class HingeProblem:
         return direction
 
 
-def _shortfall_and_slope(similarity: np.ndarray, signs: np.ndarray, trials: np.ndarray) -> tuple[np.ndarray, ...]:
-    shortfall = 1 + SMOOTHING - signs * (trials[:, :-1] @ similarity.T + trials[:, -1:])
-    return shortfall, np.clip(shortfall / (2 * SMOOTHING), 0, 1) * np.abs(signs)
+def _margins(similarity: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    return trials[:, :-1] @ similarity.T + trials[:, -1:]

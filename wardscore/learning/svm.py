@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.learning.curvature import MAX_KEPT_BYTES, Curvature, SampleKernel, measure_curvatures, sample_size
+from wardscore.learning.curvature import MAX_KEPT_BYTES, SampledFit, SampleKernel, estimate_hessians, sample_size
 from wardscore.learning.hinge import HingeProblem, add_hinge_sums, sums_shape
 from wardscore.learning.kernel import rbf, row_by_row
 from wardscore.learning.landmarks import distinct_vectors, draw_rows
@@ -154,19 +154,19 @@ def solve_fits(training: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[Fit,
     candidates = dict.fromkeys(candidate for candidate, _ in solvable)
     kept = len(candidates) * len(sample) * len(landmarks) * sample.itemsize <= MAX_KEPT_BYTES
     kernels = {candidate: SampleKernel(sample, landmarks, candidate.similarity, kept) for candidate in candidates}
-    problems, curvatures = {}, {}
+    problems, sampled = {}, {}
     for candidate, fold in solvable:
         (negatives, positives), kernel = training.class_sizes(fold), kernels[candidate]
         usable = np.flatnonzero(training.landmarks[FOLD].to_numpy() != fold)
         signs, majority = _signs(training.sample, training.label, fold), 1.0 if positives > negatives else -1.0
         problems[candidate, fold] = HingeProblem(candidate.c, usable, kernel.gram, majority)
-        curvatures[candidate, fold] = Curvature(kernel, signs, negatives + positives)
+        sampled[candidate, fold] = SampledFit(kernel, signs, negatives + positives)
 
     # The cache only saves reading: what a lost executor held comes from the checkpoint again.
     rows = project(training.rows, [FEATURES, training.label, FOLD]).persist()
     try:
         for _ in range(MAX_PASSES):
-            _advance(rows, training.label, landmarks, problems, curvatures)
+            _advance(rows, training.label, landmarks, problems, sampled)
             if solved := {fit: problems.pop(fit) for fit in list(problems) if problems[fit].solved}:
                 yield {
                     fit: Classifier(fit[0], landmarks[done.columns], done.weights[:-1], float(done.weights[-1]))
@@ -221,7 +221,7 @@ def _advance(
     label: str,
     landmarks: np.ndarray,
     problems: dict[Fit, HingeProblem],
-    curvatures: dict[Fit, Curvature],
+    sampled: dict[Fit, SampledFit],
 ) -> None:
     """Take one step in every problem, with one pass over the table."""
     fits, trials = list(problems), [problem.trials() for problem in problems.values()]
@@ -233,9 +233,9 @@ def _advance(
                 add_hinge_sums(sums[number], similarity, signs[number][block], trials[number])
 
     totals = sum_over_rows(table, add_batch, [sums_shape(len(landmarks))] * len(fits))
-    measure_curvatures([(curvatures[fit], weights) for fit, weights in zip(fits, trials, strict=True)])
-    for fit, sums in zip(fits, totals, strict=True):
-        problems[fit].step(sums, curvatures[fit].hessian())
+    hessians = estimate_hessians([sampled[fit] for fit in fits], trials)
+    for problem, sums, hessian in zip(problems.values(), totals, hessians, strict=True):
+        problem.step(sums, hessian)
 
 
 def _similarities(candidates: Sequence[Candidate], rows: np.ndarray, landmarks: np.ndarray) -> Iterator[np.ndarray]:

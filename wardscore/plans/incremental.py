@@ -16,7 +16,7 @@ from wardscore.clinical.readings import READING_COLUMNS, READING_KEY, latest_typ
 from wardscore.clinical.schema import FEATURE_NAMES, OFFSET, STAY
 from wardscore.functions.sql import translate
 from wardscore.operators.cleaning import impute_constant
-from wardscore.session import concurrently, materialize, output_folder
+from wardscore.session import materialize, output_folder, side_by_side
 from wardscore.sources.stored import StoredTable
 
 # The export is delivery 0, so that it wins over the feed where offsets are equal.
@@ -31,7 +31,7 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str, output_dir: str |
     steps = [lambda: materialize(latest_typed_readings(inputs.event_feed(spark, data_dir)))]
     if not table.version():
         steps.append(lambda: table.upsert(latest_typed_readings(inputs.score_events(spark, data_dir)), READING_KEY))
-    fed, *_ = concurrently(spark, lambda step: step(), steps)
+    fed, *_ = side_by_side(spark, *steps)
 
     stored = table.lookup(fed).selectExpr(*READING_KEY, f"{OFFSET} AS stored_offset")
     changes = materialize(

@@ -16,7 +16,7 @@ from wardscore.learning.search import predict_class
 from wardscore.learning.svm import TrainingSet, svm_fit
 from wardscore.operators.columns import FEATURES
 from wardscore.operators.scaling import Scaler
-from wardscore.session import concurrently, materialize, output_folder
+from wardscore.session import concurrently, materialize, output_folder, side_by_side
 from wardscore.sources.tables import small_table
 
 PROBES = 256
@@ -73,9 +73,13 @@ def kernel_class_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kernel_svm_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier with its standard parameters on all labelled stays, and classify the unseen ones."""
-    labelled, scaler = _labelled(spark, data_dir)
+    (labelled, scaler), unseen = side_by_side(
+        spark,
+        lambda: _labelled(spark, data_dir),
+        lambda: materialize(build_features(inputs.score_events(spark, data_dir))),
+    )
     classifier = svm_fit(TrainingSet.prepare(labelled, LABEL, ROW_ID), STANDARD)
-    margins = _unseen(spark, data_dir, scaler).withColumn("margin", classifier.margin(F.col(FEATURES)))
+    margins = scaled_vectors(unseen, scaler).withColumn("margin", classifier.margin(F.col(FEATURES)))
     return predict_class(margins.drop(FEATURES))
 
 

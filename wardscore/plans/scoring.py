@@ -31,7 +31,7 @@ from wardscore.operators.cleaning import impute_constant
 from wardscore.operators.columns import append_columns
 from wardscore.operators.joins import merge_types
 from wardscore.operators.scaling import Scaler
-from wardscore.session import concurrently, materialize, output_folder
+from wardscore.session import materialize, output_folder, side_by_side
 from wardscore.sources.csv_files import csv_file_sink, csv_sink
 from wardscore.sources.csv_lines import LINE_ID, files_ending
 from wardscore.sources.files import Folder
@@ -173,17 +173,19 @@ def _train_and_predict(
         features = checked_features(events, f"{output}/unreadable_features_{batch}", row_id, stays, strict)
         return features, Scaler.fit(features, SCALED_FEATURES)
 
-    steps = [
+    (rows, scaler), (unseen_rows, unseen_scaler), *_ = side_by_side(
+        train.sparkSession,
         lambda: prepare("train", train, split_stays(train, outcomes, row_id, settings.folds, settings)),
         lambda: prepare("unseen", unseen),
         lambda: store(unreadable_entries(train, row_id), f"{output}/unreadable_numbers_train"),
         lambda: store(unreadable_entries(unseen, row_id), f"{output}/unreadable_numbers_unseen"),
-    ]
-    (rows, scaler), (unseen_rows, unseen_scaler), *_ = concurrently(train.sparkSession, lambda step: step(), steps)
+    )
     model = RiskModel.fit(rows.where(ON_TRAIN_SIDE), FEATURE_NAMES, LABEL, row_id, scaler, settings.tuning)
-    report = save_with_report(model, predict_proba(model, rows), output, recipe)
-
-    scored = materialize(predict_proba(model, unseen_rows, unseen_scaler).select(*row_id, STAY, "probability"))
+    report, scored = side_by_side(
+        train.sparkSession,
+        lambda: save_with_report(model, predict_proba(model, rows), output, recipe),
+        lambda: materialize(predict_proba(model, unseen_rows, unseen_scaler).select(*row_id, STAY, "probability")),
+    )
     return append_columns(scored, report)
 
 
