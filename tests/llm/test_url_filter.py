@@ -121,6 +121,11 @@ def test_training_needs_both_labels(spark, rows):
         train_url_model(labelled(spark, rows))
 
 
+def test_labelled_urls_without_any_ngram_block_nothing(spark):
+    model = train_url_model(labelled(spark, [("casino", True), ("", False)]))
+    assert filter_urls(pages(spark, ["https://casino.example/"]), {}, model).first().verdict == "allow"
+
+
 def test_empty_table_and_clashing_columns(spark):
     empty = filter_urls(pages(spark, []), URL_RULES, LENIENT)
     assert (empty.columns, empty.collect()) == (["url", "host", "path", "rule", "verdict", "block_probability"], [])

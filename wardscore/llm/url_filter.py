@@ -80,7 +80,7 @@ def train_url_model(
     used = list(map(int, occurring.vocabulary))
 
     def fit(rows: DataFrame) -> UrlModel:
-        if rows.select("label").distinct().count() < 2:
+        if not used or rows.select("label").distinct().count() < 2:
             return UrlModel((0.0,), 0.0)
         fitted = LogisticRegression(regParam=REGULARISATION, standardization=False, tol=1e-4).fit(rows)
         weights = dict(zip(used, fitted.coefficients.toArray().tolist(), strict=True))
