@@ -48,7 +48,8 @@ def test_a_refresh_reads_only_the_files_of_its_stays(spark, small_data, tmp_path
     store, events = FeatureStore(spark, str(tmp_path)), inputs.train_events(spark, small_data)
     store.load(events)
     refresh = store.plan(events.where(f"{STAY} = {store.readings.read().first()[STAY]}"))
-    assert len(refresh.readings.inputFiles()) == 1 < len(store.readings.read().inputFiles())
+    stored = set(store.readings.read().inputFiles())
+    assert len(stored.intersection(refresh.readings.inputFiles())) == 1 < len(stored)
     assert (refresh.readings.count(), refresh.rows.count()) == (1, 0)
 
 

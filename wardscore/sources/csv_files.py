@@ -17,7 +17,7 @@ from wardscore.operators.joins import lookup_join
 from wardscore.session import materialize
 from wardscore.sources.files import Folder, parent_and_name
 
-_WRITER_OUTPUT = re.compile(r"part-\d+-[0-9a-f-]+c\d+\.csv|_SUCCESS|_temporary|\..*\.crc")
+_WRITER_OUTPUT = re.compile(r"part-\d+-[0-9a-f-]+[-.]c\d+\.csv|_SUCCESS|_temporary|\..*\.crc")
 _WRITER_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _LONGEST_HEADER = 1 << 16
 _NO_SEPARATOR = "\uffff\ufffe"
