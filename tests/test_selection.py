@@ -26,3 +26,10 @@ def test_the_train_side_has_the_smallest_hashes_and_needs_no_sort_or_shuffle(spa
     assert not re.search("Sort|Exchange|Window", split._jdf.queryExecution().executedPlan().toString())
     sides = split.selectExpr("xxhash64(5L, key) AS draw", "side").toArrow().sort_by("draw")["side"].to_pylist()
     assert sides == ["train"] * int(size * fraction) + ["holdout"] * (size - int(size * fraction))
+
+
+def test_keys_with_equal_hashes_are_parted_by_their_order(spark):
+    # Nulls inside an array add nothing to its hash.
+    keys = small_table(spark, [([None] * length + [1],) for length in range(5)], "key array<int>")
+    split = holdout_split(keys, "key", 0.6).orderBy("key")
+    assert [row.side for row in split.collect()] == ["train"] * 3 + ["holdout"] * 2

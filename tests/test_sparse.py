@@ -14,9 +14,9 @@ from wardscore.sources.tables import small_table
 
 
 def test_slots_follow_the_stored_legend_and_a_rerun_replaces_both_tables(spark, messy_data, tmp_path):
-    train = [admission(1, ethnicity="Asian"), lab(1, None, "lactate", 2.0), chart(2, 5, "GCS Total", "9")]
+    train = [admission(1, ethnicity="Asian"), lab(1, None, "GCS Total", 2.0), chart(2, 5, "GCS Total", "9")]
     unseen = [admission(3, age="50", gender="Other", ethnicity="Asian"), refill(3, 7, "normal")]
-    unseen += [lab(3, 0, "lactate", 1.5), lab(3, 1, "sodium", 140), chart(3, 4, "GCS Total", MEDICATED)]
+    unseen += [lab(3, 0, "GCS Total", 1.5), lab(3, 1, "sodium", 140), chart(3, 4, "GCS Total", MEDICATED)]
     unseen += [admission(None, age="0", gender=None)]
     data = write_tables(tmp_path / "in", train_events=numbered(train), score_events=numbered(unseen))
     categories.sparse_feature_store(spark, messy_data, str(tmp_path))
@@ -31,7 +31,7 @@ def test_slots_follow_the_stored_legend_and_a_rerun_replaces_both_tables(spark,
     assert [legend[slot][1:] for slot in (2, 10, 12, 16)] == [
         ("age", None, "value"),
         ("gender", "Male", "present"),
-        ("labname", "lactate", "value"),
+        ("labname", "GCS Total", "value"),
         (CHART_TYPE, "GCS Total", "offset"),
     ]
 

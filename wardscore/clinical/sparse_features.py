@@ -25,10 +25,10 @@ NUMBERS = ("admissionheight", "admissionweight", "age", "unitvisitnumber", *FEAT
 CATEGORY_COLUMNS = ("ethnicity", "gender")
 TYPE_COLUMNS = {LAB.name: "labname", NURSING.name: CHART_TYPE}
 
-_COMA_SCORE = chart_number("gcs_total", CHART_VALUE)
+_IS_COMA_SCORE = f"family = '{NURSING.name}' AND category = {literal(CHARTS['gcs_total'])}"
 _READING_SLOTS = {
     "present": "1",
-    "value": f"if(category = {literal(CHARTS['gcs_total'])}, {_COMA_SCORE}, {READING_NUMBER})",
+    "value": f"if({_IS_COMA_SCORE}, {chart_number('gcs_total', CHART_VALUE)}, {READING_NUMBER})",
     "offset": OFFSET,
 }
 

@@ -108,8 +108,9 @@ class KernelSVC(Stage, Estimator, _ClassifierColumns):
     }
 
     def _fit(self, dataset: DataFrame) -> "KernelSVCModel":
-        c, gamma, metric, folds, landmarks, fold, row_id = map(self.getOrDefault, self.DEFAULTS)
-        label = F.col(ident(self.getLabelCol()))
+        get = self.getOrDefault
+        tuning = Tuning(parameter_grid(get("c"), get("gamma")), get("numFolds"), get("metric"), get("numLandmarks"))
+        label, fold, row_id = F.col(ident(self.getLabelCol())), get("foldCol"), get("idCols")
         vectors = dataset.where(label.isin(0, 1)).select(
             F.expr(f"struct({idents(row_id)})" if row_id else "monotonically_increasing_id()").alias("id"),
             label.cast("int").alias("label"),
@@ -118,8 +119,7 @@ class KernelSVC(Stage, Estimator, _ClassifierColumns):
         )
         vectors = materialize(vectors)
         if not fold:
-            vectors = stratified_folds(vectors, ["label"], ["id"], folds)
-        tuning = Tuning(parameter_grid(c, gamma), folds, metric, landmarks)
+            vectors = stratified_folds(vectors, ["label"], ["id"], tuning.folds)
         return self._copyValues(KernelSVCModel.of(RiskModel.fit_vectors(vectors, "label", ["id"], tuning)))
 
 

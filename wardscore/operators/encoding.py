@@ -54,7 +54,8 @@ def one_hot(
 def one_hot_arrays(df: DataFrame, fitted_on: DataFrame, columns: Sequence[str], row_id: Sequence[str]) -> DataFrame:
     """Encode ``columns`` of ``df`` with the sorted categories of ``fitted_on``, which stay a table throughout.
 
-    Adds ``<column>_index``, null for a value outside the vocabulary, and the 0/1 array ``<column>_flags``.
+    Adds ``<column>_index``, null for a value outside the vocabulary, and the 0/1 array ``<column>_flags``. With very
+    many categories, :mod:`wardscore.operators.sparse` is cheaper.
     """
     vocabulary = materialize(category_legend(fitted_on, columns))
     sizes = dict(vocabulary.where("position = 0").select("column_name", "group_size").collect())

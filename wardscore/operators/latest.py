@@ -73,6 +73,7 @@ def pivot_dynamic(
 
     The legend numbers the types from 0 in ``type_no``, by first appearance. The pivot gives every non-null key an
     array ``cells`` in that order, of structs with ``order`` and ``payload``, or null where there is no reading.
+    With very many types, :mod:`wardscore.operators.sparse` is cheaper.
     """
     firsts = df.where(f"{ident(type_column)} IS NOT NULL").groupBy(ident(type_column))
     numbered = positions(firsts.agg(F.expr(f"min(struct({idents(seq)})) AS _first")), [], ["_first", type_column])

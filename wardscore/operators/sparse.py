@@ -57,7 +57,7 @@ def one_hot_sparse(df: DataFrame, legend: DataFrame, columns: Sequence[str], row
     """Add ``<column>_cells``: a 1 in the slot of the row's category, or null if the legend lacks it."""
     for column in columns:
         slots = _first_slots(legend).where(f"column_name = {literal(column)}")
-        cells = slots.selectExpr(f"category AS {ident(column)}", f"{cells_of('1', 'slot')} {ident(f'{column}_cells')}")
+        cells = slots.selectExpr("category", cells_of(["1"], "slot")).toDF(column, f"{column}_cells")
         df = lookup_join(df, cells, column, row_id)
     return df
 

@@ -31,7 +31,7 @@ def holdout_split(entities: DataFrame, key: str, fraction: float = 0.8, seed: in
     if cut and cut.ties:
         at_cut = F.col("_draw") == cut.value
         last_key = drawn.where(at_cut).orderBy(ident(key)).limit(cut.ties).agg(F.max(ident(key))).first()[0]
-        trains |= at_cut & (F.col(ident(key)) <= last_key)
+        trains |= at_cut & (F.col(ident(key)) <= F.lit(last_key))
     return drawn.withColumn(SIDE, F.when(trains, TRAIN).otherwise(HOLDOUT)).drop("_draw")
 
 
