@@ -5,6 +5,7 @@ nothing, so a host with a third of all pages costs no more than any other.
 """
 
 import json
+import math
 import string
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -58,7 +59,7 @@ def train_url_model(
 
     The intercept lets a URL without any telling n-gram pass. The threshold is chosen on ``HELD_OUT_PERCENT`` of the
     hosts, by a second model that has seen none of them: it is one half, or as much higher as it takes to block at
-    most the share ``max_false_blocks`` of their allowed URLs.
+    most the share ``max_false_blocks`` of their allowed URLs, less one standard error of that share.
 
     Rows without a URL or label are left out and repeated rows count once. Of a larger table, the ``max_urls`` rows
     with the smallest hash are used. Raises ``ValueError`` unless both labels occur.
@@ -68,8 +69,8 @@ def train_url_model(
     host, path = _host_and_path(F.col("url"))
     held_out = F.pmod(F.xxhash64(host), F.lit(100)) < HELD_OUT_PERCENT
     sample = materialize(sample.select("blocked", host, path, held_out.alias("held_out")))
-    sizes = dict(sample.groupBy("blocked").count().collect())
-    if len(sizes) < 2:
+    sizes = {row[:2]: row[2] for row in sample.groupBy("blocked", "held_out").count().collect()}
+    if len({blocked for blocked, _ in sizes}) < 2:
         raise ValueError("Training needs both URLs to block and URLs to allow")
 
     buckets = _buckets(F.col("host"), F.col("path"), n_features).cast("array<string>")
@@ -88,7 +89,8 @@ def train_url_model(
 
     model, trial = concurrently(sample.sparkSession, fit, [examples, examples.where("NOT held_out")])
     unseen = sample.where("held_out AND NOT blocked").select(trial.probability(F.col("host"), F.col("path")).alias("p"))
-    needed = unseen.agg(F.percentile("p", 1 - max_false_blocks)).first()[0]
+    error = math.sqrt(max_false_blocks * (1 - max_false_blocks) / sizes.get((False, True), 1))
+    needed = unseen.agg(F.percentile("p", min(1 - max_false_blocks + error, 1.0))).first()[0]
     return replace(model, threshold=max(model.threshold, needed or 0))
 
 
