@@ -1,6 +1,7 @@
 """Estimates of the hinge losses' Hessian from a bounded sample of rows, which precondition the solver's steps."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -58,13 +59,17 @@ class SampledFit:
         return hessian
 
 
-def estimate_hessians(fits: Sequence[SampledFit], trials: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    """Yield each fit's Hessian of all rows' losses around its trial weights, over the landmarks and the intercept."""
+def row_curvatures(fits: Sequence[SampledFit], trials: Sequence[np.ndarray], each: Callable) -> Iterator[np.ndarray]:
+    """Yield for each fit the curvature of every sampled row around its trial weights. ``each`` is a ``map``."""
     for kernel, run in groupby(zip(fits, trials, strict=True), lambda pair: pair[0].kernel):
         alike, weights = zip(*run, strict=True)
-        signs, weights = np.stack([fit.signs for fit in alike]), np.stack(weights)
-        bends = np.hstack([curvatures(kernel.of(block), signs[:, block], weights) for block in _blocks(len(signs.T))])
-        yield from map(SampledFit.hessian, alike, bends)
+        signs = np.stack([fit.signs for fit in alike])
+        of_block = partial(_block_curvatures, kernel, signs, np.stack(weights))
+        yield from np.hstack(list(each(of_block, _blocks(signs.shape[1]))))
+
+
+def _block_curvatures(kernel: SampleKernel, signs: np.ndarray, trials: np.ndarray, block: slice) -> np.ndarray:
+    return curvatures(kernel.of(block), signs[:, block], trials)
 
 
 def _add_squares(hessian: np.ndarray, similarity: np.ndarray, weights: np.ndarray) -> None:

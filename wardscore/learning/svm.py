@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.learning.curvature import MAX_KEPT_BYTES, SampledFit, SampleKernel, estimate_hessians, sample_size
+from wardscore.learning.curvature import MAX_KEPT_BYTES, SampledFit, SampleKernel, row_curvatures, sample_size
 from wardscore.learning.hinge import HingeProblem, add_hinge_sums, sums_shape
 from wardscore.learning.kernel import rbf, row_by_row
 from wardscore.learning.landmarks import distinct_vectors, draw_rows
+from wardscore.learning.threads import matrix_jobs
 from wardscore.operators.columns import FEATURES, ensure_columns, project
 from wardscore.operators.splits import FOLD
 from wardscore.operators.vectors import row_blocks, squared_distances, sum_over_rows, to_matrix, to_vectors
@@ -232,10 +233,12 @@ def _advance(
             for number, similarity in enumerate(_similarities([fit[0] for fit in fits], rows[block], landmarks)):
                 add_hinge_sums(sums[number], similarity, signs[number][block], trials[number])
 
+    def step(fit: Fit, sums: np.ndarray, by_row: np.ndarray) -> None:
+        problems[fit].step(sums, sampled[fit].hessian(by_row))
+
     totals = sum_over_rows(table, add_batch, [sums_shape(len(landmarks))] * len(fits))
-    hessians = estimate_hessians([sampled[fit] for fit in fits], trials)
-    for problem, sums, hessian in zip(problems.values(), totals, hessians, strict=True):
-        problem.step(sums, hessian)
+    with matrix_jobs(len(landmarks)) as each:
+        list(each(step, fits, totals, row_curvatures([sampled[fit] for fit in fits], trials, each)))
 
 
 def _similarities(candidates: Sequence[Candidate], rows: np.ndarray, landmarks: np.ndarray) -> Iterator[np.ndarray]:
