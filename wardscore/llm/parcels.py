@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 MAX_FAN_OUT = 8192
+MAX_GROUPS_PER_TASK = 8
 SCHEMA = "receiver bigint, sender bigint, n_records bigint, records binary"
 
 _ARROW_SCHEMA = pa.schema(dict.fromkeys(["receiver", "sender", "n_records"], pa.int64()) | {"records": pa.binary()})
@@ -32,8 +33,13 @@ class Post:
     parcel first goes to a district and later comes from one, and each record holds its offset within that district.
     """
 
-    def __init__(self, places: int):
+    def __init__(self, places: int, min_tasks: int):
         self._district = 1 if places <= MAX_FAN_OUT else math.isqrt(places)
+        self._tasks = min(places, max(min_tasks, math.ceil(places / MAX_GROUPS_PER_TASK)))
+
+    def grouped(self, rows: DataFrame, place: str) -> GroupedData:
+        """Group rows by their ``place``. The groups are dealt to the tasks in turn, whose number grows with theirs."""
+        return rows.withColumn(place, F.col(place).cast("int")).repartitionById(self._tasks, place).groupBy(place)
 
     def send(self, items: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
         """Wrap records for their ``receivers``. Runs inside tasks."""
@@ -44,8 +50,9 @@ class Post:
         """Group sent parcels by their ``receiver``."""
         if self._district > 1:
             routes = parcels.withColumn("origin", F.floor(F.col("sender") / self._district))
-            parcels = routes.groupBy("receiver", "origin").applyInArrow(lambda route: self._rewrap(route), SCHEMA)
-        return parcels.groupBy("receiver")
+            routes = routes.repartition(self._tasks, "receiver", "origin").groupBy("receiver", "origin")
+            parcels = routes.applyInArrow(lambda route: self._rewrap(route), SCHEMA)
+        return self.grouped(parcels, "receiver")
 
     @staticmethod
     def receive(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -85,16 +85,17 @@ def remove_repeats(
     rows, parts = _deal(rows, chunk_bytes)
     results = StructType.fromDDL(_RESULTS)
     schema = StructType([*rows.drop("doc", "draw").schema, *results])
-    search = _AnchorSearch(window, parts, to_arrow_schema(schema))
+    post = parcels.Post(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    search = _AnchorSearch(window, parts, post, to_arrow_schema(schema))
 
     def chunks() -> GroupedData:
-        return rows.withColumn("chunk", F.pmod("draw", F.lit(parts))).drop("draw").groupBy("chunk")
+        return post.grouped(rows.withColumn("chunk", F.pmod("draw", F.lit(parts))).drop("draw"), "chunk")
 
     def in_buckets(step: Callable, sent: DataFrame) -> DataFrame:
-        return search.post.deliver(sent).applyInArrow(lambda received: step(received), parcels.SCHEMA)
+        return post.deliver(sent).applyInArrow(lambda received: step(received), parcels.SCHEMA)
 
     def in_chunks(step: Callable, sent: DataFrame, returns: StructType | str) -> DataFrame:
-        together = chunks().cogroup(search.post.deliver(sent))
+        together = chunks().cogroup(post.deliver(sent))
         return together.applyInArrow(lambda own, received: step(own, received), returns)
 
     hits = in_buckets(search.look_up, chunks().applyInArrow(lambda own: search.probe(own), parcels.SCHEMA))
@@ -162,11 +163,11 @@ class _Chunk:
 class _AnchorSearch:
     """The steps, which run in turn on a chunk of documents and on a bucket of the index."""
 
-    def __init__(self, window: int, parts: int, result_schema: pa.Schema):
+    def __init__(self, window: int, parts: int, post: parcels.Post, result_schema: pa.Schema):
         self.window = window
         self.block = (window + 1) // 2
         self.parts = parts
-        self.post = parcels.Post(parts)
+        self.post = post
         self.result_schema = result_schema
 
     def probe(self, docs: pa.Table) -> pa.Table:
