@@ -1,19 +1,24 @@
 """Finding and removing passages of test sets in training documents.
 
 The normalised test items form a generalised suffix automaton. Each document's words stream through it once, which
-gives at every word the longest run that some item holds. The corpus is never shuffled.
+gives at every word the longest run that some item holds. The corpus is never checkpointed, and it is shuffled only for
+a benchmark that needs several automata.
 """
 
 from array import array
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.llm.frames import batched, column, item_blocks, share, stow, stowed, unstow, utf8
+from wardscore.llm.frames import batched, column, computed_once, item_blocks, share, stow, stowed, unstow, utf8
 from wardscore.llm.suffix_automaton import NONE, ROOT, SuffixAutomaton, compact
 from wardscore.llm.words import ALPHANUMERIC, merge_spans
+from wardscore.operators.columns import union_by_name
+from wardscore.operators.joins import broadcast_if_small
 from wardscore.session import materialize
 
 WINDOW = 13
@@ -50,8 +55,8 @@ def find_contamination(
     * ``contaminated``: some words are hit, and at least ``coverage_percent`` of all.
 
     The benchmark is measured first. Up to ``block_bytes`` of it form one automaton, which takes about eight times as
-    much memory in each task, and the corpus is scanned once. Each further block would take another scan and a
-    checkpoint of the corpus, so raise the bound as far as the memory allows.
+    much memory in each task, and the corpus is scanned once. Each further block takes another scan, which keeps
+    only one narrow row for each distinct text. Those rows are joined to the corpus once, however many blocks there are.
 
     Null texts have no words, on either side. An item without an id hits words but is not listed, and repeated items
     count once. Each row is judged on its whole text alone, so repeated rows get equal results.
@@ -133,14 +138,42 @@ def _search(
 ) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word")
-    returns = ", ".join(f"{name} {kind}" for name, kind in {**_FINDINGS, "remainder": "binary"}.items())
-    rows, text = stow(docs), utf8(stowed(text_col))
+    spark, rows, text = docs.sparkSession, stow(docs), utf8(stowed(text_col))
     carried = rows.columns
     items = benchmark.select(column("item_id", "string").alias("item_id"), utf8("text").alias("text"))
-    for number, block in enumerate(item_blocks(items, block_bytes)):
-        shared = share(docs.sparkSession, _Matcher(block, window))
-        scan = batched(lambda *row, matcher=shared: matcher.value.scan(*row), returns)
-        rows, found = (materialize(rows), scan(text, "found")) if number else (rows, scan(text))
-        rows = rows.select(*carried, F.explode(F.array(found)).alias("found"))
+    blocks, by_block = item_blocks(items, block_bytes), []
+    block = next(blocks)
+    for following in blocks:
+        matcher = share(spark, _Matcher(block, window))
+        by_block.append(_findings_by_digest(rows.select(text.alias("text")), matcher))
+        matcher.destroy()
+        block = following
+
+    if by_block:
+        rows = rows.withColumn("digest", _digest(text)).join(broadcast_if_small(_merged(by_block)), "digest", "left")
+    found = _scanner(share(spark, _Matcher(block, window)))(text, *(["earlier"] if by_block else []))
+    rows = rows.select(*carried, F.explode(F.array(found)).alias("found"))
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= coverage_percent * F.col("n_words"))
     return rows.select(*carried, "found.*").withColumn("contaminated", contaminated)
+
+
+def _scanner(matcher: Broadcast) -> Callable[..., Column]:
+    returns = ", ".join(f"{name} {kind}" for name, kind in {**_FINDINGS, "remainder": "binary"}.items())
+    return batched(lambda *row: matcher.value.scan(*row), returns)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _findings_by_digest(texts: DataFrame, matcher: Broadcast) -> DataFrame:
+    """Checkpoint what one block finds in each distinct text. Copies are merged before the shuffle."""
+    found = computed_once(texts, _scanner(matcher)("text"))
+    return materialize(found.select(_digest(F.col("text")).alias("digest"), *_NOTHING_YET).distinct())
+
+
+def _merged(by_block: Sequence[DataFrame]) -> DataFrame:
+    """Gather the findings of each text, at most one row for each block, into the struct ``earlier``."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
+    earlier = F.struct(F.max("longest_match").alias("longest_match"), *lists)
+    return union_by_name(by_block).groupBy("digest").agg(earlier.alias("earlier"))
