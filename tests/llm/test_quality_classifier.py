@@ -80,6 +80,19 @@ def test_ratios_come_from_all_labelled_rows_whatever_the_sample(spark, monkeypat
     assert 15 < max(seen) <= 30
 
 
+def test_long_texts_fill_the_sample_sooner_and_enter_it_whole(spark, monkeypatch):
+    texts, seen = [spaced(prose(number, 1000, 500)) for number in range(40)], []
+
+    def measuring_fit(rows, *others):
+        seen.append(list(map(len, rows)))
+        return fit_hinge(rows, *others)
+
+    monkeypatch.setattr(quality_classifier, "fit_hinge", measuring_fit)
+    train_quality_model(documents(spark, enumerate(texts)), labels_of(spark, LABELS), SMALL, max_ngrams=10_000)
+    assert sum(seen[-1][:-1]) < 10_000 <= sum(seen[-1])
+    assert set(seen[-1]) <= set(SMALL.indicators([text.encode() for text in texts])[1])
+
+
 def test_coordinate_descent_reaches_the_optimum_of_the_dual_problem():
     draw, cost = np.random.default_rng(0), 2.0
     present, ratios = draw.random((80, 12)) < 0.3, draw.normal(size=12)

@@ -21,9 +21,11 @@ from wardscore.llm.ngrams import Ngrams
 from wardscore.llm.ragged import edges_of, from_lists, small_batches, to_lists
 from wardscore.operators.joins import broadcast_if_small
 from wardscore.operators.vectors import sum_over_rows
+from wardscore.session import materialize
 from wardscore.sources.files import DocumentLog
 
 MAX_ROWS = 10_000
+MAX_NGRAMS = 1 << 25
 BATCH_BYTES = 1 << 20
 CALIBRATION_FOLDS = 3
 MAX_EPOCHS = 1000
@@ -83,18 +85,20 @@ def train_quality_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
+    max_ngrams: int = MAX_NGRAMS,
 ) -> QualityModel:
     """Learn from the texts of those ``docs`` that ``labels`` marks, by their id, as 1 for good or 0 for bad.
 
-    The hinge-loss model and its sigmoid see at most ``max_rows`` rows, drawn by a hash of id and text. The sigmoid is
-    fitted to margins of models that saw neither the row's counts nor its label.
+    The hinge-loss model and its sigmoid see whole rows, drawn by a hash of id and text until there are ``max_rows`` of
+    them or they hold ``max_ngrams`` n-grams, which take four bytes each. The sigmoid is fitted to margins of models
+    that saw neither the row's counts nor its label.
 
     Null ids and any other labels are ignored, as is an id with both labels. Repeated rows count each time in the
     ratios and once in the sample. Null and empty texts have no n-grams, and long ones are read whole. Other columns
     are ignored, whatever their names. With one class only, every text gets that class's smoothed share as its score,
     and without any labelled row one half.
     """
-    if cost <= 0 or max_rows < 1:
+    if cost <= 0 or min(max_rows, max_ngrams) < 1:
         raise ValueError("Training needs a positive cost and room for at least one row")
     marks = labels.select(column(id_col, "bigint").alias("doc_id"), column(label_col, "double").alias("label"))
     agreed = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -103,7 +107,7 @@ def train_quality_model(
     labelled = texts.join(broadcast_if_small(agreed), "doc_id")
 
     counts, n_rows = _count_by_class(labelled, ngrams)
-    rows, classes, folds = _sample(labelled, ngrams, max_rows, n_rows)
+    rows, classes, folds = _sample(labelled, ngrams, max_rows, max_ngrams, n_rows)
     margins = np.zeros(len(rows))
     for fold in np.unique(folds):
         held_out, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
@@ -184,9 +188,12 @@ def _count_by_class(labelled: DataFrame, ngrams: Ngrams) -> tuple[np.ndarray, in
 
 
 def _sample(
-    labelled: DataFrame, ngrams: Ngrams, max_rows: int, n_rows: int
+    labelled: DataFrame, ngrams: Ngrams, max_rows: int, max_ngrams: int, n_rows: int
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Return the buckets, the class and a fold for at most ``max_rows`` rows. Equal texts share their fold."""
+    """Return the buckets, the class and a fold of the drawn rows, which are measured before they are fetched.
+
+    Equal texts share their fold.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
@@ -198,7 +205,10 @@ def _sample(
         "xxhash64(doc_id, text) AS draw", "label", f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) AS fold", "text"
     ).where(f"draw <= {highest_draw}")
     vectors = drawn.mapInArrow(extract, "draw bigint, label int, fold bigint, buckets array<int>")
-    sample = vectors.dropDuplicates(["draw"]).orderBy("draw").limit(max_rows).toArrow()
+    vectors = materialize(vectors.dropDuplicates(["draw"]))
+    measured = vectors.selectExpr("draw", "size(buckets) AS size").orderBy("draw").limit(max_rows).toArrow()
+    admitted = measured["draw"].to_numpy()[edges_of(measured["size"].to_numpy())[:-1] < max_ngrams]
+    sample = vectors.where(F.col("draw") <= int(admitted.max(initial=-(2**63)))).toArrow().sort_by("draw")
     buckets, sizes = from_lists(sample["buckets"].combine_chunks())
     return np.split(buckets, edges_of(sizes))[1:-1], sample["label"].to_numpy(), sample["fold"].to_numpy()
 
