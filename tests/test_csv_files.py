@@ -11,6 +11,7 @@ from wardscore.clinical.schema import STAY
 from wardscore.operators.columns import drop_by_position
 from wardscore.plans import ingestion, ingestion_sql
 from wardscore.sources.csv_files import csv_file_sink, csv_scan, csv_sink, read_csv_lines
+from wardscore.sources.files import Folder
 from wardscore.sources.stored import StoredTable
 from wardscore.sources.tables import small_table
 
@@ -88,6 +89,21 @@ def test_a_failed_write_leaves_the_earlier_output_and_no_draft(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
 
 
+def test_the_earlier_output_returns_if_the_new_one_cannot_take_its_place(spark, tmp_path, monkeypatch):
+    csv_sink(spark.range(3), f"{tmp_path}/out")
+    move_in = Folder.move_in
+
+    def refuse_drafts(folder, source, name):
+        if Path(source).name.startswith(".draft"):
+            raise InterruptedError
+        move_in(folder, source, name)
+
+    monkeypatch.setattr(Folder, "move_in", refuse_drafts)
+    with pytest.raises(InterruptedError):
+        csv_sink(spark.range(8), f"{tmp_path}/out")
+    assert csv_scan(spark, f"{tmp_path}/out").count() == 3
+
+
 def test_one_named_file_is_sorted_and_replaces_only_its_like(spark, tmp_path):
     path = tmp_path / "answers.csv"
     for size, expected in [(0, "id\n"), (3, "id\n2\n1\n0\n")]:

@@ -63,16 +63,19 @@ class Folder:
         """Put a new output under ``name``. ``write`` fills a draft folder, and returns the path of what to publish.
 
         The earlier output stays in place until the new one is complete, and is then moved to the hidden folder
-        ``REPLACED``. So the name never holds a mix or a fragment, and nothing but the draft is ever erased.
+        ``REPLACED``, from which it returns if the new one cannot take its place. So the name never holds a mix or a
+        fragment, and nothing but the draft is ever erased.
         """
-        draft = f".draft-{uuid.uuid4().hex}"
+        draft, earlier = f".draft-{uuid.uuid4().hex}", f"{REPLACED}/{name}-{uuid.uuid4().hex}"
         try:
             finished = write(f"{self.path}/{draft}")
             if self.exists(name):
                 self._fs.mkdirs(self._at(REPLACED))
-                self.move_in(f"{self.path}/{name}", f"{REPLACED}/{name}-{uuid.uuid4().hex}")
+                self.move_in(f"{self.path}/{name}", earlier)
             self.move_in(finished, name)
         finally:
+            if self.exists(earlier) and not self.exists(name):
+                self.move_in(f"{self.path}/{earlier}", name)
             self._fs.delete(self._at(draft), True)
 
     def _at(self, name: str):
