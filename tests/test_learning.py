@@ -30,12 +30,21 @@ def prepared(points, landmarks=100):
     return TrainingSet.prepare(assemble_features(points, "xyz", ["id", "fold", "label"]), "label", ["id"], landmarks)
 
 
-def test_the_fit_comes_within_a_percent_of_the_exact_objective(points):
-    def objective(landmarks, weights, intercept):
-        margins = exact_kernel(POINTS, landmarks, CANDIDATE.gamma) @ weights + intercept
-        norm = weights @ exact_kernel(landmarks, landmarks, CANDIDATE.gamma) @ weights
-        return norm / 2 + CANDIDATE.c * np.maximum(0, 1 - (2 * LABELS - 1) * margins).sum()
+def objective(landmarks, weights, intercept):
+    margins = exact_kernel(POINTS, landmarks, CANDIDATE.gamma) @ weights + intercept
+    norm = weights @ exact_kernel(landmarks, landmarks, CANDIDATE.gamma) @ weights
+    return norm / 2 + CANDIDATE.c * np.maximum(0, 1 - (2 * LABELS - 1) * margins).sum()
+
+
+def test_centred_landmarks_reach_a_lower_objective_than_as_many_drawn_ones(points):
+    vectors = assemble_features(points, "xyz", ["id", "fold", "label"])
+    tunings = [Tuning([CANDIDATE], folds=3, landmarks=12, kmeans_passes=passes) for passes in (0, 5)]
+    fits = [RiskModel.fit_vectors(vectors, "label", ["id"], tuning).classifier for tuning in tunings]
+    drawn, centred = (objective(fit.landmarks, fit.weights, fit.intercept) for fit in fits)
+    assert [len(fit.landmarks) for fit in fits] == [12, 12] and centred < drawn
 
+
+def test_the_fit_comes_within_a_percent_of_the_exact_objective(points):
     best = objective(POINTS, *exact_svm(exact_kernel(POINTS, POINTS, CANDIDATE.gamma), LABELS, CANDIDATE.c))
     fitted = svm_fit(prepared(points), CANDIDATE)
     assert objective(fitted.landmarks, fitted.weights, fitted.intercept) == pytest.approx(best, rel=0.01)

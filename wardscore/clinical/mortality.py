@@ -42,6 +42,7 @@ class Settings:
     folds: int = 5
     metric: str = "accuracy"
     landmarks: int = LANDMARKS
+    kmeans_passes: int = 0
 
     @property
     def grid(self) -> list[Candidate]:
@@ -49,7 +50,7 @@ class Settings:
 
     @property
     def tuning(self) -> Tuning:
-        return Tuning(self.grid, self.folds, self.metric, self.landmarks)
+        return Tuning(self.grid, self.folds, self.metric, self.landmarks, self.kmeans_passes)
 
 
 TUNED = Settings()

@@ -130,7 +130,3 @@ def class_affinity(vectors: DataFrame, labelled: DataFrame, label: str, kernel_m
         .selectExpr("*", f"{means[0]} AS affinity_0", f"{means[1]} AS affinity_1")
         .drop("_means")
     )
-
-
-def _draw(row_id: Sequence[str]) -> str:
-    return f"xxhash64('landmark', {idents(row_id)})"

@@ -22,12 +22,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Tuning:
-    """The candidates to try, and how: more ``landmarks`` come closer to the exact kernel machine."""
+    """The candidates to try, and how.
+
+    More ``landmarks`` come closer to the exact kernel machine, and so do ``kmeans_passes`` that centre them.
+    """
 
     grid: Sequence[Candidate] = (Candidate(),)
     folds: int = 5
     metric: str = "accuracy"
     landmarks: int = LANDMARKS
+    kmeans_passes: int = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,6 +72,7 @@ class RiskModel:
             log.warning("A class is too rare for %d folds; predicting the base rate %.4f", tuning.folds, base_rate)
             return cls((), Scaler({}, {}), base_rate)
 
+        training = training.centred(min(candidate.gamma for candidate in tuning.grid), tuning.kmeans_passes)
         classifiers = svm_fit_many(training, tuning.grid, [*range(tuning.folds), None])
         margins = materialize(held_out_margins(training, classifiers, tuning.grid).drop(FEATURES))
         winner = 0

@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import groupby, product
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardscore.learning.curvature import MAX_KEPT_BYTES, SampledFit, SampleKernel, row_curvatures, sample_size
 from wardscore.learning.hinge import HingeProblem, add_hinge_sums, sums_shape
 from wardscore.learning.kernel import rbf, row_by_row
-from wardscore.learning.landmarks import distinct_vectors, draw_rows
+from wardscore.learning.landmarks import KMEANS_PASSES, centre_landmarks, distinct_vectors, draw_rows
 from wardscore.learning.threads import matrix_jobs
 from wardscore.operators.columns import FEATURES, ensure_columns, project
 from wardscore.operators.splits import FOLD
@@ -25,6 +25,8 @@ LANDMARKS = 512
 MAX_PASSES = 500
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 500, 500_000
 
+_NO_FOLD = -1
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -116,6 +118,16 @@ class TrainingSet:
         sample = draw_rows(rows, row_id, sample_size(landmarks), counts.total())
         return cls(rows, label, counts, distinct_vectors(sample.slice(0, landmarks)), sample)
 
+    def centred(self, gamma: float, passes: int = KMEANS_PASSES) -> "TrainingSet":
+        """Move the landmarks by k-means over all rows, so that fewer of them come as close to the exact machine.
+
+        Like a scaler, the centres have seen the features of every fold but no label. All fits then use all of them.
+        """
+        if not passes or not len(self.landmarks):
+            return self
+        centres = centre_landmarks(self.rows, to_matrix(self.landmarks[FEATURES].combine_chunks()), gamma, passes)
+        return replace(self, landmarks=pa.table({FEATURES: to_vectors(centres), FOLD: [_NO_FOLD] * len(centres)}))
+
     def class_sizes(self, held_out: int | None = None) -> tuple[int, int]:
         """Count the rows of class 0 and of class 1 outside the fold ``held_out``."""
         sizes = [0, 0]
@@ -141,7 +153,7 @@ def solve_fits(training: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[Fit,
     """Solve ``fits`` together, and yield the classifiers of each pass that finishes some.
 
     The fits share each scan and each candidate's kernel values, but nothing that they learn: a held-out
-    fold lends a fit neither labels nor landmarks. A fit whose rows lack a class has margin 0 everywhere.
+    fold lends a fit neither labels nor drawn landmarks. A fit whose rows lack a class has margin 0 everywhere.
     One that has not converged after ``MAX_PASSES`` raises ``ArithmeticError``.
     """
     if one_sided := {fit: Classifier.undecided(fit[0]) for fit in fits if not all(training.class_sizes(fit[1]))}:
