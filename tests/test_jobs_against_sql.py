@@ -48,6 +48,7 @@ SQL_OF = {
     categories.one_hot_fitted: categories_sql.ONE_HOT_FITTED,
     categories.category_conformance: categories_sql.CATEGORY_CONFORMANCE,
     categories.sparse_feature_store: categories_sql.SPARSE_VECTORS,
+    categories.sparse_slot_screening: categories_sql.SLOT_SCREENING,
     categories.sparse_slot_usage: categories_sql.SLOT_USAGE,
     ingestion.recover_rejected_lines: ingestion_sql.RECOVERED_EVENT_LINES,
     ingestion.ingest_event_files: ingestion_sql.ACCEPTED_EVENT_LINES,

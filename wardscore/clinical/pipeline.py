@@ -21,9 +21,9 @@ class StayFeatures(Stage, Transformer):
         return build_features(dataset)
 
 
-def mortality_pipeline(settings: Settings = TUNED) -> Pipeline:
-    """Return the unfitted stages that scale, assemble and classify labelled feature rows with a ``fold``."""
-    classifier = KernelSVC(
+def mortality_classifier(settings: Settings = TUNED, sparse: bool = False) -> KernelSVC:
+    """Return the unfitted classifier for labelled feature vectors with a ``fold``."""
+    return KernelSVC(
         labelCol=LABEL,
         idCols=list(ROW_ID),
         foldCol=FOLD,
@@ -32,9 +32,15 @@ def mortality_pipeline(settings: Settings = TUNED) -> Pipeline:
         metric=settings.metric,
         numFolds=settings.folds,
         numLandmarks=settings.landmarks,
+        kmeansPasses=settings.kmeans_passes,
+        sparse=sparse,
     )
+
+
+def mortality_pipeline(settings: Settings = TUNED) -> Pipeline:
+    """Return the unfitted stages that scale, assemble and classify labelled feature rows with a ``fold``."""
     assembler = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol=FEATURES)
-    return Pipeline(stages=[PopulationScaler(inputCols=SCALED_FEATURES), assembler, classifier])
+    return Pipeline(stages=[PopulationScaler(inputCols=SCALED_FEATURES), assembler, mortality_classifier(settings)])
 
 
 def fit_pipeline(events: DataFrame, outcomes: DataFrame, settings: Settings = TUNED) -> PipelineModel:

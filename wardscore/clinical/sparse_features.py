@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from wardscore.clinical.features import admission_rows, chart_number, clean_admissions, reading_block
+from wardscore.clinical.features import admission_rows, chart_number, clean_admissions, outcome_columns, reading_block
 from wardscore.clinical.readings import READING_NUMBER, latest_typed_readings
 from wardscore.clinical.schema import (
     CAPILLARY,
@@ -39,14 +39,18 @@ def fit_legend(events: DataFrame) -> DataFrame:
     return slot_legend(events, NUMBERS, meanings)
 
 
-def sparse_features(events: DataFrame, legend: DataFrame) -> DataFrame:
-    """Encode every admission record, unscaled, with a stored legend. Whatever the legend lacks is ignored."""
+def sparse_features(events: DataFrame, legend: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """Encode every admission record, unscaled, with a stored legend. Whatever the legend lacks is ignored.
+
+    ``outcomes`` has one row per stay; its label and other columns are added, null for a stay that it lacks.
+    """
     readings = latest_typed_readings(events).selectExpr(
         "*", f"{translate('family', TYPE_COLUMNS)} AS column_name", "reading_type AS category"
     )
     pivoted = pivot_sparse(readings, legend, STAY, list(_READING_SLOTS.values()), "reading_cells")
     admissions = clean_admissions(materialize(admission_rows(events)))
     spine = one_hot_sparse(admissions, legend, CATEGORY_COLUMNS, ROW_ID)
-    joined = join_blocks(spine, [reading_block(events, CAPILLARY), pivoted], STAY, ROW_ID)
+    blocks = [reading_block(events, CAPILLARY), pivoted, *([] if outcomes is None else [outcomes])]
+    joined = join_blocks(spine, blocks, STAY, ROW_ID)
     cells = [cells_of(NUMBERS), *(f"{column}_cells" for column in CATEGORY_COLUMNS), "reading_cells"]
-    return assemble_sparse(joined, cells, legend.count(), [*ROW_ID, STAY])
+    return assemble_sparse(joined, cells, legend.count(), [*ROW_ID, STAY, *outcome_columns(outcomes)])

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType
 from wardscore.functions.sql import ident, idents
 from wardscore.learning.model import RiskModel, Tuning
 from wardscore.learning.search import parameter_grid
+from wardscore.learning.span import LandmarkSpan
 from wardscore.learning.svm import LANDMARKS, Candidate
 from wardscore.operators.columns import FEATURES
 from wardscore.operators.scaling import Scaler, standardize
@@ -85,6 +86,8 @@ class KernelSVC(Stage, Estimator, _ClassifierColumns):
     Features are MLlib vectors or arrays, and rows whose label is not 0 or 1 are ignored. Given several values of ``c``
     or ``gamma``, it picks the best by ``metric``. All candidates and folds share their passes over the rows, which is
     much cheaper than a ``CrossValidator`` around it.
+
+    With ``sparse``, the vectors are never made dense, so they may have millions of slots. The model is the same.
     """
 
     c = _param("c", "the cost of a hinge loss, or several to choose from", _one_or_more)
@@ -92,6 +95,8 @@ class KernelSVC(Stage, Estimator, _ClassifierColumns):
     metric = _param("metric", "accuracy or auroc", TypeConverters.toString)
     numFolds = _param("numFolds", "the number of folds", TypeConverters.toInt)
     numLandmarks = _param("numLandmarks", "how many rows the kernel is expanded over", TypeConverters.toInt)
+    kmeansPasses = _param("kmeansPasses", "how often the landmarks move to their rows' centres", TypeConverters.toInt)
+    sparse = _param("sparse", "work on the filled slots of the vectors alone", TypeConverters.toBoolean)
     foldCol = _param("foldCol", "each row's fold from 0; by default folds are stratified", TypeConverters.toString)
     idCols = _param(
         "idCols", "identify a row, so that the fit does not depend on the rows' order", TypeConverters.toListString
@@ -103,24 +108,32 @@ class KernelSVC(Stage, Estimator, _ClassifierColumns):
         "metric": Tuning.metric,
         "numFolds": Tuning.folds,
         "numLandmarks": LANDMARKS,
+        "kmeansPasses": Tuning.kmeans_passes,
+        "sparse": False,
         "foldCol": "",
         "idCols": [],
     }
 
     def _fit(self, dataset: DataFrame) -> "KernelSVCModel":
         get = self.getOrDefault
-        tuning = Tuning(parameter_grid(get("c"), get("gamma")), get("numFolds"), get("metric"), get("numLandmarks"))
+        grid, sparse = parameter_grid(get("c"), get("gamma")), get("sparse")
+        tuning = Tuning(grid, get("numFolds"), get("metric"), get("numLandmarks"), get("kmeansPasses"))
+        if sparse and tuning.kmeans_passes:
+            raise ValueError("The centres of sparse rows are dense, so sparse features take no k-means passes")
         label, fold, row_id = F.col(ident(self.getLabelCol())), get("foldCol"), get("idCols")
         vectors = dataset.where(label.isin(0, 1)).select(
             F.expr(f"struct({idents(row_id)})" if row_id else "monotonically_increasing_id()").alias("id"),
             label.cast("int").alias("label"),
-            _as_array(dataset, self.getFeaturesCol()).alias(FEATURES),
+            (_as_cells if sparse else _as_array)(dataset, self.getFeaturesCol()).alias(FEATURES),
             *([F.col(ident(fold)).cast("int").alias(FOLD)] if fold else []),
         )
         vectors = materialize(vectors)
+        span = LandmarkSpan.fit(vectors, ["id"], tuning.landmarks) if sparse else None
+        if span:
+            vectors = materialize(vectors.withColumn(FEATURES, span.project(F.col(FEATURES))))
         if not fold:
             vectors = stratified_folds(vectors, ["label"], ["id"], tuning.folds)
-        return self._copyValues(KernelSVCModel.of(RiskModel.fit_vectors(vectors, "label", ["id"], tuning)))
+        return self._copyValues(KernelSVCModel.of(RiskModel.fit_vectors(vectors, "label", ["id"], tuning), span))
 
 
 class KernelSVCModel(Stage, Model, _ClassifierColumns):
@@ -130,10 +143,13 @@ class KernelSVCModel(Stage, Model, _ClassifierColumns):
     """
 
     state = _param("state", "the classifier and its sigmoid as JSON", TypeConverters.toString)
+    span = _param("span", "for sparse features, the span of the landmarks as JSON", TypeConverters.toString)
+
+    DEFAULTS = {"span": ""}
 
     @classmethod
-    def of(cls, model: RiskModel) -> "KernelSVCModel":
-        return cls(state=json.dumps(model.to_document()))
+    def of(cls, model: RiskModel, span: LandmarkSpan | None = None) -> "KernelSVCModel":
+        return cls(state=json.dumps(model.to_document()), span=json.dumps(span.to_document()) if span else "")
 
     @property
     def fitted(self) -> RiskModel | None:
@@ -142,7 +158,7 @@ class KernelSVCModel(Stage, Model, _ClassifierColumns):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         model, raw = self.fitted, self.getRawPredictionCol()
-        margins = dataset.withColumn(raw, model.margin(_as_array(dataset, self.getFeaturesCol())))
+        margins = dataset.withColumn(raw, model.margin(self._dense_features(dataset)))
         margin, positive = F.col(ident(raw)), F.expr(model.probability(raw))
         return margins.withColumns(
             {
@@ -152,6 +168,19 @@ class KernelSVCModel(Stage, Model, _ClassifierColumns):
             }
         )
 
+    def _dense_features(self, dataset: DataFrame) -> Column:
+        if span := self.getOrDefault("span"):
+            return LandmarkSpan.from_document(json.loads(span)).project(_as_cells(dataset, self.getFeaturesCol()))
+        return _as_array(dataset, self.getFeaturesCol())
+
+
+def _as_cells(df: DataFrame, name: str) -> Column:
+    """Return a column of vectors or arrays as the ``slots`` and ``values`` that it stores."""
+    column = F.col(ident(name))
+    stored = F.unwrap_udt(array_to_vector(column) if isinstance(df.schema[name].dataType, ArrayType) else column)
+    slots = F.coalesce(stored["indices"], F.transform(stored["values"], lambda _, place: place))
+    return F.struct(slots.alias("slots"), stored["values"].alias("values"))
+
 
 def _as_array(df: DataFrame, name: str) -> Column:
     column = F.col(ident(name))

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from wardscore.clinical import inputs
 from wardscore.clinical.features import admission_rows
-from wardscore.clinical.schema import EXPECTED_CATEGORIES, ROW_ID, STAY
+from wardscore.clinical.schema import EXPECTED_CATEGORIES, LABEL, ROW_ID, STAY
 from wardscore.clinical.sparse_features import fit_legend, sparse_features
+from wardscore.functions.sql import literal, literals
 from wardscore.operators.columns import union_by_name
 from wardscore.operators.encoding import distinct_vocabulary, number_categories, one_hot_arrays, stack_categories
-from wardscore.session import concurrently, output_folder
+from wardscore.operators.sparse_statistics import slot_auroc, slot_moments
+from wardscore.session import concurrently, materialize, output_folder
 from wardscore.sources.stored import StoredTable, store
 from wardscore.sources.tables import small_table
 
@@ -57,6 +59,22 @@ def sparse_slot_usage(spark: SparkSession, data_dir: str, output_dir: str | None
     return legend.read().join(cells.groupBy("slot").agg(*counts), "slot", "left").fillna(0)
 
 
+def sparse_slot_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find readings worth adding to the model: the moments and exact AUROC of every slot of the training stays.
+
+    ``is_standard`` marks the slots that the 54 features already cover. A row that lacks a slot counts as 0 in it.
+    """
+    events = inputs.train_events(spark, data_dir)
+    legend = materialize(fit_legend(events))
+    vectors = materialize(sparse_features(events, legend, inputs.train_outcomes(spark, data_dir)))
+    listed = (
+        f"column_name = {literal(column)} AND category IN ({literals(values)})"
+        for column, values in EXPECTED_CATEGORIES.items()
+    )
+    marked = legend.selectExpr("*", f"category IS NULL OR {' OR '.join(listed)} AS is_standard")
+    return slot_auroc(vectors, slot_moments(vectors, marked), LABEL)
+
+
 def category_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for both batches, which expected categories are absent and which values the features would ignore."""
     batches = _batches(spark, data_dir)

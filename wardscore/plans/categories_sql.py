@@ -1,7 +1,7 @@
 """The category jobs in DuckDB SQL."""
 
 from wardscore.clinical.schema import EXPECTED_CATEGORIES, SCALED_FEATURES
-from wardscore.plans.features_sql import IS_ADMISSION, cells_of, cleaned, decimal, features_of
+from wardscore.plans.features_sql import IS_ADMISSION, cells_of, cleaned, decimal, features_of, labelled
 from wardscore.plans.readings_sql import latest_readings_of
 
 
@@ -97,3 +97,26 @@ SLOT_USAGE = f"""
         count(*) FILTER (origin = 'score_events') AS unseen_rows
     FROM ({SLOT_LEGEND}) LEFT JOIN (SELECT origin, unnest(slots) AS slot FROM ({SPARSE_VECTORS})) USING (slot)
     GROUP BY ALL"""
+
+_STANDARD = [f"{column}={value}" for column, values in EXPECTED_CATEGORIES.items() for value in values]
+
+# Every zero is spelled out here. Values are measured in units of their slot's largest, so that no square overflows.
+SLOT_SCREENING = f"""
+    WITH legend AS MATERIALIZED ({SLOT_LEGEND}), cells AS (
+        SELECT slot, hospitaldischargestatus AS died, coalesce(slot_values[list_position(slots, slot)], 0) AS score
+        FROM legend, ({labelled(sparse_vectors_of("train_events"))})
+    ), moments AS (
+        SELECT slot, count(*) FILTER (score != 0) AS filled, avg(score / unit) * unit AS mean,
+            stddev_pop(score / unit) * unit AS std
+        FROM (SELECT *, greatest(max(abs(score)) OVER (PARTITION BY slot), 1) AS unit FROM cells) GROUP BY slot, unit
+    ), areas AS (
+        SELECT slot, sum(died) AS deaths,
+            (sum(mid_rank * died) - deaths * (deaths + 1) / 2) / nullif(deaths * sum(1 - died), 0) AS auroc
+        FROM (
+            SELECT *, (rank() OVER upward + count(*) OVER upward) / 2 AS mid_rank
+            FROM cells WHERE died IN (0, 1) WINDOW upward AS (PARTITION BY slot ORDER BY score)
+        ) GROUP BY slot
+    )
+    SELECT legend.*, category IS NULL OR list_contains({_STANDARD}, column_name || '=' || category) AS is_standard,
+        coalesce(filled, 0) AS filled_rows, mean, std, auroc
+    FROM legend LEFT JOIN moments USING (slot) LEFT JOIN areas USING (slot)"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardscore.clinical import inputs
 from wardscore.clinical.features import build_features
 from wardscore.clinical.mortality import (
+    ON_HOLDOUT_SIDE,
     STANDARD,
     TUNED,
     UNTUNED,
@@ -18,17 +19,23 @@ from wardscore.clinical.mortality import (
     tuned_model,
 )
 from wardscore.clinical.schema import LABEL, MINUTES_PER_DAY, ROW_ID, SCALED_FEATURES, STAY
+from wardscore.clinical.sparse_pipeline import fit_sparse_pipeline
+from wardscore.functions.sql import literal
+from wardscore.learning.calibration import positive_probability
 from wardscore.learning.export import model_tables, state_listing
 from wardscore.learning.model import predict_proba
 from wardscore.learning.search import METRICS, grid_search_cv, parameter_grid, select_best
 from wardscore.learning.svm import TrainingSet, svm_fit
 from wardscore.operators.columns import append_columns
+from wardscore.operators.metrics import auroc
 from wardscore.operators.scaling import Scaler
 from wardscore.operators.splits import SIDE
 from wardscore.session import concurrently, materialize, output_folder
-from wardscore.sources.files import DocumentLog
+from wardscore.sources.files import DocumentLog, Folder
 from wardscore.sources.stored import store
 
+ALL_TYPES_FOLDER = "all_types_model"
+
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled stays at random, repeatably, into 80% for training and 20% for evaluation."""
@@ -53,6 +60,27 @@ def first_day_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _evaluated(spark, data_dir, output, Recipe.FIRST_DAY, UNTUNED, MINUTES_PER_DAY).drop("margin", "gamma")
 
 
+def all_types_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = UNTUNED
+) -> DataFrame:
+    """Train and evaluate the classifier on every category, lab test and chart type, to show what the 54 features miss.
+
+    The vectors stay sparse throughout, so a site may chart any number of types. ``<output_dir>/all_types_model``
+    becomes an MLlib ``PipelineModel`` that scores raw events.
+    """
+    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
+    model, rows = fit_sparse_pipeline(events, outcomes, settings)
+
+    def save(draft: str) -> str:
+        model.save(draft)
+        return draft
+
+    Folder(spark, output_folder(spark, output_dir)).replace(ALL_TYPES_FOLDER, save)
+    scored = materialize(positive_probability(rows, "probability").select(*ROW_ID, STAY, LABEL, SIDE, "probability"))
+    area = auroc(scored.where(ON_HOLDOUT_SIDE), LABEL, "probability").collect()[0].auroc
+    return append_columns(scored, {"holdout_auroc": f"double({literal(area)})"})
+
+
 def grid_search_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate the parameter grid, mark the best candidate by each metric, and refit the most accurate.
 
