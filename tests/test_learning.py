@@ -89,6 +89,17 @@ def test_the_fit_zeroes_the_gradient_and_tasks_send_a_few_numbers_per_landmark(p
     assert max(np.abs(gradient).max(), abs(pulls.sum())) < 0.01
 
 
+def test_nearly_collinear_landmarks_and_a_heavy_loss_need_few_passes(spark, monkeypatch):
+    # The labels are made-up noise, and the high cost weighs the loss as millions of rows would.
+    draw = np.random.default_rng(3)
+    vectors, labels = draw.normal(size=(20_000, 3)).tolist(), (draw.random(20_000) < 0.1).astype(int).tolist()
+    rows = [(no, no % 5, label, vector) for no, (label, vector) in enumerate(zip(labels, vectors))]
+    table = small_table(spark, rows, "id int, fold int, label int, features array<double>")
+    monkeypatch.setattr("wardscore.learning.svm.MAX_PASSES", 20)
+    (fitted,) = svm_fit_many(TrainingSet.prepare(table, "label", ["id"], 100), [Candidate(c=1e4)], [0]).values()
+    assert np.median(fitted.margins(np.array(vectors))) == pytest.approx(-1.1 + 0.2 / 9, abs=0.005)
+
+
 def test_a_fit_that_does_not_converge_is_an_error(points, monkeypatch):
     monkeypatch.setattr("wardscore.learning.svm.MAX_PASSES", 2)
     with pytest.raises(ArithmeticError, match="2 passes"):

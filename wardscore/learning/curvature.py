@@ -6,16 +6,18 @@ from itertools import groupby
 
 import numpy as np
 
-from wardscore.learning.hinge import curvatures
+from wardscore.learning.hinge import curvatures, whitening_of
 
 SAMPLE_ROWS_PER_LANDMARK = 128
 MAX_SAMPLE_ROWS = 1 << 18
 BAND_ROWS_PER_LANDMARK = 10
+TABLE_ROWS_PER_BAND_ROW = 32
 MAX_KEPT_BYTES = 1 << 30
 
 _MEMORY = 0.05
 _FAINT = 0.1
 _BLOCK_ROWS = 2048
+_SKETCH_WIDTH = 16
 
 
 def sample_size(landmarks: int) -> int:
@@ -23,38 +25,78 @@ def sample_size(landmarks: int) -> int:
 
 
 class SampleKernel:
-    """One candidate's kernel from the sample to the landmarks, which is ``kept`` or else computed block by block."""
+    """One candidate's kernel from the sample to the landmarks, ``kept`` in that precision or else computed as asked."""
 
-    def __init__(self, rows: np.ndarray, landmarks: np.ndarray, similarity: Callable, kept: bool):
-        self._rows, self._landmarks, self._similarity = rows, landmarks, similarity
-        self._kept = similarity(rows, landmarks) if kept else None
+    def __init__(self, rows: np.ndarray, landmarks: np.ndarray, similarity: Callable, kept: np.dtype | None = None):
+        self.rows, self._landmarks, self._similarity = rows, landmarks, similarity
         self.gram = similarity(landmarks, landmarks)
+        self.whitening, self._unwhitening = whitening_of(self.gram)
+        self._kept = None if kept is None else np.empty((len(rows), len(landmarks)), kept)
+        for block in _blocks(0 if kept is None else len(rows)):
+            self._kept[block] = self.whiten(similarity(rows[block], landmarks))
+
+    def whiten(self, similarity: np.ndarray) -> np.ndarray:
+        return similarity @ self.whitening[:-1, :-1]
 
     def of(self, rows: slice | np.ndarray) -> np.ndarray:
-        return self._similarity(self._rows[rows], self._landmarks) if self._kept is None else self._kept[rows]
+        """Return a copy of some rows' whitened kernel."""
+        if self._kept is None:
+            return self.whiten(self._similarity(self.rows[rows], self._landmarks))
+        return self._kept[rows].astype(float)
+
+    def curvatures(self, signs: np.ndarray, trials: np.ndarray, block: slice) -> np.ndarray:
+        if self._kept is None:
+            return curvatures(self._similarity(self.rows[block], self._landmarks), signs[:, block], trials)
+        whitened = np.tensordot(trials, self._unwhitening.T, 1).astype(self._kept.dtype)
+        return curvatures(self._kept[block], signs[:, block], whitened)
+
+
+class Leverage:
+    """How much a row can matter to a candidate's Hessian, judged from an even draw of rows (Cohen et al. 2015).
+
+    ``penalty`` is the weight of the squared norm against the losses of the drawn rows.
+    """
+
+    def __init__(self, drawn: SampleKernel, penalty: float):
+        squares = sum(rows.T @ rows for rows in map(drawn.of, _blocks(len(drawn.rows))))
+        values, axes = np.linalg.eigh(squares)
+        mix = np.random.default_rng(0).normal(size=(len(values), _SKETCH_WIDTH)) / np.sqrt(_SKETCH_WIDTH)
+        sketch = axes / np.sqrt(np.maximum(values, 0) + penalty) @ mix
+        self._sketch = drawn.whitening[:-1, :-1] @ sketch
+        self._mean = max(np.trace(sketch.T @ squares @ sketch), 1) / len(drawn.rows)
+
+    def of(self, similarity: np.ndarray) -> np.ndarray:
+        """Rate rows by their kernel to the landmarks, so that the ratings average about 1."""
+        outside = np.square(similarity @ self._sketch).sum(axis=1)
+        return outside / (1 + outside) / self._mean
 
 
 class SampledFit:
-    """One fit's view of the sample. ``signs`` is 0 for the rows that it leaves out, of ``row_count`` in the table."""
+    """One fit's view of the sample. ``signs`` is 0 for the rows that it leaves out.
+
+    Each sampled row stands for ``rows_each`` of the table, and a row at each landmark would for ``rows_near``.
+    """
 
-    def __init__(self, kernel: SampleKernel, signs: np.ndarray, row_count: int):
+    def __init__(self, kernel: SampleKernel, signs: np.ndarray, rows_each: np.ndarray, rows_near: np.ndarray):
         self.kernel, self.signs = kernel, signs
-        self._rows_each = row_count / max(np.count_nonzero(signs), 1)
+        self._rows_each, self._rows_near = rows_each, rows_near
         self._by_row = np.zeros(len(signs))
 
     def hessian(self, by_row: np.ndarray) -> np.ndarray:
-        """Estimate the Hessian of all rows' losses from the curvature that each row of the sample has now."""
+        """Estimate the whitened Hessian of all rows' losses from the curvature that each row of the sample has now."""
         # A trace of the earlier curvatures restrains the directions in which no row happens to be in the band now.
         self._by_row = (1 - _MEMORY) * by_row + _MEMORY * self._by_row
         size, bent = len(self.kernel.gram), np.flatnonzero(self._by_row > _FAINT)
-        used = bent[: BAND_ROWS_PER_LANDMARK * size]
-        weights = self._by_row[used] * self._rows_each * len(bent) / max(len(used), 1)
+        # The more a pass costs, the more rows it pays to look at here.
+        used = bent[: max(BAND_ROWS_PER_LANDMARK * size, int(self._rows_each.sum()) // TABLE_ROWS_PER_BAND_ROW)]
+        thinning = len(bent) / len(used) if len(used) else 1
+        weights = self._by_row[used] * self._rows_each[used] * thinning
         hessian = np.zeros((size + 1, size + 1))
         for block in _blocks(len(used)):
             _add_squares(hessian, self.kernel.of(used[block]), weights[block])
-        if self._rows_each > 1:
+        if self._rows_near.max() > 1:
             # The sample may have no row in the band near an unusual landmark, although the whole table has many.
-            _add_squares(hessian, self.kernel.gram.copy(), np.full(size, self._rows_each - 1))
+            _add_squares(hessian, self.kernel.whiten(self.kernel.gram), self._rows_near * thinning - 1)
         hessian[-1] = hessian[:, -1]
         return hessian
 
@@ -64,12 +106,8 @@ def row_curvatures(fits: Sequence[SampledFit], trials: Sequence[np.ndarray], eac
     for kernel, run in groupby(zip(fits, trials, strict=True), lambda pair: pair[0].kernel):
         alike, weights = zip(*run, strict=True)
         signs = np.stack([fit.signs for fit in alike])
-        of_block = partial(_block_curvatures, kernel, signs, np.stack(weights))
-        yield from np.hstack(list(each(of_block, _blocks(signs.shape[1]))))
-
-
-def _block_curvatures(kernel: SampleKernel, signs: np.ndarray, trials: np.ndarray, block: slice) -> np.ndarray:
-    return curvatures(kernel.of(block), signs[:, block], trials)
+        of_block = partial(kernel.curvatures, signs, np.stack(weights))
+        yield from np.hstack([signs[:, :0], *each(of_block, _blocks(signs.shape[1]))])
 
 
 def _add_squares(hessian: np.ndarray, similarity: np.ndarray, weights: np.ndarray) -> None:

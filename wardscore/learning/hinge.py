@@ -7,6 +7,9 @@ costs no passes of its own, and a task sends a few numbers for each landmark and
 The steps are preconditioned by the Hessian of a bounded sample of rows, and kept conjugate to the latest ones in the
 variable-storage form of Buckley and LeNir (1983), which needs no exact line search. The sample decides only how fast
 the optimum of all rows is reached, not where it lies.
+
+That Hessian is kept in the basis that whitens the landmarks' kernel. Over the landmarks themselves, which are nearly
+collinear if there are few features, its rounding errors grow with the rows until they swamp the smaller curvatures.
 """
 
 from collections import deque
@@ -51,16 +54,26 @@ def curvatures(similarity: np.ndarray, signs: np.ndarray, trials: np.ndarray) ->
     return (np.abs(1 - signs[:, None] * margins) < SMOOTHING).mean(axis=1) / (2 * SMOOTHING)
 
 
+def whitening_of(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the matrix whose columns are orthogonal weight vectors of norm 1 and the intercept, and its inverse."""
+    values, axes = np.linalg.eigh(gram)
+    axes, lengths = np.pad(axes, (0, 1)), np.append(np.sqrt(np.maximum(values, 0) + _JITTER), 1)
+    axes[-1, -1] = 1
+    return axes / lengths, (axes * lengths).T
+
+
 class HingeProblem:
     """The state of one fit: ``weights`` over the landmarks in ``columns``, followed by the intercept.
 
-    ``gram`` is the kernel between all landmarks, which the fits of one candidate share.
+    ``gram`` is the kernel between all landmarks. The fits of one candidate share it and its ``whitening``.
     """
 
-    def __init__(self, c: float, columns: np.ndarray, gram: np.ndarray, intercept: float):
+    def __init__(self, c: float, columns: np.ndarray, gram: np.ndarray, whitening: np.ndarray, intercept: float):
         self.columns, self._free = columns, np.append(columns, len(gram))
         self.weights = np.append(np.zeros(len(columns)), intercept)
-        self._c, self._gram = c, gram
+        self._c, self._gram, self._whitening = c, gram, whitening
+        # The whitened directions that would give weight to the landmarks of other fits.
+        self._barred = np.linalg.qr(np.delete(whitening, self._free, axis=0).T).Q
         self.solved, self._objective = False, np.inf
         self._gradient, self._direction = np.zeros((2, len(self.weights)))
         self._steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=CONJUGATE_STEPS)
@@ -74,7 +87,7 @@ class HingeProblem:
     def step(self, sums: np.ndarray, loss_hessian: np.ndarray) -> None:
         """Move to the best trial and choose the next direction; if none improves, try shorter steps.
 
-        ``loss_hessian`` estimates that of the summed losses, over all landmarks and the intercept.
+        ``loss_hessian`` estimates that of the summed losses, over the columns of the whitening.
         """
         trials = self.trials()
         shrinkage = np.pad(trials[:, :-1] @ self._gram, [(0, 0), (0, 1)]) + _JITTER * trials
@@ -97,18 +110,27 @@ class HingeProblem:
 
     def _preconditioner(self, loss_hessian: np.ndarray) -> np.ndarray:
         hessian = self._c * loss_hessian
-        hessian[:-1, :-1] += self._gram
-        hessian[np.diag_indices(len(hessian))] += _JITTER
+        hessian[np.diag_indices(len(self._gram))] += 1
         # The intercept has no penalty, so it counts as having one row in the band at least.
-        hessian[-1, -1] = max(hessian[-1, -1], self._c)
-        return hessian.take(self._free, axis=0).take(self._free, axis=1)
+        hessian[-1, -1] = max(hessian[-1, -1] + _JITTER, self._c)
+        return hessian
+
+    def _preconditioned(self, preconditioner: np.ndarray, residual: np.ndarray) -> np.ndarray:
+        axes, barred = self._whitening[self._free], self._barred
+        solved = np.linalg.solve(preconditioner, np.column_stack([self._allowed(residual @ axes), barred]))
+        anywhere, pushes = solved[:, 0], solved[:, 1:]
+        return axes @ self._allowed(anywhere - pushes @ np.linalg.solve(barred.T @ pushes, barred.T @ anywhere))
+
+    def _allowed(self, whitened: np.ndarray) -> np.ndarray:
+        """Remove the barred directions, in which even a rounding error would grow by the whitening's scale."""
+        return whitened - self._barred @ (self._barred.T @ whitened)
 
     def _conjugate_direction(self, preconditioner: np.ndarray) -> np.ndarray:
         residual, shares = -self._gradient, []
         for move, turn in reversed(self._steps):
             shares.append(move @ residual / (move @ turn))
             residual -= shares[-1] * turn
-        direction = np.linalg.solve(preconditioner, residual)
+        direction = self._preconditioned(preconditioner, residual)
         for move, turn in self._steps:
             direction += (shares.pop() - turn @ direction / (move @ turn)) * move
         return direction

@@ -8,10 +8,11 @@ from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.learning.curvature import MAX_KEPT_BYTES, SampledFit, SampleKernel, row_curvatures, sample_size
+from wardscore.learning.curvature import MAX_KEPT_BYTES, Leverage, SampledFit, SampleKernel, row_curvatures, sample_size
 from wardscore.learning.hinge import HingeProblem, add_hinge_sums, sums_shape
 from wardscore.learning.kernel import rbf, row_by_row
 from wardscore.learning.landmarks import KMEANS_PASSES, centre_landmarks, distinct_vectors, draw_rows
@@ -26,6 +27,8 @@ MAX_PASSES = 500
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 500, 500_000
 
 _NO_FOLD = -1
+_EVEN_SHARE = 0.2
+_ROWS_PER_JUDGED_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -163,21 +166,10 @@ def solve_fits(training: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[Fit,
         return
 
     landmarks = to_matrix(training.landmarks[FEATURES].combine_chunks())
-    sample = to_matrix(training.sample[FEATURES].combine_chunks())
-    candidates = dict.fromkeys(candidate for candidate, _ in solvable)
-    kept = len(candidates) * len(sample) * len(landmarks) * sample.itemsize <= MAX_KEPT_BYTES
-    kernels = {candidate: SampleKernel(sample, landmarks, candidate.similarity, kept) for candidate in candidates}
-    problems, sampled = {}, {}
-    for candidate, fold in solvable:
-        (negatives, positives), kernel = training.class_sizes(fold), kernels[candidate]
-        usable = np.flatnonzero(training.landmarks[FOLD].to_numpy() != fold)
-        signs, majority = _signs(training.sample, training.label, fold), 1.0 if positives > negatives else -1.0
-        problems[candidate, fold] = HingeProblem(candidate.c, usable, kernel.gram, majority)
-        sampled[candidate, fold] = SampledFit(kernel, signs, negatives + positives)
-
     # The cache only saves reading: what a lost executor held comes from the checkpoint again.
     rows = project(training.rows, [FEATURES, training.label, FOLD]).persist()
     try:
+        problems, sampled = _problems(training, rows, landmarks, solvable)
         for _ in range(MAX_PASSES):
             _advance(rows, training.label, landmarks, problems, sampled)
             if solved := {fit: problems.pop(fit) for fit in list(problems) if problems[fit].solved}:
@@ -229,6 +221,62 @@ def _signs(rows: pa.Table | pa.RecordBatch, label: str, held_out: int | None) ->
     return np.where(rows[FOLD].to_numpy() == held_out, 0, 2.0 * rows[label].to_numpy() - 1)
 
 
+def _problems(
+    training: TrainingSet, table: DataFrame, landmarks: np.ndarray, fits: Sequence[Fit]
+) -> tuple[dict[Fit, HingeProblem], dict[Fit, SampledFit]]:
+    """Return each fit's starting state and its view of the sample, which is all of a small table."""
+    candidates = list(dict.fromkeys(candidate for candidate, _ in fits))
+    sample, precision = training.sample, np.dtype(float)
+    rows_each, rows_near = np.ones(len(sample)), np.ones(len(landmarks))
+    if len(sample) < training.counts.total():
+        sample, rows_each, rows_near = _draw_by_leverage(training, table, landmarks, candidates)
+        precision = np.dtype(np.float32)
+    vectors = to_matrix(sample[FEATURES].combine_chunks()) if len(sample) else landmarks[:0]
+    kept = precision if len(candidates) * len(sample) * len(landmarks) * precision.itemsize <= MAX_KEPT_BYTES else None
+    kernels = {candidate: SampleKernel(vectors, landmarks, candidate.similarity, kept) for candidate in candidates}
+    problems, sampled = {}, {}
+    for candidate, fold in fits:
+        (negatives, positives), kernel = training.class_sizes(fold), kernels[candidate]
+        usable = np.flatnonzero(training.landmarks[FOLD].to_numpy() != fold)
+        signs, majority = _signs(sample, training.label, fold), 1.0 if positives > negatives else -1.0
+        problems[candidate, fold] = HingeProblem(candidate.c, usable, kernel.gram, kernel.whitening, majority)
+        sampled[candidate, fold] = SampledFit(kernel, signs, rows_each, rows_near)
+    return problems, sampled
+
+
+def _draw_by_leverage(
+    training: TrainingSet, table: DataFrame, landmarks: np.ndarray, candidates: Sequence[Candidate]
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """Draw about as many rows as the even sample has, favouring the unusual ones that it misses in a large table.
+
+    Returns them in random order, and how many rows each of them and each landmark stands for.
+    """
+    size = training.counts.total()
+    share, judged = len(training.sample) / size, max(size // _ROWS_PER_JUDGED_ROW, len(training.sample) // 8, 1)
+    even = to_matrix(training.sample[FEATURES][:judged].combine_chunks())
+    leverages = [
+        Leverage(SampleKernel(even, landmarks, one.similarity), len(even) / size / one.c) for one in candidates
+    ]
+
+    def chances(rows: np.ndarray) -> np.ndarray:
+        ratings = np.zeros(len(rows))
+        for block in row_blocks(len(rows), len(landmarks)):
+            for number, similarity in enumerate(_similarities(candidates, rows[block], landmarks)):
+                ratings[block] += leverages[number].of(similarity) / len(candidates)
+        return np.minimum(share * (_EVEN_SHARE + (1 - _EVEN_SHARE) * ratings), 1)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            chance = chances(to_matrix(batch[FEATURES]))
+            rated = pa.record_batch([*batch.columns, pa.array(chance)], names=[*batch.column_names, "_chance"])
+            yield rated.filter(random.random(len(batch)) < chance)
+
+    drawn = table.mapInArrow(draw, table.withColumn("_chance", F.lit(None).cast("double")).schema).toArrow()
+    drawn = drawn.take(np.random.default_rng(0).permutation(len(drawn)))
+    return drawn, 1 / drawn["_chance"].to_numpy(), 1 / chances(landmarks)
+
+
 def _advance(
     table: DataFrame,
     label: str,
