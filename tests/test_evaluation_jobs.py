@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import frame, pairwise_auroc, run_sql, scored_by_hand, sigmoid_gradient
 from tests.invented import admission, numbered, write_tables
-from wardscore.clinical.schema import LABEL, STAY
+from wardscore.clinical.schema import FEATURE_NAMES, LABEL, STAY
 from wardscore.plans import evaluation, features_sql, training_sql
 
 
@@ -91,6 +91,21 @@ def test_the_learning_curve_ends_at_the_standard_model(spark, medium_data, train
     assert 0.7 < few.holdout_auroc < few.train_auroc
 
 
+def test_the_learning_curve_stores_the_features_once_for_all_runs(spark, tmp_path, monkeypatch):
+    events = numbered([admission(stay % 10, age=str(stay)) for stay in range(14)])
+    data = write_tables(tmp_path, train_events=events, train_outcomes=[{STAY: stay, LABEL: 0} for stay in range(12)])
+    stored, materialize = [], evaluation.materialize
+
+    def noted(df):
+        stored.append(set(df.columns))
+        return materialize(df)
+
+    monkeypatch.setattr(evaluation, "materialize", noted)
+    curve = evaluation.learning_curve(spark, data, percents=[20, 50], seeds=[42]).collect()
+    assert curve == [(20, 42, 2, 8, None, None), (50, 42, 5, 5, None, None)]
+    assert sum(columns.issuperset(FEATURE_NAMES) for columns in stored) == 1
+
+
 def test_one_class_gives_a_flat_sigmoid(spark, tmp_path):
     events = numbered([admission(stay, age=str(stay)) for stay in range(8)])
     data = write_tables(tmp_path, train_events=events, train_outcomes=[{STAY: stay, LABEL: 0} for stay in range(8)])

@@ -15,6 +15,7 @@ from wardscore.clinical.mortality import (
     STANDARD,
     UNTUNED,
     fold_stays,
+    labelled_stays,
     scaled_vectors,
     training_set,
 )
@@ -32,7 +33,6 @@ from wardscore.functions.sql import flag, literal
 from wardscore.learning.calibration import platt_calibrate
 from wardscore.learning.svm import Candidate, TrainingSet, held_out_margins, svm_fit, svm_fit_many
 from wardscore.operators.columns import FEATURES
-from wardscore.operators.joins import join_blocks
 from wardscore.operators.metrics import CONFUSION_CELLS, auroc, confusion_matrix, placements
 from wardscore.operators.scaling import Scaler
 from wardscore.operators.splits import FOLD, HOLDOUT, SIDE, TRAIN, holdout_split
@@ -152,15 +152,20 @@ def learning_curve(
     c: float = STANDARD.c,
     gamma: float = STANDARD.gamma,
 ) -> DataFrame:
-    """Retrain on several shares of the stays and with several seeds, to show what more labels and chance do."""
-    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
-    features = materialize(build_features(events, outcomes=outcomes).where(IS_LABELLED))
-    stays = materialize(features.select(STAY).distinct())
-    n_stays = stays.count()
+    """Retrain on several shares of the stays and with several seeds, to show what more labels and chance do.
 
-    def measure(run: tuple[int, int]) -> tuple:
-        percent, seed = run
-        rows = materialize(join_blocks(features, [holdout_split(stays, STAY, percent / 100, seed)], STAY, ROW_ID))
+    All splits are made on the narrow table of stays, so the features are joined and stored once for all runs.
+    """
+    events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
+    stays = materialize(labelled_stays(events, outcomes).select(STAY).distinct())
+    n_stays, runs = stays.count(), {f"trains_{no}": run for no, run in enumerate(product(percents, seeds))}
+    for trains, (percent, seed) in runs.items():
+        stays = holdout_split(stays, STAY, percent / 100, seed).withColumn(trains, F.expr(ON_TRAIN_SIDE)).drop(SIDE)
+    features = materialize(build_features(events, outcomes=outcomes.join(stays.hint("merge"), STAY)).where(IS_LABELLED))
+
+    def measure(trains: str) -> tuple:
+        percent, seed = runs[trains]
+        rows = features.withColumn(SIDE, F.when(F.col(trains), TRAIN).otherwise(HOLDOUT)).drop(*runs)
         scaler = Scaler.fit(rows.where(ON_TRAIN_SIDE), SCALED_FEATURES)
         classifier = svm_fit(training_set(rows.where(ON_TRAIN_SIDE), scaler), Candidate(c, gamma))
         margins = scaled_vectors(rows, scaler).withColumn("margin", classifier.margin(F.col(FEATURES)))
@@ -171,7 +176,7 @@ def learning_curve(
     columns = """
         train_percent int, seed int, train_stays bigint, holdout_stays bigint, train_auroc double, holdout_auroc double
     """
-    return small_table(spark, concurrently(spark, measure, product(percents, seeds)), columns)
+    return small_table(spark, concurrently(spark, measure, runs), columns)
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
