@@ -12,7 +12,7 @@ from wardscore.learning.model import predict_proba
 from wardscore.operators.columns import append_columns
 from wardscore.operators.metrics import auroc
 from wardscore.operators.ordering import positions
-from wardscore.session import materialize, output_folder
+from wardscore.session import materialize, output_folder, side_by_side
 from wardscore.sources.csv_files import csv_sink
 from wardscore.sources.csv_lines import LINE_ID
 from wardscore.sources.tables import small_table
@@ -27,11 +27,13 @@ def external_site_validation(spark: SparkSession, data_dir: str, output_dir: str
     external, and are left out.
     """
     output = output_folder(spark, output_dir)
-    model = tuned_model(spark, data_dir, output)
-    events, outcomes = load_export(spark, data_dir, [TRAIN_FILES], f"{output}/external_export")
-    seen = labelled_stays(inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir))
-    external = build_features(events, LINE_ID, outcomes.join(seen, STAY, "left_anti")).where(IS_LABELLED)
 
+    def external_features() -> DataFrame:
+        events, outcomes = load_export(spark, data_dir, [TRAIN_FILES], f"{output}/external_export")
+        seen = labelled_stays(inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir))
+        return materialize(build_features(events, LINE_ID, outcomes.join(seen, STAY, "left_anti")).where(IS_LABELLED))
+
+    model, external = side_by_side(spark, lambda: tuned_model(spark, data_dir, output), external_features)
     scored = materialize(predict_proba(model, external).select("file_name", LABEL, "probability"))
     members = append_columns(scored, {"file_name": f"explode(array(file_name, '{ALL_SITES}'))"})
     expected = members.groupBy("file_name").agg(F.sum("probability").alias("expected_deaths"))
