@@ -34,6 +34,11 @@ def test_readings_are_reduced_before_their_only_shuffle(spark, small_data, job,
     assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*partial_min", plan)) == shuffles
 
 
+def test_daily_snapshots_are_neither_stored_nor_shuffled_once_carried_forward(spark, messy_data, as_if_large):
+    after, _, before = plan_of(readings.daily_reading_snapshots(spark, messy_data)).partition("Generate explode")
+    assert "Exchange" not in after and "ExistingRDD" not in before and "FileScan" in before
+
+
 def test_features_need_no_python_window_or_broadcast(spark, small_data):
     assert not re.search("Python|Arrow|Window|Broadcast", plan_of(features.stay_features(spark, small_data)))
 

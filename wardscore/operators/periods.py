@@ -7,6 +7,7 @@ length of an entity's history and not with its number of events.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardscore.functions.sql import ident, idents
 from wardscore.operators.columns import append_columns
@@ -17,25 +18,23 @@ def carry_rows_forward(latest: DataFrame, key: str, types: Sequence[str], period
 
     ``latest`` has one row per entity, type and period. Only periods in which the entity has some row are
     filled. Each row expands straight into the periods that it covers, so the work equals the output's size.
+    That happens after the last shuffle, so the copies are never moved. ``latest`` is read twice, once only for its
+    entities and periods.
     """
     entity, when = ident(key), ident(period)
-    calendar = (
-        latest.selectExpr(entity, when)
-        .distinct()
-        .selectExpr(
-            "*",
-            f"row_number() OVER (PARTITION BY {entity} ORDER BY {when}) AS _no",
-            f"int(count(*) OVER (PARTITION BY {entity})) AS _last_no",
-        )
-    )
-    replaced_at = f"lead(_no) OVER (PARTITION BY {entity}, {idents(types)} ORDER BY _no)"
+    dated = latest.where(f"{entity} IS NOT NULL AND {when} IS NOT NULL")
+    calendars = dated.groupBy(entity).agg(F.expr(f"sort_array(collect_set({when})) AS _calendar"))
+    replaced_at = f"lead(_from) OVER (PARTITION BY {entity}, {idents(types)} ORDER BY _from)"
+    # The rows are sorted twice and then multiplied, so their partitions must not be merged by their shuffled size.
+    by_entity = dated.repartition(int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions")), entity)
     covered = (
-        latest.join(calendar, [key, period])
-        .selectExpr("*", "_no AS _from", f"coalesce({replaced_at} - 1, _last_no) AS _until")
-        .drop(period, "_no", "_last_no")
-        .selectExpr("*", "explode(sequence(_from, _until)) AS _no")
+        by_entity.selectExpr("*", f"dense_rank() OVER (PARTITION BY {entity} ORDER BY {when}) AS _from")
+        .selectExpr("*", f"{replaced_at} - 1 AS _until")
+        .join(calendars.hint("merge"), key)
+        .selectExpr("*", "explode(sequence(_from, coalesce(_until, size(_calendar)))) AS _no")
     )
-    return covered.join(calendar, [key, "_no"]).selectExpr(*map(ident, latest.columns), "_no > _from AS carried")
+    copies = append_columns(covered, {period: "element_at(_calendar, _no)"})
+    return copies.selectExpr(*map(ident, latest.columns), "_no > _from AS carried")
 
 
 def carry_pivot_forward(pivot: DataFrame, key: str, period: str) -> DataFrame:
