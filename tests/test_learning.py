@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from tests.compare import exact_kernel, exact_svm, frame, pairwise_auroc, sigmoid_gradient
 from wardscore.learning.calibration import platt_calibrate, positive_probability
 from wardscore.learning.hinge import HingeProblem
+from wardscore.learning.kernel import rbf_blocks
 from wardscore.learning.model import RiskModel, Tuning, predict_proba
 from wardscore.learning.search import parameter_grid, select_best
 from wardscore.learning.svm import Candidate, TrainingSet, svm_fit, svm_fit_many
@@ -100,6 +101,31 @@ def test_nearly_collinear_landmarks_and_a_heavy_loss_need_few_passes(spark, monk
     assert np.median(fitted.margins(np.array(vectors))) == pytest.approx(-1.1 + 0.2 / 9, abs=0.005)
 
 
+def test_the_kernels_of_all_blocks_and_gammas_are_exact_and_share_one_matrix():
+    rows, gammas, matrices = np.vstack([POINTS, [[1e300, 0, 0]]]), [0.2, 0.2, 3.0], []
+    kernels = np.full((len(gammas), len(rows), 500), np.nan)
+    for place, block, kernel in rbf_blocks(rows, POINTS[:500], gammas):
+        kernels[place, block] = kernel
+        matrices.append(kernel)
+    assert len(matrices) > len(gammas) and all(np.shares_memory(matrices[0], other) for other in matrices)
+    for gamma, kernel in zip(gammas, kernels):
+        np.testing.assert_allclose(kernel, [*exact_kernel(POINTS, POINTS[:500], gamma), np.zeros(500)], atol=1e-12)
+
+
+def test_the_folds_of_a_candidate_are_measured_together_and_fitted_as_if_alone(points, monkeypatch):
+    training, grid, stacks = prepared(points, landmarks=20), parameter_grid(c=[1], gamma=[0.2, 0.3]), []
+    alone = svm_fit_many(training, grid[1:], [1])[grid[1], 1]
+
+    def counted_sums(rows, add_batch, shapes):
+        stacks.append(len(shapes))
+        return sum_over_rows(rows, add_batch, shapes)
+
+    monkeypatch.setattr("wardscore.learning.svm.sum_over_rows", counted_sums)
+    together = svm_fit_many(training, grid, [0, 1, 2])[grid[1], 1]
+    assert max(stacks) == len(grid)
+    np.testing.assert_allclose(together.margins(POINTS), alone.margins(POINTS), atol=1e-6, rtol=0)
+
+
 def test_a_fit_that_does_not_converge_is_an_error(points, monkeypatch):
     monkeypatch.setattr("wardscore.learning.svm.MAX_PASSES", 2)
     with pytest.raises(ArithmeticError, match="2 passes"):

@@ -31,17 +31,17 @@ def sums_shape(landmarks: int) -> tuple[int, int]:
 
 
 def add_hinge_sums(sums: np.ndarray, similarity: np.ndarray, signs: np.ndarray, trials: np.ndarray) -> None:
-    """Add some rows' gradients and losses to ``sums``. Runs inside tasks.
+    """Add some rows' gradients and losses in several fits, whose ``sums``, ``signs`` and ``trials`` are stacked.
 
-    ``trials`` holds a weight vector per step length, over the columns of ``similarity`` and the intercept.
-    ``signs`` is 1 or -1 by class, and 0 for rows to leave out.
+    A fit's ``trials`` hold a weight vector per step length, over the columns of ``similarity`` and the intercept.
+    ``signs`` is 1 or -1 by class, and 0 for rows to leave out. Runs inside tasks.
     """
-    shortfall = 1 + SMOOTHING - signs * _margins(similarity, trials)
-    slope = np.clip(shortfall / (2 * SMOOTHING), 0, 1) * np.abs(signs)
-    pull = signs * slope
-    sums[:, :-2] -= pull @ similarity
-    sums[:, -2] -= pull.sum(axis=1)
-    sums[:, -1] += (slope * (shortfall - SMOOTHING * slope)).sum(axis=1)
+    shortfall = 1 + SMOOTHING - signs[:, None] * _margins(similarity, trials)
+    slope = (shortfall / (2 * SMOOTHING)).clip(0.0, 1.0) * np.abs(signs[:, None])
+    pull = signs[:, None] * slope
+    sums[..., :-2] -= (pull.reshape(-1, len(similarity)) @ similarity).reshape(*trials.shape[:2], -1)
+    sums[..., -2] -= pull.sum(axis=2)
+    sums[..., -1] += (slope * (shortfall - SMOOTHING * slope)).sum(axis=2)
 
 
 def curvatures(similarity: np.ndarray, signs: np.ndarray, trials: np.ndarray) -> np.ndarray:
@@ -49,8 +49,7 @@ def curvatures(similarity: np.ndarray, signs: np.ndarray, trials: np.ndarray) ->
 
     It is not yet known which step length will win, so all but the shortest are averaged.
     """
-    likely = trials[:, :-1]
-    margins = _margins(similarity, np.concatenate(likely)).reshape(*likely.shape[:2], -1)
+    margins = _margins(similarity, trials[:, :-1])
     return (np.abs(1 - signs[:, None] * margins) < SMOOTHING).mean(axis=1) / (2 * SMOOTHING)
 
 
@@ -137,4 +136,5 @@ class HingeProblem:
 
 
 def _margins(similarity: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    return trials[:, :-1] @ similarity.T + trials[:, -1:]
+    weights = trials.reshape(-1, trials.shape[2])
+    return (weights[:, :-1] @ similarity.T + weights[:, -1:]).reshape(*trials.shape[:2], -1)

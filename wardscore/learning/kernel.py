@@ -1,6 +1,6 @@
 """The RBF kernel ``exp(-gamma * squared distance)`` and its approximation through landmark rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from wardscore.learning.landmarks import KMEANS_PASSES, centre_landmarks, distinct_vectors, draw_rows
 from wardscore.operators.columns import FEATURES
-from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors, within_reach
+from wardscore.operators.vectors import row_blocks, sum_over_rows, to_matrix, to_vectors, within_reach
 from wardscore.sources.files import DocumentLog
 
 MAP_LANDMARKS = 256
 
 _SMALLEST_EIGENVALUE = 1e-9
+_CACHED_CELLS = 1 << 16
+# Smaller kernel values change no sum, but lead to subnormal numbers, on which processors are slow.
+_LOWEST_EXPONENT = -300.0
 
 
 def rbf(rows: np.ndarray, landmarks: np.ndarray, gamma: float, multiply: Callable = np.matmul) -> np.ndarray:
@@ -27,6 +30,27 @@ def rbf(rows: np.ndarray, landmarks: np.ndarray, gamma: float, multiply: Callabl
     return np.exp(np.minimum(exponents, 0, out=exponents), out=exponents)
 
 
+def rbf_blocks(
+    rows: np.ndarray, landmarks: np.ndarray, gammas: Sequence[float]
+) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """Yield the place of each gamma with each block of rows and its kernel, which the next one overwrites.
+
+    All work happens in two matrices that fit the processor's cache; allocating new ones costs more than filling them.
+    """
+    rows, landmarks = within_reach(rows), within_reach(landmarks)
+    left = np.column_stack([rows, np.einsum("ij,ij->i", rows, rows), np.ones(len(rows))])
+    right = np.vstack([-2 * landmarks.T, np.ones(len(landmarks)), np.square(landmarks).sum(axis=1)]).copy()
+    room = np.empty((2, max(_CACHED_CELLS // len(landmarks), 1), len(landmarks)))
+    for block in row_blocks(len(rows), len(landmarks), _CACHED_CELLS):
+        distances, kernel = room[:, : len(left[block])]
+        np.matmul(left[block], right, out=distances)
+        for place, gamma in enumerate(gammas):
+            if not place or gamma != gammas[place - 1]:
+                np.multiply(distances, -gamma, out=kernel)
+                np.exp(kernel.clip(_LOWEST_EXPONENT, 0.0, out=kernel), out=kernel)
+            yield place, block, kernel
+
+
 def row_by_row(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Multiply like ``rows @ matrix``, but so that a row's last bits do not depend on its place in the batch."""
     return np.matmul(rows[:, None, :], matrix)[:, 0, :]

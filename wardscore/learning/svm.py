@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import groupby, product
+from itertools import chain, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from wardscore.learning.curvature import MAX_KEPT_BYTES, Leverage, SampledFit, SampleKernel, row_curvatures, sample_size
 from wardscore.learning.hinge import HingeProblem, add_hinge_sums, sums_shape
-from wardscore.learning.kernel import rbf, row_by_row
+from wardscore.learning.kernel import rbf, rbf_blocks, row_by_row
 from wardscore.learning.landmarks import KMEANS_PASSES, centre_landmarks, distinct_vectors, draw_rows
 from wardscore.learning.threads import matrix_jobs
 from wardscore.operators.columns import FEATURES, ensure_columns, project
 from wardscore.operators.splits import FOLD
-from wardscore.operators.vectors import row_blocks, squared_distances, sum_over_rows, to_matrix, to_vectors
+from wardscore.operators.vectors import sum_over_rows, to_matrix, to_vectors
 from wardscore.session import materialize
 
 LANDMARKS = 512
@@ -166,22 +166,25 @@ def solve_fits(training: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[Fit,
         return
 
     landmarks = to_matrix(training.landmarks[FEATURES].combine_chunks())
+    held_out, *others = {fold for _, fold in solvable}
+    needed = training.rows if others or held_out is None else training.rows.where(F.col(FOLD) != held_out)
     # The cache only saves reading: what a lost executor held comes from the checkpoint again.
-    rows = project(training.rows, [FEATURES, training.label, FOLD]).persist()
+    rows = project(needed, [FEATURES, training.label, FOLD]).persist()
     try:
         problems, sampled = _problems(training, rows, landmarks, solvable)
+        unsolved = dict(problems)
         for _ in range(MAX_PASSES):
             _advance(rows, training.label, landmarks, problems, sampled)
-            if solved := {fit: problems.pop(fit) for fit in list(problems) if problems[fit].solved}:
+            if solved := {fit: unsolved.pop(fit) for fit in list(unsolved) if problems[fit].solved}:
                 yield {
                     fit: Classifier(fit[0], landmarks[done.columns], done.weights[:-1], float(done.weights[-1]))
                     for fit, done in solved.items()
                 }
-            if not problems:
+            if not unsolved:
                 return
     finally:
         rows.unpersist()
-    raise ArithmeticError(f"No convergence in {MAX_PASSES} passes for {list(problems)}")
+    raise ArithmeticError(f"No convergence in {MAX_PASSES} passes for {list(unsolved)}")
 
 
 def held_out_margins(
@@ -260,9 +263,8 @@ def _draw_by_leverage(
 
     def chances(rows: np.ndarray) -> np.ndarray:
         ratings = np.zeros(len(rows))
-        for block in row_blocks(len(rows), len(landmarks)):
-            for number, similarity in enumerate(_similarities(candidates, rows[block], landmarks)):
-                ratings[block] += leverages[number].of(similarity) / len(candidates)
+        for number, block, similarity in _similarities(candidates, rows, landmarks):
+            ratings[block] += leverages[number].of(similarity) / len(candidates)
         return np.minimum(share * (_EVEN_SHARE + (1 - _EVEN_SHARE) * ratings), 1)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,27 +286,40 @@ def _advance(
     problems: dict[Fit, HingeProblem],
     sampled: dict[Fit, SampledFit],
 ) -> None:
-    """Take one step in every problem, with one pass over the table."""
-    fits, trials = list(problems), [problem.trials() for problem in problems.values()]
+    """Take one step in every unsolved problem, with one pass over the table.
+
+    All fits of a candidate are measured by the same two matrix products. Solved ones keep their place in those, so
+    that not even the last bits of a fit depend on when the others finish.
+    """
+    fits = [fit for fit, problem in problems.items() if not problem.solved]
+    candidates = list(dict.fromkeys(candidate for candidate, _ in fits))
+    stacks = [[fit for fit in problems if fit[0] == candidate] for candidate in candidates]
+    trials = [np.stack([problems[fit].trials() for fit in stack]) for stack in stacks]
 
     def add_batch(batch: pa.RecordBatch, sums: list[np.ndarray]) -> None:
-        rows, signs = to_matrix(batch[FEATURES]), [_signs(batch, label, held_out) for _, held_out in fits]
-        for block in row_blocks(len(rows), len(landmarks)):
-            for number, similarity in enumerate(_similarities([fit[0] for fit in fits], rows[block], landmarks)):
-                add_hinge_sums(sums[number], similarity, signs[number][block], trials[number])
+        signs = [np.stack([_signs(batch, label, held_out) for _, held_out in stack]) for stack in stacks]
+        for number, block, similarity in _similarities(candidates, to_matrix(batch[FEATURES]), landmarks):
+            add_hinge_sums(sums[number], similarity, signs[number][:, block], trials[number])
 
-    def step(fit: Fit, sums: np.ndarray, by_row: np.ndarray) -> None:
-        problems[fit].step(sums, sampled[fit].hessian(by_row))
+    def step(fit: Fit, by_row: np.ndarray) -> None:
+        problems[fit].step(totals[fit], sampled[fit].hessian(by_row))
 
-    totals = sum_over_rows(table, add_batch, [sums_shape(len(landmarks))] * len(fits))
+    stacked = sum_over_rows(table, add_batch, [(len(stack), *sums_shape(len(landmarks))) for stack in stacks])
+    totals = dict(zip(chain(*stacks), chain(*stacked), strict=True))
     with matrix_jobs(len(landmarks)) as each:
-        list(each(step, fits, totals, row_curvatures([sampled[fit] for fit in fits], trials, each)))
+        by_row = row_curvatures([sampled[fit] for fit in fits], [problems[fit].trials() for fit in fits], each)
+        list(each(step, fits, by_row))
 
 
-def _similarities(candidates: Sequence[Candidate], rows: np.ndarray, landmarks: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield each candidate's kernel. Neighbours that see the same features share the distances, whatever gamma."""
-    for _, (first, *others) in groupby(candidates, lambda candidate: candidate.ignored):
-        distances = squared_distances(first.visible(rows), first.visible(landmarks))
-        for gamma, alike in groupby([first, *others], lambda candidate: candidate.gamma):
-            similarity = np.exp(-gamma * distances)
-            yield from [similarity] * len(list(alike))
+def _similarities(
+    candidates: Sequence[Candidate], rows: np.ndarray, landmarks: np.ndarray
+) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """Yield each candidate's number with each block of rows and its kernel, which lasts only until the next.
+
+    Neighbours that see the same features share the distances, whatever gamma.
+    """
+    for _, run in groupby(enumerate(candidates), lambda entry: entry[1].ignored):
+        numbers, alike = zip(*run, strict=True)
+        visible, gammas = alike[0].visible, [candidate.gamma for candidate in alike]
+        for place, block, similarity in rbf_blocks(visible(rows), visible(landmarks), gammas):
+            yield numbers[place], block, similarity
