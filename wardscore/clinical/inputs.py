@@ -6,12 +6,12 @@ from wardscore.clinical.schema import EVENT_TYPES, FEED_TYPES, OUTCOME_TYPES, ST
 from wardscore.sources.csv_files import read_csv_lines
 from wardscore.sources.csv_lines import LINE_TYPES, files_ending
 from wardscore.sources.files import Folder
-from wardscore.sources.tables import read_table
+from wardscore.sources.tables import read_event_table, read_table
 
 
 def train_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse event export of the training stays."""
-    return read_table(spark, data_dir, "train_events", EVENT_TYPES)
+    return read_event_table(spark, data_dir, "train_events", EVENT_TYPES)
 
 
 def train_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +21,12 @@ def train_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event export of the unseen stays."""
-    return read_table(spark, data_dir, "score_events", EVENT_TYPES)
+    return read_event_table(spark, data_dir, "score_events", EVENT_TYPES)
 
 
 def event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events delivered since that export. Rows with the same ``row_seq`` are copies."""
-    return read_table(spark, data_dir, "event_feed", FEED_TYPES)
+    return read_event_table(spark, data_dir, "event_feed", FEED_TYPES)
 
 
 def requested_stays(spark: SparkSession, data_dir: str) -> DataFrame:

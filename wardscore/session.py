@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -54,6 +56,28 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a session on the same cluster that differs from ``spark`` only in ``settings``."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            # Spark refuses only the settings of the whole application, which the two sessions share anyway.
+            with suppress(AnalysisException):
+                sibling.conf.set(key, value)
+    return sibling
+
+
+def handed_to(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Return ``df`` as a table of another session. Its files stay split as in the session that opened them."""
+    view = f"wardscore_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -82,11 +106,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Return the size that Spark expects of ``df``, which for a plain scan is that of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread_if_small(df: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row; a large one is split well enough."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, *row_id) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else df
+    return df.repartition(cores, *row_id) if estimated_bytes(df) < cores * SMALL_BYTES_PER_CORE else df
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -22,7 +22,7 @@ from wardscore.operators.joins import semi_join
 from wardscore.operators.latest import latest_per_entity
 from wardscore.sources.files import DocumentLog, Folder
 from wardscore.sources.ranges import Selection, clustered, fills_several_files, index_folder, select_files
-from wardscore.sources.tables import small_table
+from wardscore.sources.tables import in_small_splits, small_table
 
 MIN_MERGED_PARTS = 4
 
@@ -208,7 +208,7 @@ class StoredTable:
         paths = self._paths(parts)
         if only:
             paths = [file for file in only.files if file.rpartition("/")[0] in paths]
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        rows = in_small_splits(self.spark, paths, schema) if paths else small_table(self.spark, [], schema)
         return rows.where(only.condition) if only else rows
 
 

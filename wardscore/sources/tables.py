@@ -1,5 +1,6 @@
 """Input tables, checked against the columns that a job needs."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -8,6 +9,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardscore.operators.columns import conform_schema
+from wardscore.session import estimated_bytes, handed_to, session_with
+
+MAX_SPLIT_BYTES = 16 << 20
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # Stored types that are accepted in place of a declared one.
 _STAND_INS = {
@@ -41,8 +47,32 @@ def read_table(spark: SparkSession, data_dir: str, table: str, types: Mapping[st
     return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), types, table)
 
 
+def read_event_table(spark: SparkSession, data_dir: str, table: str, types: Mapping[str, str]) -> DataFrame:
+    """Do as :func:`read_table`, but :func:`in_small_splits`."""
+    return require_columns(in_small_splits(spark, [f"{data_dir}/{table}.parquet"]), types, table)
+
+
+def in_small_splits(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Read Parquet so that a task gets at most ``MAX_SPLIT_BYTES`` of it, as far as its row groups allow.
+
+    Sparse events take about five bytes a row in a file, and over a hundred while a task sorts them to find the latest
+    ones, so Spark's usual splits would need gigabytes. The session's own setting is left alone, and holds if smaller.
+    """
+    rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
+    if min(_bytes_of(spark.conf.get(_SPLIT_SETTING)), estimated_bytes(rows)) <= MAX_SPLIT_BYTES:
+        return rows
+    reader = session_with(spark, {_SPLIT_SETTING: str(MAX_SPLIT_BYTES)}).read
+    return handed_to(spark, reader.schema(rows.schema).parquet(*paths))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """Make a table from a few Python rows, as a local relation that needs no tasks to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _bytes_of(size: str) -> int:
+    """Read a size as Spark's settings spell it, such as ``128m`` or ``134217728b``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
