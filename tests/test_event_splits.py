@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from wardscore.clinical import inputs
-from wardscore.plans import readings
+from wardscore.plans import audits, readings
 from wardscore.sources.stored import store
 
 SPLITS = 6
@@ -14,6 +14,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # Each job, and the step that receives the rows to be sorted.
 SORTING_STEPS = [
     (readings.latest_readings, "clinical.readings.latest_per_type"),
+    (audits.tied_latest_readings, "plans.audits.typed_readings"),
 ]
 
 
