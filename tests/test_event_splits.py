@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from wardscore.clinical import inputs
-from wardscore.plans import audits, readings
+from wardscore.plans import audits, feature_steps, readings
 from wardscore.sources.stored import store
 
 SPLITS = 6
@@ -15,6 +15,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 SORTING_STEPS = [
     (readings.latest_readings, "clinical.readings.latest_per_type"),
     (audits.tied_latest_readings, "plans.audits.typed_readings"),
+    (feature_steps.recorded_charts, "operators.latest.pivot_fixed"),
 ]
 
 
