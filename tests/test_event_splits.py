@@ -16,6 +16,7 @@ SORTING_STEPS = [
     (readings.latest_readings, "clinical.readings.latest_per_type"),
     (audits.tied_latest_readings, "plans.audits.typed_readings"),
     (feature_steps.recorded_charts, "operators.latest.pivot_fixed"),
+    (feature_steps.unscaled_vectors, "clinical.features.pivot_fixed"),
 ]
 
 
