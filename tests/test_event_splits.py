@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from wardscore.clinical import inputs
-from wardscore.plans import audits, feature_steps, readings
+from wardscore.plans import audits, baselines, feature_steps, readings
 from wardscore.sources.stored import store
 
 SPLITS = 6
@@ -17,6 +17,7 @@ SORTING_STEPS = [
     (audits.tied_latest_readings, "plans.audits.typed_readings"),
     (feature_steps.recorded_charts, "operators.latest.pivot_fixed"),
     (feature_steps.unscaled_vectors, "clinical.features.pivot_fixed"),
+    (baselines.coma_scale_auroc, "clinical.features.pivot_fixed"),
 ]
 
 
