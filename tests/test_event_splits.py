@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from wardscore.clinical import inputs
-from wardscore.plans import audits, baselines, feature_steps, readings
+from wardscore.plans import audits, baselines, feature_steps, readings, scoring
 from wardscore.sources.stored import store
 
 SPLITS = 6
@@ -18,6 +18,7 @@ SORTING_STEPS = [
     (feature_steps.recorded_charts, "operators.latest.pivot_fixed"),
     (feature_steps.unscaled_vectors, "clinical.features.pivot_fixed"),
     (baselines.coma_scale_auroc, "clinical.features.pivot_fixed"),
+    (scoring.batch_score, "clinical.features.pivot_fixed"),
 ]
 
 
