@@ -19,6 +19,7 @@ SORTING_STEPS = [
     (feature_steps.unscaled_vectors, "clinical.features.pivot_fixed"),
     (baselines.coma_scale_auroc, "clinical.features.pivot_fixed"),
     (scoring.batch_score, "clinical.features.pivot_fixed"),
+    (feature_steps.features_as_csv, "clinical.features.pivot_fixed"),
 ]
 
 
