@@ -20,6 +20,7 @@ SORTING_STEPS = [
     (baselines.coma_scale_auroc, "clinical.features.pivot_fixed"),
     (scoring.batch_score, "clinical.features.pivot_fixed"),
     (feature_steps.features_as_csv, "clinical.features.pivot_fixed"),
+    (scoring.daily_risk_trajectory, "clinical.features.pivot_fixed"),
 ]
 
 
