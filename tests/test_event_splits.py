@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from wardscore.clinical import inputs
-from wardscore.plans import audits, baselines, feature_steps, readings, scoring
+from wardscore.plans import audits, baselines, evaluation, feature_steps, readings, scoring
 from wardscore.sources.stored import store
 
 SPLITS = 6
@@ -21,6 +21,7 @@ SORTING_STEPS = [
     (scoring.batch_score, "clinical.features.pivot_fixed"),
     (feature_steps.features_as_csv, "clinical.features.pivot_fixed"),
     (scoring.daily_risk_trajectory, "clinical.features.pivot_fixed"),
+    (evaluation.model_confusion_matrix, "clinical.features.pivot_fixed"),
 ]
 
 
