@@ -22,6 +22,7 @@ SORTING_STEPS = [
     (feature_steps.features_as_csv, "clinical.features.pivot_fixed"),
     (scoring.daily_risk_trajectory, "clinical.features.pivot_fixed"),
     (evaluation.model_confusion_matrix, "clinical.features.pivot_fixed"),
+    (evaluation.model_gain_over_gcs, "clinical.features.pivot_fixed"),
 ]
 
 
