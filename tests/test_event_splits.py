@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from wardscore.clinical import inputs
-from wardscore.plans import audits, baselines, evaluation, feature_steps, readings, scoring, screening
+from wardscore.plans import audits, baselines, evaluation, feature_steps, features, readings, scoring, screening
 from wardscore.sources.stored import store
 
 SPLITS = 6
@@ -24,6 +24,7 @@ SORTING_STEPS = [
     (evaluation.model_confusion_matrix, "clinical.features.pivot_fixed"),
     (evaluation.model_gain_over_gcs, "clinical.features.pivot_fixed"),
     (screening.mortality_by_indicator, "clinical.features.pivot_fixed"),
+    (features.nursing_features, "clinical.features.pivot_fixed"),
 ]
 
 
