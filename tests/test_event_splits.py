@@ -25,6 +25,7 @@ SORTING_STEPS = [
     (evaluation.model_gain_over_gcs, "clinical.features.pivot_fixed"),
     (screening.mortality_by_indicator, "clinical.features.pivot_fixed"),
     (features.nursing_features, "clinical.features.pivot_fixed"),
+    (evaluation.out_of_fold_calibration, "clinical.features.pivot_fixed"),
 ]
 
 
