@@ -26,6 +26,7 @@ SORTING_STEPS = [
     (screening.mortality_by_indicator, "clinical.features.pivot_fixed"),
     (features.nursing_features, "clinical.features.pivot_fixed"),
     (evaluation.out_of_fold_calibration, "clinical.features.pivot_fixed"),
+    (scoring.pipeline_model_scores, "clinical.features.pivot_fixed"),
 ]
 
 
