@@ -27,6 +27,7 @@ SORTING_STEPS = [
     (features.nursing_features, "clinical.features.pivot_fixed"),
     (evaluation.out_of_fold_calibration, "clinical.features.pivot_fixed"),
     (scoring.pipeline_model_scores, "clinical.features.pivot_fixed"),
+    (scoring.unlabelled_probabilities, "clinical.features.pivot_fixed"),
 ]
 
 
