@@ -28,6 +28,7 @@ SORTING_STEPS = [
     (evaluation.out_of_fold_calibration, "clinical.features.pivot_fixed"),
     (scoring.pipeline_model_scores, "clinical.features.pivot_fixed"),
     (scoring.unlabelled_probabilities, "clinical.features.pivot_fixed"),
+    (scoring.requested_predictions, "clinical.features.pivot_fixed"),
 ]
 
 
