@@ -34,7 +34,7 @@ SORTING_STEPS = [
 
 @pytest.fixture
 def split_bytes(messy_data, monkeypatch):
-    size = Path(messy_data, "train_events.parquet").stat().st_size // SPLITS
+    size = min(table.stat().st_size for table in Path(messy_data).glob("*_events.parquet")) // SPLITS
     monkeypatch.setattr("wardscore.sources.tables.MAX_SPLIT_BYTES", size)
     return size
 
