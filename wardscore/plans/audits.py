@@ -28,6 +28,7 @@ from wardscore.operators.families import has_any
 from wardscore.operators.latest import latest_per_entity, latest_per_type
 from wardscore.operators.profiling import column_profile
 from wardscore.operators.scaling import column_moments
+from wardscore.session import in_small_partitions
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
@@ -84,9 +85,11 @@ def tied_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the latest readings that only file order decides, because different values share the last minute.
 
     Readings are first thinned out to the last minute within each block of the export. A block has a bounded
-    number of rows, so this window stays small however many readings one stay has.
+    number of rows, so this window stays small however many readings one stay has. Every stay and type
+    keeps a row until the last step, so the shuffles are sized by the table.
     """
-    events = inputs.train_events(spark, data_dir).where(f"{STAY} IS NOT NULL AND {is_finite(OFFSET)}")
+    table = inputs.train_events(spark, data_dir)
+    events = table.where(f"{STAY} IS NOT NULL AND {is_finite(OFFSET)}")
     in_block = f"PARTITION BY {idents(READING_KEY)}, row_seq DIV {ROWS_PER_BLOCK} ORDER BY {OFFSET} DESC"
     minutes = (
         typed_readings(events)
@@ -99,7 +102,8 @@ def tied_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(row_seq) AS winning_row_seq"),
         )
     )
-    return latest_per_entity(minutes, READING_KEY, OFFSET, ["winning_row_seq"]).where("distinct_values > 1")
+    tied = latest_per_entity(minutes, READING_KEY, OFFSET, ["winning_row_seq"]).where("distinct_values > 1")
+    return in_small_partitions(tied, table)
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder, and helpers that decide when work runs."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -16,6 +17,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
 SMALL_BYTES_PER_CORE = 8 << 20
+INPUT_BYTES_PER_PARTITION = 8 << 20
 
 # Settings that affect only speed and memory.
 TUNING = {
@@ -70,6 +72,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def handed_to(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Return ``df`` as a table of another session. Its files stay split as in the session that opened them."""
+    if df.sparkSession is spark:
+        return df
     view = f"wardscore_{uuid.uuid4().hex}"
     df.createGlobalTempView(view)
     try:
@@ -117,6 +121,21 @@ def spread_if_small(df: DataFrame, row_id: Sequence[str]) -> DataFrame:
     return df.repartition(cores, *row_id) if estimated_bytes(df) < cores * SMALL_BYTES_PER_CORE else df
 
 
+def in_small_partitions(result: DataFrame, table: DataFrame) -> DataFrame:
+    """Compute a small ``result`` with one shuffle partition for every ``INPUT_BYTES_PER_PARTITION`` of its ``table``.
+
+    A session has a fixed number of partitions and merges them by their compressed size, so what a task sorts or
+    hashes after a shuffle grows with the input. The session's own settings are left alone, which is why the result
+    of a large table is materialized here.
+    """
+    spark = result.sparkSession
+    partitions = math.ceil(estimated_bytes(table) / INPUT_BYTES_PER_PARTITION)
+    if partitions <= spark.sparkContext.defaultParallelism:
+        return result
+    sizes = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return handed_to(spark, materialize(handed_to(session_with(spark, sizes), result)))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
