@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import assert_matches_sql
 from wardscore.clinical import inputs
 from wardscore.plans import audits, baselines, evaluation, feature_steps, features, readings, scoring, screening
+from wardscore.plans.features_sql import STAY_FEATURES
 from wardscore.sources.stored import store
 
 SPLITS = 6
@@ -39,6 +42,16 @@ def split_bytes(messy_data, monkeypatch):
     return size
 
 
+@pytest.fixture
+def split_rows(messy_data, split_bytes, monkeypatch):
+    """Each event file is a single row group, which is then too large for one task."""
+    files = [pq.read_metadata(table) for table in Path(messy_data).glob("*_events.parquet")]
+    assert all(file.num_row_groups == 1 for file in files)
+    rows = min(file.num_rows for file in files) // 2
+    monkeypatch.setattr("wardscore.sources.tables.MAX_SPLIT_ROWS", rows)
+    return rows
+
+
 @pytest.mark.parametrize(("job", "step"), SORTING_STEPS)
 def test_readings_are_sorted_in_small_splits(spark, messy_data, split_bytes, monkeypatch, job, step):
     def stop(rows, *_):
@@ -67,3 +80,36 @@ def test_stored_events_are_read_in_small_splits(spark, messy_data, split_bytes,
     events = inputs.train_events(spark, messy_data)
     stored = store(events.coalesce(1), str(tmp_path))
     assert stored.rdd.getNumPartitions() > 1 and stored.count() == events.count()
+
+
+@pytest.mark.parametrize(("job", "step"), SORTING_STEPS)
+def test_a_large_row_group_is_sorted_by_several_tasks(spark, messy_data, split_rows, monkeypatch, job, step):
+    def stop(rows, *_):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        raise InterruptedError(*(size for _, size in tasks.collect()))
+
+    monkeypatch.setattr(f"wardscore.{step}", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, messy_data)
+    assert len(stopped.value.args) > 1 and max(stopped.value.args) <= split_rows
+
+
+def test_divided_row_groups_give_the_same_features(spark, messy_data, split_rows):
+    assert_matches_sql(features.stay_features(spark, messy_data), STAY_FEATURES, messy_data)
+
+
+def test_large_and_small_files_keep_every_row_and_its_copies(spark, messy_data, split_rows, monkeypatch, tmp_path):
+    table, folder = pq.read_table(f"{messy_data}/train_events.parquet"), tmp_path / "train_events.parquet"
+    folder.mkdir()
+    pq.write_table(table, folder / "large.parquet")
+    pq.write_table(table.slice(0, 5), folder / "small.parquet")
+    monkeypatch.setattr("wardscore.sources.tables.MAX_SPLIT_BYTES", (folder / "small.parquet").stat().st_size)
+    events = inputs.train_events(spark, str(tmp_path))
+    plain = spark.read.parquet(str(folder)).select(events.columns)
+    assert sorted(map(str, events.collect())) == sorted(map(str, plain.collect()))
+    assert events.sparkSession is spark and events.rdd.glom().map(len).max() <= split_rows
+
+
+def test_row_groups_that_fit_a_task_are_not_shuffled(spark, messy_data, split_bytes, capsys):
+    inputs.train_events(spark, messy_data).explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -1,10 +1,12 @@
 """Input tables, checked against the columns that a job needs."""
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,8 @@ from wardscore.operators.columns import conform_schema
 from wardscore.session import estimated_bytes, handed_to, session_with
 
 MAX_SPLIT_BYTES = 16 << 20
+MAX_SPLIT_ROWS = 1 << 22
+RUNS_PER_TASK = 1024
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -48,8 +52,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str, types: Mapping[st
 
 
 def read_event_table(spark: SparkSession, data_dir: str, table: str, types: Mapping[str, str]) -> DataFrame:
-    """Do as :func:`read_table`, but :func:`in_small_splits`."""
-    return require_columns(in_small_splits(spark, [f"{data_dir}/{table}.parquet"]), types, table)
+    """Do as :func:`read_table`, but :func:`in_small_splits`, and share out row groups too large for one task."""
+    rows = _divide_large_row_groups(_open_in_small_splits(spark, [f"{data_dir}/{table}.parquet"]))
+    return require_columns(handed_to(spark, rows), types, table)
 
 
 def in_small_splits(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
@@ -58,11 +63,7 @@ def in_small_splits(spark: SparkSession, paths: Sequence[str], schema: StructTyp
     Sparse events take about five bytes a row in a file, and over a hundred while a task sorts them to find the latest
     ones, so Spark's usual splits would need gigabytes. The session's own setting is left alone, and holds if smaller.
     """
-    rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
-    if min(_bytes_of(spark.conf.get(_SPLIT_SETTING)), estimated_bytes(rows)) <= MAX_SPLIT_BYTES:
-        return rows
-    reader = session_with(spark, {_SPLIT_SETTING: str(MAX_SPLIT_BYTES)}).read
-    return handed_to(spark, reader.schema(rows.schema).parquet(*paths))
+    return handed_to(spark, _open_in_small_splits(spark, paths, schema))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
@@ -72,6 +73,35 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _open_in_small_splits(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Open the files in ``spark``, or in a session of their own if its splits would be too large."""
+    rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
+    if min(_bytes_of(spark.conf.get(_SPLIT_SETTING)), estimated_bytes(rows)) <= MAX_SPLIT_BYTES:
+        return rows
+    return session_with(spark, {_SPLIT_SETTING: str(MAX_SPLIT_BYTES)}).read.schema(rows.schema).parquet(*paths)
+
+
+def _divide_large_row_groups(rows: DataFrame) -> DataFrame:
+    """Shuffle the large files of a scan into smaller tasks if a split of theirs has over ``MAX_SPLIT_ROWS``.
+
+    One task reads a whole row group, and one of the usual 128 MB holds over twenty million events. Counting them
+    reads no column. Rows move in runs of neighbours, so that a task can still reduce a stay's readings to a few.
+    """
+    if estimated_bytes(rows) <= MAX_SPLIT_BYTES:
+        return rows
+    file = rows.metadataColumn("_metadata")
+    is_large = file.file_size > MAX_SPLIT_BYTES
+    splits = rows.where(is_large).groupBy(F.spark_partition_id()).count()
+    largest, total = splits.agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= MAX_SPLIT_ROWS:
+        return rows
+    # Runs are dealt by hash, so the tasks need some room to differ.
+    rows_per_task = MAX_SPLIT_ROWS * 3 / 4
+    run = F.hash(file.file_name, F.floor(file.row_index / math.ceil(rows_per_task / RUNS_PER_TASK)))
+    dealt = rows.where(is_large).withColumn("_run", run).repartition(math.ceil(total / rows_per_task), "_run")
+    return rows.where(~is_large).union(dealt.drop("_run"))
+
+
 def _bytes_of(size: str) -> int:
     """Read a size as Spark's settings spell it, such as ``128m`` or ``134217728b``."""
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
