@@ -10,7 +10,7 @@ from wardscore.clinical.schema import CHART_NAMES, CHART_TYPE, CHART_VALUE, CHAR
 from wardscore.functions.numbers import parse_decimal
 from wardscore.functions.sql import literal, literals
 from wardscore.operators.columns import append_columns
-from wardscore.session import materialize
+from wardscore.session import in_counted_partitions, materialize
 from wardscore.sources.stored import store
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,8 @@ def checked_features(
     sources |= {f"{name}_value": (f"{name}_value", f"{name}.text") for name in CHARTS}
     texts = ", ".join(f"if({number} IS NULL, {text}, NULL)" for number, text in sources.values())
     unfilled = append_columns(unfilled_features(events, row_id, outcomes), {"unreadable": f"array({texts})"})
-    features = materialize(fill_features(unfilled, [*row_id, STAY], [*outcome_columns(outcomes), "unreadable"]))
+    filled = fill_features(unfilled, [*row_id, STAY], [*outcome_columns(outcomes), "unreadable"])
+    features = materialize(in_counted_partitions(filled, events))
 
     report = (
         features.selectExpr(*row_id, STAY, "posexplode(unreadable) AS (place, raw_text)")

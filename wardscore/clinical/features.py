@@ -2,6 +2,8 @@
 
 ``row_id`` names the columns that identify an event and break ties between equal offsets, smallest first:
 ``row_seq`` for tables, or file name and line number for CSV input.
+
+The features of a large table are computed at once, in shuffle partitions whose number grows with its events.
 """
 
 from collections.abc import Sequence
@@ -53,7 +55,7 @@ from wardscore.operators.families import Family, has_any, select_family
 from wardscore.operators.joins import join_blocks
 from wardscore.operators.latest import pivot_fixed
 from wardscore.operators.periods import carry_pivot_forward
-from wardscore.session import materialize
+from wardscore.session import in_counted_partitions, materialize
 
 READING_KINDS = {name: number for number, name in enumerate(("capillary", *MEASUREMENTS))}
 STAY_DAY = f"floor({OFFSET} / {MINUTES_PER_DAY})"
@@ -140,7 +142,8 @@ def unfilled_features(
 ) -> DataFrame:
     """Join readings and outcomes to the admission records, with gaps still null and raw values still there.
 
-    Audits use the raw values; Catalyst prunes them from every plan that does not.
+    Audits use the raw values; Catalyst prunes them from every plan that does not. A caller therefore picks its
+    columns first, and then computes them :func:`~wardscore.session.in_counted_partitions`.
     """
     readings = events if until_minute is None else events.where(f"{OFFSET} <= {literal(until_minute)}")
     blocks = [decode_readings(latest_by_stay(readings, row_id))]
@@ -167,7 +170,7 @@ def build_features(
     ``until_minute`` hides all later readings.
     """
     unfilled = unfilled_features(events, row_id, outcomes, until_minute)
-    return fill_features(unfilled, [*row_id, STAY], outcome_columns(outcomes))
+    return in_counted_partitions(fill_features(unfilled, [*row_id, STAY], outcome_columns(outcomes)), events)
 
 
 def outcome_columns(outcomes: DataFrame | None) -> list[str]:

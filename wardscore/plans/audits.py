@@ -28,7 +28,7 @@ from wardscore.operators.families import has_any
 from wardscore.operators.latest import latest_per_entity, latest_per_type
 from wardscore.operators.profiling import column_profile
 from wardscore.operators.scaling import column_moments
-from wardscore.session import in_small_partitions
+from wardscore.session import in_counted_partitions, in_small_partitions
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
@@ -125,11 +125,13 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )"""
         for name in observed
     )
-    return (
-        unfilled_features(inputs.train_events(spark, data_dir))
+    events = inputs.train_events(spark, data_dir)
+    audited = (
+        unfilled_features(events)
         .selectExpr(*observed, *(f"{value} AS seen_{name}" for name, value in observed.items()))
         .selectExpr(f"inline(array({audits}))")
     )
+    return in_counted_partitions(audited, events)
 
 
 def submission_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

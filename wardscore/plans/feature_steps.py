@@ -32,7 +32,7 @@ from wardscore.clinical.schema import (
 )
 from wardscore.operators import cleaning, columns, encoding, joins, latest, scaling
 from wardscore.operators.families import Family, select_family
-from wardscore.session import materialize, output_folder
+from wardscore.session import in_counted_partitions, materialize, output_folder
 from wardscore.sources.csv_files import csv_scan, csv_sink
 from wardscore.sources.stored import store
 
@@ -172,8 +172,9 @@ def coma_scale_scores(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def joined_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 54 features with unknown measures still null, so that a recorded 0 differs from no reading."""
-    joined = columns.project(unfilled_features(inputs.train_events(spark, data_dir)), [*_IDS, *FEATURE_NAMES])
-    return cleaning.zero_fill(joined, INDICATORS)
+    events = inputs.train_events(spark, data_dir)
+    joined = columns.project(unfilled_features(events), [*_IDS, *FEATURE_NAMES])
+    return in_counted_partitions(cleaning.zero_fill(joined, INDICATORS), events)
 
 
 def filled_admissions(spark: SparkSession, data_dir: str) -> DataFrame:

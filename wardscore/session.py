@@ -18,6 +18,7 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 4
 SMALL_BYTES_PER_CORE = 8 << 20
 INPUT_BYTES_PER_PARTITION = 8 << 20
+INPUT_ROWS_PER_PARTITION = 1 << 20
 
 # Settings that affect only speed and memory.
 TUNING = {
@@ -128,12 +129,17 @@ def in_small_partitions(result: DataFrame, table: DataFrame) -> DataFrame:
     hashes after a shuffle grows with the input. The session's own settings are left alone, which is why the result
     of a large table is materialized here.
     """
-    spark = result.sparkSession
-    partitions = math.ceil(estimated_bytes(table) / INPUT_BYTES_PER_PARTITION)
-    if partitions <= spark.sparkContext.defaultParallelism:
+    return _in_partitions(result, math.ceil(estimated_bytes(table) / INPUT_BYTES_PER_PARTITION))
+
+
+def in_counted_partitions(result: DataFrame, table: DataFrame) -> DataFrame:
+    """Do as :func:`in_small_partitions`, with one partition for every ``INPUT_ROWS_PER_PARTITION`` of ``table``.
+
+    This suits a table that need not be a plain scan, so that Spark may overestimate its size without limit.
+    """
+    if estimated_bytes(table) <= INPUT_BYTES_PER_PARTITION:
         return result
-    sizes = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    return handed_to(spark, materialize(handed_to(session_with(spark, sizes), result)))
+    return _in_partitions(result, math.ceil(table.count() / INPUT_ROWS_PER_PARTITION))
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -146,3 +152,12 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run different steps :func:`concurrently`, and return their results."""
     return concurrently(spark, lambda step: step(), steps)
+
+
+def _in_partitions(result: DataFrame, partitions: int) -> DataFrame:
+    """Materialize ``result`` with that many shuffle partitions, unless its session gives it as many anyway."""
+    spark = result.sparkSession
+    if partitions <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return result
+    sizes = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return handed_to(spark, materialize(handed_to(session_with(spark, sizes), result)))
