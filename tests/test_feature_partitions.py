@@ -13,7 +13,7 @@ from wardscore.clinical.features import build_features
 from wardscore.plans import audits, feature_steps, features, scoring
 from wardscore.plans.audits_sql import IMPUTATION_AUDIT
 from wardscore.plans.feature_steps_sql import JOINED_BLOCKS, UNSCALED_VECTORS
-from wardscore.plans.features_sql import FEATURE_MATRIX
+from wardscore.plans.features_sql import FEATURE_MATRIX, NURSING_FEATURES
 
 # Each job, and the step that receives its features.
 RECEIVERS = [
@@ -25,6 +25,7 @@ STATED_IN_SQL = [
     (feature_steps.joined_blocks, JOINED_BLOCKS),
     (features.feature_matrix, FEATURE_MATRIX),
     (audits.imputation_audit, IMPUTATION_AUDIT),
+    (features.nursing_features, NURSING_FEATURES),
 ]
 
 
@@ -65,3 +66,7 @@ def test_an_overestimated_join_gets_no_more_partitions_than_its_rows_need(spark,
     built = build_features(joined)
     assert built.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_same_table(built.toArrow(), build_features(events).toArrow())
+
+
+def test_the_partitions_of_a_reading_block_grow_with_the_events(spark, messy_data, partitions):
+    assert features.nursing_features(spark, messy_data).rdd.getNumPartitions() >= partitions

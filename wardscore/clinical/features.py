@@ -131,7 +131,7 @@ def chart_number(chart: str, text: str) -> str:
 def reading_block(events: DataFrame, family: Family, row_id: Sequence[str] = ROW_ID) -> DataFrame:
     """Return one reading family's features, for each stay that has a row of it."""
     latest = latest_by_stay(events, row_id, [family], all_stays=True)
-    return project(decode_readings(latest), [STAY, *FEATURE_BLOCKS[family]])
+    return in_counted_partitions(project(decode_readings(latest), [STAY, *FEATURE_BLOCKS[family]]), events)
 
 
 def unfilled_features(
