@@ -10,8 +10,9 @@ from tests.compare import assert_matches_sql, assert_same_table
 from wardscore import session
 from wardscore.clinical import inputs
 from wardscore.clinical.features import build_features
-from wardscore.plans import audits, feature_steps, features, scoring
+from wardscore.plans import audits, baselines, feature_steps, features, scoring
 from wardscore.plans.audits_sql import IMPUTATION_AUDIT
+from wardscore.plans.baselines_sql import COMA_SCALE_AUROC
 from wardscore.plans.feature_steps_sql import JOINED_BLOCKS, UNSCALED_VECTORS
 from wardscore.plans.features_sql import FEATURE_MATRIX, NURSING_FEATURES
 
@@ -19,12 +20,14 @@ from wardscore.plans.features_sql import FEATURE_MATRIX, NURSING_FEATURES
 RECEIVERS = [
     (feature_steps.unscaled_vectors, "wardscore.operators.columns.assemble_features"),
     (features.feature_matrix, "wardscore.clinical.checked.store"),
+    (baselines.coma_scale_auroc, "wardscore.plans.baselines.auroc"),
 ]
 STATED_IN_SQL = [
     (feature_steps.unscaled_vectors, UNSCALED_VECTORS),
     (feature_steps.joined_blocks, JOINED_BLOCKS),
     (features.feature_matrix, FEATURE_MATRIX),
     (audits.imputation_audit, IMPUTATION_AUDIT),
+    (baselines.coma_scale_auroc, COMA_SCALE_AUROC),
     (features.nursing_features, NURSING_FEATURES),
 ]
 

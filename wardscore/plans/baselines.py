@@ -11,7 +11,7 @@ from wardscore.learning.calibration import platt_calibrate
 from wardscore.learning.search import select_best
 from wardscore.operators.metrics import accuracy, auroc
 from wardscore.operators.splits import FOLD
-from wardscore.session import materialize
+from wardscore.session import in_counted_partitions, materialize
 
 # On the Glasgow Coma Scale, 15 is fully awake, 8 or less is a coma, and 3 is the lowest score.
 FULLY_AWAKE, COMA, LOWEST_SCORE = 15, 8, 3
@@ -26,7 +26,7 @@ def coma_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     events, outcomes = inputs.train_events(spark, data_dir), inputs.train_outcomes(spark, data_dir)
     rows = unfilled_features(events, outcomes=fold_stays(events, outcomes)).where(IS_LABELLED)
     depth = f"if(gcs_total_value BETWEEN {LOWEST_SCORE} AND {FULLY_AWAKE}, {FULLY_AWAKE} - gcs_total_value, 0) AS depth"
-    return rows.selectExpr(*ROW_ID, STAY, LABEL, FOLD, depth)
+    return in_counted_partitions(rows.selectExpr(*ROW_ID, STAY, LABEL, FOLD, depth), events)
 
 
 def coma_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
