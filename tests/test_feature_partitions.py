@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tests.compare import assert_matches_sql, assert_same_table
 from wardscore import session
 from wardscore.clinical import inputs
-from wardscore.clinical.features import build_features
+from wardscore.clinical.features import build_features, daily_features
 from wardscore.plans import audits, baselines, feature_steps, features, scoring
 from wardscore.plans.audits_sql import IMPUTATION_AUDIT
 from wardscore.plans.baselines_sql import COMA_SCALE_AUROC
@@ -21,6 +21,7 @@ RECEIVERS = [
     (feature_steps.unscaled_vectors, "wardscore.operators.columns.assemble_features"),
     (features.feature_matrix, "wardscore.clinical.checked.store"),
     (baselines.coma_scale_auroc, "wardscore.plans.baselines.auroc"),
+    (scoring.daily_risk_trajectory, "wardscore.plans.scoring.predict_proba"),
 ]
 STATED_IN_SQL = [
     (feature_steps.unscaled_vectors, UNSCALED_VECTORS),
@@ -73,3 +74,12 @@ def test_an_overestimated_join_gets_no_more_partitions_than_its_rows_need(spark,
 
 def test_the_partitions_of_a_reading_block_grow_with_the_events(spark, messy_data, partitions):
     assert features.nursing_features(spark, messy_data).rdd.getNumPartitions() >= partitions
+
+
+def test_more_partitions_give_the_same_daily_features(spark, messy_data, request):
+    events = inputs.score_events(spark, messy_data)
+    expected = daily_features(events).toArrow()
+    count = request.getfixturevalue("partitions")
+    daily = daily_features(events)
+    assert daily.rdd.getNumPartitions() >= count
+    assert_same_table(daily.toArrow(), expected)

@@ -189,7 +189,8 @@ def daily_features(events: DataFrame, row_id: Sequence[str] = ROW_ID) -> DataFra
     by_day = days.join(latest_by_stay(dated, row_id, within=["stay_day"]), [STAY, "stay_day"], "left")
     known = decode_readings(carry_pivot_forward(by_day, STAY, "stay_day"))
     joined = join_blocks(_spine(events, row_id), [known], STAY, row_id)
-    return fill_features(joined.where("stay_day IS NOT NULL"), [*row_id, STAY, "stay_day"])
+    features = fill_features(joined.where("stay_day IS NOT NULL"), [*row_id, STAY, "stay_day"])
+    return in_counted_partitions(features, events)
 
 
 def _spine(events: DataFrame, row_id: Sequence[str]) -> DataFrame:
