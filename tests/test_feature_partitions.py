@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql, assert_same_table
 from wardscore import session
 from wardscore.clinical import inputs
 from wardscore.clinical.features import build_features, daily_features
-from wardscore.plans import audits, baselines, feature_steps, features, scoring
+from wardscore.plans import audits, baselines, evaluation, feature_steps, features, scoring
 from wardscore.plans.audits_sql import IMPUTATION_AUDIT
 from wardscore.plans.baselines_sql import COMA_SCALE_AUROC
 from wardscore.plans.feature_steps_sql import JOINED_BLOCKS, UNSCALED_VECTORS
@@ -22,6 +22,7 @@ RECEIVERS = [
     (features.feature_matrix, "wardscore.clinical.checked.store"),
     (baselines.coma_scale_auroc, "wardscore.plans.baselines.auroc"),
     (scoring.daily_risk_trajectory, "wardscore.plans.scoring.predict_proba"),
+    (evaluation.model_gain_over_gcs, "wardscore.operators.scaling.Scaler.fit"),
 ]
 STATED_IN_SQL = [
     (feature_steps.unscaled_vectors, UNSCALED_VECTORS),
