@@ -22,6 +22,7 @@ RECEIVERS = [
     (features.feature_matrix, "wardscore.clinical.checked.store"),
     (baselines.coma_scale_auroc, "wardscore.plans.baselines.auroc"),
     (scoring.daily_risk_trajectory, "wardscore.plans.scoring.predict_proba"),
+    (evaluation.model_confusion_matrix, "wardscore.operators.scaling.Scaler.fit"),
     (evaluation.model_gain_over_gcs, "wardscore.operators.scaling.Scaler.fit"),
 ]
 STATED_IN_SQL = [
