@@ -24,6 +24,7 @@ RECEIVERS = [
     (scoring.daily_risk_trajectory, "wardscore.plans.scoring.predict_proba"),
     (evaluation.model_confusion_matrix, "wardscore.operators.scaling.Scaler.fit"),
     (evaluation.model_gain_over_gcs, "wardscore.operators.scaling.Scaler.fit"),
+    (evaluation.out_of_fold_calibration, "wardscore.operators.scaling.Scaler.fit"),
 ]
 STATED_IN_SQL = [
     (feature_steps.unscaled_vectors, UNSCALED_VECTORS),
