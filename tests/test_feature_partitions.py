@@ -21,6 +21,7 @@ RECEIVERS = [
     (feature_steps.unscaled_vectors, "wardscore.operators.columns.assemble_features"),
     (features.feature_matrix, "wardscore.clinical.checked.store"),
     (baselines.coma_scale_auroc, "wardscore.plans.baselines.auroc"),
+    (scoring.batch_score, "wardscore.plans.scoring.predict_proba"),
     (scoring.daily_risk_trajectory, "wardscore.plans.scoring.predict_proba"),
     (evaluation.model_confusion_matrix, "wardscore.operators.scaling.Scaler.fit"),
     (evaluation.model_gain_over_gcs, "wardscore.operators.scaling.Scaler.fit"),
