@@ -28,6 +28,7 @@ RECEIVERS = [
     (evaluation.out_of_fold_calibration, "wardscore.operators.scaling.Scaler.fit"),
     (scoring.pipeline_model_scores, "pyspark.ml.Pipeline.fit"),
     (scoring.unlabelled_probabilities, "wardscore.plans.scoring.predict_proba"),
+    (scoring.requested_predictions, "wardscore.plans.scoring.predict_proba"),
 ]
 STATED_IN_SQL = [
     (feature_steps.unscaled_vectors, UNSCALED_VECTORS),
