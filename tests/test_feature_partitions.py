@@ -14,7 +14,7 @@ from wardscore.plans import audits, baselines, evaluation, feature_steps, featur
 from wardscore.plans.audits_sql import IMPUTATION_AUDIT
 from wardscore.plans.baselines_sql import COMA_SCALE_AUROC
 from wardscore.plans.feature_steps_sql import JOINED_BLOCKS, UNSCALED_VECTORS
-from wardscore.plans.features_sql import FEATURE_MATRIX, NURSING_FEATURES
+from wardscore.plans.features_sql import FEATURE_MATRIX, NURSING_FEATURES, STAY_FEATURES
 
 # Each job, and the step that receives its features.
 RECEIVERS = [
@@ -22,6 +22,7 @@ RECEIVERS = [
     (features.feature_matrix, "wardscore.clinical.checked.store"),
     (baselines.coma_scale_auroc, "wardscore.plans.baselines.auroc"),
     (scoring.batch_score, "wardscore.plans.scoring.predict_proba"),
+    (feature_steps.features_as_csv, "wardscore.plans.feature_steps.csv_sink"),
     (scoring.daily_risk_trajectory, "wardscore.plans.scoring.predict_proba"),
     (evaluation.model_confusion_matrix, "wardscore.operators.scaling.Scaler.fit"),
     (evaluation.model_gain_over_gcs, "wardscore.operators.scaling.Scaler.fit"),
@@ -36,6 +37,7 @@ STATED_IN_SQL = [
     (features.feature_matrix, FEATURE_MATRIX),
     (audits.imputation_audit, IMPUTATION_AUDIT),
     (baselines.coma_scale_auroc, COMA_SCALE_AUROC),
+    (feature_steps.features_as_csv, STAY_FEATURES),
     (features.nursing_features, NURSING_FEATURES),
 ]
 
