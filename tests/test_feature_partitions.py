@@ -10,11 +10,12 @@ from tests.compare import assert_matches_sql, assert_same_table
 from wardscore import session
 from wardscore.clinical import inputs
 from wardscore.clinical.features import build_features, daily_features
-from wardscore.plans import audits, baselines, evaluation, feature_steps, features, scoring
+from wardscore.plans import audits, baselines, evaluation, feature_steps, features, scoring, screening
 from wardscore.plans.audits_sql import IMPUTATION_AUDIT
 from wardscore.plans.baselines_sql import COMA_SCALE_AUROC
 from wardscore.plans.feature_steps_sql import JOINED_BLOCKS, UNSCALED_VECTORS
 from wardscore.plans.features_sql import FEATURE_MATRIX, NURSING_FEATURES, STAY_FEATURES
+from wardscore.plans.screening_sql import MORTALITY_BY_INDICATOR
 
 # Each job, and the step that receives its features.
 RECEIVERS = [
@@ -26,6 +27,7 @@ RECEIVERS = [
     (scoring.daily_risk_trajectory, "wardscore.plans.scoring.predict_proba"),
     (evaluation.model_confusion_matrix, "wardscore.operators.scaling.Scaler.fit"),
     (evaluation.model_gain_over_gcs, "wardscore.operators.scaling.Scaler.fit"),
+    (screening.mortality_by_indicator, "pyspark.sql.classic.dataframe.DataFrame.unpivot"),
     (evaluation.out_of_fold_calibration, "wardscore.operators.scaling.Scaler.fit"),
     (scoring.pipeline_model_scores, "pyspark.ml.Pipeline.fit"),
     (scoring.unlabelled_probabilities, "wardscore.plans.scoring.predict_proba"),
@@ -38,6 +40,7 @@ STATED_IN_SQL = [
     (audits.imputation_audit, IMPUTATION_AUDIT),
     (baselines.coma_scale_auroc, COMA_SCALE_AUROC),
     (feature_steps.features_as_csv, STAY_FEATURES),
+    (screening.mortality_by_indicator, MORTALITY_BY_INDICATOR),
     (features.nursing_features, NURSING_FEATURES),
 ]
 
