tied_latest_readings: drop lone readings after the first shuffle

Symptom: The search for ties shuffled 286 MB for 0.05 GB of events, to return 21,961 rows.
Evidence: After the 88 MB window shuffle, a row for every stay and type, 2.1 million in all, went through three more shuffles of 75, 57 and 66 MB, though only one in a hundred is tied.
Fix: Rank each stay and type as a whole and drop a reading that is alone in its last minute. The busiest stays, at most 1,000 found by a count of the stay ids, are still ranked in blocks and keep all their candidates, so a crowded minute does not land in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 484 -> 378 s, shuffle 3.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.62 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 2021 -> 1431 s, shuffle 19.42 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.69 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 243 -> 210 MB; with hot keys, at 1 GB of input CPU 499 -> 382 s, shuffle 2.86 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.69 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -33,6 +33,7 @@ from wardscore.session import in_counted_partitions, in_small_partitions
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
 ROWS_PER_BLOCK = 1 << 16
+MAX_BUSY_STAYS = 1000
 
 
 def unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +85,22 @@ def stay_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def tied_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the latest readings that only file order decides, because different values share the last minute.
 
-    Readings are first thinned out to the last minute within each block of the export. A block has a bounded
-    number of rows, so this window stays small however many readings one stay has. Every stay and type
-    keeps a row until the last step, so the shuffles are sized by the table.
+    Readings are first thinned out to the last minute of their stay and type. One that is alone there is no tie, and
+    is not shuffled again. The busiest stays are thinned out within each block of the export instead, so this window
+    stays small even if all their readings share a minute. Their lone readings go on, since one of them may be later
+    than a tie in another block. The shuffles are sized by the table.
     """
     table = inputs.train_events(spark, data_dir)
     events = table.where(f"{STAY} IS NOT NULL AND {is_finite(OFFSET)}")
-    in_block = f"PARTITION BY {idents(READING_KEY)}, row_seq DIV {ROWS_PER_BLOCK} ORDER BY {OFFSET} DESC"
+    is_busy = F.col(STAY).isin(_busiest_stays(table))
+    in_block = f"PARTITION BY {idents(READING_KEY)}, block ORDER BY {OFFSET} DESC"
     minutes = (
         typed_readings(events)
+        .withColumn("block", F.when(is_busy, F.expr(f"row_seq DIV {ROWS_PER_BLOCK}")))
         .selectExpr("*", f"rank() OVER ({in_block}) AS recency")
         .where("recency = 1")
+        .selectExpr("*", f"count(*) OVER ({in_block}) > 1 AS shares_minute")
+        .where(F.col("shares_minute") | is_busy)
         .groupBy(*READING_KEY, OFFSET)
         .agg(
             F.expr("count(*) AS tied_rows"),
@@ -207,3 +213,9 @@ def reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             "max_value",
         )
     )
+
+
+def _busiest_stays(events: DataFrame) -> list[int]:
+    """The stays with more events than a block holds, or the largest ``MAX_BUSY_STAYS`` of them."""
+    sizes = events.groupBy(STAY).count().where(f"{STAY} IS NOT NULL AND count > {ROWS_PER_BLOCK}")
+    return [row[STAY] for row in sizes.orderBy(F.desc("count")).take(MAX_BUSY_STAYS)]
