@@ -1,5 +1,8 @@
 """Jobs on the values of the categorical columns."""
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +11,17 @@ from wardscore.clinical.features import admission_rows
 from wardscore.clinical.schema import EXPECTED_CATEGORIES, LABEL, ROW_ID, STAY
 from wardscore.clinical.sparse_features import fit_legend, sparse_features
 from wardscore.functions.sql import literal, literals
-from wardscore.operators.columns import union_by_name
+from wardscore.operators.columns import append_columns, union_by_name
 from wardscore.operators.encoding import distinct_vocabulary, number_categories, one_hot_arrays, stack_categories
+from wardscore.operators.families import has_any
 from wardscore.operators.sparse_statistics import slot_auroc, slot_moments
-from wardscore.session import concurrently, materialize, output_folder
+from wardscore.session import concurrently, in_small_partitions, materialize, output_folder
 from wardscore.sources.stored import StoredTable, store
 from wardscore.sources.tables import small_table
 
+# Where a stay's events lie far apart, wider rows of counts would take a task more memory than a row per category.
+MAX_COUNTS_PER_ROW = 14
+
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of each categorical column, numbered by first appearance and in sorted order."""
@@ -76,27 +83,63 @@ def sparse_slot_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for both batches, which expected categories are absent and which values the features would ignore."""
+    """Show, for both batches, which expected categories are absent and which values the features would ignore.
+
+    Distinct stays are counted by shuffling each stay's categories. Most are expected ones, which travel side by side
+    in a few rows a stay; only the others take a row each. The shuffles are sized by the tables.
+    """
     batches = _batches(spark, data_dir)
     key = ["origin", "column_name", "category"]
     events = union_by_name(batch.selectExpr("*", f"'{origin}' AS origin") for origin, batch in batches.items())
+    wanted = [(column, value) for column, values in EXPECTED_CATEGORIES.items() for value in values]
+    listed = [_count_side_by_side(events, categories) for categories in batched(wanted, MAX_COUNTS_PER_ROW)]
     found = (
-        stack_categories(events, list(EXPECTED_CATEGORIES), keep=["origin", STAY])
+        union_by_name([*listed, _count_unexpected(events)])
         .groupBy(key)
-        .agg(F.expr("count(*) AS row_count"), F.expr(f"count(DISTINCT {STAY}) AS stay_count"))
+        .agg(F.expr("sum(row_count) AS row_count"), F.expr(f"count({STAY}) AS stay_count"))
     )
-    wanted = [(column, value) for column, values in EXPECTED_CATEGORIES.items() for value in values]
     expected = small_table(
         spark,
         [(origin, *category, True) for origin in batches for category in wanted],
         "origin string, column_name string, category string, expected boolean",
     )
-    return found.join(expected, key, "full").selectExpr(
+    report = found.join(expected, key, "full").selectExpr(
         *key,
         "CASE WHEN expected IS NULL THEN 'unknown' WHEN row_count IS NULL THEN 'absent' ELSE 'present' END AS verdict",
         "coalesce(row_count, 0) AS row_count",
         "coalesce(stay_count, 0) AS stay_count",
     )
+    return in_small_partitions(report, events)
+
+
+def _count_side_by_side(events: DataFrame, categories: Sequence[tuple[str, str]]) -> DataFrame:
+    """Count the rows of each origin and stay by the given columns and values, shuffling one row for all of them."""
+    names = {f"rows_{number}": category for number, category in enumerate(categories)}
+    counts = (
+        F.expr(f"count(*) FILTER (WHERE {column} = {literal(value)}) AS {name}")
+        for name, (column, value) in names.items()
+    )
+    entries = ", ".join(f"{literals(category)}, {name}" for name, category in names.items())
+    return (
+        events.where(has_any(events, sorted({column for column, _ in categories})))
+        .groupBy("origin", STAY)
+        .agg(*counts)
+        .selectExpr("origin", STAY, f"stack({len(names)}, {entries}) AS (column_name, category, row_count)")
+        .where("row_count > 0")
+    )
+
+
+def _count_unexpected(events: DataFrame) -> DataFrame:
+    """Count the rows of each origin and stay by every category that is not an expected one."""
+    columns = list(EXPECTED_CATEGORIES)
+    others = append_columns(
+        events, {name: f"if({name} IN ({literals(EXPECTED_CATEGORIES[name])}), NULL, {name})" for name in columns}
+    )
+    return (
+        stack_categories(others.where(has_any(others, columns)), columns, keep=["origin", STAY])
+        .groupBy("origin", STAY, "column_name", "category")
+        .agg(F.expr("count(*) AS row_count"))
+    )
 
 
 def _batches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
