@@ -2,12 +2,16 @@
 
 import re
 
+import pytest
+
 from tests.compare import assert_matches_sql
 from tests.invented import INF, NAN, chart, lab, numbered, write_tables
 from tests.test_scale_properties import plan_of
 from wardscore.clinical.schema import STAY
+from wardscore.operators.latest import latest_per_entity
 from wardscore.plans.readings import daily_reading_snapshots
 from wardscore.plans.readings_sql import DAILY_READING_SNAPSHOTS
+from wardscore.sources.tables import small_table
 
 
 def test_readings_are_reduced_and_then_shuffled_in_runs_of_one_day_and_type(spark, messy_data):
@@ -17,6 +21,23 @@ def test_readings_are_reduced_and_then_shuffled_in_runs_of_one_day_and_type(spar
     assert keys == [(order, ""), (order, "partial_")]
 
 
+def test_a_reading_is_shuffled_without_a_copy_of_its_offset_and_number(spark, messy_data):
+    plan = plan_of(daily_reading_snapshots(spark, messy_data))
+    assert "partial_min(" in plan and "min_by" not in plan
+
+
+@pytest.mark.parametrize(
+    ("kind", "times"), [("double", [-1e308, -0.0, 0.0, 0.5, NAN, INF]), ("bigint", [-(2**63), -1, 0, 2**63 - 1])]
+)
+def test_compact_candidates_give_the_same_rows(spark, kind, times):
+    pairs = [(first, second) for first in (*times, None) for second in (*times, None)]
+    rows = [(key, note, at, seq) for key, ats in enumerate(pairs) for note, at, seq in zip(("b", None), ats, (1, 2))]
+    df = small_table(spark, [*rows, *rows, (None, "", times[0], 3)], f"key int, note string, at {kind}, seq int")
+    plain, compact = (latest_per_entity(df, ["key"], "at", ["seq"], compact) for compact in (False, True))
+    assert compact.dtypes == plain.dtypes
+    assert sorted(map(str, compact.collect())) == sorted(map(str, plain.collect())) != []
+
+
 def test_snapshots_of_readings_with_gaps_and_copies(spark, tmp_path, as_if_large):
     # These readings are made up for the test.
     rows = numbered(

daily_reading_snapshots: shuffle each offset and row number only once

Symptom: The snapshots still shuffled 247 MB for 0.05 GB of events, 139 MB of it to find each day's latest readings.
Evidence: min_by keeps two structs for every candidate, the row and its rank, so the offset and the row number cross the shuffle twice.
Fix: latest_per_entity and latest_per_type take compact=True, which ranks a candidate by its own fields, for a numeric order and row numbers that identify a row. The snapshots use it; other callers and stream state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 819 s, shuffle 3.57 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 268 -> 369 MB; at 6 GB of input CPU 3188 -> 3253 s, shuffle 21.90 -> 14.83 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.61 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 736 -> 741 s, shuffle 3.18 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 369 MB.

@@ -15,26 +15,41 @@ from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, Timestam
 
 from wardscore.functions.sql import Scalar, ident, idents, literal
 from wardscore.operators.cleaning import has_value
+from wardscore.operators.columns import append_columns
 from wardscore.operators.joins import lookup_join, merge_types
 from wardscore.operators.ordering import positions
 from wardscore.session import materialize
 
 
-def latest_per_entity(df: DataFrame, key: Sequence[str], order: str, seq: Sequence[str]) -> DataFrame:
-    """Return the latest whole row for each value of the ``key`` columns."""
-    payload = [name for name in df.columns if name not in key]
-    winner = f"min_by(struct({idents(payload)}), struct({_staleness(df, order)}, {idents(seq)})) AS _winner"
-    return (
+def latest_per_entity(
+    df: DataFrame, key: Sequence[str], order: str, seq: Sequence[str], compact: bool = False
+) -> DataFrame:
+    """Return the latest whole row for each value of the ``key`` columns.
+
+    A candidate is shuffled with a copy of its ``order`` and ``seq`` to be ranked by. If ``compact``, it is ranked
+    by its own fields instead. That is for a numeric ``order``, and for rows that are copies if equal in ``seq``.
+    """
+    payload, staleness = [name for name in df.columns if name not in key], _staleness(df, order)
+    if compact:
+        rest = [name for name in payload if name not in (order, *seq)]
+        winner = f"min(struct({staleness} AS {ident(order)}, {idents([*seq, *rest])})) AS _winner"
+    else:
+        winner = f"min_by(struct({idents(payload)}), struct({staleness}, {idents(seq)})) AS _winner"
+    latest = (
         df.where(" AND ".join(has_value(df, name) for name in (*key, order)))
         .groupBy(*map(ident, key))
         .agg(F.expr(winner))
         .selectExpr(*(ident(name) if name in key else f"_winner.{ident(name)}" for name in df.columns))
     )
+    # The staleness of a number's staleness is that number again.
+    return append_columns(latest, {order: staleness}) if compact else latest
 
 
-def latest_per_type(df: DataFrame, key: str, types: Sequence[str], order: str, seq: Sequence[str]) -> DataFrame:
+def latest_per_type(
+    df: DataFrame, key: str, types: Sequence[str], order: str, seq: Sequence[str], compact: bool = False
+) -> DataFrame:
     """Return the latest whole row for each entity and reading type. Rows without a type are skipped."""
-    return latest_per_entity(df, [key, *types], order, seq)
+    return latest_per_entity(df, [key, *types], order, seq, compact)
 
 
 def pivot_fixed(

@@ -53,7 +53,7 @@ def daily_reading_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the latest known reading of each type at the end of every day on which a stay has a reading."""
     readings = append_columns(typed_readings(inputs.train_events(spark, data_dir)), {"stay_day": STAY_DAY})
     # Rows enter both large shuffles sorted by these keys. With the stay last, neighbours are alike and compress well.
-    daily = latest_per_type(readings, "stay_day", [*READING_TYPE, STAY], OFFSET, ROW_ID)
+    daily = latest_per_type(readings, "stay_day", [*READING_TYPE, STAY], OFFSET, ROW_ID, compact=True)
     snapshots = carry_rows_forward(daily, STAY, READING_TYPE, "stay_day")
     return project(snapshots, [STAY, "stay_day", *READING_COLUMNS[1:], "carried"])
 
