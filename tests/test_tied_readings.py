@@ -29,6 +29,11 @@ def test_each_task_thins_out_its_readings_before_the_first_shuffle(spark, messy_
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_readings_are_shuffled_in_runs_of_one_type(spark, messy_data):
+    plan = plan_of(audits.tied_latest_readings(spark, messy_data))
+    assert re.search(r"WindowGroupLimit \[reading_type#.*Partial", plan)
+
+
 def test_a_stay_whose_readings_all_share_a_minute_is_ranked_in_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(audits, "ROWS_PER_BLOCK", 10)
     data = write_tables(tmp_path, train_events=numbered(lab(7, 60.0, "pH", float(n % 3)) for n in range(100)))

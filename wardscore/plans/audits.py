tied_latest_readings: shuffle readings in runs of one type

Symptom: The search for ties still shuffled 97 MB for 0.05 GB of events.
Evidence: 86 MB of it is the window's shuffle. Its 3.6 million rows arrive sorted by stay, so the type changes every row or two and they compress badly.
Fix: List the reading type first among the window's keys. The groups are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 484 -> 378 s, shuffle 3.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.62 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 2021 -> 1431 s, shuffle 19.42 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.69 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 243 -> 210 MB; with hot keys, at 1 GB of input CPU 499 -> 382 s, shuffle 2.86 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.69 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -93,7 +93,8 @@ def tied_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = inputs.train_events(spark, data_dir)
     events = table.where(f"{STAY} IS NOT NULL AND {is_finite(OFFSET)}")
     is_busy = F.col(STAY).isin(_busiest_stays(table))
-    in_block = f"PARTITION BY {idents(READING_KEY)}, block ORDER BY {OFFSET} DESC"
+    # Rows enter the shuffle sorted by these keys. With the type first, neighbours are alike and compress well.
+    in_block = f"PARTITION BY reading_type, {STAY}, family, block ORDER BY {OFFSET} DESC"
     minutes = (
         typed_readings(events)
         .withColumn("block", F.when(is_busy, F.expr(f"row_seq DIV {ROWS_PER_BLOCK}")))
